@@ -26,6 +26,9 @@ def per_series(kernel: Kernel, returns: str, *series: Column) -> Column:
     The kernel gets one matrix per column, with NaN for null. It returns one result per row: a
     vector for a scalar type, a matrix for an array type, or a dict of those for a struct.
     NaN becomes null again, and a null or empty series gives null without reaching the kernel.
+
+    Spark 4.1 cannot plan a Python function whose argument holds nested lambdas. Put the results
+    of such array functions through ``Panel.evaluated`` first.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)

@@ -17,8 +17,7 @@ def packs_for(demand: Column) -> Column:
     or a policy, and for a demand too large to compute with.
     """
     hundredths_per_pack = (100 - F.col("writeoff_pct")) * F.col("pack_size")
-    at_least_one = F.when(demand < 1, 1).otherwise(demand).cast("long")
-    hundredths = F.try_multiply(at_least_one, F.lit(100))
+    hundredths = F.when(demand < 1, 1).otherwise(F.try_multiply(demand.cast("long"), F.lit(100)))
     return F.call_function("div", hundredths - 1, hundredths_per_pack) + 1
 
 

@@ -49,6 +49,11 @@ class Panel:
         """The same panel, computed once for several uses."""
         return replace(self, frame=checkpointed(self.frame))
 
+    def evaluated(self, *names: str) -> Panel:
+        """The same panel, with the named columns kept from being inlined into what follows."""
+        others = self.frame.drop(*names).columns
+        return replace(self, frame=self.frame.select(*others, F.inline(F.array(F.struct(*names)))))
+
     def stack(self, label: str, value: str, variants: Mapping[str, Column]) -> Panel:
         """One row per series and variant: its name in the new key ``label``, its array in ``value``."""
         rows = [

@@ -166,10 +166,10 @@ def forecast_series_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = inputs.zero_filled_panel(spark, data_dir).with_columns(
         actual=F.col("y"), y=features.hide_last(F.col("y"), HORIZON)
     )
-    panel = features.add_last_year(features.add_signals(panel))
-    signals = [F.col(name) for name in (*features.SIGNALS, "last_year_sales")]
-    panel = panel.with_columns(forecast=forecast_by_boosting(F.col("y"), signals, HORIZON))
-    return panel.to_long("actual", "forecast", start=-HORIZON)
+    signals = (*features.SIGNALS, "last_year_sales")
+    panel = features.add_last_year(features.add_signals(panel)).evaluated("y", *signals)
+    forecast = forecast_by_boosting(F.col("y"), [F.col(name) for name in signals], HORIZON)
+    return panel.with_columns(forecast=forecast).to_long("actual", "forecast", start=-HORIZON)
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
