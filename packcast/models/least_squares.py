@@ -11,7 +11,7 @@ def minimise_squares(
     start: np.ndarray,
     lower: np.ndarray,
     upper: np.ndarray,
-    max_steps: int = 50,
+    max_steps: int = 40,
     tolerance: float = 1e-5,
 ) -> np.ndarray:
     """Lower each row's sum of squared errors from ``start``, within bounds.

@@ -7,7 +7,6 @@ Principles and Practice*.
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 import numpy as np
 from pyspark.sql import Column
@@ -26,10 +25,12 @@ MODEL_TYPE = (
     " season: array<double>, trend_multiplies: boolean, season_multiplies: boolean>"
 )
 
-# The search begins at the best of these. Repeating the last value (alpha 1, beta 0) is one.
-_START_ALPHAS = (0.0, 0.1, 0.3, 0.6, 1.0)
-_START_BETAS = (0.0, 0.2)
-_START_PHI = 0.9
+# The error has separate valleys for a steady, a drifting and a fleeting trend, here as beta and
+# phi. The search takes a few steps into each from its best alpha, then follows the deepest.
+# Repeating the last value (alpha 1, beta 0) is among the starts, so no fit is worse than that.
+_START_TRENDS = ((0.0, 0.98), (0.2, 0.85), (1.0, 0.3))
+_START_ALPHAS = (0.03, 0.15, 0.5, 1.0)
+_SCOUTING_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,8 @@ def _fit_smoothing(series: np.ndarray, form: Smoothing) -> dict[str, np.ndarray]
     free = np.flatnonzero(lower < upper)
 
     def errors_of(params: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return _smooth(values[:, rows], params.T, season[:, rows], form)[0].T
+        own = rows % len(series)
+        return _smooth(values.take(own, axis=1), params.T, season.take(own, axis=1), form)[0].T
 
     def slopes_of(params: np.ndarray, errors: np.ndarray, rows: np.ndarray) -> np.ndarray:
         nudge = 1e-7 * np.maximum(np.abs(params[:, free, None]), 1)
@@ -94,12 +96,16 @@ def _fit_smoothing(series: np.ndarray, form: Smoothing) -> dict[str, np.ndarray]
         slopes[:, free] = (nudged - errors[:, None, :]) / nudge
         return slopes
 
-    starts = _candidate_starts(values, season, form)
-    everyone = np.arange(len(series))
-    losses = np.nan_to_num((errors_of(starts, everyone) ** 2).sum(axis=2), nan=np.inf)
-    start = starts[everyone, losses.argmin(axis=1)]
-    params = minimise_squares(errors_of, slopes_of, start, lower, upper)
-    params[~np.isfinite(losses.min(axis=1))] = np.nan
+    def best_of(candidates: np.ndarray) -> np.ndarray:
+        rows = np.arange(len(candidates))
+        losses = (errors_of(candidates, rows) ** 2).sum(axis=2)
+        best = candidates[rows, np.where(np.isfinite(losses), losses, np.inf).argmin(axis=1)]
+        return np.where(np.isfinite(losses).any(axis=1, keepdims=True), best, np.nan)
+
+    descend = partial(minimise_squares, errors_of, slopes_of, lower=lower, upper=upper)
+    starts = np.concatenate([_starts(values, season, form, *trend) for trend in _START_TRENDS])
+    scouts = descend(best_of(starts), max_steps=_SCOUTING_STEPS)
+    params = descend(best_of(np.stack(np.split(scouts, len(_START_TRENDS)), axis=1)))
 
     errors, level, trend, last_season = _smooth(values, params.T, season, form)
     return {
@@ -149,13 +155,15 @@ def _first_season(values: np.ndarray, form: Smoothing) -> np.ndarray:
     return _without(by_cycle, by_cycle.mean(axis=1, keepdims=True), form).mean(axis=0)
 
 
-def _candidate_starts(values: np.ndarray, season: np.ndarray, form: Smoothing) -> np.ndarray:
-    """(series, candidates, parameters), with a flat trend and the level smoothed backward."""
+def _starts(
+    values: np.ndarray, season: np.ndarray, form: Smoothing, beta: float, phi: float
+) -> np.ndarray:
+    """(series, alphas, parameters), with a flat trend and the level smoothed backward."""
     times = np.arange(len(values))
     adjusted = _without(values, season[times % len(season)], form)
-    phi, flat = _START_PHI if form.damped else 1.0, float(form.trend == MULTIPLICATIVE)
+    phi, flat = phi if form.damped else 1.0, float(form.trend == MULTIPLICATIVE)
     candidates = []
-    for alpha, beta in product(_START_ALPHAS, _START_BETAS):
+    for alpha in _START_ALPHAS:
         weights = (1 - alpha) ** times
         level = adjusted[0] + np.average(adjusted - adjusted[0], axis=0, weights=weights)
         candidates.append(np.broadcast_arrays(alpha, beta, phi, 0.0, level, flat))

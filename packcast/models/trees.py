@@ -88,7 +88,9 @@ def _sum_over_trees(
         share = trees.where(F.pmod(F.xxhash64("fold", "tree_id"), F.lit(n_parts)) == part)
         forests = rows.sparkSession.sparkContext.broadcast(_collect_forests(share, features))
         sums = _forest_sums(forests, fold, features, add_tree, width_for(len(features)))
-        rows = rows.withColumn("sums", F.zip_with("sums", sums, lambda a, b: a + b) if part else sums)
+        if part:
+            sums = F.zip_with("sums", sums, lambda a, b: F.coalesce(a + b, a, b))
+        rows = rows.withColumn("sums", sums)
         if part < n_parts - 1:
             rows = checkpointed(rows)
             forests.unpersist()

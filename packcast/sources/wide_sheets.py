@@ -35,13 +35,13 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
         sheets.withColumn("label", labels)
         .select("sheet_id", "label", F.posexplode(lines).alias("line_at", "line"))
         .withColumn("ds", parse_date(strip(F.substring_index("line", ",", 1), _PADDING)))
-        .where(F.col("ds").isNotNull())
+        .where((F.col("line_at") > 0) & F.col("ds").isNotNull())
         .withColumn("text", F.split("line", ","))
     )
     cells = F.posexplode(F.arrays_zip("label", "text")).alias("column_at", "cell")
     return (
         dated.select("sheet_id", "line_at", "ds", cells)
-        .where(F.col("cell.label").isNotNull())
+        .where((F.col("column_at") > 0) & F.col("cell.label").isNotNull())
         .select(
             "sheet_id",
             (F.col("line_at") + 1).alias("line_no"),
