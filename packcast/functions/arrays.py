@@ -6,9 +6,7 @@ a shuffle nor a sort. Positions count from 0, and a null input gives a null resu
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,11 +21,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def positions(values: Column) -> Column:
-    """0, 1, 2, ... for as many elements as the array has."""
-    return F.transform(values, lambda _, position: position)
-
-
 def first_n(values: Column, count: int | Column) -> Column:
     """The first ``count`` elements, or all if there are fewer."""
     return F.slice(values, 1, count)
@@ -58,22 +51,16 @@ def mean(values: Column) -> Column:
     return let(values, lambda v: F.try_divide(total(v), F.size(v)))
 
 
-def median(values: Column) -> Column:
-    """The middle value, or the mean of the middle two."""
-
-    def middle(ordered: Column) -> Column:
-        size = F.size(ordered)
-        lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
-        return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
-
-    return let(F.sort_array(values), middle)
-
-
 def sum_of_squares(values: Column) -> Column:
     """The sum of the squared elements."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value)
 
 
+def plus(left: Column, right: Column) -> Column:
+    """The element-wise sum of two arrays."""
+    return F.zip_with(left, right, lambda a, b: a + b)
+
+
 def minus(left: Column, right: Column) -> Column:
     """The element-wise difference of two arrays."""
     return F.zip_with(left, right, lambda a, b: a - b)
@@ -85,26 +72,30 @@ def offsets_from(values: Column, level: Column) -> Column:
 
 
 def lagged(values: Column, lag: int) -> Column:
-    """The value ``lag`` positions earlier (later if negative); null beyond either end."""
-    return let(values, lambda v: F.transform(v, lambda _, position: F.get(v, position - lag)))
+    """The value ``lag`` positions earlier; null for the first ``lag``."""
+    return let(values, lambda v: _shifted(v, lag))
 
 
 def difference(values: Column, lag: int = 1) -> Column:
     """Each value minus the one ``lag`` positions earlier; null for the first ``lag``."""
-    return let(values, lambda v: F.transform(v, lambda value, at: value - F.get(v, at - lag)))
+    return let(values, lambda v: minus(v, _shifted(v, lag)))
 
 
-def trailing_mean(values: Column, width: int) -> Column:
-    """The mean of the last ``width`` values, the current one included; null until all exist."""
+def trailing_sum(values: Column, width: int) -> Column:
+    """The sum of the last ``width`` values, the current one included; null until all exist.
 
-    def means(v: Column) -> Column:
-        def mean_at(value: Column, position: Column) -> Column:
-            earlier = [F.get(v, position - back) for back in range(width - 1, 0, -1)]
-            return reduce(operator.add, [*earlier, value]) / width
+    A window is the sum of its two halves, so the work grows only with the logarithm of the width.
+    """
+    if width == 1:
+        return values
+    if width % 2:
+        return let(values, lambda v: plus(_shifted(v, width - 1), trailing_sum(v, width - 1)))
+    return let(trailing_sum(values, width // 2), lambda v: plus(_shifted(v, width // 2), v))
 
-        return F.transform(v, mean_at)
 
-    return let(values, means)
+def trailing_mean(values: Column, width: int) -> Column:
+    """The mean of the last ``width`` values, the current one included; null until all exist."""
+    return F.transform(trailing_sum(values, width), lambda window: window / width)
 
 
 def mean_absolute(values: Column) -> Column:
@@ -115,3 +106,7 @@ def mean_absolute(values: Column) -> Column:
 def root_mean_square(values: Column) -> Column:
     """The root of the mean square."""
     return let(values, lambda v: F.sqrt(F.try_divide(sum_of_squares(v), F.size(v))))
+
+
+def _shifted(bound: Column, lag: int) -> Column:
+    return first_n(F.concat(F.array_repeat(F.lit(None), lag), bound), F.size(bound))

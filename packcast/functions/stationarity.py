@@ -1,4 +1,8 @@
-"""Autocorrelation and stationarity tests of a gap-free series held as an array."""
+"""Autocorrelation and stationarity tests of a gap-free series held as an array.
+
+They are regressions and sums over pairs of weeks, which NumPy does for a block of series in the
+same Python call that fills their gaps.
+"""
 
 import math
 from functools import partial
@@ -6,10 +10,8 @@ from functools import partial
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from packcast.domain import SEASON
-from packcast.functions import arrays
 from packcast.functions.batched import per_series
 
 # Critical values at 5%. Dickey-Fuller with a constant: coefficients of 1, 1/T, 1/T^2 and 1/T^3
@@ -22,6 +24,7 @@ CANOVA_HANSEN_CRITICAL = 10.341416
 MIN_SPAN = 1e-6
 # A regression column is redundant if the earlier ones leave less than this share of its length.
 MIN_UNEXPLAINED = 1e-10
+_RIDGE = 1e-13
 
 
 def autocorrelations(values: Column) -> Column:
@@ -39,41 +42,9 @@ def dickey_fuller(values: Column) -> Column:
     return per_series(_dickey_fuller, returns, values)
 
 
-def kpss_statistic(values: Column) -> Column:
-    """The KPSS statistic for a constant level, with a short Bartlett window."""
-
-    def accumulate(state: Column, offset: Column) -> Column:
-        running = state[0] + offset
-        return F.array(running, state[1] + running * running)
-
-    def statistic(offsets: Column) -> Column:
-        n = F.size(offsets)
-        lags = F.floor(4 * F.pow(n / 100, 0.25)).cast("int")
-        # The Bartlett-weighted sum of products equals the mean square of the moving sums.
-        moving_sums = arrays.let(
-            F.concat(F.array_repeat(F.lit(0.0), lags), offsets),
-            lambda padded: F.transform(
-                padded, lambda _, at: arrays.total(F.slice(padded, at + 1, F.size(padded) - n + 1))
-            ),
-        )
-        long_run = arrays.sum_of_squares(moving_sums) / (lags + 1)
-        return F.try_divide(F.aggregate(offsets, F.lit([0.0, 0.0]), accumulate)[1], n * long_run)
-
-    return arrays.let(arrays.offsets_from(values, arrays.mean(values)), statistic)
-
-
 def kpss_diff_order(values: Column, max_order: int = 2) -> Column:
-    """How often to difference a series, up to ``max_order``, until it passes the KPSS test."""
-    if max_order == 0:
-        return F.lit(0)
-
-    def order(v: Column) -> Column:
-        is_constant = F.array_max(v) - F.array_min(v) < MIN_SPAN
-        passes = is_constant | (kpss_statistic(v) <= KPSS_CRITICAL)
-        differences = arrays.skip(arrays.difference(v), 1)
-        return F.when(passes, 0).otherwise(1 + kpss_diff_order(differences, max_order - 1))
-
-    return arrays.let(values, order)
+    """How often to difference a series, up to ``max_order``, until it passes a level KPSS test."""
+    return per_series(partial(_kpss_diff_order, max_order=max_order), "int", values)
 
 
 def seasonal_diff_order(values: Column, period: int = SEASON, max_order: int = 5) -> Column:
@@ -135,6 +106,24 @@ def _unit_root_t_ratio(series: np.ndarray, lags: int) -> np.ndarray:
     return np.sign(triangle[:, -2, -2]) * triangle[:, -2, -1] / sigma
 
 
+def _kpss_diff_order(series: np.ndarray, max_order: int) -> np.ndarray:
+    order, failing = np.zeros(len(series), dtype=int), np.ones(len(series), dtype=bool)
+    for _ in range(min(max_order, series.shape[1])):
+        n = series.shape[1]
+        offsets = series - series.mean(axis=1, keepdims=True)
+        long_run = (offsets @ _bartlett(n, int(4 * (n / 100) ** 0.25)) * offsets).sum(axis=1)
+        statistic = (offsets.cumsum(axis=1) ** 2).sum(axis=1) / (n * long_run)
+        failing &= (np.ptp(series, axis=1) >= MIN_SPAN) & (statistic > KPSS_CRITICAL)
+        order += failing
+        series = np.diff(series)
+    return order
+
+
+def _bartlett(n: int, lags: int) -> np.ndarray:
+    """The weight of every pair of positions in a long-run variance."""
+    return np.maximum(1 - np.abs(np.arange(n)[:, None] - np.arange(n)) / (lags + 1), 0)
+
+
 def _seasonal_diff_order(series: np.ndarray, period: int, max_order: int) -> dict[str, np.ndarray]:
     # Other periods use the approximation of Hyndman and Khandakar (2008).
     critical = CANOVA_HANSEN_CRITICAL if period == 52 else 0.269 * period**0.928
@@ -157,12 +146,13 @@ def _canova_hansen(series: np.ndarray, period: int) -> np.ndarray:
     indicators = (np.arange(n)[:, None] % period == np.arange(period)).astype(float)
     residuals = series - (series @ indicators / indicators.sum(axis=0)) @ indicators.T
     scores = residuals[:, :, None] * (indicators[:, 1:] - 1 / period)
-    distance = np.abs(np.arange(n)[:, None] - np.arange(n))
-    bartlett = np.maximum(1 - distance / (round(period * (n / 100) ** 0.25) + 1), 0)
-    long_run = scores.swapaxes(1, 2) @ (bartlett @ scores) / n
-    variances = np.linalg.eigvalsh(np.nan_to_num(long_run))
-    regular = variances[:, 0] > MIN_UNEXPLAINED * np.maximum(variances[:, -1], MIN_SPAN)
-    running = np.cumsum(scores[regular], axis=1)
-    weighted = np.linalg.solve(long_run[regular], running.swapaxes(1, 2) @ running)
-    statistic[regular] = np.trace(weighted, axis1=1, axis2=2) / n**2
+    weights = _bartlett(n, round(period * (n / 100) ** 0.25))
+    long_run = scores.swapaxes(1, 2) @ (weights @ scores) / n
+    # A phase whose values are all equal has no variance and no running sum; the ridge skips it.
+    ridge = _RIDGE * np.trace(long_run, axis1=1, axis2=2)
+    long_run += ridge[:, None, None] * np.eye(period - 1)
+    varies = np.ptp(residuals, axis=1) >= MIN_SPAN
+    running = np.cumsum(scores[varies], axis=1)
+    weighted = np.linalg.solve(long_run[varies], running.swapaxes(1, 2) @ running)
+    statistic[varies] = np.trace(weighted, axis1=1, axis2=2) / n**2
     return statistic

@@ -45,17 +45,26 @@ def fit_arima(train: Column, order: Order, steps: int = HORIZON, period: int = S
     return per_series(partial(_fit_arima, order=order, steps=steps, period=period), returns, train)
 
 
-def estimate(changes: np.ndarray, orders: np.ndarray, period: int) -> list[np.ndarray]:
-    """Fit each row of differences at its own order; one zero-padded matrix per kind."""
+def estimate(
+    changes: np.ndarray, orders: np.ndarray, period: int, guess: list[np.ndarray] | None = None
+) -> list[np.ndarray]:
+    """Fit each row of differences at its own order; one zero-padded matrix per kind.
+
+    A fit starts from its ``guess``, cut to the order, if that is stable, and else from zero.
+    """
     room = orders.max(axis=0)
     ends = np.cumsum(room)[:-1]
     in_use = np.hstack([np.arange(size) < used[:, None] for size, used in zip(room, orders.T)])
     bound = np.where(in_use, np.inf, 0.0)
 
+    def allowed(coefficients: list[np.ndarray]) -> np.ndarray:
+        return np.all([_is_stable(tail) for tail, _ in factors(coefficients, period)], axis=0)
+
     def errors_of(params: np.ndarray, rows: np.ndarray) -> np.ndarray:
         coefficients = np.split(params, ends, axis=1)
-        allowed = np.all([_is_stable(tail) for tail, _ in factors(coefficients, period)], axis=0)
-        return np.where(allowed[:, None], shocks(changes[rows], coefficients, period), np.nan)
+        errors = shocks(changes[rows], coefficients, period)
+        errors[~allowed(coefficients)] = np.nan
+        return errors
 
     def slopes_of(params: np.ndarray, errors: np.ndarray, rows: np.ndarray) -> np.ndarray:
         # The filters commute, so a derivative is the error divided by one factor and delayed.
@@ -72,6 +81,9 @@ def estimate(changes: np.ndarray, orders: np.ndarray, period: int) -> list[np.nd
         return slopes
 
     start = np.zeros(in_use.shape)
+    if guess is not None:
+        start = np.hstack([kind[:, :size] for kind, size in zip(guess, room)]) * in_use
+        start[~allowed(np.split(start, ends, axis=1))] = 0
     params = minimise_squares(errors_of, slopes_of, start, -bound, bound, tolerance=1e-4)
     return np.split(params, ends, axis=1)
 
@@ -115,16 +127,22 @@ def _multiply(values: np.ndarray, tail: np.ndarray, spacing: int) -> np.ndarray:
 
 
 def _divide(values: np.ndarray, tail: np.ndarray, spacing: int) -> np.ndarray:
-    if not tail.size:
+    length, depth = values.shape[1], tail.shape[1]
+    if depth == 0:
         return values
-    (count, length), depth = values.shape, tail.shape[1]
-    cycles = np.zeros((depth + length // spacing + 1, spacing, count))
-    result = cycles[depth:].reshape(-1, count)[:length]
-    result[:] = values.T
+    if spacing > 1:
+        result = values.copy()
+        for start in range(spacing, length, spacing):
+            cycle = result[:, start : start + spacing]
+            for at, earlier in zip(range(depth), range(start - spacing, -1, -spacing)):
+                cycle -= tail[:, at, None] * result[:, earlier : earlier + cycle.shape[1]]
+        return result
+    # Week by week, with time as the first axis so that each step reads whole rows.
+    weeks = np.vstack([np.zeros((depth, len(values))), np.ascontiguousarray(values.T)])
     oldest_first = np.ascontiguousarray(tail.T[::-1])
-    for at in range(depth + 1, len(cycles)):
-        cycles[at] -= np.einsum("kr,ksr->sr", oldest_first, cycles[at - depth : at])
-    return result.T
+    for at in range(depth + 1, len(weeks)):
+        weeks[at] -= np.einsum("kr,kr->r", oldest_first, weeks[at - depth : at])
+    return np.ascontiguousarray(weeks[depth:].T)
 
 
 def _is_stable(tail: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ LARGEST = Order(7, 7, 2, 2)
 
 # As (p, q, P, Q, constant). The first is the random walk, against which all others compete.
 _OPENING = np.array(
-    [(0, 0, 0, 0, 0), (0, 0, 0, 0, 1), (1, 1, 0, 1, 1), (1, 0, 1, 0, 1), (0, 1, 0, 1, 1)]
+    [(0, 0, 0, 0, 0), (0, 0, 0, 0, 1), (1, 1, 0, 1, 0), (1, 0, 0, 0, 0), (0, 1, 0, 0, 0)]
 )
 _PAIR_MOVES = [move for move in product((-1, 0, 1), repeat=2) if any(move)]
 _MOVES = np.array(
@@ -59,7 +59,7 @@ def _search_arima(series: np.ndarray, largest: Order, period: int) -> dict[str,
     varies = variance >= _MIN_VARIANCE
 
     best_order, best_aic = np.zeros((count, 5), dtype=int), np.full(count, np.inf)
-    best_coefficients = np.full((count, limits.sum()), np.nan)
+    best = [np.zeros((count, limit)) for limit in limits]
     tried = np.zeros((count, *(limits + 1)), dtype=bool)
     moving, moves = np.flatnonzero(varies), _OPENING
     while len(moving):
@@ -72,13 +72,15 @@ def _search_arima(series: np.ndarray, largest: Order, period: int) -> dict[str,
         for first in range(0, len(fresh), _FITS_PER_BLOCK):
             block = fresh[first : first + _FITS_PER_BLOCK]
             orders, rows = block[:, :5], block[:, 5]
-            coefficients = estimate(changes[rows], orders, period)
+            coefficients = estimate(changes[rows], orders, period, [kind[rows] for kind in best])
             likelihood = _log_likelihood(changes[rows], coefficients, period)
             aic = 2 * (orders.sum(axis=1) + 1) - 2 * likelihood
             np.fmin.at(best_aic, rows, np.where(np.isfinite(aic), aic, np.nan))
             wins = np.isfinite(aic) & (aic == best_aic[rows])
             best_order[rows[wins]] = orders[wins]
-            best_coefficients[rows[wins]] = _side_by_side(coefficients, orders, limits.sum())[wins]
+            for kind, fitted in zip(best, coefficients):
+                kind[rows[wins]] = 0
+                kind[rows[wins], : fitted.shape[1]] = fitted[wins]
         moving, moves = np.flatnonzero(best_aic < before), _MOVES
 
     result = {
@@ -89,18 +91,8 @@ def _search_arima(series: np.ndarray, largest: Order, period: int) -> dict[str,
     }
     result["aic"] = np.minimum(result["aic"], result["walk_aic"])
     numbers = {name: np.where(varies, values, np.nan) for name, values in result.items()}
-    return {**numbers, "coefficients": best_coefficients}
-
-
-def _side_by_side(coefficients: list[np.ndarray], orders: np.ndarray, width: int) -> np.ndarray:
-    """All kinds of coefficients in one matrix, with NaN in the places that an order leaves out."""
-    used = np.hstack(
-        [
-            np.where(np.arange(kind.shape[1]) < size[:, None], kind, np.nan)
-            for kind, size in zip(coefficients, orders.T)
-        ]
-    )
-    return np.pad(used, ((0, 0), (0, width - used.shape[1])), constant_values=np.nan)
+    used = np.hstack([np.arange(limit) < size[:, None] for limit, size in zip(limits, best_order.T)])
+    return {**numbers, "coefficients": np.where(used, np.hstack(best), np.nan)}
 
 
 def _log_likelihood(changes: np.ndarray, coefficients: list[np.ndarray], period: int) -> np.ndarray:
@@ -129,8 +121,8 @@ def _profile_likelihood(variance: np.ndarray, log_determinant, length: int) -> n
 
 def _autocovariances(coefficients: list[np.ndarray], period: int, length: int) -> np.ndarray:
     """For unit shocks: the weekly part's autocovariances convolved with the seasonal part's."""
-    ar, ma, seasonal_ar, seasonal_ma = (_power(tail) for tail, _ in factors(coefficients, period))
-    weekly, yearly = np.fft.irfft(ma / ar), np.fft.irfft(seasonal_ma / seasonal_ar)
+    ar, ma, seasonal_ar, seasonal_ma = (tail for tail, _ in factors(coefficients, period))
+    weekly, yearly = _arma_covariances(ar, ma), _arma_covariances(seasonal_ar, seasonal_ma)
     reach = _FREQUENCIES // 2
     weekly = np.roll(weekly, reach, axis=1)
     result = np.zeros((len(weekly), length))
@@ -141,6 +133,10 @@ def _autocovariances(coefficients: list[np.ndarray], period: int, length: int) -
     return result
 
 
+def _arma_covariances(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    return np.fft.irfft(_power(ma) / _power(ar))
+
+
 def _power(tail: np.ndarray) -> np.ndarray:
     """The squared magnitude of a lag polynomial from frequency 0 to pi."""
     frequencies = np.linspace(0, np.pi, _FREQUENCIES // 2 + 1)

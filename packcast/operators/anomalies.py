@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packcast.domain import SEASON
-from packcast.functions import arrays
+from packcast.functions.batched import per_series
 from packcast.operators.decomposition import additive_parts
 from packcast.operators.panel import Panel
 
@@ -27,21 +29,19 @@ def seasonal_anomalies(
     left. All removals up to the last significant one are anomalies, so that one large outlier
     cannot hide another.
     """
-    sizes = range(len(panel.calendar), 2, -1)[:max_anomalies]
-    limits = F.lit([esd_limit(size, significance) for size in sizes]).cast("array<double>")
-
-    def significant(removals: Column) -> Column:
-        steps = F.transform(
-            removals, lambda removal, at: F.when(removal["score"] > F.get(limits, at), at + 1)
-        )
-        return arrays.first_n(removals, F.array_max(steps))
-
-    adjusted = arrays.minus(F.col("y"), F.col("seasonal"))
-    anomalies = arrays.let(_remove_extremes(adjusted, len(sizes)), significant)
+    kernel = partial(_remove_extremes, steps=max_anomalies, significance=significance)
+    returns = "struct<position: array<int>, score: array<double>>"
+    tested = (
+        additive_parts(panel, period)
+        .evaluated("seasonal")
+        .with_columns(removed=per_series(kernel, returns, F.col("y"), F.col("seasonal")))
+    )
+    removals = F.posexplode(F.arrays_zip("position", "score")).alias("at", "removal")
     position = F.col("removal.position")
     return (
-        additive_parts(panel, period)
-        .frame.select(*panel.keys, "y", F.posexplode(anomalies).alias("at", "removal"))
+        tested.frame.select(*panel.keys, "y", "removed.*")
+        .select(*panel.keys, "y", removals)
+        .where(position.isNotNull())
         .select(
             *panel.keys,
             F.get(panel.dates, position).alias("ds"),
@@ -79,36 +79,24 @@ def _student_mass_within(angle: float, freedom: int) -> float:
     return 2 / math.pi * (angle + mass) if odd else mass
 
 
-def _remove_extremes(values: Column, steps: int) -> Column:
-    """The position and robust score of each value removed; none once the rest stops varying."""
-
-    def remove_one(state: Column, _: Column) -> Column:
-        left = state["left"]
-
-        def without(removal: Column) -> Column:
-            rest = F.transform(left, lambda value, at: F.when(at != removal["position"], value))
-            removed = F.array_append(state["removed"], removal)
-            after = F.struct(rest.alias("left"), removed.alias("removed"))
-            return F.when(removal["score"].isNotNull(), after).otherwise(state)
-
-        offsets = arrays.offsets_from(left, arrays.median(F.array_compact(left)))
-        distances = F.transform(offsets, lambda offset: F.abs(offset))
-        return arrays.let(arrays.let(distances, _farthest), without)
-
-    nothing = F.array().cast("array<struct<position: int, score: double>>")
-    start = F.struct(values.alias("left"), nothing.alias("removed"))
-    return F.aggregate(F.array_repeat(F.lit(0), steps), start, remove_one)["removed"]
-
-
-def _farthest(distances: Column) -> Column:
-    shortfalls = arrays.offsets_from(distances, F.array_max(distances))
-    is_farthest = F.transform(shortfalls, lambda shortfall: shortfall >= -TOLERANCE)
-    position = (F.array_position(is_farthest, True) - 1).cast("int")
-    sigma = arrays.let(
-        arrays.median(F.array_compact(distances)),
-        lambda mad: F.when(mad >= TOLERANCE, MAD_TO_SIGMA * mad),
-    )
-    return arrays.let(
-        position,
-        lambda at: F.struct(at.alias("position"), (F.get(distances, at) / sigma).alias("score")),
-    )
+def _remove_extremes(
+    series: np.ndarray, seasonal: np.ndarray, steps: int, significance: float
+) -> dict[str, np.ndarray]:
+    """Each step's position and robust score; no position after the last significant step."""
+    values = series - seasonal
+    count, n = values.shape
+    rows, left = np.arange(count), np.broadcast_to(np.arange(n), values.shape)
+    positions, scores = np.full((2, count, steps), np.nan)
+    n_anomalies, varies = np.zeros(count, dtype=int), np.ones(count, dtype=bool)
+    for step in range(min(steps, n - 2)):
+        distances = np.abs(values - np.median(values, axis=1, keepdims=True))
+        mad = np.median(distances, axis=1)
+        varies &= mad >= TOLERANCE
+        farthest = (distances >= distances.max(axis=1, keepdims=True) - TOLERANCE).argmax(axis=1)
+        positions[:, step] = left[rows, farthest]
+        scores[:, step] = distances[rows, farthest] / (MAD_TO_SIGMA * mad)
+        n_anomalies[varies & (scores[:, step] > esd_limit(n - step, significance))] = step + 1
+        stays = np.arange(n - step) != farthest[:, None]
+        values, left = values[stays].reshape(count, -1), left[stays].reshape(count, -1)
+    positions[np.arange(steps) >= n_anomalies[:, None]] = np.nan
+    return {"position": positions, "score": scores}

@@ -66,26 +66,18 @@ def moving_trend(values: Column, period: int = SEASON) -> Column:
     """The centred mean over one period, continued to both ends along fitted lines.
 
     An even period spans one position more, with half weight on the two outermost.
+    The trend of less than two periods is null.
     """
-    half = period // 2
-    width = 2 * half + 1
-
-    def centred_means(v: Column) -> Column:
-        def mean_from(start: Column) -> Column:
-            window = arrays.total(F.slice(v, start + 1, width))
-            if width > period:
-                window -= (F.get(v, start) + F.get(v, start + period)) / 2
-            return window / period
-
-        starts = F.sequence(F.lit(0), F.size(v) - width)
-        return F.when(F.size(v) >= 2 * period, F.transform(starts, mean_from))
+    half, overlap = period // 2, 2 - period % 2
+    sums = arrays.trailing_sum(arrays.trailing_sum(values, period), overlap)
+    centred_means = F.transform(arrays.skip(sums, 2 * half), lambda total: total / (overlap * period))
 
     def extended(means: Column) -> Column:
         front = _line_before(means, period, half)
         back = F.reverse(_line_before(F.reverse(means), period, half))
-        return F.concat(front, means, back)
+        return F.when(F.size(means) + 2 * half >= 2 * period, F.concat(front, means, back))
 
-    return arrays.let(arrays.let(values, centred_means), extended)
+    return arrays.let(centred_means, extended)
 
 
 def _line_before(values: Column, n_fitted: int, n_new: int) -> Column:

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from packcast.domain import MIN_HISTORY, SERIES_KEYS
 from packcast.functions import arrays
 from packcast.functions.scalars import week_ending
-from packcast.runtime import checkpointed, task_count
+from packcast.runtime import checkpointed, local_table, task_count
 
 # Fact rows behind one task of a panel. Series are compact but costly to model, so their tasks
 # are counted here instead of being merged by size at run time.
 FACTS_PER_TASK = 2_000_000
 
+_RUN_LENGTH = 8
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -93,6 +95,21 @@ class Panel:
         rows = self.frame.withColumn("ds", self.dates).select(*self.keys, *carry, F.inline(weeks))
         return rows.select(*self.keys, "ds", *carry, *values)
 
+    def to_windows(
+        self, windowed: Sequence[str], width: int, start: int, values: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like :meth:`to_long`, but each ``windowed`` array gives its last ``width`` values.
+
+        ``start`` must leave room for the first window.
+        """
+        weeks = F.slice(F.arrays_zip("ds", *values), start + 1, len(self.calendar))
+        rows = self.frame.withColumn("ds", self.dates).select(
+            *self.keys, *windowed, F.posexplode(weeks).alias("_at", "_week")
+        )
+        first = F.col("_at") + (start - width + 2)
+        windows = (F.slice(name, first, width).alias(name) for name in windowed)
+        return rows.select(*self.keys, "_week.*", *windows)
+
 
 def usable_facts(
     facts: DataFrame, keys: Sequence[str] = SERIES_KEYS, value: str = "sold"
@@ -136,44 +153,49 @@ def build_panel(
         n_weeks = (calendar[-1] - calendar[0]).days // 7 + 1
         calendar = [calendar[0] + timedelta(weeks=week) for week in range(n_weeks)]
 
-    carried = [F.max(name).alias(name) for name in highest]
-    totals = facts.groupBy(*keys, "ds").agg(F.sum(value).alias("y"), *carried)
-    if keys:
-        n_tasks = task_count(facts.sparkSession, sum(facts_per_date.values()), FACTS_PER_TASK)
-        totals = totals.repartition(n_tasks, *keys)
-    return pack_series(totals, calendar, keys, min_history=min_history, highest=highest)
+    n_tasks = task_count(facts.sparkSession, sum(facts_per_date.values()), FACTS_PER_TASK)
+    panel = align_series(facts, calendar, keys, value, n_tasks=n_tasks, highest=highest)
+    return panel.with_min_history(min_history) if min_history > 1 else panel
 
 
-def pack_series(
-    totals: DataFrame,
+def align_series(
+    facts: DataFrame,
     calendar: Sequence[date],
-    keys: Sequence[str] = SERIES_KEYS,
+    keys: Sequence[str],
+    value: str,
     *,
-    min_history: int = 1,
+    n_tasks: int | None = None,
     highest: Sequence[str] = (),
 ) -> Panel:
-    """Turn rows that are unique in keys and ``ds`` into a panel on a calendar of all their dates."""
-    series = (
-        totals.groupBy(*keys)
-        .agg(
-            F.collect_list(F.struct("ds", "y")).alias("observed"),
-            *(F.max(name).alias(name) for name in highest),
-        )
-        .where(F.size("observed") >= min_history)
+    """Sum facts into one array per series, with an element for each date of a given calendar.
+
+    Facts are first summed into runs of a few dates. That aggregation combines a hot series before
+    the shuffle, and leaves far fewer rows to collect than one per date would.
+    """
+    places = [(day, *divmod(at, _RUN_LENGTH)) for at, day in enumerate(calendar)]
+    place_of = F.broadcast(local_table(facts.sparkSession, places, "ds date, _run int, _slot int"))
+    sums = ", ".join(f"sum(if(_slot = {slot}, `{value}`, null))" for slot in range(_RUN_LENGTH))
+    carried = [F.max(name).alias(name) for name in highest]
+    runs = (
+        facts.join(place_of, "ds")
+        .groupBy(*keys, "_run")
+        .agg(F.expr(f"array({sums})").alias("_sums"), *carried)
     )
-    no_value = F.lit(None).cast(totals.schema["y"].dataType)
-    gaps = F.transform(
-        F.array_except(_array_literal(calendar, "date"), F.col("observed.ds")),
-        lambda day: F.struct(day.alias("ds"), no_value.alias("y")),
+    if keys and n_tasks:
+        runs = runs.repartition(n_tasks, *keys)
+    by_number = F.map_from_entries(F.collect_list(F.struct("_run", "_sums")))
+    series = runs.groupBy(*keys).agg(by_number.alias("_runs"), *carried)
+    in_order = F.transform(
+        F.sequence(F.lit(0), F.lit(len(calendar) // _RUN_LENGTH)),
+        lambda run: F.coalesce(F.col("_runs")[run], F.array_repeat(F.lit(None), _RUN_LENGTH)),
     )
-    aligned = F.sort_array(F.concat("observed", gaps))["y"]
+    aligned = arrays.first_n(F.flatten(in_order), len(calendar))
     return Panel(series.select(*keys, *highest, aligned.alias("y")), tuple(calendar), tuple(keys))
 
 
 def roll_up(panel: Panel, keys: Sequence[str]) -> Panel:
     """Sum ``y`` over the series that share the given keys; no keys give the grand total."""
-    totals = panel.to_long("y").groupBy(*keys, "ds").agg(F.sum("y").alias("y"))
-    return pack_series(totals, panel.calendar, keys)
+    return align_series(panel.to_long("y"), panel.calendar, keys, "y")
 
 
 def sample_series(panel: Panel, count: int, seed: int) -> Panel:

@@ -70,7 +70,7 @@ def test_array_helpers_on_short_and_empty_series(spark):
     def helpers(y):
         return F.struct(
             arrays.mean(y),
-            arrays.median(y),
+            arrays.trailing_sum(y, 3),
             arrays.last_n(y, 4),
             arrays.skip(y, 2),
             arrays.lagged(y, 2),
@@ -79,7 +79,7 @@ def test_array_helpers_on_short_and_empty_series(spark):
         )
 
     assert [tuple(row) for row in evaluate(spark, helpers, [[1, 9, 2], [], None])] == [
-        (4, 2, [1, 9, 2], [2], [_, _, 1], [_, 8, -7], [_, 5, 5.5]),
-        (_, _, [], [], [], [], []),
+        (4, [_, _, 12], [1, 9, 2], [2], [_, _, 1], [_, 8, -7], [_, 5, 5.5]),
+        (_, [], [], [], [], [], []),
         (_,) * 7,
     ]
