@@ -56,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--result", help="a new Parquet folder for the result; else it is shown")
+        command.add_argument("--result", help="a new Parquet folder to hold the result")
         for option in inspect.signature(job).parameters.values():
             if option.kind is not option.KEYWORD_ONLY:
                 continue

@@ -28,3 +28,20 @@ SURPLUS_COST = 5
 
 # The seed of every model fit and parameter search.
 SEED = 424242
+
+# The boosting settings known to work well. Every study tries them first.
+KNOWN_GOOD_SETTINGS = {
+    "n_estimators": 1400,
+    "max_depth": 7,
+    "max_bin": 163,
+    "learning_rate": 0.0688,
+    "num_leaves": 87,
+    "colsample_bytree": 0.5,
+    "colsample_bynode": 0.6,
+    "lambda_l1": 6.4,
+    "max_delta_step": 0.0,
+    "subsample_freq": 14,
+    "min_child_samples": 13,
+    "subsample": 0.8,
+    "cegb_penalty_split": 0.0,
+}

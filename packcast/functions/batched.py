@@ -34,7 +34,7 @@ def per_series(kernel: Kernel, returns: str, *series: Column) -> Column:
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        lengths = columns[0].value_lengths().fill_null(0).to_numpy()
+        lengths = np.min([column.value_lengths().fill_null(0) for column in columns], axis=0)
         empty = np.flatnonzero(lengths == 0)
         order, results = [empty], [pa.nulls(len(empty), arrow_type)]
         for rows in _blocks(lengths):

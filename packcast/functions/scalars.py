@@ -11,11 +11,6 @@ def is_finite(value: Column) -> Column:
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
 
 
-def finite_or_null(value: Column) -> Column:
-    """The value if it is finite, so that aggregates skip everything else."""
-    return F.when(F.abs(value) < float("inf"), value)
-
-
 def is_missing(value: Column) -> Column:
     """True for null and NaN."""
     return value.isNull() | F.isnan(value)

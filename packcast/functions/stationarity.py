@@ -24,7 +24,6 @@ CANOVA_HANSEN_CRITICAL = 10.341416
 MIN_SPAN = 1e-6
 # A regression column is redundant if the earlier ones leave less than this share of its length.
 MIN_UNEXPLAINED = 1e-10
-_RIDGE = 1e-13
 
 
 def autocorrelations(values: Column) -> Column:
@@ -51,7 +50,8 @@ def seasonal_diff_order(values: Column, period: int = SEASON, max_order: int = 5
     """How often to difference a series by one period until its season is stable.
 
     A struct of ``seasonal_diffs`` and the Canova-Hansen (1995) ``statistic`` of the series as
-    given. Under two periods and five values, or without variation, they are 0 and null.
+    given. They are 0 and null for a series of under two periods and five values, and for one
+    that repeats itself so exactly in some weeks that its variance matrix is singular.
     """
     kernel = partial(_seasonal_diff_order, period=period, max_order=max_order)
     return per_series(kernel, "struct<statistic: double, seasonal_diffs: int>", values)
@@ -148,11 +148,9 @@ def _canova_hansen(series: np.ndarray, period: int) -> np.ndarray:
     scores = residuals[:, :, None] * (indicators[:, 1:] - 1 / period)
     weights = _bartlett(n, round(period * (n / 100) ** 0.25))
     long_run = scores.swapaxes(1, 2) @ (weights @ scores) / n
-    # A phase whose values are all equal has no variance and no running sum; the ridge skips it.
-    ridge = _RIDGE * np.trace(long_run, axis1=1, axis2=2)
-    long_run += ridge[:, None, None] * np.eye(period - 1)
-    varies = np.ptp(residuals, axis=1) >= MIN_SPAN
-    running = np.cumsum(scores[varies], axis=1)
-    weighted = np.linalg.solve(long_run[varies], running.swapaxes(1, 2) @ running)
-    statistic[varies] = np.trace(weighted, axis1=1, axis2=2) / n**2
+    variances = np.linalg.eigvalsh(np.nan_to_num(long_run))
+    invertible = variances[:, 0] > MIN_UNEXPLAINED * np.maximum(variances[:, -1], MIN_SPAN)
+    running = np.cumsum(scores[invertible], axis=1)
+    weighted = np.linalg.solve(long_run[invertible], running.swapaxes(1, 2) @ running)
+    statistic[invertible] = np.trace(weighted, axis1=1, axis2=2) / n**2
     return statistic

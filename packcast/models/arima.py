@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from packcast.domain import HORIZON, SEASON
 from packcast.functions.batched import per_series
@@ -54,7 +53,7 @@ def estimate(
     """
     room = orders.max(axis=0)
     ends = np.cumsum(room)[:-1]
-    in_use = np.hstack([np.arange(size) < used[:, None] for size, used in zip(room, orders.T)])
+    in_use = places_in_use(orders, room)
     bound = np.where(in_use, np.inf, 0.0)
 
     def allowed(coefficients: list[np.ndarray]) -> np.ndarray:
@@ -88,6 +87,11 @@ def estimate(
     return np.split(params, ends, axis=1)
 
 
+def places_in_use(orders: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Which places each order fills when all kinds lie side by side, each in its ``room``."""
+    return np.hstack([np.arange(size) < used[:, None] for size, used in zip(room, orders.T)])
+
+
 def factors(coefficients: list[np.ndarray], period: int) -> list[tuple[np.ndarray, int]]:
     """The four lag polynomials, each as its terms after the leading 1 and their spacing."""
     ar, ma, seasonal_ar, seasonal_ma, _ = coefficients

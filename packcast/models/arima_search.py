@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from packcast.domain import SEASON
 from packcast.functions import arrays
 from packcast.functions.batched import per_series
-from packcast.models.arima import Order, estimate, factors
+from packcast.models.arima import Order, estimate, factors, places_in_use
 
 LARGEST = Order(7, 7, 2, 2)
 
@@ -91,7 +91,7 @@ def _search_arima(series: np.ndarray, largest: Order, period: int) -> dict[str,
     }
     result["aic"] = np.minimum(result["aic"], result["walk_aic"])
     numbers = {name: np.where(varies, values, np.nan) for name, values in result.items()}
-    used = np.hstack([np.arange(limit) < size[:, None] for limit, size in zip(limits, best_order.T)])
+    used = places_in_use(best_order, limits)
     return {**numbers, "coefficients": np.where(used, np.hstack(best), np.nan)}
 
 

@@ -48,7 +48,7 @@ def trial_settings(trial_no: int, seed: int = SEED) -> Boosting | Linear:
 
 
 def search_by_rmse(training: TrainingSet, held_out: TrainingSet, n_trials: int) -> DataFrame:
-    """One row per trial with its ``family``, ``params``, ``state`` and ``rmse``; the best is marked.
+    """One row per trial: ``family``, ``params``, ``state``, ``rmse`` and ``is_best``.
 
     Each fit is a distributed job over all training rows, and several run side by side. A linear
     fit takes one pass, so there is nothing to gain by abandoning it.
@@ -71,7 +71,8 @@ def search_by_rmse(training: TrainingSet, held_out: TrainingSet, n_trials: int)
     rmse = dict(zip(survivors, concurrently(spark, full_rmse, survivors)))
     if linear:
         stand_ins = training_means(training)
-        models = concurrently(spark, lambda no: fit_terms(training, settings[no], stand_ins), linear)
+        penalties = [settings[no] for no in linear]
+        models = concurrently(spark, lambda own: fit_terms(training, own, stand_ins), penalties)
         measures = (errors.rmse(label, linear_forecast(terms)) for terms in models)
         rmse.update(zip(linear, held_out.rows.agg(*measures).first()))
 

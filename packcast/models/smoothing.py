@@ -65,7 +65,8 @@ def forecast_smoothing(model: Column, steps: Column) -> Column:
         def at_step(step: Column) -> Column:
             reach = arrays.total(F.transform(F.sequence(F.lit(1), step), lambda k: m["phi"] ** k))
             level, trend = m["final_level"], m["final_trend"]
-            base = F.when(m["trend_multiplies"], level * trend**reach).otherwise(level + trend * reach)
+            compounded, summed = level * trend**reach, level + trend * reach
+            base = F.when(m["trend_multiplies"], compounded).otherwise(summed)
             term = F.get(m["season"], (step - 1) % F.size(m["season"]))
             return F.when(m["season_multiplies"], base * term).otherwise(base + term)
 

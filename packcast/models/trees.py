@@ -61,9 +61,9 @@ def shapley_values(
     others = [name for name in rows.columns if name not in features]
     base = F.get("sums", len(features))
     contributions = F.when(base.isNotNull(), F.slice("sums", 1, len(features)))
-    return summed.select(
-        *others, F.posexplode(contributions).alias("feature", "contribution"), base.alias("base_value")
-    ).withColumn("feature", F.lit(list(features))[F.col("feature")])
+    per_feature = F.posexplode(contributions).alias("feature", "contribution")
+    numbered = summed.select(*others, per_feature, base.alias("base_value"))
+    return numbered.withColumn("feature", F.lit(list(features))[F.col("feature")])
 
 
 def _sum_over_trees(
@@ -75,7 +75,8 @@ def _sum_over_trees(
     max_nodes: int,
 ) -> DataFrame:
     """Add the array ``sums``, to which ``add_tree`` has added every tree of the row's fold."""
-    nodes_per_feature = dict(trees.select(F.explode("nodes.feature")).groupBy("col").count().collect())
+    nodes = trees.select(F.explode("nodes.feature").alias("feature"))
+    nodes_per_feature = dict(nodes.groupBy("feature").count().collect())
     named = sorted(name for name in nodes_per_feature if name is not None)
     features = named if features is None else list(features)
     if absent := [name for name in named if name not in features or name not in rows.columns]:

@@ -6,7 +6,7 @@ A *folds* frame has one row per series and cutoff, with the arrays ``train``, ``
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -96,6 +96,19 @@ def forecast_baselines(folds: DataFrame) -> DataFrame:
     )
 
 
+def on_common_folds(folds: DataFrame, forecasters: Mapping[str, Column]) -> DataFrame:
+    """One row per fold and ``model`` with its ``forecasts``, for the folds where no model fails."""
+    results = [
+        F.struct(F.lit(model).alias("model"), forecasts.alias("forecasts"))
+        for model, forecasts in forecasters.items()
+    ]
+
+    def if_complete(every: Column) -> Column:
+        return F.when(F.forall(every["forecasts"], F.isnotnull), every)
+
+    return folds.select("*", F.inline(arrays.let(F.array(*results), if_complete)))
+
+
 def add_errors(folds: DataFrame) -> DataFrame:
     """Add ``n_test``, ``mae`` and ``rmse`` over the test dates that have both values."""
     misses = F.array_compact(arrays.minus(F.col("forecasts"), F.col("actual")))

@@ -99,8 +99,9 @@ def leave_one_out_fill_errors(panel: Panel, by: Sequence[str]) -> DataFrame:
         )
         for method in estimates
     ]
+    weeks = F.posexplode(y.cast("array<double>")).alias("position", "y")
     return (
-        panel.frame.select(*panel.keys, F.posexplode(y.cast("array<double>")).alias("position", "y"))
+        panel.frame.select(*panel.keys, weeks)
         .where(y.isNotNull())
         .withColumns(estimates)
         .groupBy(*by)

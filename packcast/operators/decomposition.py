@@ -70,7 +70,8 @@ def moving_trend(values: Column, period: int = SEASON) -> Column:
     """
     half, overlap = period // 2, 2 - period % 2
     sums = arrays.trailing_sum(arrays.trailing_sum(values, period), overlap)
-    centred_means = F.transform(arrays.skip(sums, 2 * half), lambda total: total / (overlap * period))
+    weight = overlap * period
+    centred_means = F.transform(arrays.skip(sums, 2 * half), lambda total: total / weight)
 
     def extended(means: Column) -> Column:
         front = _line_before(means, period, half)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from packcast.domain import MIN_HISTORY, SERIES_KEYS
 from packcast.functions import arrays
 from packcast.functions.scalars import week_ending
-from packcast.runtime import checkpointed, local_table, task_count
+from packcast.runtime import broadcast_if_small, checkpointed, local_table, task_count
 
 # Fact rows behind one task of a panel. Series are compact but costly to model, so their tasks
 # are counted here instead of being merged by size at run time.
@@ -57,9 +57,10 @@ class Panel:
         return replace(self, frame=self.frame.select(*others, F.inline(F.array(F.struct(*names)))))
 
     def stack(self, label: str, value: str, variants: Mapping[str, Column]) -> Panel:
-        """One row per series and variant: its name in the new key ``label``, its array in ``value``."""
+        """One row per series and variant: its name as the key ``label``, its array as ``value``."""
         rows = [
-            F.struct(F.lit(name).alias(label), column.alias(value)) for name, column in variants.items()
+            F.struct(F.lit(name).alias(label), column.alias(value))
+            for name, column in variants.items()
         ]
         frame = self.frame.select(*self.keys, F.inline(F.array(*rows)))
         return Panel(frame, self.calendar, (label, *self.keys))
@@ -211,16 +212,25 @@ def sample_series(panel: Panel, count: int, seed: int) -> Panel:
     return replace(panel, frame=picks.select("col.*", (F.col("pos") + 1).alias("pick_no")))
 
 
+def to_wide(weekly: DataFrame, keys: Sequence[str] = SERIES_KEYS, value: str = "y") -> DataFrame:
+    """One row per date and one column per series, named by its keys joined with underscores.
+
+    Meant for a few series, such as the games; Spark refuses more than ``spark.sql.pivotMaxValues``.
+    Any number of them can be exported as wide sheets instead.
+    """
+    labelled = checkpointed(weekly.select("ds", F.concat_ws("_", *keys).alias("label"), value))
+    return labelled.groupBy("ds").pivot("label").sum(value)
+
+
 def exclude_dates(rows: DataFrame, dates: Iterable[date]) -> DataFrame:
     """Drop the rows dated on any of the given days."""
     return rows.where(~F.col("ds").isin(list(dates)))
 
 
-def drop_incomplete_dates(rows: DataFrame, value: str = "y", within: Sequence[str] = ()) -> DataFrame:
-    """Drop a date for all series when any of them is null on it, separately per ``within`` group."""
-    on = [*within, "ds"]
-    incomplete = rows.where(F.col(value).isNull()).select(*on).distinct()
-    return rows.join(incomplete, on, "left_anti").select(rows.columns)
+def drop_incomplete_dates(rows: DataFrame, value: str = "y") -> DataFrame:
+    """Drop a date for all series when any of them is null on it."""
+    incomplete = rows.where(F.col(value).isNull()).select("ds").distinct()
+    return rows.join(broadcast_if_small(incomplete), "ds", "anti").select(rows.columns)
 
 
 def _array_literal(values: Iterable[object], element_type: str) -> Column:

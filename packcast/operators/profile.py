@@ -1,11 +1,10 @@
-"""Profiles of a fact table's columns: distributions, frequencies, crosstabs and correlations."""
+"""Profiles of a fact table's columns: distributions, frequencies and crosstabs."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packcast.operators.ranking import number_rows, running_total
@@ -14,6 +13,18 @@ from packcast.runtime import broadcast_if_small, checkpointed, local_table
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
+def sorted_preview(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` rows at the ``first`` and the ``last`` ``edge`` of an order; no full sort."""
+    known = rows.dropna(subset=list(order_by))
+    first, last = (
+        known.orderBy(*order_by, ascending=edge == "first")
+        .limit(count)
+        .select(F.lit(edge).alias("edge"), "*")
+        for edge in ("first", "last")
+    )
+    return first.union(last)
+
+
 def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact quartiles of each numeric column.
 
@@ -90,56 +101,6 @@ def crosstab(rows: DataFrame, down: str, across: str, value: str) -> DataFrame:
     return long.withColumn(across, F.col(across).cast(rows.schema[across].dataType))
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation of every ordered pair of columns, over the rows that have both.
-
-    It is null where either column is constant on those rows. The facts are reduced once, to
-    moments per pattern of missing columns; each pair then pools the patterns that have it.
-    """
-    value = {name: f"nanvl(double(`{name}`), null)" for name in columns}
-    pattern = [F.expr(f"{value[name]} is null") for name in columns]
-    pairs = list(product(columns, repeat=2))
-
-    def covariance(a: str, b: str) -> str:
-        return "covar_pop({}, {})".format(*sorted([value[a], value[b]]))
-
-    def side(name: str) -> str:
-        return (
-            f"struct(avg({value[name]}) mean, {covariance(name, name)} variance,"
-            f" min({value[name]}) low, max({value[name]}) high)"
-        )
-
-    moments = ", ".join(
-        f"struct('{a}' column_a, '{b}' column_b, {side(a)} a, {side(b)} b, {covariance(a, b)} cov)"
-        for a, b in pairs
-    )
-    n, in_pair = F.col("n"), Window.partitionBy("column_a", "column_b")
-    shifts = {
-        f"shift_{s}": F.col(f"{s}.mean") - F.sum(n * F.col(f"{s}.mean")).over(in_pair) / F.sum(n).over(in_pair)
-        for s in "ab"
-    }
-
-    def pooled(within: str, first: str, second: str) -> Column:
-        return F.sum(n * (F.col(within) + F.col(f"shift_{first}") * F.col(f"shift_{second}")))
-
-    spread = F.sqrt(pooled("a.variance", "a", "a") * pooled("b.variance", "b", "b"))
-    both_vary = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
-    measured = (
-        rows.groupBy(*pattern)
-        .agg(F.count("*").alias("n"), F.expr(f"array({moments})").alias("moments"))
-        .select("n", F.inline("moments"))
-        .where(F.col("cov").isNotNull())
-        .withColumns(shifts)
-        .groupBy("column_a", "column_b")
-        .agg(
-            F.sum(n).alias("n"),
-            F.when(both_vary, F.try_divide(pooled("cov", "a", "b"), spread)).alias("correlation"),
-        )
-    )
-    every_pair = local_table(rows.sparkSession, pairs, "column_a string, column_b string")
-    return every_pair.join(measured, every_pair.columns, "left").fillna(0, "n")
-
-
 def approx_quartiles(
     rows: DataFrame, by: Sequence[str], value: str, accuracy: int = 1000
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packcast.operators.profile import QUARTILES, crosstab
@@ -68,7 +68,7 @@ def box_stats_by_period(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def upper_fences(weekly: DataFrame, keys: Sequence[str], reach: float = 1.6) -> DataFrame:
-    """The ``fence`` at ``reach`` quartile ranges above the third quartile, and the weeks above it."""
+    """The ``fence``, ``reach`` quartile ranges above the third quartile, and the weeks over it."""
     q25, q75 = F.col("q25"), F.col("q75")
     # Comparing whole multiples keeps a week that lies exactly on the fence from being counted.
     ratio = Fraction(str(reach))

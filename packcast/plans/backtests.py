@@ -111,20 +111,16 @@ def backtest_holt_winters(
     Only the last cutoff has two years behind it, so only there does the model get a season.
     """
     run = Run.start(spark, "backtest_holt_winters", output_dir)
-    is_last, train = F.col("cutoff") == CUTOFFS[-1], F.col("train")
-    model = F.coalesce(
-        fit_smoothing(F.when(~is_last, train), DAMPED),
-        fit_smoothing(F.when(is_last, train), DAMPED_SEASONAL),
-    )
-    folds = backtest.split_panel(inputs.filled_panel(spark, data_dir)).withColumn("model", model)
+    folds = backtest.split_panel(inputs.filled_panel(spark, data_dir))
+    fits = folds.withColumn("model", _holt_winters())
     forecasts = forecast_smoothing(F.col("model"), F.size("actual"))
-    return _store_backtest(run, folds.withColumn("forecasts", forecasts))
+    return _store_backtest(run, fits.withColumn("forecasts", forecasts))
 
 
 def backtest_sarima(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Backtest seasonal ARIMA (1,1,1)(1,0,1) at five cutoffs, and store every fit with its errors."""
+    """Backtest seasonal ARIMA (1,1,1)(1,0,1) at five cutoffs, and store the fits and errors."""
     run = Run.start(spark, "backtest_sarima", output_dir)
     panel = inputs.filled_panel(spark, data_dir)
     model = fit_arima(F.col("train"), CHOSEN_ORDER, backtest.longest_test(panel))
@@ -132,8 +128,28 @@ def backtest_sarima(
     return _store_backtest(run, folds.withColumn("forecasts", _arima_forecasts(F.col("model"))))
 
 
+def compare_forecasters(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Backtest both baselines, Holt-Winters and seasonal ARIMA, and mark the lowest RMSE.
+
+    A series counts at a cutoff only if every model could forecast it, so all face the same task.
+    """
+    run = Run.start(spark, "compare_forecasters", output_dir)
+    panel, train, n_test = inputs.filled_panel(spark, data_dir), F.col("train"), F.size("actual")
+    levels = backtest.baseline_levels(train)
+    forecasters = {name: F.array_repeat(level, n_test) for name, level in levels.items()} | {
+        "holt_winters": forecast_smoothing(_holt_winters(), n_test),
+        "sarima": _arima_forecasts(fit_arima(train, CHOSEN_ORDER, backtest.longest_test(panel))),
+    }
+    scored = backtest.add_errors(backtest.on_common_folds(backtest.split_panel(panel), forecasters))
+    summary = run.save(backtest.summarise_errors(scored, ["model"]), "summary")
+    run.log_metrics(summary.withColumnRenamed("model", "run"), ERRORS)
+    return mark_best(summary, "model", F.min("rmse"))
+
+
 def search_arima_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search each series' own seasonal ARIMA order by AIC, on its values through the last cutoff."""
+    """Search each series' seasonal ARIMA order by AIC, using no week after the last cutoff."""
     panel = inputs.filled_panel(spark, data_dir)
     train = arrays.first_n(F.col("y"), panel.count_through(CUTOFFS[-1]))
     return panel.with_columns(best=search_arima(train)).frame.select(*SERIES_KEYS, "best.*")
@@ -187,6 +203,14 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _holt_winters() -> Column:
+    is_last, train = F.col("cutoff") == CUTOFFS[-1], F.col("train")
+    return F.coalesce(
+        fit_smoothing(F.when(~is_last, train), DAMPED),
+        fit_smoothing(F.when(is_last, train), DAMPED_SEASONAL),
+    )
+
+
 def _arima_forecasts(model: Column) -> Column:
     return arrays.let(model, lambda fit: F.when(fit["fitted"], fit["forecasts"]))
 

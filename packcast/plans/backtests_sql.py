@@ -12,7 +12,7 @@ from packcast.plans.inputs_sql import (
 
 
 def baselines(trains: str, tests: str) -> str:
-    """``scored``: both baselines of the lists ``ys`` in ``trains``, against the ``y`` of ``tests``."""
+    """``scored``: both baselines of the lists in ``trains``, against the ``y`` of ``tests``."""
     return f"""
 baselines AS (
     SELECT unnest(['mean', 'last4']) AS model, cutoff, game_code, outlet_id,

@@ -1,4 +1,4 @@
-"""Jobs that look at the structure of every series: memory, trend, season, outliers, stationarity."""
+"""Jobs that examine every series: its memory, trend, season, outliers and stationarity."""
 
 from __future__ import annotations
 
@@ -19,8 +19,8 @@ from packcast.sources.runs import Run
 
 def rolling_mean(spark: SparkSession, data_dir: str, *, width: int = 4) -> DataFrame:
     """Smooth every filled series with a trailing mean."""
-    panel = inputs.filled_panel(spark, data_dir)
-    return panel.with_columns(smoothed=arrays.trailing_mean(F.col("y"), width)).to_long("y", "smoothed")
+    panel, smoothed = inputs.filled_panel(spark, data_dir), arrays.trailing_mean(F.col("y"), width)
+    return panel.with_columns(smoothed=smoothed).to_long("y", "smoothed")
 
 
 def difference_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,9 @@ def difference_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each week's value with the next week's, as a lag plot does."""
     panel = inputs.filled_panel(spark, data_dir)
-    paired = panel.with_columns(next_ds=arrays.skip(panel.dates, 1), y_next=arrays.skip(F.col("y"), 1))
+    paired = panel.with_columns(
+        next_ds=arrays.skip(panel.dates, 1), y_next=arrays.skip(F.col("y"), 1)
+    )
     return paired.to_long("y", "next_ds", "y_next", stop=-1)
 
 
@@ -105,7 +107,7 @@ def stationarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpss_diff_orders(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Find how many differences each series needs at each cutoff; also store the counts per order."""
+    """Find how many differences each series needs at each cutoff, and store the tally."""
     run = Run.start(spark, "kpss_diff_orders", output_dir)
     folds = split_panel(inputs.filled_panel(spark, data_dir), min_test=0)
     diffs = stationarity.kpss_diff_order(F.col("train"))

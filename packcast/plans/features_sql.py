@@ -28,7 +28,8 @@ def _per_window(formulas: dict[str, str], of_deviation: dict[str, str] | None =
     features = [(signal, *formula) for signal in SIGNALS for formula in formulas.items()]
     features += [("deviation", *formula) for formula in (of_deviation or {}).items()]
     columns = (f"{sql.replace('@', signal)} AS {signal}__{name}" for signal, name, sql in features)
-    return statement(_WINDOWS, f"SELECT game_code, outlet_id, ds, {', '.join(columns)} FROM windows")
+    select = f"SELECT game_code, outlet_id, ds, {', '.join(columns)} FROM windows"
+    return statement(_WINDOWS, select)
 
 
 def _count(condition: str) -> str:

@@ -24,6 +24,11 @@ def splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fold_features")
 
 
+def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trees of each fold's saved model."""
+    return read_table(spark, data_dir, "model_trees")
+
+
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planners' forecasts, each in its last revision."""
     return latest_forecasts(read_table(spark, data_dir, "planner_forecasts"))

@@ -63,7 +63,9 @@ def compare_fill_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.leave_one_out_fill_errors(inputs.observed_panel(spark, data_dir), ["game_code"])
 
 
-def sample_series(spark: SparkSession, data_dir: str, *, count: int = 10, seed: int = 1) -> DataFrame:
+def sample_series(
+    spark: SparkSession, data_dir: str, *, count: int = 10, seed: int = 1
+) -> DataFrame:
     """Draw a repeatable sample of whole series to look at."""
     drawn = panel.sample_series(inputs.observed_panel(spark, data_dir), count, seed)
     return drawn.to_long("y", carry=["pick_no"])

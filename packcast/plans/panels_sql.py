@@ -91,7 +91,8 @@ neighbors AS (
 estimates AS (
     SELECT game_code, y, unnest(['zero', 'forward', 'backward', 'linear', 'neighbor']) AS method,
            unnest([
-               0, coalesce(a, 0), b, (a * (b_pos - pos) + b * (pos - a_pos)) / (b_pos - a_pos), around
+               0, coalesce(a, 0), b,
+               (a * (b_pos - pos) + b * (pos - a_pos)) / (b_pos - a_pos), around
            ]) AS estimate
     FROM neighbors
 )""",

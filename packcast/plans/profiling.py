@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from packcast.domain import PEAK_WEEKS
-from packcast.operators import profile, totals
-from packcast.operators.panel import build_panel, exclude_dates, weekly_totals
+from packcast.operators import correlation, profile, totals
+from packcast.operators.panel import build_panel, exclude_dates, to_wide, weekly_totals
 from packcast.plans import inputs
 from packcast.sources.runs import Run
 
@@ -16,7 +16,14 @@ HIERARCHY = {"network": None, "district": "district_id", "game": "game_code", "o
 GAME = ["game_code"]
 
 
-def profile_sales(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def preview_sales(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """Show the ``first`` and the ``last`` few dated sales facts, to see what period they cover."""
+    return profile.sorted_preview(inputs.sales(spark, data_dir), ["ds", "row_id"], count)
+
+
+def profile_sales(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Describe every numeric column of the sales, and store the sales without the constant ones."""
     run = Run.start(spark, "profile_sales", output_dir)
     facts = inputs.sales(spark, data_dir)
@@ -39,7 +46,7 @@ def district_game_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of numeric sales columns."""
-    return profile.correlation_matrix(inputs.sales(spark, data_dir), NUMERIC_COLUMNS)
+    return correlation.correlation_matrix(inputs.sales(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def hierarchy_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +65,11 @@ def game_series_without_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclude_dates(games.to_long("y"), PEAK_WEEKS).withColumnRenamed("y", "sold")
 
 
+def game_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the games' weekly sales side by side, one column per game, ready for a chart."""
+    return to_wide(_game_weeks(spark, data_dir), GAME)
+
+
 def seasonal_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each game's weekly sales by year and by month, as a box plot would."""
     return totals.box_stats_by_period(_game_weeks(spark, data_dir), GAME)

@@ -11,6 +11,11 @@ weeks AS (
     WHERE game_code IS NOT NULL AND ds IS NOT NULL AND sold IS NOT NULL GROUP BY ALL
 )"""
 
+PREVIEW_SALES = """
+(SELECT 'first' AS edge, * FROM ticket_sales WHERE ds IS NOT NULL ORDER BY ds, row_id LIMIT 5)
+UNION ALL
+(SELECT 'last', * FROM ticket_sales WHERE ds IS NOT NULL ORDER BY ds DESC, row_id DESC LIMIT 5)"""
+
 PROFILE_SALES = "\nUNION ALL".join(
     f"""
 SELECT '{name}' AS column_name, count({name}) AS n, count(*) - n AS n_null,

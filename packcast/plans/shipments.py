@@ -33,7 +33,9 @@ def recent_mean_stocking_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def plan_shipments(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def plan_shipments(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Round the planners' forecasts up to packs; store the plan and what could not be planned."""
     run = Run.start(spark, "plan_shipments", output_dir)
     planned = allocation.allocate(inputs.forecasts(spark, data_dir), inputs.policy(spark, data_dir))
@@ -78,10 +80,11 @@ def forecast_scorecard(
 ) -> DataFrame:
     """Score each planner's forecasts and shipments by 18 measures per game and date.
 
-    Each planner's CSV scorecard under ``output_dir`` is replaced; those of others are kept.
+    Each planner's new CSV scorecard replaces its current one; those of other planners stay.
     """
     run = Run.start(spark, "forecast_scorecard", output_dir)
-    card = checkpointed(scoring.scorecard(_outcomes(spark, data_dir), ["model", "ds"]).drop("price"))
+    measures = scoring.scorecard(_outcomes(spark, data_dir), ["model", "ds"])
+    card = checkpointed(measures.drop("price"))
     write_scorecards(card, run.shared_path("scorecards"), "model")
     return card
 
@@ -115,7 +118,7 @@ def costliest_outlets(spark: SparkSession, data_dir: str, *, count: int = 10) ->
 
 
 def roster_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop shipments to outlets off the roster, and send a pack to listed ones without a forecast."""
+    """Ship nothing to outlets off the roster, and one pack to listed ones without a forecast."""
     return _rostered(spark, data_dir).select(*FORECAST_KEYS, "status", "predicted", "shipment")
 
 
@@ -140,5 +143,5 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rostered(spark: SparkSession, data_dir: str) -> DataFrame:
-    roster = read_table(spark, data_dir, "outlet_roster")
-    return allocation.apply_roster(_shipped(spark, data_dir), roster, inputs.policy(spark, data_dir))
+    roster, policy = read_table(spark, data_dir, "outlet_roster"), inputs.policy(spark, data_dir)
+    return allocation.apply_roster(_shipped(spark, data_dir), roster, policy)

@@ -101,14 +101,17 @@ FROM levels LEFT JOIN scores USING (game_code, outlet_id) JOIN game_policy USING
 IDEAL_SHIPMENTS = statement(
     ACTUALS,
     f"""
-SELECT game_code, outlet_id, ds, actual, {ship("actual")} AS ideal, ideal - actual AS planned_surplus
+SELECT game_code, outlet_id, ds, actual, {ship("actual")} AS ideal,
+       ideal - actual AS planned_surplus
 FROM actuals LEFT JOIN game_policy USING (game_code)""",
 )
 
 ACTUALS_IN_SCOPE = statement(
     ACTUALS,
     """
-issued AS (SELECT DISTINCT model, game_code, outlet_id, ds, true AS found FROM planner_forecasts)""",
+issued AS (
+    SELECT DISTINCT model, game_code, outlet_id, ds, true AS found FROM planner_forecasts
+)""",
     """
 SELECT model, game_code, outlet_id, ds, actual, found IS NOT NULL AS has_forecast
 FROM actuals

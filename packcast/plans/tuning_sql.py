@@ -1,6 +1,6 @@
 """The reports on the trial log in DuckDB SQL."""
 
-from packcast.operators.studies import KNOWN_GOOD_SETTINGS
+from packcast.domain import KNOWN_GOOD_SETTINGS
 from packcast.plans.inputs_sql import statement
 
 _TRIALS = """

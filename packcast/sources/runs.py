@@ -16,6 +16,11 @@ from packcast.runtime import shared_dir
 log = logging.getLogger(__name__)
 
 
+def new_id() -> str:
+    """A unique name that sorts by the time at which it was made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back, which also cuts the lineage."""
     frame.write.partitionBy(*partition_by).parquet(path)
@@ -49,7 +54,7 @@ class Run:
     @classmethod
     def start(cls, spark: SparkSession, job: str, output_dir: str | None = None) -> Run:
         """Begin a run. Without ``output_dir`` it gets a new one in the cluster's shared folder."""
-        run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        run_id = new_id()
         output_dir = str(output_dir or f"{shared_dir(spark)}/packcast/{run_id}").rstrip("/")
         log.info("%s: run %s writes to %s", job, run_id, output_dir)
         return cls(spark, job, output_dir, run_id)

@@ -10,7 +10,8 @@ from packcast.sources.keyed_table import KeyedTable
 
 def panel_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``y`` per series and week at a path."""
-    return KeyedTable(spark, path, WEEK_KEYS, "game_code bigint, outlet_id bigint, ds date, y bigint")
+    schema = "game_code bigint, outlet_id bigint, ds date, y bigint"
+    return KeyedTable(spark, path, WEEK_KEYS, schema)
 
 
 def merge_sales(table: KeyedTable, facts: DataFrame, load: str) -> None:

@@ -14,7 +14,7 @@ _BLOCK_BITS = 12
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under a folder: ``sheet_id``, a hash of its path, ``file_name``, ``csv_text``."""
+    """Each file under a folder as ``sheet_id`` (its path's hash), ``file_name``, ``csv_text``."""
     texts = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
     return texts.select(
         F.xxhash64("_metadata.file_path").alias("sheet_id"),

@@ -98,5 +98,6 @@ def _spool(rows: DataFrame, spool: str) -> str:
         if files.is_complete(spark, f"{spool}/{name}"):
             return f"{spool}/{name}"
     folder = f"{spool}/{uuid.uuid4().hex}"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(folder)
+    rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return folder

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from packcast.operators.studies import KNOWN_GOOD_SETTINGS
+from packcast.domain import KNOWN_GOOD_SETTINGS
 from packcast.sources.tables import SCHEMAS
 from tests.support import week
 
@@ -66,7 +66,8 @@ EXPORT_LINES = [
 ]
 
 SHEETS = [
-    "date,1_7,notes, 2_8 ,1_7,1_2_3\r\n2016-01-03,1,x,-2.50,3,4\r\n2016-01-10, 4 \r\nTotal,5,,1\r\n",
+    "date,1_7,notes, 2_8 ,1_7,1_2_3\r\n2016-01-03,1,x,-2.50,3,4\r\n"
+    "2016-01-10, 4 \r\nTotal,5,,1\r\n",
     "1_1,2_8\n2016-01-03,n/a,9,9\n2016-02-30,1\n\n 2016-01-03 ,1.\n2016-01-03,.5",
     "2016-01-03,1234567890123456789_1,3_4\n2016-01-10,1,1e3",
     "date,1_7",
@@ -94,7 +95,9 @@ def write_table(folder: Path, name: str, rows: list[tuple], file_name: str | Non
     if file_name:
         path.mkdir(parents=True, exist_ok=True)
         path /= file_name
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write_all(folder: Path) -> None:
@@ -182,7 +185,8 @@ def random_tree(draw: random.Random, depth: int, features=("f_a", "f_b")) -> lis
 
 
 def _keys(draw: random.Random, count: int) -> list[tuple]:
-    return [(draw.randint(1, 4), draw.randint(1, 14), week(draw.randint(175, 177))) for _ in range(count)]
+    days = [week(175), week(176), week(177)]
+    return [(draw.randint(1, 4), draw.randint(1, 14), draw.choice(days)) for _ in range(count)]
 
 
 def _forecasts(draw: random.Random) -> list[tuple]:
@@ -210,7 +214,8 @@ def _fold_features(draw: random.Random) -> list[tuple]:
 
 def _trial_log(draw: random.Random) -> list[tuple]:
     states = ["WAITING", "RUNNING", "RUNNING", "COMPLETE", "PRUNED", "FAIL", "complete"]
-    settings = [None, {}, {"max_depth": 3}, {"subsample": NAN}, {"subsample": 0.5}, KNOWN_GOOD_SETTINGS]
+    partial = [{}, {"max_depth": 3}, {"subsample": NAN}, {"subsample": 0.5}]
+    settings = [None, *partial, KNOWN_GOOD_SETTINGS]
     rows = [
         (entry, draw.randint(1, 12), draw.randint(0, 7), draw.choice(states), draw.choice(settings))
         + (draw.choice([None, NAN, -INF, 1.0, 1.0, 2.0]),)

@@ -65,7 +65,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     flat = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    order = [(f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))]
+    order = [
+        (f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(got.type):

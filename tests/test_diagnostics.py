@@ -76,8 +76,8 @@ def test_series_anomalies(spark, data_dir):
 
 
 def test_network_anomalies(spark, data_dir):
-    totals = "SELECT ds, sum(sold)::DOUBLE y FROM ticket_sales GROUP BY ds HAVING y + day(ds) NOTNULL"
-    weeks = run_sql(totals, data_dir).sort_by("ds").to_pydict()
+    totals = "SELECT ds, sum(sold)::DOUBLE AS y FROM ticket_sales GROUP BY ds"
+    weeks = run_sql(totals, data_dir).drop_null().sort_by("ds").to_pydict()
     result = diagnostics.network_anomalies(spark, data_dir).orderBy("step").collect()
     np.testing.assert_allclose([row[1:] for row in result], _anomalies(np.array(weeks["y"])))
     assert result and all(weeks["y"][weeks["ds"].index(row.ds)] == row.y for row in result)
@@ -113,7 +113,8 @@ def test_a_calendar_under_two_years_cannot_be_decomposed(spark, tmp_path):
     awkward_tables.write_table(tmp_path, "ticket_sales", awkward_tables.sales(n_weeks=40))
     for job in (diagnostics.decompose_additive, diagnostics.series_anomalies):
         assert job(spark, str(tmp_path)).collect() == []
-    detrended = diagnostics.stationarity_report(spark, str(tmp_path)).where("preparation = 'detrended'")
+    report = diagnostics.stationarity_report(spark, str(tmp_path))
+    detrended = report.where("preparation = 'detrended'")
     assert detrended.where("n_series > 0 and n_untestable = n_series").count() == 1
 
 
@@ -143,7 +144,8 @@ def _canova_hansen(y, period):
     lags = round(period * (n / 100) ** 0.25)
     cross = sum((1 - k / (lags + 1)) * scores[k:].T @ scores[:-k] for k in range(1, lags + 1))
     running = scores.cumsum(axis=0)
-    return np.trace(np.linalg.solve(scores.T @ scores + cross + cross.T, running.T @ running)) / n
+    long_run = scores.T @ scores + cross + cross.T
+    return np.trace(np.linalg.pinv(long_run, rtol=1e-12) @ running.T @ running) / n
 
 
 def test_a_wandering_season_needs_a_seasonal_difference(spark):
@@ -160,7 +162,8 @@ def test_seasonal_diff_orders(spark, small_dir):
     series = series_by_key(diagnostics_sql.ROLLING_MEAN, small_dir)
     result = diagnostics.seasonal_diff_orders(spark, small_dir).toPandas()
     assert len(result) == 5 * len(series)
-    assert (result.groupby(["cutoff", "seasonal_diffs"]).cutoff.transform("size") == result.n_series).all()
+    alike = result.groupby(["cutoff", "seasonal_diffs"]).cutoff.transform("size")
+    assert (result.n_series == alike).all()
     tested = result.dropna()
     assert set(map(str, tested.cutoff)) == {"2018-10-28"}
     for row in tested.itertuples():

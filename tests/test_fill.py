@@ -28,7 +28,8 @@ def test_worked_example(spark, method, expected):
 
 
 def test_neighbor_fill_ends_on_a_series_without_values(spark):
-    assert evaluate(spark, fill.fill_neighbor_mean, [[_, _, _], [_, 2, _]]) == [[_, _, _], [2, 2, 2]]
+    filled = evaluate(spark, fill.fill_neighbor_mean, [[_, _, _], [_, 2, _]])
+    assert filled == [[_, _, _], [2, 2, 2]]
 
 
 def test_neighbor_fill_closes_a_gap_of_any_length(spark):
@@ -43,7 +44,8 @@ def test_a_neighborhood_that_cannot_look_ahead_is_refused():
 
 def _one_gap_at_a_time(values):
     while None in values:
-        known = [[v for v in values[max(at - 4, 0) : at + 4] if v is not None] for at in range(len(values))]
+        windows = [values[max(at - 4, 0) : at + 4] for at in range(len(values))]
+        known = [[v for v in window if v is not None] for window in windows]
         values = [np.mean(near) if v is None and near else v for v, near in zip(values, known)]
     return values
 

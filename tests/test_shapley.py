@@ -22,9 +22,11 @@ def _worth(nodes, row, known, position=0):
         return node["leaf_value"]
     children = node["left_pos"], node["right_pos"]
     if node["feature"] not in known:
-        return sum(nodes[at]["cover"] * _worth(nodes, row, known, at) for at in children) / node["cover"]
+        weighted = (nodes[at]["cover"] * _worth(nodes, row, known, at) for at in children)
+        return sum(weighted) / node["cover"]
     value = row[node["feature"]]
-    left = node["missing_left"] if value is None or math.isnan(value) else value <= node["threshold"]
+    missing = value is None or math.isnan(value)
+    left = node["missing_left"] if missing else value <= node["threshold"]
     return _worth(nodes, row, known, children[not left])
 
 
@@ -60,13 +62,12 @@ def test_deep_trees_whole_or_in_parts(spark, max_nodes):
 
 def test_each_row_is_explained_by_the_trees_of_its_fold(spark, awkward_dir):
     stored = run_sql("FROM model_trees", awkward_dir).to_pylist()
-    rows = run_sql("FROM fold_features WHERE split_name = 'test' AND fold < 2", awkward_dir).to_pylist()
+    forests = {fold: [tree["nodes"] for tree in stored if tree["fold"] == fold] for fold in (0, 1)}
+    rows = run_sql("FROM fold_features WHERE split_name = 'test' AND fold < 2", awkward_dir)
     features = ["f_a", "f_b", "f_c"]
     expected = {
-        (row["sample_id"], feature): _by_definition(
-            [tree["nodes"] for tree in stored if tree["fold"] == row["fold"]], row, features, feature
-        )
-        for row in rows
+        (row["sample_id"], feature): _by_definition(forests[row["fold"]], row, features, feature)
+        for row in rows.to_pylist()
         for feature in features
     }
     result = selection.shapley_contributions(spark, awkward_dir).collect()
@@ -81,7 +82,8 @@ def test_contributions_add_up_and_give_the_importances(spark, small_dir):
     np.testing.assert_allclose(totals, forecasts.forecast[totals.index], atol=1e-9)
 
     by_fold = explained.groupby(["fold", "feature"]).contribution
-    ranked = selection.fold_feature_importance(spark, small_dir).orderBy("fold", "feature").toPandas()
+    ranked = selection.fold_feature_importance(spark, small_dir).toPandas()
+    ranked = ranked.sort_values(["fold", "feature"])
     np.testing.assert_allclose(ranked.importance, by_fold.mean().abs(), atol=1e-9)
     np.testing.assert_allclose(ranked.mean_abs, by_fold.agg(lambda c: c.abs().mean()), atol=1e-9)
     in_order = ranked.sort_values(["fold", "importance", "feature"], ascending=[True, False, True])
@@ -89,7 +91,9 @@ def test_contributions_add_up_and_give_the_importances(spark, small_dir):
 
     verdicts = selection.features_to_drop(spark, small_dir).orderBy("feature").toPandas()
     np.testing.assert_allclose(verdicts.importance, ranked.groupby("feature").importance.mean())
-    assert set(verdicts[verdicts.top_five].feature) == set(verdicts.nlargest(5, "importance").feature)
+    assert set(verdicts[verdicts.top_five].feature) == set(
+        verdicts.nlargest(5, "importance").feature
+    )
 
 
 def test_a_missing_feature_is_reported(spark, awkward_dir):
@@ -107,5 +111,9 @@ def test_a_missing_feature_is_reported(spark, awkward_dir):
     ],
 )
 def test_the_dropping_rule(spark, figures, cut, dropped):
-    rows = importance.mark_dropped(local_table(spark, figures.items(), "feature string, importance double"))
-    assert rows_of(rows.where("dropped").select("feature", "cut")) == [(name, cut) for name in dropped]
+    rows = importance.mark_dropped(
+        local_table(spark, figures.items(), "feature string, importance double")
+    )
+    assert rows_of(rows.where("dropped").select("feature", "cut")) == [
+        (name, cut) for name in dropped
+    ]

@@ -13,7 +13,7 @@ from packcast.operators.scoring import add_losses, scorecard
 from packcast.plans import shipments
 from packcast.runtime import local_table
 from packcast.sources.runs import read_run_metrics
-from packcast.sources.scorecards import write_scorecards
+from packcast.sources.scorecards import read_scorecards, write_scorecards
 from packcast.sources.tables import SCHEMAS
 from tests.support import only_output, rows_of
 
@@ -25,12 +25,15 @@ _cases = st.tuples(st.integers(-9, 10**15), st.integers(1, 50), st.integers(0, 9
 def test_a_shipment_is_the_smallest_sufficient_number_of_packs(spark, cases):
     cases = cases + [(21, 10, 30), (0, 2, 60), (0, 1, 99), (1, 1, 99), (-5, 1, 0)]
     rows = local_table(spark, cases, "demand bigint, pack_size bigint, writeoff_pct bigint")
-    for demand, pack, writeoff, shipment in rows.select("*", shipment_for(F.col("demand"))).collect():
+    shipped = rows.select("*", shipment_for(F.col("demand")))
+    for demand, pack, writeoff, shipment in shipped.collect():
         assert shipment == pack * max(math.ceil(Fraction(100 * demand, 100 - writeoff) / pack), 1)
 
 
 def _policy(spark):
-    return local_table(spark, [(1, 10, 30, 100), (2, 3, 50, 50), (3, 10, 30, None)], SCHEMAS["game_policy"])
+    return local_table(
+        spark, [(1, 10, 30, 100), (2, 3, 50, 50), (3, 10, 30, None)], SCHEMAS["game_policy"]
+    )
 
 
 def test_worked_example(spark):
@@ -49,7 +52,9 @@ def test_worked_example(spark):
 
 
 def test_an_astronomic_forecast_is_reported_and_stops_nothing(spark):
-    forecasts = local_table(spark, [(1, 1e300), (1, 9e18), (1, 1e12)], "game_code bigint, forecast double")
+    forecasts = local_table(
+        spark, [(1, 1e300), (1, 9e18), (1, 1e12)], "game_code bigint, forecast double"
+    )
     statuses = allocate(forecasts, _policy(spark)).select("forecast", "status")
     assert [status for _, status in rows_of(statuses)] == ["ok", "no_forecast", "no_forecast"]
 
@@ -68,7 +73,7 @@ def test_scoring_a_model_again_replaces_only_its_scorecard(spark, awkward_dir, t
     card = shipments.forecast_scorecard(spark, awkward_dir, output_dir=str(tmp_path))
     again = card.where("model = 'north' and game_code = 1").withColumn("sales", F.lit(-1))
     write_scorecards(again, str(tmp_path / "scorecards"), "model")
-    stored = spark.read.csv(str(tmp_path / "scorecards"), header=True, inferSchema=True)
+    stored = read_scorecards(spark, str(tmp_path / "scorecards"), "model")
     expected = card.where("model != 'north'").union(again)
     assert rows_of(stored.select(card.columns)) == rows_of(expected)
 

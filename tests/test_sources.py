@@ -33,7 +33,9 @@ def test_exports_in_a_folder_are_stored_once_however_often_they_are_read(spark,
     (inbox / "0.csv").write_text("\n".join([awkward_tables.HEADER, good[0], good[0]]))
     ingest()
     assert spark.read.parquet(f"{out}/exported_sales").count() == len(good) + 2
-    assert rows_of(spark.read.parquet(f"{out}/export_quarantine")) == [(300, "a.csv", "broken", "bad_shape")]
+    assert rows_of(spark.read.parquet(f"{out}/export_quarantine")) == [
+        (300, "a.csv", "broken", "bad_shape")
+    ]
     assert sales_export.read_sales_csv(spark, str(inbox)).count() == len(good) + 2
 
 
@@ -43,7 +45,9 @@ def test_a_delivery_folder_loads_like_the_table_of_its_rows(spark, awkward_dir,
     for name in delivered["file_name"].unique():
         rows = delivered.filter(pa.compute.field("file_name") == name).drop_columns("file_name")
         pq.write_table(rows, tmp_path / "in" / name.as_py())
-    loaded = loading.load_actuals_folder(spark, "", folder=str(tmp_path / "in"), output_dir=str(tmp_path))
+    loaded = loading.load_actuals_folder(
+        spark, "", folder=str(tmp_path / "in"), output_dir=str(tmp_path)
+    )
     assert rows_of(loaded) == rows_of(loading.load_actuals_folder(spark, awkward_dir))
     typed, raw = (
         spark.read.parquet(only_output(tmp_path, "load_actuals_folder", name))
@@ -56,7 +60,9 @@ def test_a_delivery_folder_loads_like_the_table_of_its_rows(spark, awkward_dir,
 def test_stored_panels_and_exported_sheets_read_back_the_same(spark, awkward_dir, tmp_path):
     panel = panels.prepare_filled_panels(spark, awkward_dir, output_dir=str(tmp_path))
     for fill in ("backward", "neighbor"):
-        stored = spark.read.parquet(only_output(tmp_path, "prepare_filled_panels", f"{fill}_filled"))
+        stored = spark.read.parquet(
+            only_output(tmp_path, "prepare_filled_panels", f"{fill}_filled")
+        )
         expected = panel.select(*WEEK_KEYS, F.col(f"y_{fill}").alias("y"))
         assert stored.dtypes == expected.dtypes and rows_of(stored) == rows_of(expected)
 
@@ -74,7 +80,9 @@ def test_stored_panels_and_exported_sheets_read_back_the_same(spark, awkward_dir
 
 def test_each_stored_fold_can_be_read_alone(spark, awkward_dir, tmp_path):
     folds = panels.rolling_origin_folds(spark, awkward_dir, output_dir=str(tmp_path))
-    alone = spark.read.parquet(only_output(tmp_path, "rolling_origin_folds", "folds/fold=2/split_name=test"))
+    alone = spark.read.parquet(
+        only_output(tmp_path, "rolling_origin_folds", "folds/fold=2/split_name=test")
+    )
     assert rows_of(alone) == rows_of(folds.where("fold = 2 and step > 0").select(alone.columns))
 
 
@@ -95,11 +103,15 @@ def test_side_outputs_of_reports(spark, awkward_dir, tmp_path):
         return result, spark.read.parquet(only_output(tmp_path, job.__name__, name))
 
     _, sales = stored(profiling.profile_sales, "sales")
-    assert rows_of(sales) == rows_of(read_table(spark, awkward_dir, "ticket_sales").drop("region_id"))
+    assert rows_of(sales) == rows_of(
+        read_table(spark, awkward_dir, "ticket_sales").drop("region_id")
+    )
     orders, counts = stored(diagnostics.kpss_diff_orders, "series_per_order")
     assert rows_of(counts) == rows_of(orders.groupBy("cutoff", "diffs").count())
     _, queue = stored(tuning.resume_study_queue, "queue")
-    assert rows_of(queue.where("queue_no = 0").select("params.n_estimators").distinct()) == [(1400,)]
+    assert rows_of(
+        queue.where("queue_no = 0").select("params.n_estimators").distinct()
+    ) == [(1400,)]
 
 
 def test_applying_loads_again_changes_nothing(spark, awkward_dir, tmp_path):

@@ -20,7 +20,9 @@ FEEDS = {
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_a_crash_between_storing_and_committing_a_batch(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_a_crash_between_storing_and_committing_a_batch(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     data, out = tmp_path / "data", str(tmp_path / "out")
     arriving = data / f"{FEEDS[name]}.parquet"
     arriving.mkdir(parents=True)
