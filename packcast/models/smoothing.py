@@ -94,7 +94,8 @@ def _fit_smoothing(series: np.ndarray, form: Smoothing) -> dict[str, np.ndarray]
         nudge = 1e-7 * np.maximum(np.abs(params[:, free, None]), 1)
         nudged = errors_of(params[:, None, :] + nudge * np.eye(6)[free], rows)
         slopes = np.zeros((len(rows), 6, len(values)))
-        slopes[:, free] = (nudged - errors[:, None, :]) / nudge
+        for at, parameter in enumerate(free):
+            slopes[:, parameter] = (np.ascontiguousarray(nudged[:, at]) - errors) / nudge[:, at]
         return slopes
 
     def best_of(candidates: np.ndarray) -> np.ndarray:

@@ -43,7 +43,7 @@ class Tree(NamedTuple):
 def predict(rows: DataFrame, trees: DataFrame, max_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
     """Add ``forecast``, which is null for a fold without trees. The rows are not shuffled."""
     summed = _sum_over_trees(rows, trees, None, _add_leaf_values, lambda _: 1, max_nodes)
-    return summed.select(*rows.columns, F.col("sums")[0].alias("forecast"))
+    return summed.withColumn("forecast", F.col("sums")[0]).drop("sums")
 
 
 def shapley_values(
@@ -114,7 +114,7 @@ def _forest_sums(
             result[own] = sums.T
         return to_arrow(result, pa.list_(pa.float64()))
 
-    inputs = (F.col(name).cast("double") for name in features)
+    inputs = (F.col(f"`{name}`").cast("double") for name in features)
     return F.arrow_udf(sum_trees, "array<double>")(row_fold, *inputs)
 
 

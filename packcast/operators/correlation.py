@@ -47,10 +47,11 @@ def _moments_per_pattern(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pattern and pair present in it. Spark computes a repeated aggregate only once."""
 
     def covariance(a: str, b: str) -> str:
-        return f"covar_pop(`{min(a, b)}`, `{max(a, b)}`)"
+        return f"var_pop(`{a}`)" if a == b else f"covar_pop(`{min(a, b)}`, `{max(a, b)}`)"
 
     def moments(a: str) -> str:
-        return f"struct(avg(`{a}`) mean, {covariance(a, a)} var, min(`{a}`) low, max(`{a}`) high)"
+        mean = f"sum(`{a}`) / count(*)"
+        return f"struct({mean} mean, {covariance(a, a)} var, min(`{a}`) low, max(`{a}`) high)"
 
     pairs = ", ".join(
         f"struct('{a}' column_a, '{b}' column_b, {moments(a)} a, {moments(b)} b,"
@@ -59,7 +60,7 @@ def _moments_per_pattern(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     return (
         rows.selectExpr(*(f"nanvl(double(`{name}`), null) AS `{name}`" for name in columns))
-        .groupBy(*(F.isnull(name) for name in columns))
+        .groupBy(F.xxhash64(*(F.isnull(name) for name in columns)))
         .agg(F.count("*").alias("n"), F.expr(f"array({pairs})").alias("pairs"))
         .select("n", F.inline("pairs"))
         .where(F.col("covariance").isNotNull())

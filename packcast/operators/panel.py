@@ -68,7 +68,7 @@ class Panel:
     def with_min_history(self, min_history: int = MIN_HISTORY, value: str = "y") -> Panel:
         """Keep the series observed on at least ``min_history`` dates."""
         observed = F.size(F.array_compact(value))
-        return replace(self, frame=self.frame.where(observed >= min_history))
+        return replace(self, frame=self.evaluated(value).frame.where(observed >= min_history))
 
     def days_earlier(self, values: Column, days: int) -> Column:
         """The values of ``days`` days before; null where that date is not in the calendar."""

@@ -54,8 +54,10 @@ def load_actuals_folder(
     else:
         delivered = read_table(spark, data_dir, "actuals_inbox")
     rows = actuals.normalize_actuals(delivered)
-    run.save(rows.where("is_valid").select(*actuals.FIELDS), "actuals")
-    run.save(rows.where(~F.col("is_valid")).select("file_name", "raw.*"), "quarantine")
+    run.save_all(
+        actuals=rows.where("is_valid").select(*actuals.FIELDS),
+        quarantine=rows.where(~F.col("is_valid")).select("file_name", "raw.*"),
+    )
     return rows.drop("raw")
 
 

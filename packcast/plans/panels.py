@@ -52,9 +52,10 @@ def prepare_filled_panels(
         "y_neighbor": fill.fill_neighbor_mean(F.col("y")),
     }
     filled = inputs.observed_panel(spark, data_dir).with_columns(**fills).checkpointed()
-    for name in fills:
-        rows = filled.to_long(name).withColumnRenamed(name, "y")
-        run.save(rows, f"{name.removeprefix('y_')}_filled")
+    run.save_all(
+        backward_filled=filled.to_long("y_backward").withColumnRenamed("y_backward", "y"),
+        neighbor_filled=filled.to_long("y_neighbor").withColumnRenamed("y_neighbor", "y"),
+    )
     return filled.to_long("y", *fills)
 
 
@@ -78,4 +79,4 @@ def rolling_origin_folds(
     run = Run.start(spark, "rolling_origin_folds", output_dir)
     folds = split_rows(panel.weekly_totals(inputs.sales(spark, data_dir)))
     folds = folds.select("fold", *WEEK_KEYS, "cutoff", "split_name", "step", "y")
-    return run.save(folds, "folds", SPLIT_KEYS)
+    return run.save(folds, "folds", partition_by=SPLIT_KEYS)

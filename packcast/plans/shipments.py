@@ -42,8 +42,10 @@ def plan_shipments(
     labels = (*FORECAST_KEYS, "forecast_id", "status")
     rows = checkpointed(planned.select(*labels, "predicted", "uplift", "shipment", "packs"))
     is_ok = F.col("status") == "ok"
-    run.save(rows.where(is_ok).drop("status"), "shipment_plan")
-    run.save(rows.where(~is_ok).select(*labels), "not_shipped")
+    run.save_all(
+        shipment_plan=rows.where(is_ok).drop("status"),
+        not_shipped=rows.where(~is_ok).select(*labels),
+    )
     return rows
 
 

@@ -78,6 +78,11 @@ def concurrently(
         return [result.result() for result in pending]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the session's own back afterwards."""

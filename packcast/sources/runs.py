@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packcast.runtime import shared_dir
+from packcast.runtime import concurrently, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +21,14 @@ def new_id() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_table(
+    frame: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Write a new Parquet table and return it as read back, which also cuts the lineage."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
@@ -67,9 +72,13 @@ class Run:
         """The place of a table that later runs continue."""
         return f"{self.output_dir}/{name}"
 
-    def save(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write an output of this run and return it as read back."""
-        return save_table(frame, self.path(name), partition_by)
+    def save(self, frame: DataFrame, name: str, **layout) -> DataFrame:
+        """Write an output of this run by :func:`save_table` and return it as read back."""
+        return save_table(frame, self.path(name), **layout)
+
+    def save_all(self, **frames: DataFrame) -> None:
+        """Write several outputs of this run at the same time, each under its name."""
+        concurrently(self.spark, lambda name: frames[name].write.parquet(self.path(name)), frames)
 
     def log_metrics(self, results: DataFrame, metrics: Sequence[str]) -> None:
         """Append the named columns of ``results`` to the metrics table, one row per value.
