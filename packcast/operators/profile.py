@@ -140,11 +140,16 @@ def approx_distinct_by_month(
         .groupBy(by, "period_name")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """Only a merged sketch is read from its registers alone, whatever order its rows came in."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = rows.unpivot([], list(columns), "column_name", "value")
     if dict(cells.dtypes)["value"] in ("float", "double"):
