@@ -27,8 +27,7 @@ def per_series(kernel: Kernel, returns: str, *series: Column) -> Column:
     vector for a scalar type, a matrix for an array type, or a dict of those for a struct.
     NaN becomes null again, and a null or empty series gives null without reaching the kernel.
 
-    Spark 4.1 cannot plan a Python function whose argument holds nested lambdas. Put the results
-    of such array functions through ``Panel.evaluated`` first.
+    Array functions that stand between two kernels must pass through ``Panel.evaluated``.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -45,7 +44,10 @@ def per_series(kernel: Kernel, returns: str, *series: Column) -> Column:
         return pa.concat_arrays(results).take(np.argsort(np.concatenate(order)))
 
     on_batch.__name__ = getattr(kernel, "func", kernel).__name__.strip("_")
-    return F.arrow_udf(on_batch, spark_type)(*(column.cast("array<double>") for column in series))
+    # Spark 4.1 cannot plan a Python call whose argument holds nested lambdas. Under ``nullif`` an
+    # argument is computed in a step of its own, so array functions can feed a kernel.
+    arguments = (F.nullif(column.cast("array<double>"), F.array()) for column in series)
+    return F.arrow_udf(on_batch, spark_type)(*arguments)
 
 
 def to_arrow(result: np.ndarray | dict[str, np.ndarray], arrow_type: pa.DataType) -> pa.Array:

@@ -1,7 +1,6 @@
 """Autocorrelation and stationarity tests of a gap-free series held as an array.
 
-They are regressions and sums over pairs of weeks, which NumPy does for a block of series in the
-same Python call that fills their gaps.
+They are regressions and sums over pairs of weeks, so they run in NumPy on blocks of series.
 """
 
 import math

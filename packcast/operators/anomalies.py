@@ -31,11 +31,8 @@ def seasonal_anomalies(
     """
     kernel = partial(_remove_extremes, steps=max_anomalies, significance=significance)
     returns = "struct<position: array<int>, score: array<double>>"
-    tested = (
-        additive_parts(panel, period)
-        .evaluated("seasonal")
-        .with_columns(removed=per_series(kernel, returns, F.col("y"), F.col("seasonal")))
-    )
+    removed = per_series(kernel, returns, F.col("y"), F.col("seasonal"))
+    tested = additive_parts(panel, period).evaluated("seasonal").with_columns(removed=removed)
     removals = F.posexplode(F.arrays_zip("position", "score")).alias("at", "removal")
     position = F.col("removal.position")
     return (

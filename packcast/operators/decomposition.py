@@ -43,11 +43,13 @@ def additive_parts(panel: Panel, period: int = SEASON) -> Panel:
 def multiplicative_parts(panel: Panel, period: int = SEASON) -> Panel:
     """Add ``trend``, ``seasonal`` and ``residual``, whose product is the gap-free ``y``.
 
-    The parts mean something only where ``is_positive`` holds: values and trend stay above zero.
+    Only series whose values and trend stay above zero have such parts; the others are left out.
     """
-    phases = F.col("phases")
+    phases, lowest = F.col("phases"), F.array_min(F.concat("y", "trend"))
     return (
         panel.with_columns(trend=moving_trend(F.col("y"), period))
+        .evaluated("y", "trend")
+        .where(lowest >= MIN_POSITIVE)
         .with_columns(detrended=_ratio(F.col("y"), F.col("trend")))
         .with_columns(phases=_phase_means(F.col("detrended"), period))
         .with_columns(
@@ -55,10 +57,7 @@ def multiplicative_parts(panel: Panel, period: int = SEASON) -> Panel:
                 _ratio(phases, F.array_repeat(arrays.mean(phases), period)), F.col("trend")
             )
         )
-        .with_columns(
-            residual=_ratio(F.col("detrended"), F.col("seasonal")),
-            is_positive=F.least(F.array_min("y"), F.array_min("trend")) >= MIN_POSITIVE,
-        )
+        .with_columns(residual=_ratio(F.col("detrended"), F.col("seasonal")))
     )
 
 

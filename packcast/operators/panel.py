@@ -19,6 +19,7 @@ from packcast.runtime import broadcast_if_small, checkpointed, local_table, task
 # are counted here instead of being merged by size at run time.
 FACTS_PER_TASK = 2_000_000
 
+# Dates that are summed side by side in one row while a panel is built.
 _RUN_LENGTH = 8
 
 
@@ -52,10 +53,18 @@ class Panel:
         return replace(self, frame=checkpointed(self.frame))
 
     def evaluated(self, *names: str) -> Panel:
-        """The same panel, with the named columns kept from being inlined into what follows."""
+        """The same panel, with the named columns computed once, before whatever follows.
+
+        The optimiser would copy their expressions into later filters and Python calls. It cannot
+        once they have passed through a generator of one row.
+        """
         others = self.frame.drop(*names).columns
         return replace(self, frame=self.frame.select(*others, F.inline(F.array(F.struct(*names)))))
 
+    def where(self, condition: Column) -> Panel:
+        """Keep the series that meet a condition."""
+        return replace(self, frame=self.frame.where(condition))
+
     def stack(self, label: str, value: str, variants: Mapping[str, Column]) -> Panel:
         """One row per series and variant: its name as the key ``label``, its array as ``value``."""
         rows = [
@@ -67,8 +76,7 @@ class Panel:
 
     def with_min_history(self, min_history: int = MIN_HISTORY, value: str = "y") -> Panel:
         """Keep the series observed on at least ``min_history`` dates."""
-        observed = F.size(F.array_compact(value))
-        return replace(self, frame=self.evaluated(value).frame.where(observed >= min_history))
+        return self.evaluated(value).where(F.size(F.array_compact(value)) >= min_history)
 
     def days_earlier(self, values: Column, days: int) -> Column:
         """The values of ``days`` days before; null where that date is not in the calendar."""
@@ -82,17 +90,13 @@ class Panel:
         carry: Sequence[str] = (),
         start: int = 0,
         stop: int | None = None,
-        only_if: Column | None = None,
     ) -> DataFrame:
         """One row per series and date: keys, ``ds``, the ``carry`` columns and the named arrays.
 
-        ``start`` and ``stop`` pick calendar positions like a Python slice. ``only_if`` picks
-        series; unlike a filter it is not pushed down, so its inputs are computed only once.
+        ``start`` and ``stop`` pick calendar positions like a Python slice.
         """
         wanted = range(len(self.calendar))[start:stop]
         weeks = F.slice(F.arrays_zip("ds", *values), wanted.start + 1, len(wanted))
-        if only_if is not None:
-            weeks = F.when(only_if, weeks)
         rows = self.frame.withColumn("ds", self.dates).select(*self.keys, *carry, F.inline(weeks))
         return rows.select(*self.keys, "ds", *carry, *values)
 
@@ -186,9 +190,10 @@ def align_series(
         runs = runs.repartition(n_tasks, *keys)
     by_number = F.map_from_entries(F.collect_list(F.struct("_run", "_sums")))
     series = runs.groupBy(*keys).agg(by_number.alias("_runs"), *carried)
-    in_order = F.transform(
-        F.sequence(F.lit(0), F.lit(len(calendar) // _RUN_LENGTH)),
-        lambda run: F.coalesce(F.col("_runs")[run], F.array_repeat(F.lit(None), _RUN_LENGTH)),
+    numbers = F.sequence(F.lit(0), F.lit(len(calendar) // _RUN_LENGTH))
+    gaps = F.array_repeat(F.lit(None), _RUN_LENGTH)
+    in_order = arrays.let(
+        F.col("_runs"), lambda found: F.transform(numbers, lambda run: F.coalesce(found[run], gaps))
     )
     aligned = arrays.first_n(F.flatten(in_order), len(calendar))
     return Panel(series.select(*keys, *highest, aligned.alias("y")), tuple(calendar), tuple(keys))

@@ -51,14 +51,14 @@ def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 def decompose_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every series into a sum of trend, yearly season and residual."""
     parts = additive_parts(inputs.filled_panel(spark, data_dir))
-    columns = ("y", "trend", "seasonal", "residual", "scaled")
-    return parts.to_long(*columns, only_if=F.col("trend").isNotNull())
+    rows = parts.to_long("y", "trend", "seasonal", "residual", "scaled")
+    return rows.where(F.col("trend").isNotNull())
 
 
 def decompose_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every positive series into a product of trend, yearly season and residual."""
     parts = multiplicative_parts(inputs.filled_panel(spark, data_dir))
-    return parts.to_long("y", "trend", "seasonal", "residual", only_if=F.col("is_positive"))
+    return parts.to_long("y", "trend", "seasonal", "residual")
 
 
 def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

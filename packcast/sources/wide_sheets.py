@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packcast.functions import arrays
 from packcast.functions.parsing import parse_date, parse_number, strip
 from packcast.operators.panel import Panel
 
@@ -66,10 +67,14 @@ def sheet_lines(panel: Panel, value: str, sheet: str) -> DataFrame:
     blocks = panel.frame.groupBy(sheet, block.alias("block")).agg(
         F.sort_array(F.collect_list(F.struct(last_key, column.alias("cells")))).alias("columns")
     )
-    pieces = F.transform(
-        F.sequence(F.lit(0), F.lit(len(panel.calendar))),
-        lambda line_no: F.array_join(F.transform("columns", lambda c: c["cells"][line_no]), ","),
-    )
+
+    def transposed(columns: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(len(panel.calendar))),
+            lambda line_no: F.array_join(F.transform(columns, lambda cells: cells[line_no]), ","),
+        )
+
+    pieces = arrays.let(F.col("columns.cells"), transposed)
     first_cells = F.concat(F.array(F.lit("date")), panel.dates.cast("array<string>"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
     return (

@@ -37,6 +37,13 @@ def test_neighbor_fill_closes_a_gap_of_any_length(spark):
     assert set(filled) == {7}
 
 
+def test_built_in_fills_can_feed_a_numpy_routine(spark):
+    def line_then_neighbors(y):
+        return fill.fill_neighbor_mean(fill.fill_linear(y))
+
+    assert evaluate(spark, line_then_neighbors, [[1, _, 3, _]]) == [[1, 2, 3, 2]]
+
+
 def test_a_neighborhood_that_cannot_look_ahead_is_refused():
     with pytest.raises(ValueError, match="at least 3"):
         fill.neighbor_reach(2)
