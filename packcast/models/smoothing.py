@@ -87,6 +87,7 @@ def _fit_smoothing(series: np.ndarray, form: Smoothing) -> dict[str, np.ndarray]
     free = np.flatnonzero(lower < upper)
 
     def errors_of(params: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        # While scouting, the block holds every series once per starting trend.
         own = rows % len(series)
         return _smooth(values.take(own, axis=1), params.T, season.take(own, axis=1), form)[0].T
 

@@ -10,19 +10,26 @@ from pyspark.sql import functions as F
 from packcast.domain import MIN_HISTORY, SERIES_KEYS
 from packcast.functions import errors
 from packcast.functions.fill import neighbor_reach
-from packcast.operators.panel import Panel, usable_facts, weekly_totals
+from packcast.operators.panel import Panel, usable_facts
 from packcast.operators.ranking import number_rows
 
 
 def series_lengths(facts: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """The number of dates on which each series was observed, and the first and last of them."""
+    """The number of dates on which each series was observed, and the first and last of them.
+
+    Dates are marked as bits, 64 days to a row, which shuffles far fewer rows than one per date.
+    """
+    day = F.unix_date("ds")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
     return (
-        weekly_totals(facts, keys)
+        usable_facts(facts, keys)
+        .groupBy(*keys, F.shiftright(day, 6))
+        .agg(F.bit_or(own_bit).alias("days"), F.min("ds").alias("first"), F.max("ds").alias("last"))
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("n_observed"),
-            F.min("ds").alias("first_ds"),
-            F.max("ds").alias("last_ds"),
+            F.sum(F.bit_count("days")).alias("n_observed"),
+            F.min("first").alias("first_ds"),
+            F.max("last").alias("last_ds"),
         )
     )
 

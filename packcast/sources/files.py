@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The write option that ``is_complete`` depends on; some clusters switch it off by default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packcast.domain import WEEK_KEYS
-from packcast.operators.panel import weekly_totals
+from packcast.operators.panel import usable_facts, weekly_totals
 from packcast.sources.keyed_table import KeyedTable
 
 
@@ -17,9 +17,15 @@ def panel_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_sales(table: KeyedTable, facts: DataFrame, load: str) -> None:
     """Add a named load of sales facts to the weeks it concerns, however old they are.
 
-    Stored weeks from before the load's first are skipped by the scan.
+    Rows are stored in date order, so the scan can skip the weeks that a later load leaves alone.
     """
-    first_week = facts.agg(F.min("ds")).first()[0]
-    stored = table.read().where(F.col("ds") >= first_week).withColumnRenamed("y", "stored")
-    merged = weekly_totals(facts).join(stored, list(WEEK_KEYS), "left")
-    table.upsert(merged.withColumn("y", F.col("y") + F.coalesce("stored", F.lit(0))), load)
+    if table.has(load):
+        return
+    weeks = [row.ds for row in usable_facts(facts).select("ds").distinct().collect()]
+    stored = table.read().where(F.col("ds").isin(weeks)).withColumnRenamed("y", "stored")
+    merged = (
+        weekly_totals(facts)
+        .join(stored, list(WEEK_KEYS), "left")
+        .withColumn("y", F.col("y") + F.coalesce("stored", F.lit(0)))
+    )
+    table.upsert(merged.sortWithinPartitions("ds"), load)

@@ -99,5 +99,5 @@ def _spool(rows: DataFrame, spool: str) -> str:
             return f"{spool}/{name}"
     folder = f"{spool}/{uuid.uuid4().hex}"
     rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    rows.write.options(maxRecordsPerFile=rows_per_file, **files.MARK_COMPLETE).parquet(folder)
     return folder

@@ -1,5 +1,7 @@
 """Streams that are stopped, crash and resume end up with the same tables as a batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from packcast.plans import streams, streams_sql
 from packcast.sources.keyed_table import KeyedTable
+from packcast.sources.tables import SCHEMAS
+from packcast.streaming.feeds import Feed
+from packcast.streaming.sales import maintain_game_totals
+from tests import awkward_tables
 from tests.support import assert_same_table, run_sql
 
 FEEDS = {
@@ -43,3 +49,33 @@ def test_a_crash_between_storing_and_committing_a_batch(
     pq.write_table(rows[::2], arriving / "second.parquet")
     result = job(spark, str(data), output_dir=out)
     assert_same_table(result.toArrow(), run_sql(getattr(streams_sql, name.upper()), awkward_dir))
+
+
+def test_a_lone_file_is_taken_in_as_several_batches(spark, awkward_dir, tmp_path):
+    streams.stream_game_week_totals(spark, awkward_dir, output_dir=str(tmp_path))
+    assert len(list(tmp_path.glob("live_game_totals/*-batch*/_SUCCESS"))) == 3
+
+
+def test_a_feed_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    reports, arriving = awkward_tables.sales(), tmp_path / "ticket_sales.parquet"
+    arriving.mkdir()
+    feed = Feed(spark, str(arriving), SCHEMAS["ticket_sales"], interval="200 milliseconds")
+
+    def deliver(number):
+        awkward_tables.write_table(tmp_path, "ticket_sales", reports[number::2], "_hidden")
+        (arriving / "_hidden").rename(arriving / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"totals/_checkpoint/commits/{number}").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(maintain_game_totals, feed, str(tmp_path / "totals"))
+        try:
+            deliver(0)
+            deliver(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    expected = run_sql(streams_sql.STREAM_GAME_WEEK_TOTALS, str(tmp_path))
+    assert_same_table(running.result().read().toArrow(), expected)
