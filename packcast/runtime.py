@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,6 +46,21 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new, unused path in the shared folder."""
+    return f"{shared_dir(spark)}/packcast/scratch/{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table can be read column by column and Spark knows its true size.
+    """
+    path = scratch_path(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     """Enough tasks to use every core and to give none more than about ``per_task`` of the work."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
