@@ -11,6 +11,7 @@ import numpy as np
 from packcast.llm.texts import GOLDEN, scramble
 
 _TOP_REGISTER = np.iinfo(np.uint16).max
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,11 @@ class JointEstimate:
         return (first + second - root) / (2 * own * other * (self.higher + self.lower + self.equal))
 
     def may_reach(self, threshold: float, miss_rate: float) -> np.ndarray:
-        """False where the likelihood ratio rules the threshold out, wrongly at most that often."""
-        best = self.jaccard()
+        """False where the sizes or the likelihood ratio rule the threshold out.
+
+        The ratio errs with a probability of at most ``miss_rate``.
+        """
+        best, smaller = self.jaccard(), np.minimum(self.share, 1 - self.share)
+        possible = smaller / (1 - smaller) >= threshold - _ROUNDING
         evidence = self.log_likelihood(best) - self.log_likelihood(threshold)
-        return (best >= threshold) | (evidence <= -math.log(miss_rate))
+        return possible & ((best >= threshold) | (evidence <= -math.log(miss_rate)))
