@@ -177,7 +177,8 @@ def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 def _prior_strength(children: DataFrame, parent: str, reputation: Reputation) -> float:
     """The sum of the beta parameters, from the variance between and within siblings.
 
-    This is the analysis-of-variance estimate of their correlation (Ridout et al. 1999).
+    This is the analysis-of-variance estimate of their correlation (Ridout et al. 1999). A few
+    siblings can agree by chance, so it is at most the number of comparisons between them.
     """
     families = children.where("n > 0").groupBy(parent).agg(
         F.count("*").alias("k"),
@@ -186,15 +187,16 @@ def _prior_strength(children: DataFrame, parent: str, reputation: Reputation) ->
         F.expr("sum(pow(n, 2)) as sizes"),
         F.expr("sum(pow(n_bad, 2) / n) as fitted"),
     )
-    between, within, size = families.selectExpr(
+    n_contrasts, between, within, size = families.selectExpr(
+        "coalesce(sum(k - 1), 0)",
         "try_divide(sum(fitted - bad * bad / total), sum(k - 1))",
         "try_divide(sum(bad - fitted), sum(total - k))",
         "try_divide(sum(total - sizes / total), sum(k - 1))",
     ).first()
-    if between is None or within is None or between <= within:
-        return reputation.max_strength
-    strength = size * within / (between - within)
-    return min(max(strength, reputation.min_strength), reputation.max_strength)
+    strength = min(n_contrasts, reputation.max_strength)
+    if between is not None and within is not None and between > within:
+        strength = min(strength, size * within / (between - within))
+    return float(max(strength, reputation.min_strength))
 
 
 def _evidence(strength: float) -> tuple[Column, Column]:
