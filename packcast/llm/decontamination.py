@@ -18,7 +18,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packcast.runtime import broadcast_if_small, stored
+from packcast.llm.selection import without_ids
+from packcast.runtime import stored
 
 # About 250 MB. A benchmark with more seeds is joined in parts, at one scan of the corpus each.
 MAX_BROADCAST_SEEDS = 1_000_000
@@ -104,7 +105,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` has no overlap with the benchmark."""
     leaked = stored(benchmark_overlaps(docs, benchmark, seeds).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(leaked), "doc_id", "anti").to(docs.schema)
+    return without_ids(docs, leaked)
 
 
 def _seeded(rows: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:

@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packcast.llm.components import LINK_SCHEMA, as_stars, connected_components
+from packcast.llm.selection import with_ids, without_ids
 from packcast.llm.set_sketch import SetSketch
 from packcast.llm.texts import hash_ngrams, hash_words, per_text, split_words
 from packcast.operators.ranking import running_total
 from packcast.operators.skew import salted_join, with_group_totals
-from packcast.runtime import broadcast_if_small, stored
+from packcast.runtime import stored
 
 # A document takes the room of at least this many shingles in a tile.
 _MIN_WEIGHT = 512
@@ -141,11 +142,9 @@ def drop_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(
     """
     groups = near_duplicate_groups(docs, rule).groupBy("doc_id", "kept").count()
     touched = stored(groups.where("not kept or `count` > 1"))
-    rest = docs.join(broadcast_if_small(touched.select("doc_id")), "doc_id", "anti")
-    repeated = broadcast_if_small(touched.where("kept").select("doc_id"))
     once = F.min_by(F.struct("*"), F.xxhash64("text")).alias("row")
-    singles = docs.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(once).select("row.*")
-    return rest.unionByName(singles).to(docs.schema)
+    singles = with_ids(docs, touched.where("kept")).groupBy("doc_id").agg(once).select("row.*")
+    return without_ids(docs, touched).union(singles)
 
 
 def _behind_leaders(rows: DataFrame, key: str, **totals) -> DataFrame:
@@ -166,7 +165,7 @@ def _full_sets(docs: DataFrame, followers: DataFrame, rule: NearDuplicates) -> D
     """The shingles and registers of just the documents that share a bucket."""
     ids = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
     full = per_text(rule._expand, "shingles binary, registers binary", F.col("text"))
-    wanted = docs.join(broadcast_if_small(ids), "doc_id", "semi")
+    wanted = with_ids(docs, stored(ids))
     return wanted.select("doc_id", full.alias("full")).select("doc_id", "full.*")
 
 
