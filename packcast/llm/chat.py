@@ -6,7 +6,7 @@ through those matrices. Their min-plus product is associative, so a very long co
 into parts that are summarised, and later rendered, in separate tasks; the repair stays optimal.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property, reduce
 from typing import NamedTuple
@@ -115,7 +115,7 @@ class TurnRules:
     def edits(self) -> dict[str | None, list[list[Edit]]]:
         """For each given role, the edit from every state to every state."""
         return {
-            given: [[self.edit(state, given, role) for role in self.states] for state in self.states]
+            given: [[self.edit(old, given, new) for new in self.states] for old in self.states]
             for given in (None, *self.states[1:])
         }
 
@@ -127,7 +127,7 @@ class TurnRules:
             for given, rows in self.edits.items()
         }
 
-    def cheapest_path(self, steps: Sequence[np.ndarray], first: int, last: int | None) -> list[int]:
+    def cheapest_path(self, steps: Iterable[np.ndarray], first: int, last: int | None) -> list[int]:
         """The states before and after each step, ending in ``last`` or else wherever is best."""
         best, came_from = np.where(np.arange(len(self.states)) == first, 0.0, np.inf), []
         for step in steps:
@@ -168,18 +168,18 @@ def format_conversations(
     template: Template = Template(),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``part`` of up to ``turns_per_part`` turns; most have just part 0.
+    """One row per ``conv_id`` and ``part`` of up to ``turns_per_part`` turns, counted from 0.
 
     The ``text`` of the parts, in order, is the whole rendered conversation. ``roles`` are the turns
     that a part opens. ``reply_spans`` are the code points to learn from: each real reply up to the
-    start of what follows. ``n_merged``, ``n_relabelled``, ``n_inserted`` and ``cost`` sum the edits.
+    next turn. ``n_merged``, ``n_relabelled``, ``n_inserted`` and ``cost`` sum up the edits.
 
     No turn's text is ever dropped. Turns follow ``turn``, nulls last, then ``role`` and ``text``.
     Repeated rows count once, a null text is empty, and a null or unknown role is guessed. Rows
     without ``conv_id`` belong to no conversation. Other columns are ignored.
     """
     unnumbered = F.col("turn").isNull().alias("unnumbered")
-    said = F.struct(unnumbered, "turn", readable("role").alias("role"), readable("text").alias("text"))
+    said = F.struct(unnumbered, "turn", *(readable(name).alias(name) for name in ("role", "text")))
     rows = turns.where("conv_id is not null").select("conv_id", said.alias("said"))
     sizes = rows.groupBy("conv_id").count()
     long_ids = stored(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
@@ -230,7 +230,7 @@ class _Renderer:
     def _repair(self):
         """Most conversations share a few sequences of roles, so a task solves each once."""
         rules = self.rules
-        return cache(lambda given, *ends: rules.cheapest_path([rules.costs[g] for g in given], *ends))
+        return cache(lambda given, *ends: rules.cheapest_path(map(rules.costs.get, given), *ends))
 
     def __call__(self, said: list[dict], first: int, last: int | None) -> tuple:
         rules, template = self.rules, self.template

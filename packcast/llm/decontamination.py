@@ -152,7 +152,8 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         .where("at - back between 0 and doc_size - width")
         .where("item_at - back between 0 and item_size - width")
         .selectExpr(
-            "doc_id", "item_id", "at - item_at as shift", "at - back as first", "at - back + width as end"
+            *("doc_id", "item_id", "at - item_at as shift"),
+            *("at - back as first", "at - back + width as end"),
         )
     )
 

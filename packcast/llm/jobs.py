@@ -72,7 +72,9 @@ def group_near_duplicates(
     return near_duplicate_groups(docs, NearDuplicates(threshold))
 
 
-def score_quality(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def score_quality(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Score every document by a saved classifier that never saw a third of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_table(spark, data_dir, "documents")

@@ -87,7 +87,9 @@ class NearDuplicates:
         for row in np.flatnonzero(first):
             waiting[row] = False
             others = np.flatnonzero(waiting & (labels != labels[row]))
-            joint = self.sketch.compare(registers[row], sizes[row], registers[others], sizes[others])
+            joint = self.sketch.compare(
+                registers[row], sizes[row], registers[others], sizes[others]
+            )
             others = others[joint.may_reach(self.threshold, self.miss_rate)]
             shared = np.bitwise_count(members[others] & members[row]).sum(axis=1, dtype=np.int64)
             union = sizes[row] + sizes[others] - shared

@@ -63,7 +63,8 @@ def pack_documents(
     if not windows or min(windows) < 1:
         raise ValueError("Packing needs at least one window, and all must be positive.")
     # A task that is run again must see its documents in the same order.
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text")
+    ordered = ordered.sortWithinPartitions("doc_id", "text")
     schema = to_arrow_schema(StructType.fromDDL(_SEQUENCE_SCHEMA))
     pack = partial(_pack_partition, encoder, sorted(set(windows)), block_tokens, schema)
     return ordered.withColumn("text", readable("text")).mapInArrow(pack, _SEQUENCE_SCHEMA)

@@ -85,7 +85,7 @@ _SPANS_TYPE = (
 
 
 class Span(NamedTuple):
-    """A finding, in code points and without ``end``. The secret itself runs from ``secret_start``."""
+    """A finding, in code points and without ``end``. The secret begins at ``secret_start``."""
 
     kind: str
     start: int
@@ -150,7 +150,8 @@ def _assigned_spans(text: str, min_score: float) -> Iterator[Span]:
     for at, each in reversed(list(enumerate(assignments))):
         strength = 0.6 + 0.4 * bits[at] / _AMPLE_BITS if bits[at] >= _FEWEST_BITS else 0.0
         own = (name_sensitivity(each.name) * strength, each.name)
-        kind, (score, name) = ("literal", own) if own[0] >= handed[at][0] else ("constant", handed[at])
+        kind = "literal" if own[0] >= handed[at][0] else "constant"
+        score, name = own if kind == "literal" else handed[at]
         if score >= min_score:
             yield from (Span(kind, start, end, start, name, score) for start, end in each.literals)
             for used in each.uses:

@@ -63,7 +63,7 @@ class SetSketch:
         return np.maximum(left, right)
 
     def band_shape(self, threshold: float, miss_rate: float) -> tuple[int, int]:
-        """How many bands of how many registers, as wide as ``miss_rate`` at the threshold allows."""
+        """How many bands of how many registers: as wide as ``miss_rate`` allows."""
         for width in range(self.n_registers, 0, -1):
             n_bands = self.n_registers // width
             if (1 - threshold**width) ** n_bands <= miss_rate:

@@ -124,7 +124,8 @@ def write_token_files(
     rows.write.options(**layout.write_options()).parquet(f"{path}/tokens")
 
     files = TokenFiles(docs.sparkSession, path)
-    sizes = files._table("tokens", _TOKENS_SCHEMA).groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+    written = files._table("tokens", _TOKENS_SCHEMA)
+    sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     end = F.sum("n").over(Window.orderBy("shard"))
     shards = sizes.select("shard", (end - F.col("n")).alias("shard_start"), end.alias("shard_end"))
     shards.write.parquet(f"{path}/shards")

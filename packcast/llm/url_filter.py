@@ -222,7 +222,7 @@ def _posterior(children: DataFrame, strength: float) -> DataFrame:
 def _lower_bound(level: float) -> Column:
     def lower_bound(alpha: pa.Array, beta: pa.Array) -> pa.Array:
         shapes, places = np.unique(np.array([alpha, beta]), axis=1, return_inverse=True)
-        blocks = np.hsplit(shapes, range(_QUANTILES_PER_BLOCK, shapes.shape[1], _QUANTILES_PER_BLOCK))
+        blocks = np.array_split(shapes, shapes.shape[1] // _QUANTILES_PER_BLOCK + 1, axis=1)
         bounds = np.concatenate([beta_quantile(*block, level) for block in blocks])
         return pa.array(bounds[places.ravel()])
 

@@ -33,7 +33,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         500: with_secret.format("made-up-123"),
     }
     labels = [(key, int(key in clean)) for key in clean | junk if key % 4 < 3]
-    pieces = _run(spark, tmp_path, [*(clean | junk | planted).items(), (5, clean[5])], labels, [item])
+    rows = [*(clean | junk | planted).items(), (5, clean[5])]
+    pieces = _run(spark, tmp_path, rows, labels, [item])
 
     remaining = [[300, 301, 400, 500, 5], [400, 500], [500], [500]]
     for (name, _), others in zip(corpus_pipeline.STAGES, remaining):

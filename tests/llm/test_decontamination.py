@@ -37,7 +37,8 @@ def _overlaps(text, item):
 def test_any_two_words_of_a_window_may_be_replaced_but_not_three(spark):
     item, changes = prose(1, 13), [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [" ".join("x" if at in gone else w for at, w in enumerate(item)) for gone in changes]
-    flags = flag_contaminated(docs_of(spark, enumerate(texts)), _benchmark(spark, [(7, " ".join(item))]))
+    benchmark = _benchmark(spark, [(7, " ".join(item))])
+    flags = flag_contaminated(docs_of(spark, enumerate(texts)), benchmark)
     expected = [(True, 1, 13) if len(gone) == 2 else (False, 0, 0) for gone in changes]
     assert [row[1:] for row in rows_of(flags)] == expected
     assert not re.search("Python|Arrow|Pandas", plan_of(flags))
@@ -45,7 +46,7 @@ def test_any_two_words_of_a_window_may_be_replaced_but_not_three(spark):
 
 def test_overlaps_equal_brute_force_with_the_benchmark_in_parts(spark):
     draw = random.Random(2)
-    items = [" ".join(prose(size, size)) for size in (6, 7, 12, 14, 30, 60)] + ["la " * 20, None, ""]
+    items = [*(" ".join(prose(n, n)) for n in (6, 7, 12, 14, 30, 60)), "la " * 20, None, ""]
     texts = [*ODD_TEXTS, "la " * 15]
     for number in range(80):
         words = draw.choice(items[:6]).split()[draw.choice([0, 0, 1, 9]) :]
@@ -57,7 +58,8 @@ def test_overlaps_equal_brute_force_with_the_benchmark_in_parts(spark):
         for item_id, item in enumerate(items)
         for run in _overlaps(text, item)
     ]
-    docs, benchmark = docs_of(spark, [*enumerate(texts)] * 2), _benchmark(spark, [*enumerate(items)] * 2)
+    docs = docs_of(spark, [*enumerate(texts)] * 2)
+    benchmark = _benchmark(spark, [*enumerate(items)] * 2)
     assert len(expected) > 30
     assert rows_of(benchmark_overlaps(docs, benchmark, max_broadcast_seeds=150)) == sorted(expected)
 
@@ -65,7 +67,8 @@ def test_overlaps_equal_brute_force_with_the_benchmark_in_parts(spark):
 def test_only_contaminated_documents_go(spark):
     item, long = " ".join(prose(1, 20)), " ".join(prose(2, 100_000))
     clean = [(2, long), (None, item), *enumerate(ODD_TEXTS, 3), (3, None)]
-    docs, benchmark = docs_of(spark, [(1, f"{long} {item}"), *clean]), _benchmark(spark, [(None, item)])
+    docs = docs_of(spark, [(1, f"{long} {item}"), *clean])
+    benchmark = _benchmark(spark, [(None, item)])
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(docs_of(spark, clean))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(clean) + 1
     assert flag_contaminated(docs.limit(0), benchmark).isEmpty()

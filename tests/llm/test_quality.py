@@ -89,4 +89,5 @@ def test_the_model_ignores_row_order_and_unusable_labels_and_reloads(spark, tmp_
 
 def test_without_examples_every_document_stays(spark):
     model = train_quality_model(docs_of(spark, []), _labels(spark, []), settings=Ftrl(epochs=1))
-    assert keep_good_documents(docs_of(spark, enumerate(ODD_TEXTS)), model).count() == len(ODD_TEXTS)
+    docs = docs_of(spark, enumerate(ODD_TEXTS))
+    assert rows_of(keep_good_documents(docs, model)) == rows_of(docs)

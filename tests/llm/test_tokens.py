@@ -31,7 +31,7 @@ from tests.support import plan_of, rows_of
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 TEXTS = [*ODD_TEXTS, *(" ".join(prose(n, n)) for n in (*range(1, 400, 7), 50_000))]
 
-_BITS = [*" \n\t\r.,'!aZs1éßà东😀İΣ\u00a0\u2003\u0085\u0301\x1c", "  ", "'ll", "<|endoftext|>"]
+_BITS = [*" \n\t\r.,'!aZs1éßà×д*Ġ东😀İΣ\u00a0\u2003\u0085\u0301\x1c", "  ", "'ll", "<|endoftext|>"]
 
 
 @cache
