@@ -18,7 +18,7 @@ def is_missing(value: Column) -> Column:
 
 def whole(value: Column) -> Column:
     """A number truncated toward zero; null if no 64-bit integer can hold it."""
-    return value.try_cast("long")
+    return F.when(value < 2.0**63, value.try_cast("long"))
 
 
 def week_ending(day: Column) -> Column:

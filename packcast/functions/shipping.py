@@ -13,14 +13,19 @@ def packs_for(demand: Column) -> Column:
     """The fewest packs, at least one, that cover a whole number of tickets and its write-off.
 
     The division is done in integers: in floating point, demand that fills its packs exactly can
-    land a hair above the boundary and get a pack too many. The result is null without a demand
-    or a policy, and for a demand too large to compute with.
+    land a hair above the boundary and get a pack too many. No step exceeds the tickets needed, so
+    the result is null only without a demand or a policy, or if those do not fit a bigint.
     """
-    hundredths_per_pack = (100 - F.col("writeoff_pct")) * F.col("pack_size")
-    hundredths = F.when(demand < 1, 1).otherwise(F.try_multiply(demand.cast("long"), F.lit(100)))
-    return F.call_function("div", hundredths - 1, hundredths_per_pack) + 1
+    demand, kept = demand.cast("long"), 100 - F.col("writeoff_pct")
+    hundreds = F.try_multiply(_quotient(demand, kept), F.lit(100))
+    tickets = F.try_add(hundreds, _quotient(demand % kept * 100 + kept - 1, kept))
+    return _quotient(F.when(demand < 1, 0).otherwise(tickets - 1), F.col("pack_size")) + 1
 
 
 def shipment_for(demand: Column) -> Column:
-    """The tickets in the packs that cover a demand."""
-    return packs_for(demand) * F.col("pack_size")
+    """The tickets in the packs that cover a demand; null if they do not fit a bigint."""
+    return F.try_multiply(packs_for(demand), F.col("pack_size"))
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

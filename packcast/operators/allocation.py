@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packcast.domain import WEEK_KEYS
-from packcast.functions.scalars import is_missing, whole
-from packcast.functions.shipping import packs_for, shipment_for, uplift_factor
+from packcast.functions.scalars import is_finite, is_missing, whole
+from packcast.functions.shipping import shipment_for, uplift_factor
+from packcast.operators.skew import salted_join
 from packcast.runtime import broadcast_if_small, checkpointed
 
 FORECAST_KEYS = ("model", *WEEK_KEYS)
@@ -30,8 +31,13 @@ def actual_totals(actuals: DataFrame) -> DataFrame:
     return actuals.groupBy(*WEEK_KEYS).agg(F.coalesce(F.sum("sold"), F.lit(0)).alias("actual"))
 
 
-def attach_actuals(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add ``actual`` from :func:`actual_totals`; a week without a report had no sales."""
+def attach_actuals(rows: DataFrame, totals: DataFrame, repeated_keys: bool = False) -> DataFrame:
+    """Add ``actual`` from :func:`actual_totals`; a week without a report had no sales.
+
+    With ``repeated_keys``, the many rows that one series and week may have are spread over tasks.
+    """
+    if repeated_keys:
+        return salted_join(rows, totals, WEEK_KEYS, "*", "left").fillna(0, "actual")
     return rows.join(totals, list(WEEK_KEYS), "left").fillna(0, "actual")
 
 
@@ -47,24 +53,25 @@ def allocate(forecasts: DataFrame, policy: DataFrame) -> DataFrame:
     """Turn ``forecast`` into ``predicted`` (whole tickets), ``uplift``, ``packs`` and ``shipment``.
 
     They are null unless ``status`` is ``ok``. Otherwise it is ``no_policy`` for an unknown game,
-    or ``no_forecast`` for a figure that is missing, not finite or too large to be counted.
+    ``no_forecast`` for a figure that is missing or not finite, or ``out_of_range`` if the tickets
+    predicted or shipped do not fit a bigint.
     """
-    predicted = whole(F.col("forecast"))
-    packs = F.col("packs")
+    predicted, shipment = whole(F.col("forecast")), F.col("shipment")
     status = (
         F.when(F.col("pack_size").isNull(), "no_policy")
-        .when(packs.isNull(), "no_forecast")
+        .when(~is_finite(F.col("forecast")), "no_forecast")
+        .when(shipment.isNull(), "out_of_range")
         .otherwise("ok")
     )
     return (
         attach_policy(forecasts, policy)
-        .withColumn("packs", packs_for(predicted))
+        .withColumn("shipment", shipment_for(predicted))
         .withColumns(
             {
                 "status": status,
-                "predicted": F.when(packs.isNotNull(), predicted),
-                "uplift": F.when(packs.isNotNull(), uplift_factor()),
-                "shipment": packs * F.col("pack_size"),
+                "predicted": F.when(shipment.isNotNull(), predicted),
+                "uplift": F.when(shipment.isNotNull(), uplift_factor()),
+                "packs": F.expr("shipment div pack_size"),
             }
         )
     )
@@ -72,7 +79,7 @@ def allocate(forecasts: DataFrame, policy: DataFrame) -> DataFrame:
 
 def shippable(forecasts: DataFrame, policy: DataFrame) -> DataFrame:
     """The rows of :func:`allocate` that lead to a shipment."""
-    return allocate(forecasts, policy).where(F.col("packs").isNotNull())
+    return allocate(forecasts, policy).where(F.col("shipment").isNotNull())
 
 
 def add_ideal(rows: DataFrame) -> DataFrame:

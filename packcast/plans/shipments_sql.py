@@ -62,17 +62,23 @@ FROM outcomes GROUP BY cutoff, game_code, price""",
 
 PLAN_SHIPMENTS = statement(
     LATEST_FORECASTS,
-    """
+    f"""
+sized AS (
+    SELECT *, try_cast(trunc(forecast) AS BIGINT) AS p,
+           try_cast({ship("p::HUGEINT")} AS BIGINT) AS d
+    FROM latest LEFT JOIN game_policy USING (game_code)
+),
 checked AS (
     SELECT *, CASE WHEN pack_size IS NULL THEN 'no_policy'
-                   WHEN isfinite(forecast) THEN 'ok' ELSE 'no_forecast' END AS status
-    FROM latest LEFT JOIN game_policy USING (game_code)
+                   WHEN isfinite(forecast) IS NOT TRUE THEN 'no_forecast'
+                   WHEN p IS NULL OR d IS NULL THEN 'out_of_range' ELSE 'ok' END AS status
+    FROM sized
 )""",
-    f"""
+    """
 SELECT model, game_code, outlet_id, ds, forecast_id, status,
-       if(status = 'ok', trunc(forecast), NULL)::BIGINT AS predicted,
+       if(status = 'ok', p, NULL) AS predicted,
        if(status = 'ok', 100 / (100 - writeoff_pct), NULL) AS uplift,
-       if(status = 'ok', {ship("predicted")}, NULL) AS shipment, shipment // pack_size AS packs
+       if(status = 'ok', d, NULL) AS shipment, shipment // pack_size AS packs
 FROM checked""",
 )
 

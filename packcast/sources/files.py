@@ -1,7 +1,12 @@
 """Look at files through Hadoop, so that HDFS and object stores work like local folders."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from packcast.runtime import scratch_path
+
 # The write option that ``is_complete`` depends on; some clusters switch it off by default.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -38,6 +43,24 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Make the bytes of one file the content of another."""
+    (from_system, origin), (to_system, place) = _locate(spark, source), _locate(spark, target)
+    streams = from_system.open(origin), to_system.create(place, True)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, spark._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. What the block writes there is removed after it."""
+    path = scratch_path(spark)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

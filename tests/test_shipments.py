@@ -13,7 +13,7 @@ from packcast.operators.scoring import add_losses, scorecard
 from packcast.plans import shipments
 from packcast.runtime import local_table
 from packcast.sources.runs import read_run_metrics
-from packcast.sources.scorecards import read_scorecards, write_scorecards
+from packcast.sources.scorecards import write_scorecards
 from packcast.sources.tables import SCHEMAS
 from tests.support import only_output, rows_of
 
@@ -51,12 +51,17 @@ def test_worked_example(spark):
     assert priced(empty_as_null=True)[1:] == [(2, 12, 10, None, None), (3, 10, None, 2, None)]
 
 
-def test_an_astronomic_forecast_is_reported_and_stops_nothing(spark):
-    forecasts = local_table(
-        spark, [(1, 1e300), (1, 9e18), (1, 1e12)], "game_code bigint, forecast double"
-    )
-    statuses = allocate(forecasts, _policy(spark)).select("forecast", "status")
-    assert [status for _, status in rows_of(statuses)] == ["ok", "no_forecast", "no_forecast"]
+def test_a_forecast_ships_as_long_as_its_tickets_can_be_counted(spark):
+    figures = [(1, figure) for figure in (-1e19, -9e18, 1e17, 6.4e18, 6.5e18, 2.0**63, 1e300)]
+    forecasts = local_table(spark, figures, "game_code bigint, forecast double")
+    planned = allocate(forecasts, _policy(spark)).select("forecast", "status", "shipment")
+    assert [row[1:] for row in rows_of(planned)] == [
+        ("out_of_range", None),
+        ("ok", 10),
+        ("ok", 142_857_142_857_142_860),
+        ("ok", 9_142_857_142_857_142_860),
+        *[("out_of_range", None)] * 3,
+    ]
 
 
 def test_the_plan_holds_only_shippable_rows(spark, awkward_dir, tmp_path):
@@ -72,8 +77,11 @@ def test_the_plan_holds_only_shippable_rows(spark, awkward_dir, tmp_path):
 def test_scoring_a_model_again_replaces_only_its_scorecard(spark, awkward_dir, tmp_path):
     card = shipments.forecast_scorecard(spark, awkward_dir, output_dir=str(tmp_path))
     again = card.where("model = 'north' and game_code = 1").withColumn("sales", F.lit(-1))
+    other = tmp_path / "scorecards/model=sparse/scorecard.csv"
+    written_at = other.stat().st_mtime_ns
     write_scorecards(again, str(tmp_path / "scorecards"), "model")
-    stored = read_scorecards(spark, str(tmp_path / "scorecards"), "model")
+    assert other.stat().st_mtime_ns == written_at
+    stored = spark.read.csv(str(tmp_path / "scorecards"), header=True, inferSchema=True)
     expected = card.where("model != 'north'").union(again)
     assert rows_of(stored.select(card.columns)) == rows_of(expected)
 
