@@ -10,14 +10,16 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
-from packcast.domain import SEASON
+from packcast.domain import SEASON, SEED
 from packcast.functions.batched import per_series
 
 # Critical values at 5%. Dickey-Fuller with a constant: coefficients of 1, 1/T, 1/T^2 and 1/T^3
-# (MacKinnon 2010). Level KPSS (Kwiatkowski et al. 1992). Canova-Hansen for a period of 52.
+# (MacKinnon 2010). Level KPSS (Kwiatkowski et al. 1992).
 ADF_CRITICAL = (-2.86154, -2.8903, -4.234, -40.04)
 KPSS_CRITICAL = 0.463
-CANOVA_HANSEN_CRITICAL = 10.341416
+
+# Noise series from which the Canova-Hansen critical value for a length is simulated.
+SIMULATED_SERIES = 4000
 
 # A series that spans less than this is constant.
 MIN_SPAN = 1e-6
@@ -50,12 +52,18 @@ def seasonal_diff_order(values: Column, period: int = SEASON, max_order: int = 5
 
     A struct of ``seasonal_diffs`` and the Canova-Hansen (1995) ``statistic`` of the series as
     given. They are 0 and null for a series of under two periods and five values, and for one
-    that repeats itself so exactly in some weeks that its variance matrix is singular.
+    whose every cycle is the same. The test is at 5%, by :func:`canova_hansen_critical`.
     """
     kernel = partial(_seasonal_diff_order, period=period, max_order=max_order)
     return per_series(kernel, "struct<statistic: double, seasonal_diffs: int>", values)
 
 
+def canova_hansen_critical(length: int, period: int = SEASON) -> float:
+    """The value that the statistic of 5% of noise series of a length exceeds; NaN if too short."""
+    noise = np.random.default_rng(SEED).standard_normal((SIMULATED_SERIES, length))
+    return np.quantile(_canova_hansen(noise, period), 0.95)
+
+
 def _autocorrelations(series: np.ndarray) -> np.ndarray:
     n = series.shape[1]
     offsets = series - series.mean(axis=1, keepdims=True)
@@ -124,32 +132,34 @@ def _bartlett(n: int, lags: int) -> np.ndarray:
 
 
 def _seasonal_diff_order(series: np.ndarray, period: int, max_order: int) -> dict[str, np.ndarray]:
-    # Other periods use the approximation of Hyndman and Khandakar (2008).
-    critical = CANOVA_HANSEN_CRITICAL if period == 52 else 0.269 * period**0.928
     statistic = _canova_hansen(series, period)
-    unstable = statistic > critical
+    unstable = statistic > canova_hansen_critical(series.shape[1], period)
     order = np.zeros(len(series), dtype=int)
     for _ in range(max_order):
         order += unstable
         series = series[:, period:] - series[:, :-period]
+        critical = canova_hansen_critical(series.shape[1], period)
         unstable[unstable] = _canova_hansen(series[unstable], period) > critical
     return {"statistic": statistic, "seasonal_diffs": order}
 
 
 def _canova_hansen(series: np.ndarray, period: int) -> np.ndarray:
+    """The squared running sums of each phase's residuals, over one pooled variance.
+
+    A few cycles cannot estimate a variance for every pair of phases: with such a matrix the
+    statistic would depend on little but the length.
+    """
     count, n = series.shape
-    statistic = np.full(count, np.nan)
     if n < 2 * period + 5:
-        return statistic
-    # Centred phase indicators span the seasonal sines and cosines; the statistic is the same.
-    indicators = (np.arange(n)[:, None] % period == np.arange(period)).astype(float)
-    residuals = series - (series @ indicators / indicators.sum(axis=0)) @ indicators.T
-    scores = residuals[:, :, None] * (indicators[:, 1:] - 1 / period)
-    weights = _bartlett(n, round(period * (n / 100) ** 0.25))
-    long_run = scores.swapaxes(1, 2) @ (weights @ scores) / n
-    variances = np.linalg.eigvalsh(np.nan_to_num(long_run))
-    invertible = variances[:, 0] > MIN_UNEXPLAINED * np.maximum(variances[:, -1], MIN_SPAN)
-    running = np.cumsum(scores[invertible], axis=1)
-    weighted = np.linalg.solve(long_run[invertible], running.swapaxes(1, 2) @ running)
-    statistic[invertible] = np.trace(weighted, axis1=1, axis2=2) / n**2
-    return statistic
+        return np.full(count, np.nan)
+    padded = np.pad(series, ((0, 0), (0, -n % period)), constant_values=np.nan)
+    cycles = padded.reshape(count, padded.shape[1] // period, period)
+    by_phase = cycles - np.nanmean(cycles, axis=1, keepdims=True)
+    residuals = by_phase.reshape(padded.shape)[:, :n]
+    running = by_phase.cumsum(axis=1).reshape(padded.shape)[:, :n]
+    # A phase's sum stands until its next week. The level is no seasonal term, so its sum comes off.
+    of_phases = running**2 @ np.minimum(period, n - np.arange(n))
+    of_level = (residuals.cumsum(axis=1) ** 2).sum(axis=1) / period
+    variance = (residuals**2).mean(axis=1)
+    variance[variance < MIN_SPAN**2] = np.nan
+    return period * (of_phases - of_level) / (n**2 * variance)

@@ -232,10 +232,12 @@ def exclude_dates(rows: DataFrame, dates: Iterable[date]) -> DataFrame:
     return rows.where(~F.col("ds").isin(list(dates)))
 
 
-def drop_incomplete_dates(rows: DataFrame, value: str = "y") -> DataFrame:
-    """Drop a date for all series when any of them is null on it."""
-    incomplete = rows.where(F.col(value).isNull()).select("ds").distinct()
-    return rows.join(broadcast_if_small(incomplete), "ds", "anti").select(rows.columns)
+def drop_incomplete_dates(
+    rows: DataFrame, value: str = "y", within: Sequence[str] = ()
+) -> DataFrame:
+    """Drop a date for all series of a ``within`` group when any of them is null on it."""
+    incomplete = rows.where(F.col(value).isNull()).select(*within, "ds").distinct()
+    return rows.join(broadcast_if_small(incomplete), [*within, "ds"], "anti").select(rows.columns)
 
 
 def _array_literal(values: Iterable[object], element_type: str) -> Column:

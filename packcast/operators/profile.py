@@ -69,10 +69,9 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def drop_constant_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Remove those of the given columns that hold at most one non-null value."""
-    constant = rows.agg(*(F.min(name).eqNullSafe(F.max(name)) for name in columns)).first()
-    return rows.drop(*(name for name, is_constant in zip(columns, constant) if is_constant))
+def drop_constant_columns(rows: DataFrame, described: DataFrame) -> DataFrame:
+    """Remove the columns that :func:`describe_columns` found to hold at most one value."""
+    return rows.drop(*(row.column_name for row in described.where("is_constant").collect()))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -90,15 +89,18 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def crosstab(rows: DataFrame, down: str, across: str, value: str) -> DataFrame:
     """The sum of ``value`` for every combination of two columns' values, 0 where there is none.
 
-    ``across`` is the short axis. Like any pivot it is limited by ``spark.sql.pivotMaxValues``.
+    The grid is laid out from the summed cells, a block of ``across`` values at a time, so either
+    axis can be of any length.
     """
     known = rows.dropna(subset=[down, across, value])
     cells = checkpointed(known.groupBy(down, across).agg(F.sum(value).alias(value)))
-    wide = cells.groupBy(down).pivot(across).sum(value).fillna(0)
-    if wide.columns == [down]:
-        return cells
-    long = wide.unpivot(down, None, across, value)
-    return long.withColumn(across, F.col(across).cast(rows.schema[across].dataType))
+    n_blocks = rows.sparkSession.sparkContext.defaultParallelism
+    columns = cells.select(across).distinct()
+    columns = columns.withColumn("_block", F.pmod(F.hash(across), F.lit(n_blocks)))
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    lines = cells.select(down).distinct().withColumn("_block", blocks).repartition(n_blocks)
+    grid = lines.join(broadcast_if_small(columns), "_block").select(down, across)
+    return grid.join(cells, [down, across], "left").fillna(0, value)
 
 
 def approx_quartiles(

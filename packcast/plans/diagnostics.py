@@ -11,7 +11,7 @@ from packcast.functions.fill import fill_neighbor_mean, fill_zero
 from packcast.operators.anomalies import seasonal_anomalies
 from packcast.operators.backtest import split_panel
 from packcast.operators.decomposition import additive_parts, multiplicative_parts
-from packcast.operators.panel import Panel, build_panel
+from packcast.operators.panel import Panel, build_panel, drop_incomplete_dates
 from packcast.plans import inputs
 from packcast.runtime import local_table
 from packcast.sources.runs import Run
@@ -26,10 +26,11 @@ def rolling_mean(spark: SparkSession, data_dir: str, *, width: int = 4) -> DataF
 def difference_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Difference every series in three ways, to remove its trend.
 
-    Filled series on one calendar lack a difference on the same leading dates; those are left out.
+    A date on which any series lacks a difference is left out of that preparation.
     """
     differenced = _both_fills(spark, data_dir).stack("preparation", "delta", _differences())
-    return differenced.to_long("delta").where(F.col("delta").isNotNull())
+    deltas = differenced.checkpointed().to_long("delta")
+    return drop_incomplete_dates(deltas, "delta", within=["preparation"])
 
 
 def lag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

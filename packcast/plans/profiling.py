@@ -28,8 +28,7 @@ def profile_sales(
     run = Run.start(spark, "profile_sales", output_dir)
     facts = inputs.sales(spark, data_dir)
     described = run.save(profile.describe_columns(facts, NUMERIC_COLUMNS), "profile")
-    constant = [row.column_name for row in described.where("is_constant").collect()]
-    run.save(facts.drop(*constant), "sales")
+    run.save(profile.drop_constant_columns(facts, described), "sales")
     return described
 
 
@@ -38,6 +37,11 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.value_counts(inputs.sales(spark, data_dir), CATEGORIES)
 
 
+def category_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count exactly how many different games, outlets, districts, regions and draws there are."""
+    return profile.distinct_counts(inputs.sales(spark, data_dir), CATEGORIES)
+
+
 def district_game_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the sales of every district and game, with 0 in the empty cells."""
     cells = profile.crosstab(inputs.sales(spark, data_dir), "district_id", "game_code", "sold")

@@ -135,17 +135,15 @@ def test_tests_tell_noise_from_random_walks(spark):
 
 
 def _canova_hansen(y, period):
-    """The statistic as published: on seasonal sines and cosines, with a Newey-West variance."""
+    """The statistic on seasonal sines and cosines, for residuals of one variance."""
     n = len(y)
     angles = 2 * np.pi * np.outer(np.arange(1, n + 1), np.arange(1, period // 2 + 1)) / period
     waves = np.c_[np.cos(angles), np.sin(angles)][:, : period - 1]
     x = np.c_[np.ones(n), waves]
-    scores = waves * (y - x @ np.linalg.lstsq(x, y)[0])[:, None]
-    lags = round(period * (n / 100) ** 0.25)
-    cross = sum((1 - k / (lags + 1)) * scores[k:].T @ scores[:-k] for k in range(1, lags + 1))
-    running = scores.cumsum(axis=0)
-    long_run = scores.T @ scores + cross + cross.T
-    return np.trace(np.linalg.pinv(long_run, rtol=1e-12) @ running.T @ running) / n
+    residuals = y - x @ np.linalg.lstsq(x, y)[0]
+    running = (waves * residuals[:, None]).cumsum(axis=0)
+    variance = residuals.var() * waves[:period].T @ waves[:period] / period
+    return np.trace(np.linalg.solve(variance, running.T @ running)) / n**2
 
 
 def test_a_wandering_season_needs_a_seasonal_difference(spark):
@@ -158,6 +156,15 @@ def test_a_wandering_season_needs_a_seasonal_difference(spark):
     assert [result.statistic for result in results] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("length", "least_power"), [(113, 0.3), (160, 0.8), (520, 0.95)])
+def test_a_yearly_walk_is_told_from_noise(spark, length, least_power):
+    noise = np.random.default_rng(11).normal(size=(200, 10, 52))
+    series = np.vstack([noise, noise.cumsum(axis=1)]).reshape(400, -1)[:, :length]
+    orders = [row[1] for row in evaluate(spark, stationarity.seasonal_diff_order, series)]
+    of_noise, of_walks = (np.reshape(orders, (2, 200)) > 0).mean(axis=1)
+    assert of_noise <= 0.1 and of_walks >= least_power
+
+
 def test_seasonal_diff_orders(spark, small_dir):
     series = series_by_key(diagnostics_sql.ROLLING_MEAN, small_dir)
     result = diagnostics.seasonal_diff_orders(spark, small_dir).toPandas()
@@ -166,7 +173,8 @@ def test_seasonal_diff_orders(spark, small_dir):
     assert (result.n_series == alike).all()
     tested = result.dropna()
     assert set(map(str, tested.cutoff)) == {"2018-10-28"}
+    critical = stationarity.canova_hansen_critical(113)
     for row in tested.itertuples():
         expected = _canova_hansen(series[row.game_code, row.outlet_id][:113], 52)
         assert row.statistic == pytest.approx(expected, rel=1e-5)
-        assert row.seasonal_diffs == (expected > stationarity.CANOVA_HANSEN_CRITICAL)
+        assert row.seasonal_diffs == (expected > critical)
