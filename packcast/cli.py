@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
+from datetime import date
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,15 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--result", help="a new Parquet folder to hold the result")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is not option.KEYWORD_ONLY:
-                continue
-            flag = "--" + option.name.replace("_", "-")
-            if option.default is False:
-                command.add_argument(flag, action="store_true")
-            else:
-                kind = str if option.default is None else type(option.default)
-                command.add_argument(flag, type=kind, default=option.default)
+        for option in inspect.signature(job, eval_str=True).parameters.values():
+            if option.kind is option.KEYWORD_ONLY:
+                flag = "--" + option.name.replace("_", "-")
+                command.add_argument(flag, default=option.default, **_reading_of(option))
     return parser
 
 
@@ -80,3 +79,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(result_path)
     else:
         result.show(truncate=40)
+
+
+def _reading_of(option: inspect.Parameter) -> dict:
+    """How an option is read: a switch, settings as JSON, or one or more values of its type."""
+    if option.annotation is bool:
+        return {"action": "store_true"}
+    if is_dataclass(option.default):
+        return {"type": lambda text: replace(option.default, **json.loads(text)), "metavar": "JSON"}
+    kind = (*get_args(option.annotation), option.annotation)[0]
+    count = {"nargs": "+"} if get_origin(option.annotation) is Sequence else {}
+    return {"type": date.fromisoformat if kind is date else kind, **count}

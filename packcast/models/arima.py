@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from packcast.domain import HORIZON, SEASON
 from packcast.functions.batched import per_series
@@ -30,20 +31,33 @@ class Order(NamedTuple):
     seasonal_p: int = 0
     seasonal_q: int = 0
 
+    def memory(self, period: int) -> int:
+        """How far back the model's equation reaches."""
+        return max(self.p + self.seasonal_p * period, self.q + self.seasonal_q * period, 1)
+
 
 def fit_arima(train: Column, order: Order, steps: int = HORIZON, period: int = SEASON) -> Column:
     """Fit one order, without a constant, and forecast ``steps`` values.
 
-    A struct of ``fitted``, ``coefficients``, ``sse`` and ``forecasts``. ``fitted`` is false if
-    the forecasts are not all finite.
+    A struct of ``fitted``, ``coefficients``, ``sse``, ``forecasts`` and the final state:
+    ``last_values`` and ``last_errors``. ``fitted`` is false if the forecasts are not all finite.
     """
     returns = (
         "struct<fitted: boolean, coefficients: array<double>, sse: double,"
-        " forecasts: array<double>>"
+        " forecasts: array<double>, last_values: array<double>, last_errors: array<double>>"
     )
     return per_series(partial(_fit_arima, order=order, steps=steps, period=period), returns, train)
 
 
+def forecast_arima(
+    model: Column, order: Order, steps: int = HORIZON, period: int = SEASON
+) -> Column:
+    """Forecast from the coefficients and final state of a stored fit; null if they are null."""
+    packed = F.concat(model["coefficients"], model["last_errors"], model["last_values"])
+    kernel = partial(_forecast_arima, order=order, steps=steps, period=period)
+    return per_series(kernel, "array<double>", packed)
+
+
 def estimate(
     changes: np.ndarray, orders: np.ndarray, period: int, guess: list[np.ndarray] | None = None
 ) -> list[np.ndarray]:
@@ -109,19 +123,37 @@ def _fit_arima(series: np.ndarray, order: Order, steps: int, period: int) -> dic
     changes = np.diff(series)
     coefficients = estimate(changes, np.tile([*order, 0], (len(series), 1)), period)
     errors = shocks(changes, coefficients, period)
-    # Running the filters backward over the errors, followed by zeros, continues the differences.
-    ar, ma, seasonal_ar, seasonal_ma = factors(coefficients, period)
-    padded = np.pad(errors, ((0, 0), (0, steps)))
-    continued = _divide(_divide(_multiply(_multiply(padded, *ma), *seasonal_ma), *ar), *seasonal_ar)
-    forecasts = series[:, -1:] + continued[:, -steps:].cumsum(axis=1)
+    memory = order.memory(period)
+    last_values, last_errors = series[:, -memory - 1 :], errors[:, -memory:]
+    forecasts = _continue(last_values, last_errors, coefficients, steps, period)
     return {
         "fitted": np.isfinite(forecasts).all(axis=1) & np.isfinite(errors).all(axis=1),
         "coefficients": np.hstack(coefficients),
         "sse": (errors**2).sum(axis=1),
         "forecasts": forecasts,
+        "last_values": last_values,
+        "last_errors": last_errors,
     }
 
 
+def _forecast_arima(packed: np.ndarray, order: Order, steps: int, period: int) -> np.ndarray:
+    n_errors = (packed.shape[1] - sum(order)) // 2
+    *coefficients, errors, values = np.hsplit(packed, np.cumsum([*order, 0, n_errors]))
+    return _continue(values, errors, coefficients, steps, period)
+
+
+def _continue(
+    values: np.ndarray, errors: np.ndarray, coefficients: list[np.ndarray], steps: int, period: int
+) -> np.ndarray:
+    """The next values by the model's equation, with future errors of zero."""
+    ar, ma, seasonal_ar, seasonal_ma = factors(coefficients, period)
+    # Dividing by the AR side gives back the known differences, and then continues them.
+    known = _multiply(_multiply(np.diff(values), *ar), *seasonal_ar)
+    driven = _multiply(_multiply(np.pad(errors, ((0, 0), (0, steps))), *ma), *seasonal_ma)
+    changes = _divide(_divide(np.hstack([known, driven[:, -steps:]]), *ar), *seasonal_ar)
+    return values[:, -1:] + changes[:, -steps:].cumsum(axis=1)
+
+
 def _multiply(values: np.ndarray, tail: np.ndarray, spacing: int) -> np.ndarray:
     result = values.copy() if tail.size else values
     for at in range(tail.shape[1]):

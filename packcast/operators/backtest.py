@@ -131,6 +131,29 @@ def summarise_errors(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return errors.groupBy(*by, "cutoff").agg(*averages).groupBy(*by).agg(*averages)
 
 
+def errors_side_by_side(folds: DataFrame, forecasters: Mapping[str, Column]) -> DataFrame:
+    """One row per fold with ``n_test``, and ``<model>_mae`` and ``<model>_rmse`` per forecaster."""
+    actual = F.col("actual")
+    misses = {name: arrays.minus(forecasts, actual) for name, forecasts in forecasters.items()}
+    measures = {"mae": arrays.mean_absolute, "rmse": arrays.root_mean_square}
+    return folds.withColumns(misses).select(
+        *folds.drop("train", "actual", "test_dates").columns,
+        F.size(actual).alias("n_test"),
+        *(
+            measure(F.col(model)).alias(f"{model}_{name}")
+            for model in forecasters
+            for name, measure in measures.items()
+        ),
+    )
+
+
+def summarise_side_by_side(errors: DataFrame, models: Sequence[str], label: str) -> DataFrame:
+    """:func:`summarise_errors` of :func:`errors_side_by_side`, with the model under ``label``."""
+    cells = ", ".join(f"'{model}', {model}_mae, {model}_rmse" for model in models)
+    stacked = errors.selectExpr("cutoff", f"stack({len(models)}, {cells}) as ({label}, mae, rmse)")
+    return summarise_errors(stacked, [label])
+
+
 def forecast_rows(folds: DataFrame, labels: Sequence[str]) -> DataFrame:
     """One row per fold and test date: the ``labels``, ``ds``, ``actual`` and ``forecast``."""
     forecasts = F.coalesce(F.slice("forecasts", 1, F.size("actual")), F.array())

@@ -1,7 +1,14 @@
-"""Jobs that forecast every series on its own and measure the forecasts on held-out weeks."""
+"""Jobs that forecast every series on its own and measure the forecasts on held-out weeks.
+
+With ``panel_path`` a job starts from a stored panel, such as the one that ``prepare_filled_panels``
+or ``consolidate_sales_history`` writes, and reads no sales.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +16,7 @@ from packcast.domain import CUTOFFS, HORIZON, MIN_HISTORY, SERIES_KEYS
 from packcast.functions import arrays, errors
 from packcast.functions.fill import fill_neighbor_mean
 from packcast.functions.scalars import is_finite
-from packcast.models.arima import Order, fit_arima
+from packcast.models.arima import Order, fit_arima, forecast_arima
 from packcast.models.arima_search import search_arima
 from packcast.models.series_boosting import forecast_by_boosting
 from packcast.models.smoothing import (
@@ -21,6 +28,8 @@ from packcast.models.smoothing import (
 )
 from packcast.operators import backtest, features
 from packcast.operators.allocation import attach_actuals
+from packcast.operators.history import latest_cells
+from packcast.operators.panel import Panel
 from packcast.operators.ranking import mark_best
 from packcast.plans import inputs
 from packcast.runtime import broadcast_if_small
@@ -49,17 +58,26 @@ ARIMA_ORDERS = (
     Order(6, 6, 2, 2),
 )
 CHOSEN_ORDER = Order(1, 1, 1, 1)
+CHOSEN_COEFFICIENTS = ("ar", "ma", "sar", "sma")
+
+# Where a stored panel is cut by default: so many calendar dates before its last.
+DATES_BEFORE_END = (30, 26, 22, 18, 14)
 
 FOLD_KEYS = ("cutoff", *SERIES_KEYS)
 ERRORS = ("mae", "rmse")
 
 
 def backtest_mean_baselines(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = CUTOFFS,
+    panel_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Backtest the training mean and the mean of the last four weeks at five cutoffs."""
     run = Run.start(spark, "backtest_mean_baselines", output_dir)
-    folds = backtest.split_panel(inputs.filled_panel(spark, data_dir))
+    folds = backtest.split_panel(inputs.filled_panel(spark, data_dir, panel_path), cutoffs)
     scored = backtest.add_errors(backtest.forecast_baselines(folds))
     scored = run.save(scored.select("model", *FOLD_KEYS, "forecast", *ERRORS), "errors")
     summary = broadcast_if_small(backtest.summarise_errors(scored, ["model"]))
@@ -67,14 +85,21 @@ def backtest_mean_baselines(
     return scored.join(summary.toDF("model", "model_mae", "model_rmse"), "model")
 
 
-def leak_free_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = CUTOFFS,
+    panel_path: str | None = None,
+) -> DataFrame:
     """Backtest the mean baselines with no look past the cutoff, against observed sales only.
 
     Series are chosen and filled from each cutoff's own past, whereas a fill of the whole series
     lets the first test weeks shape the last training values.
     """
+    panel = inputs.observed_panel(spark, data_dir, panel_path)
     folds = (
-        backtest.split_panel(inputs.observed_panel(spark, data_dir), min_test=0)
+        backtest.split_panel(panel, cutoffs, min_test=0)
         .where(F.size(F.array_compact("train")) >= MIN_HISTORY)
         .withColumn("train", fill_neighbor_mean(F.col("train")))
     )
@@ -83,7 +108,12 @@ def leak_free_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_smoothing_variants(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = CUTOFFS[-1],
+    panel_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fit five kinds of exponential smoothing to every series and mark the most accurate kind."""
     run = Run.start(spark, "compare_smoothing_variants", output_dir)
@@ -91,63 +121,116 @@ def compare_smoothing_variants(
         forecast_smoothing(fit_smoothing(F.col("train"), form), F.lit(HORIZON))
         for form in SMOOTHING_VARIANTS
     ]
-    return _compare(run, data_dir, "variant", candidates)
+    panel = inputs.filled_panel(spark, data_dir, panel_path)
+    return _compare(run, panel, cutoff, "variant", candidates)
 
 
 def compare_sarima_orders(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = CUTOFFS[-1],
+    panel_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fit nine seasonal ARIMA orders to every series and mark the most accurate order."""
     run = Run.start(spark, "compare_sarima_orders", output_dir)
     candidates = [_arima_forecasts(fit_arima(F.col("train"), order)) for order in ARIMA_ORDERS]
-    return _compare(run, data_dir, "order_no", candidates)
+    panel = inputs.filled_panel(spark, data_dir, panel_path)
+    return _compare(run, panel, cutoff, "order_no", candidates)
 
 
 def backtest_holt_winters(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = CUTOFFS,
+    panel_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Backtest damped-trend smoothing at five cutoffs, and store every fit with its errors.
 
     Only the last cutoff has two years behind it, so only there does the model get a season.
     """
     run = Run.start(spark, "backtest_holt_winters", output_dir)
-    folds = backtest.split_panel(inputs.filled_panel(spark, data_dir))
-    fits = folds.withColumn("model", _holt_winters())
+    folds = backtest.split_panel(inputs.filled_panel(spark, data_dir, panel_path), cutoffs)
+    fits = folds.withColumn("model", _holt_winters(cutoffs))
     forecasts = forecast_smoothing(F.col("model"), F.size("actual"))
     return _store_backtest(run, fits.withColumn("forecasts", forecasts))
 
 
 def backtest_sarima(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = CUTOFFS,
+    panel_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Backtest seasonal ARIMA (1,1,1)(1,0,1) at five cutoffs, and store the fits and errors."""
     run = Run.start(spark, "backtest_sarima", output_dir)
-    panel = inputs.filled_panel(spark, data_dir)
-    model = fit_arima(F.col("train"), CHOSEN_ORDER, backtest.longest_test(panel))
-    folds = backtest.split_panel(panel).withColumn("model", model)
+    panel = inputs.filled_panel(spark, data_dir, panel_path)
+    model = fit_arima(F.col("train"), CHOSEN_ORDER, backtest.longest_test(panel, cutoffs))
+    folds = backtest.split_panel(panel, cutoffs).withColumn("model", model)
     return _store_backtest(run, folds.withColumn("forecasts", _arima_forecasts(F.col("model"))))
 
 
 def compare_forecasters(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = CUTOFFS,
+    panel_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Backtest both baselines, Holt-Winters and seasonal ARIMA, and mark the lowest RMSE.
 
     A series counts at a cutoff only if every model could forecast it, so all face the same task.
     """
     run = Run.start(spark, "compare_forecasters", output_dir)
-    panel, train, n_test = inputs.filled_panel(spark, data_dir), F.col("train"), F.size("actual")
+    panel = inputs.filled_panel(spark, data_dir, panel_path)
+    folds, train, n_test = backtest.split_panel(panel, cutoffs), F.col("train"), F.size("actual")
+    steps = backtest.longest_test(panel, cutoffs)
     levels = backtest.baseline_levels(train)
     forecasters = {name: F.array_repeat(level, n_test) for name, level in levels.items()} | {
-        "holt_winters": forecast_smoothing(_holt_winters(), n_test),
-        "sarima": _arima_forecasts(fit_arima(train, CHOSEN_ORDER, backtest.longest_test(panel))),
+        "holt_winters": forecast_smoothing(_holt_winters(cutoffs), n_test),
+        "sarima": _arima_forecasts(fit_arima(train, CHOSEN_ORDER, steps)),
     }
-    scored = backtest.add_errors(backtest.on_common_folds(backtest.split_panel(panel), forecasters))
+    scored = backtest.add_errors(backtest.on_common_folds(folds, forecasters))
     summary = run.save(backtest.summarise_errors(scored, ["model"]), "summary")
     run.log_metrics(summary.withColumnRenamed("model", "run"), ERRORS)
     return mark_best(summary, "model", F.min("rmse"))
 
 
+def backtest_stored_panel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = (),
+    folder: str | None = None,
+    panel_path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Backtest four forecasters on a stored panel of any year, without reading the sales.
+
+    The panel is the table at ``panel_path``, else the wide sheets under ``folder``, else the
+    archived sheets. Without ``cutoffs``, five are taken from near the end of its calendar.
+    """
+    run = Run.start(spark, "backtest_stored_panel", output_dir)
+    if not panel_path:
+        run.save(latest_cells(inputs.sheet_cells(spark, data_dir, folder)), "panel")
+    panel = inputs.filled_panel(spark, data_dir, panel_path or run.path("panel"))
+    dates, train, n_test = panel.calendar, F.col("train"), F.size("actual")
+    cutoffs = cutoffs or [dates[-1 - back] for back in DATES_BEFORE_END if back < len(dates)]
+    levels = backtest.baseline_levels(train) | {"naive": F.element_at(train, -1)}
+    forecasters = {name: F.array_repeat(level, n_test) for name, level in levels.items()}
+    forecasters["damped"] = forecast_smoothing(fit_smoothing(train, DAMPED), n_test)
+    scored = backtest.errors_side_by_side(backtest.split_panel(panel, cutoffs), forecasters)
+    scored = run.save(scored, "errors")
+    run.log_metrics(backtest.summarise_side_by_side(scored, list(forecasters), "run"), ERRORS)
+    return scored
+
+
 def search_arima_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search each series' seasonal ARIMA order by AIC, using no week after the last cutoff."""
     panel = inputs.filled_panel(spark, data_dir)
@@ -163,8 +246,7 @@ def store_series_models(
     panel, y = inputs.filled_panel(spark, data_dir), F.col("y")
     models = panel.frame.select(
         *SERIES_KEYS,
-        F.array_max(panel.dates).alias("last_ds"),
-        arrays.sum_of_squares(F.array_compact(arrays.difference(y))).alias("naive_sse"),
+        *_history_summary(panel),
         fit_smoothing(y, DAMPED).alias("model"),
     )
     state = ("start_level", "start_trend", "final_level", "final_trend")
@@ -177,6 +259,30 @@ def store_series_models(
     )
 
 
+def forecast_stored_sarima(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store a seasonal ARIMA model of every whole series, and forecast from that table alone.
+
+    A row holds the coefficients and the final state. A failed fit is stored with nulls.
+    """
+    run = Run.start(spark, "forecast_stored_sarima", output_dir)
+    panel, fit = inputs.filled_panel(spark, data_dir), F.col("fit")
+    learned = ("coefficients", "sse", "last_errors")
+    models = panel.with_columns(fit=fit_arima(F.col("y"), CHOSEN_ORDER)).frame.select(
+        *SERIES_KEYS,
+        *_history_summary(panel),
+        "fit.last_values",
+        *(F.when(fit["fitted"], fit[name]).alias(name) for name in learned),
+    )
+    state = F.struct("coefficients", "last_values", "last_errors")
+    return run.save(models, "models").select(
+        *(*SERIES_KEYS, "last_ds", "naive_sse", "last_values"),
+        *(F.get("coefficients", at).alias(name) for at, name in enumerate(CHOSEN_COEFFICIENTS)),
+        *("sse", "last_errors", forecast_arima(state, CHOSEN_ORDER).alias("forecasts")),
+    )
+
+
 def forecast_series_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last 14 weeks of each series by its own boosted trees on its lagged signals."""
     panel = inputs.zero_filled_panel(spark, data_dir).with_columns(
@@ -203,21 +309,28 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _holt_winters() -> Column:
-    is_last, train = F.col("cutoff") == CUTOFFS[-1], F.col("train")
+def _holt_winters(cutoffs: Sequence[date]) -> Column:
+    is_last, train = F.col("cutoff") == max(cutoffs), F.col("train")
     return F.coalesce(
         fit_smoothing(F.when(~is_last, train), DAMPED),
         fit_smoothing(F.when(is_last, train), DAMPED_SEASONAL),
     )
 
 
+def _history_summary(panel: Panel) -> tuple[Column, Column]:
+    naive_sse = arrays.sum_of_squares(F.array_compact(arrays.difference(F.col("y"))))
+    return F.array_max(panel.dates).alias("last_ds"), naive_sse.alias("naive_sse")
+
+
 def _arima_forecasts(model: Column) -> Column:
     return arrays.let(model, lambda fit: F.when(fit["fitted"], fit["forecasts"]))
 
 
-def _compare(run: Run, data_dir: str, number: str, candidates: list[Column]) -> DataFrame:
-    """Score each candidate's forecasts of the last fold; all are fitted in one pass."""
-    fold = backtest.split_panel(inputs.filled_panel(run.spark, data_dir), CUTOFFS[-1:], min_test=0)
+def _compare(
+    run: Run, panel: Panel, cutoff: date, number: str, candidates: list[Column]
+) -> DataFrame:
+    """Score each candidate's forecasts of one fold; all are fitted in one pass."""
+    fold = backtest.split_panel(panel, [cutoff], min_test=0)
     numbered = fold.select(
         *SERIES_KEYS, "actual", F.posexplode(F.array(*candidates)).alias(number, "forecasts")
     ).withColumn(number, F.col(number) + 1)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from packcast.functions.fill import fill_neighbor_mean, fill_zero
 from packcast.operators.allocation import actual_totals, latest_forecasts
 from packcast.operators.panel import Panel, build_panel
+from packcast.sources.splits import read_split_folder
 from packcast.sources.tables import read_table
+from packcast.sources.wide_sheets import parse_sheets, read_sheets
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +21,20 @@ def policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_policy")
 
 
-def splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared train and test rows of all folds."""
+def splits(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The prepared train and test rows of all folds, or those of the split files in ``folder``."""
+    if folder:
+        return read_split_folder(spark, folder)
     return read_table(spark, data_dir, "fold_features")
 
 
+def sheet_cells(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The cells of the archived wide sheets, or those of the files under ``folder``."""
+    if folder:
+        return read_sheets(spark, folder)
+    return parse_sheets(read_table(spark, data_dir, "archive_sheets"))
+
+
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trees of each fold's saved model."""
     return read_table(spark, data_dir, "model_trees")
@@ -39,14 +50,20 @@ def actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return actual_totals(read_table(spark, data_dir, "weekly_actuals"))
 
 
-def observed_panel(spark: SparkSession, data_dir: str) -> Panel:
-    """The series that are long enough to model, with their gaps open."""
+def observed_panel(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> Panel:
+    """The series that are long enough to model, with their gaps open.
+
+    With ``panel_path``, a stored table of ``y`` per series and week is read instead of the sales.
+    """
+    if panel_path:
+        return build_panel(spark.read.parquet(panel_path), value="y")
     return build_panel(sales(spark, data_dir))
 
 
-def filled_panel(spark: SparkSession, data_dir: str) -> Panel:
+def filled_panel(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> Panel:
     """Those series with each gap filled from its neighbours."""
-    return observed_panel(spark, data_dir).with_columns(y=fill_neighbor_mean(F.col("y")))
+    observed = observed_panel(spark, data_dir, panel_path)
+    return observed.with_columns(y=fill_neighbor_mean(F.col("y")))
 
 
 def zero_filled_panel(spark: SparkSession, data_dir: str) -> Panel:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from packcast.domain import WEEK_KEYS
 from packcast.functions.fill import fill_backward
+from packcast.operators import history
 from packcast.operators.panel import build_panel
 from packcast.plans import inputs
 from packcast.runtime import checkpointed
@@ -78,9 +79,34 @@ def import_wide_sheets(
 
     Reads the files under ``folder`` if given, else the table of archived sheets.
     """
-    if folder:
-        return wide_sheets.parse_sheets(wide_sheets.read_sheets(spark, folder))
-    return wide_sheets.parse_sheets(read_table(spark, data_dir, "archive_sheets"))
+    return inputs.sheet_cells(spark, data_dir, folder)
+
+
+def consolidate_sales_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    export_folder: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store one weekly history per series from all sources, and name the source of each value.
+
+    True sales outrank reported sales, which outrank the archived sheets. Exports count as reported
+    sales; they are the files in ``export_folder`` if given, else the table of their lines.
+    """
+    run = Run.start(spark, "consolidate_sales_history", output_dir)
+    delivered = actuals.normalize_actuals(read_table(spark, data_dir, "actuals_inbox"))
+    if export_folder:
+        exported = sales_export.read_sales_csv(spark, export_folder)
+    else:
+        exported = sales_export.valid_sales(read_table(spark, data_dir, "export_lines"))
+    true_sales = read_table(spark, data_dir, "weekly_actuals"), delivered.where("is_valid")
+    sources = {
+        "actuals": history.summed_weeks(*true_sales),
+        "sales": history.summed_weeks(inputs.sales(spark, data_dir), exported),
+        "archive": history.latest_cells(inputs.sheet_cells(spark, data_dir)),
+    }
+    return run.save(history.by_precedence(sources), "history")
 
 
 def export_wide_sheets(
@@ -100,25 +126,26 @@ def export_wide_sheets(
 
 
 def upsert_weekly_panel(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, delivery: str = "sales", output_dir: str | None = None
 ) -> DataFrame:
     """Store the panel of the earlier reports, merge the later ones in and show what changed.
 
     Each load is applied once, so the job can be rerun on the same ``output_dir`` after a stop.
+    Further sales need a ``delivery`` name of their own; a known name with other rows is an error.
     """
     run = Run.start(spark, "upsert_weekly_panel", output_dir)
     table = panel_table(spark, run.shared_path("weekly_panel"))
     facts = inputs.sales(spark, data_dir)
     is_later = F.col("reported_at") >= SECOND_LOAD_FROM
-    merge_sales(table, facts.where(~is_later), "first")
-    merge_sales(table, facts.where(is_later), "second")
+    first = merge_sales(table, facts.where(~is_later), f"{delivery}-first")
+    second = merge_sales(table, facts.where(is_later), f"{delivery}-second")
 
-    before = table.read(after="first").withColumnRenamed("y", "y_before")
+    before = table.read(after=first).withColumnRenamed("y", "y_before")
     action = (
         F.when(F.col("y").isNull(), "kept")
         .when(F.col("y_before").isNull(), "inserted")
         .otherwise("updated")
     )
-    return before.join(table.changes("second"), list(WEEK_KEYS), "full").select(
+    return before.join(table.changes(second), list(WEEK_KEYS), "full").select(
         *WEEK_KEYS, "y_before", F.coalesce("y", "y_before").alias("y"), action.alias("action")
     )

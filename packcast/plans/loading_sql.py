@@ -143,3 +143,24 @@ SELECT game_code, outlet_id, ds, (sum(sold) FILTER (early))::BIGINT AS y_before,
            AS action
 FROM loads GROUP BY game_code, outlet_id, ds""",
 )
+
+CONSOLIDATE_SALES_HISTORY = statement(
+    f"""
+reports AS (
+    SELECT 1 AS rank, game_code, outlet_id, ds, sold FROM weekly_actuals
+    UNION ALL SELECT 1, game_code, outlet_id, ds, sold FROM ({LOAD_ACTUALS_FOLDER}) WHERE is_valid
+    UNION ALL SELECT 2, game_code, outlet_id, ds, sold FROM ticket_sales
+    UNION ALL SELECT 2, game_code, outlet_id, ds, sold FROM ({INGEST_SALES_EXPORT})
+),
+offered AS (
+    SELECT rank, game_code, outlet_id, ds, sum(sold)::DOUBLE AS y, count(sold) AS n_rows
+    FROM reports GROUP BY ALL
+    UNION ALL
+    SELECT 3, game_code, outlet_id, ds, last(y ORDER BY sheet_id, line_no, column_no), count(y)
+    FROM ({IMPORT_WIDE_SHEETS}) WHERE y IS NOT NULL GROUP BY ALL
+)""",
+    """
+SELECT game_code, outlet_id, ds, ['actuals', 'sales', 'archive'][rank] AS source_name, y, n_rows
+FROM offered WHERE COLUMNS(*) IS NOT NULL
+QUALIFY rank = min(rank) OVER (PARTITION BY game_code, outlet_id, ds)""",
+)

@@ -1,11 +1,12 @@
 """CSV sales exports. Every line is either typed or quarantined with the reason."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packcast.functions.parsing import parse_date, parse_integer, strip, unquote
-from packcast.runtime import broadcast_if_small, checkpointed
+from packcast.runtime import broadcast_if_small
 from packcast.sources import files
+from packcast.sources.lines import read_numbered_lines
 
 FIELDS = ("row_id", "ds", "game_code", "outlet_id", "district_id", "region_id", "draw_id", "sold")
 REQUIRED = ("ds", "game_code", "outlet_id", "sold")
@@ -13,28 +14,9 @@ LINE_KEY = ("line_id", "file_name")
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file in a folder: ``line_id``, ``file_name`` and ``raw_line``.
-
-    ``line_id`` counts from 1 within a file, so it stays the same when more files arrive. Large
-    files are read in several blocks, and only the blocks' line counts are brought together.
-    """
-    lines = checkpointed(
-        spark.read.text(str(folder), lineSep="\n").select(
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
-        )
-    )
-    through_block = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select("file_name", "block", (through_block - F.col("last_serial")).alias("shift"))
-    )
-    return lines.join(broadcast_if_small(shifts), ["file_name", "block"]).select(
-        (F.col("serial") + F.col("shift")).alias("line_id"), "file_name", "raw_line"
-    )
+    """The lines of every file in a folder: ``line_id`` within it, ``file_name``, ``raw_line``."""
+    lines = read_numbered_lines(spark, folder)
+    return lines.selectExpr("line_no as line_id", "file_name", "line as raw_line")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -69,10 +51,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def valid_sales(lines: DataFrame) -> DataFrame:
+    """The valid rows of export lines, typed."""
+    return parse_export_lines(lines).where(F.col("status") == "ok").select(*FIELDS)
+
+
 def read_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The valid rows of a folder of exports, typed."""
-    parsed = parse_export_lines(read_export_lines(spark, folder))
-    return parsed.where(F.col("status") == "ok").select(*FIELDS)
+    return valid_sales(read_export_lines(spark, folder))
 
 
 def store_export_lines(parsed: DataFrame, sales_path: str, quarantine_path: str) -> None:

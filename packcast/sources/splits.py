@@ -1,26 +1,28 @@
-"""Prepared train/test splits: keys, the label ``sold`` and features named ``f_...``."""
+"""Prepared train/test splits: keys, the label ``sold`` and features under any other names."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packcast.domain import SERIES_KEYS, WEEK_KEYS
+from packcast.domain import HORIZON, SERIES_KEYS, WEEK_KEYS
 from packcast.functions.scalars import is_missing
 from packcast.runtime import concurrently
 from packcast.sources import files
 
-FEATURE_PREFIX = "f_"
 SPLIT_KEYS = ("fold", "split_name")
+_NO_FEATURES = ("sample_id", *SPLIT_KEYS, *WEEK_KEYS, "sold")
 
 
 def feature_names(rows: DataFrame) -> list[str]:
-    """The feature columns, in the order of the table."""
-    return [name for name in rows.columns if name.startswith(FEATURE_PREFIX)]
+    """The columns that are neither keys nor the label, in the order of the table."""
+    return [name for name in rows.columns if name not in _NO_FEATURES]
 
 
 def split_of(rows: DataFrame, split_name: str) -> DataFrame:
@@ -33,6 +35,17 @@ def last_fold(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("fold") == rows.agg(F.max("fold")).first()[0])
 
 
+def dated_splits(rows: DataFrame, test_dates: Sequence[date], gap: int = HORIZON) -> DataFrame:
+    """One fold per test date, from 0, which trains on the rows at least ``gap`` weeks older."""
+    ds = F.col("ds")
+    roles = [
+        F.when(ds == day, "test").when(ds <= day - timedelta(weeks=gap), "train")
+        for day in test_dates
+    ]
+    places = F.posexplode(F.array(*roles).cast("array<string>")).alias(*SPLIT_KEYS)
+    return rows.drop(*SPLIT_KEYS).select("*", places).dropna(subset="split_name")
+
+
 def write_splits(rows: DataFrame, path: str) -> None:
     """Write one Parquet data set per split, as ``<path>/fold=<n>/split_name=<name>``."""
     rows.write.partitionBy(*SPLIT_KEYS).parquet(path)
@@ -61,6 +74,21 @@ def read_split_files(spark: SparkSession, paths: Mapping[tuple[int, str], str])
     return reduce(DataFrame.unionByName, splits)
 
 
+def read_split_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of :func:`write_splits`, or of files with ``train`` or ``test`` in the name.
+
+    Files whose names agree otherwise form a fold, and folds are numbered in the order of the names.
+    """
+    names = files.child_names(spark, path)
+    if all(name.startswith("fold=") for name in names):
+        return read_splits(spark, path)
+    parts = {name: re.split("(train|test)", name, maxsplit=1) for name in names}
+    roles = {name: (part[0] + part[2], part[1]) for name, part in parts.items() if len(part) > 1}
+    folds = sorted({rest for rest, _ in roles.values()})
+    paths = {(folds.index(rest), role): f"{path}/{name}" for name, (rest, role) in roles.items()}
+    return read_split_files(spark, paths)
+
+
 def read_feature_csv(
     spark: SparkSession, train_path: str, test_path: str, schema: StructType | str
 ) -> DataFrame:
@@ -82,7 +110,7 @@ def audit_splits(rows: DataFrame) -> DataFrame:
     dated in the test period, and test rows of outlets that the fold never trained on.
     """
     n, is_train = F.col("n"), F.col("split_name") == "train"
-    gaps = F.array(F.lit(False), *(is_missing(F.col(name)) for name in feature_names(rows)))
+    gaps = F.array(F.lit(False), *(is_missing(F.col(f"`{name}`")) for name in feature_names(rows)))
     per_key = rows.groupBy(*SPLIT_KEYS, *WEEK_KEYS).agg(
         F.count("*").alias("n"),
         F.count_if(F.col("sold").isNull()).alias("n_unlabelled"),

@@ -1,31 +1,30 @@
 """The weekly panel as a stored table that new sales are merged into."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from packcast.domain import WEEK_KEYS
 from packcast.operators.panel import usable_facts, weekly_totals
 from packcast.sources.keyed_table import KeyedTable
+from packcast.sources.tables import fingerprint
 
 
 def panel_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``y`` per series and week at a path."""
     schema = "game_code bigint, outlet_id bigint, ds date, y bigint"
-    return KeyedTable(spark, path, WEEK_KEYS, schema)
+    return KeyedTable(spark, path, WEEK_KEYS, schema, partition="ds")
 
 
-def merge_sales(table: KeyedTable, facts: DataFrame, load: str) -> None:
-    """Add a named load of sales facts to the weeks it concerns, however old they are.
+def merge_sales(table: KeyedTable, facts: DataFrame, name: str) -> str:
+    """Add named sales facts, once, to the weeks they concern, and return the load's full name.
 
-    Rows are stored in date order, so the scan can skip the weeks that a later load leaves alone.
+    That name ends in a fingerprint of the facts, so other facts under a known name are refused.
     """
-    if table.has(load):
-        return
-    weeks = [row.ds for row in usable_facts(facts).select("ds").distinct().collect()]
-    stored = table.read().where(F.col("ds").isin(weeks)).withColumnRenamed("y", "stored")
-    merged = (
-        weekly_totals(facts)
-        .join(stored, list(WEEK_KEYS), "left")
-        .withColumn("y", F.col("y") + F.coalesce("stored", F.lit(0)))
-    )
-    table.upsert(merged.sortWithinPartitions("ds"), load)
+    facts = usable_facts(facts).select(*WEEK_KEYS, "sold")
+    load = f"{name}.{fingerprint(facts)}"
+    known = [each for each in table.loads(name) if each.rpartition(".")[0] == name]
+    if known and load not in known:
+        raise ValueError(f"{name!r} was merged with other rows. Give new sales a new name.")
+    if not known:
+        stored = table.read_matching(facts.select(*WEEK_KEYS).distinct())
+        table.upsert(weekly_totals(facts.union(stored)), load)
+    return load

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Each is ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NODES_TYPE = (
     "array<struct<feature: string, threshold: double, missing_left: boolean, left_pos: int,"
@@ -38,3 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """Sixteen hex digits that change with any row, but not with the order of the rows."""
+    total = rows.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"

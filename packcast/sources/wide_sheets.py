@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from packcast.functions import arrays
 from packcast.functions.parsing import parse_date, parse_number, strip
 from packcast.operators.panel import Panel
+from packcast.operators.ranking import number_rows
+from packcast.operators.skew import salted_join
+from packcast.sources.lines import read_numbered_lines
 
 _LABEL = r"\A([0-9]{1,18})_([0-9]{1,18})\z"
 _PADDING = " \r"
@@ -15,43 +18,26 @@ _BLOCK_BITS = 12
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file under a folder as ``sheet_id`` (its path's hash), ``file_name``, ``csv_text``."""
-    texts = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
-    return texts.select(
-        F.xxhash64("_metadata.file_path").alias("sheet_id"),
-        "_metadata.file_name",
-        F.col("value").alias("csv_text"),
-    )
+    """The cells of each file under a folder, as :func:`parse_sheets` gives them.
+
+    A large file is read and parsed by several tasks. ``sheet_id`` numbers the files from 1 in the
+    order of their paths.
+    """
+    lines = read_numbered_lines(spark, folder, recursive=True)
+    firsts = lines.where("line_no = 1").select("file_path", "line")
+    headers = number_rows(firsts, "sheet_id", ["file_path"])
+    return _cells(lines.drop("file_name"), headers, "file_path")
 
 
 def parse_sheets(sheets: DataFrame) -> DataFrame:
-    """One row per cell that lies under a series label on a dated line.
+    """One row per cell of ``csv_text`` that lies under a series label on a dated line.
 
     Each sheet is read by its own header. ``line_no`` and ``column_no`` count from 1, and ``y`` is
     null where the cell is absent or no plain number.
     """
-    lines = F.split("csv_text", "\n")
-    labels = F.transform(F.split(F.substring_index("csv_text", "\n", 1), ","), _parse_label)
-    dated = (
-        sheets.withColumn("label", labels)
-        .select("sheet_id", "label", F.posexplode(lines).alias("line_at", "line"))
-        .withColumn("ds", parse_date(strip(F.substring_index("line", ",", 1), _PADDING)))
-        .where((F.col("line_at") > 0) & F.col("ds").isNotNull())
-        .withColumn("text", F.split("line", ","))
-    )
-    cells = F.posexplode(F.arrays_zip("label", "text")).alias("column_at", "cell")
-    return (
-        dated.select("sheet_id", "line_at", "ds", cells)
-        .where((F.col("column_at") > 0) & F.col("cell.label").isNotNull())
-        .select(
-            "sheet_id",
-            (F.col("line_at") + 1).alias("line_no"),
-            (F.col("column_at") + 1).alias("column_no"),
-            "cell.label.*",
-            "ds",
-            parse_number(strip(F.col("cell.text"), _PADDING)).alias("y"),
-        )
-    )
+    lines = sheets.select("sheet_id", F.posexplode(F.split("csv_text", "\n")).alias("at", "line"))
+    headers = sheets.select("sheet_id", F.substring_index("csv_text", "\n", 1).alias("line"))
+    return _cells(lines.withColumn("line_no", F.col("at") + 1), headers, "sheet_id")
 
 
 def sheet_lines(panel: Panel, value: str, sheet: str) -> DataFrame:
@@ -90,6 +76,29 @@ def write_sheets(lines: DataFrame, path: str, sheet: str) -> None:
     in_order.select(sheet, "csv_line").write.partitionBy(sheet).csv(path, sep="\t")
 
 
+def _cells(lines: DataFrame, headers: DataFrame, sheet: str) -> DataFrame:
+    """Cut lines into cells. A sheet's lines are spread over tasks before they are cut."""
+    ds = parse_date(strip(F.substring_index("line", ",", 1), _PADDING))
+    dated = lines.withColumn("ds", ds).where("line_no > 1 and ds is not null")
+    labels = headers.withColumn("label", F.transform(F.split("line", ","), _parse_label))
+    spread = dated.repartition(sheet, "line_no")
+    labelled = salted_join(spread, labels.drop("line"), [sheet], "line_no", "left")
+    cells = F.posexplode(F.arrays_zip("label", "text")).alias("column_at", "cell")
+    return (
+        labelled.withColumn("text", F.split("line", ","))
+        .select("sheet_id", "line_no", "ds", cells)
+        .where((F.col("column_at") > 0) & F.col("cell.label").isNotNull())
+        .select(
+            "sheet_id",
+            F.col("line_no").cast("int"),
+            (F.col("column_at") + 1).alias("column_no"),
+            "cell.label.*",
+            "ds",
+            parse_number(strip(F.col("cell.text"), _PADDING)).alias("y"),
+        )
+    )
+
+
 def _parse_label(header: Column) -> Column:
     label = strip(header, _PADDING)
     game, outlet = (F.regexp_extract(label, _LABEL, group).cast("long") for group in (1, 2))

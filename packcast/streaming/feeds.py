@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from packcast.runtime import session_settings, task_count
 from packcast.sources import files
 from packcast.sources.keyed_table import KeyedTable
+from packcast.sources.tables import fingerprint
 
 BACKLOG_BATCHES = 3
 BYTES_PER_STATE_PARTITION = 128 * 2**20
@@ -32,6 +33,9 @@ class Feed:
 
     With an ``interval`` such as ``"1 minute"`` a job on the feed runs until it is stopped.
     Without one it takes in what has arrived and ends; the next start goes on from there.
+
+    Spark fixes the partitions of a stream's state at its first start. By default they follow the
+    backlog at that time, so set ``state_partitions`` for a feed that starts small.
     """
 
     spark: SparkSession
@@ -39,13 +43,15 @@ class Feed:
     schema: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def of_table(cls, spark: SparkSession, path: str, schema: str, spool: str) -> Feed:
         """Feed a stored table's backlog in a few batches.
 
         A folder is streamed where it lies. Spark cannot stream a lone file, so that is first
-        spooled, unchanged and in order, into several files under ``spool``.
+        spooled, unchanged and in order, into several files under ``spool``. If it has changed since
+        then, what is new in it cannot be told, and that is an error.
         """
         if not files.is_folder(spark, path):
             path = _spool(spark.read.schema(schema).parquet(path), spool)
@@ -74,8 +80,9 @@ class Feed:
             else:
                 apply(rows, load)
 
-        backlog = files.size_in_bytes(self.spark, self.folder)
-        partitions = task_count(self.spark, backlog, BYTES_PER_STATE_PARTITION)
+        partitions = self.state_partitions or task_count(
+            self.spark, files.size_in_bytes(self.spark, self.folder), BYTES_PER_STATE_PARTITION
+        )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             updates.writeStream.outputMode("update")
@@ -93,11 +100,16 @@ class Feed:
 
 
 def _spool(rows: DataFrame, spool: str) -> str:
-    spark = rows.sparkSession
+    spark, content = rows.sparkSession, fingerprint(rows)
     for name in files.child_names(spark, spool):
         if files.is_complete(spark, f"{spool}/{name}"):
+            if not name.startswith(content):
+                raise ValueError(
+                    "The streamed file has changed. Deliver new rows as new files in a folder,"
+                    " or start again with another output folder."
+                )
             return f"{spool}/{name}"
-    folder = f"{spool}/{uuid.uuid4().hex}"
+    folder = f"{spool}/{content}-{uuid.uuid4().hex}"
     rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
     rows.write.options(maxRecordsPerFile=rows_per_file, **files.MARK_COMPLETE).parquet(folder)
     return folder

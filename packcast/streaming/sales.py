@@ -1,11 +1,12 @@
 """Tables kept current from the stream of sales reports."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packcast.domain import WEEK_KEYS
 from packcast.functions.scalars import utc_date
 from packcast.operators.panel import usable_facts
+from packcast.runtime import checkpointed
 from packcast.sources.keyed_table import KeyedTable
 from packcast.streaming.feeds import Feed
 
@@ -14,26 +15,38 @@ GRACE_DAYS = 7
 
 
 def maintain_weekly_panel(sales: Feed, path: str) -> KeyedTable:
-    """Keep ``y`` per series and week, counting each ``row_id`` once however often it arrives."""
+    """Keep ``y`` per series and week, counting each ``row_id`` once however often it arrives.
+
+    The stream has no state. Copies within a batch are combined before the shuffle, and the ids
+    seen so far are stored by week, so a batch reads only the weeks that it reports on.
+    """
     table = KeyedTable(
         sales.spark,
         path,
         WEEK_KEYS,
         "game_code bigint, outlet_id bigint, ds date, y bigint, n_reports bigint,"
         " last_reported_at timestamp",
+        partition="ds",
     )
-    weeks = (
-        usable_facts(sales.rows())
-        .select("row_id", *WEEK_KEYS, "sold", "reported_at")
-        .dropDuplicates(["row_id"])
-        .groupBy(*WEEK_KEYS)
-        .agg(
-            F.sum("sold").alias("y"),
-            F.count("*").alias("n_reports"),
-            F.max("reported_at").alias("last_reported_at"),
+    seen = KeyedTable(sales.spark, f"{path}_ids", ("ds", "row_id"), "ds date, row_id bigint", "ds")
+
+    def apply(reports: DataFrame, load: str) -> None:
+        reports = checkpointed(reports.distinct())
+        known = seen.read_matching(reports.select(*seen.keys))
+        fresh = reports.join(known, list(seen.keys), "anti")
+        added = fresh.selectExpr(*WEEK_KEYS, "sold", "1L", "reported_at")
+        both = table.read_matching(reports.select(*WEEK_KEYS).distinct()).union(added)
+        weeks = both.groupBy(*WEEK_KEYS).agg(
+            F.sum("y").alias("y"),
+            F.sum("n_reports").alias("n_reports"),
+            F.max("last_reported_at").alias("last_reported_at"),
         )
-    )
-    sales.run(weeks, table, table.upsert)
+        # The ids come last: a batch that stops in between is replayed against the same ids.
+        table.upsert(weeks, load)
+        seen.upsert(fresh, load)
+
+    reports = usable_facts(sales.rows()).select("row_id", *WEEK_KEYS, "sold", "reported_at")
+    sales.run(reports, seen, apply)
     return table
 
 

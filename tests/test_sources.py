@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from packcast import cli
 from packcast.domain import WEEK_KEYS
+from packcast.operators.panel import weekly_totals
 from packcast.plans import diagnostics, loading, panels, profiling, tuning
 from packcast.runtime import local_table, session_settings
 from packcast.sources import keyed_table, sales_export, splits
@@ -15,7 +16,7 @@ from packcast.sources.keyed_table import KeyedTable
 from packcast.sources.stored_panel import panel_table
 from packcast.sources.tables import read_table
 from tests import awkward_tables
-from tests.support import only_output, rows_of
+from tests.support import only_output, rows_of, week
 
 
 def test_exports_in_a_folder_are_stored_once_however_often_they_are_read(spark, tmp_path):
@@ -123,6 +124,49 @@ def test_applying_loads_again_changes_nothing(spark, awkward_dir, tmp_path):
     assert first == second and rows_of(stored) == [(*row[:3], row[4]) for row in first]
 
 
+def test_changed_sales_need_a_new_delivery_name(spark, tmp_path):
+    reports, out = awkward_tables.sales()[:20], str(tmp_path / "out")
+    for name, rows in {"old": reports[::2], "new": reports[1::2], "all": reports}.items():
+        (tmp_path / name).mkdir()
+        awkward_tables.write_table(tmp_path / name, "ticket_sales", rows)
+    loading.upsert_weekly_panel(spark, str(tmp_path / "old"), output_dir=out)
+    with pytest.raises(ValueError, match="new name"):
+        loading.upsert_weekly_panel(spark, str(tmp_path / "all"), output_dir=out)
+    merged = loading.upsert_weekly_panel(spark, f"{tmp_path}/new", delivery="may", output_dir=out)
+    expected = weekly_totals(read_table(spark, str(tmp_path / "all"), "ticket_sales"))
+    assert rows_of(merged.select(expected.columns)) == rows_of(expected)
+
+
+def test_lookups_and_snapshots_touch_only_their_own_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "LOADS_PER_SNAPSHOT", 2)
+    table = KeyedTable(spark, str(tmp_path), ("ds",), "ds date, value int", partition="ds")
+    for load, weeks in enumerate([(0, 1, 2), (1,), (1,)]):
+        rows = local_table(spark, [(week(at), load) for at in weeks], table.schema)
+        table.upsert(rows, str(load))
+    assert [path.name for path in tmp_path.glob("*snapshot/part=*")] == [f"part={week(1)}"]
+    assert rows_of(table.read()) == [(week(0), 0), (week(1), 2), (week(2), 0)]
+    (only,) = table.read_matching(local_table(spark, [(week(1),)], "ds date")).inputFiles()
+    assert f"snapshot/part={week(1)}" in only
+
+
+def test_one_large_sheet_is_parsed_by_several_tasks(spark, tmp_path):
+    lines = ["date,note,1_7,2_7", *(f"{week(at)},x,{at},{-at}\r" for at in range(300)), "", "total"]
+    (tmp_path / "sheet.csv").write_text("\n".join(lines))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, small_tasks):
+        cells = loading.import_wide_sheets(spark, "", folder=str(tmp_path))
+        found = rows_of(cells.withColumn("task", F.spark_partition_id()))
+    assert len({row[-1] for row in found}) > 1
+    assert [row[:-1] for row in found] == [
+        (1, at + 2, column, game, 7, week(at), sign * at)
+        for at in range(300)
+        for column, game, sign in ((3, 1, 1), (4, 2, -1))
+    ]
+
+
 def test_a_keyed_table_survives_failed_loads_and_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "LOADS_PER_SNAPSHOT", 2)
     table = KeyedTable(spark, str(tmp_path / "table"), ("key",), "key int, value int")
@@ -141,10 +185,19 @@ def test_a_keyed_table_survives_failed_loads_and_snapshots(spark, tmp_path, monk
     upsert("d", (3, -1), (2, 22))
     upsert("a", (9, 90))
     assert rows_of(table.read()) == [(1, None), (2, 22), (4, 40)]
-    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) == 2
+    assert len({path.rsplit("/", 3)[1] for path in table.read().inputFiles()}) == 2
     assert rows_of(table.read(after="b")) == [(1, None), (3, 30)]
 
 
 def test_the_command_line_passes_options_and_writes_the_result(spark, awkward_dir, tmp_path):
     cli.main(["costliest_outlets", awkward_dir, "--count", "2", "--result", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).agg(F.max("place")).first()[0] == 2
+
+
+def test_the_command_line_reads_dates_lists_and_settings():
+    parse = cli.build_parser().parse_args
+    assert parse(["backtest_sarima", "in", "--cutoffs", str(week(1))]).cutoffs == [week(1)]
+    assert parse(["refit_best_trial", "in", "--study-id", "4"]).study_id == 4
+    options = parse(["fit_fold_models", "in", "--settings", '{"max_depth": 2}', "--features", "a"])
+    assert (options.settings.max_depth, options.settings.max_bin) == (2, 163)
+    assert options.features == ["a"]

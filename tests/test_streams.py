@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from packcast.sources.tables import SCHEMAS
 from packcast.streaming.feeds import Feed
 from packcast.streaming.sales import maintain_game_totals
 from tests import awkward_tables
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, rows_of, run_sql, week
 
 FEEDS = {
     "stream_weekly_panel": "ticket_sales",
@@ -56,6 +57,37 @@ def test_a_lone_file_is_taken_in_as_several_batches(spark, awkward_dir, tmp_path
     assert len(list(tmp_path.glob("live_game_totals/*-batch*/_SUCCESS"))) == 3
 
 
+def test_a_lone_file_that_has_grown_is_refused(spark, tmp_path):
+    reports, out = awkward_tables.sales(), str(tmp_path / "out")
+    awkward_tables.write_table(tmp_path, "ticket_sales", reports[:1])
+    streams.stream_game_week_totals(spark, str(tmp_path), output_dir=out)
+    awkward_tables.write_table(tmp_path, "ticket_sales", reports)
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_game_week_totals(spark, str(tmp_path), output_dir=out)
+
+
+def test_a_batch_of_one_week_reads_only_that_week(spark, tmp_path, monkeypatch):
+    arriving, sent = tmp_path / "ticket_sales.parquet", datetime(2020, 1, 1)
+    arriving.mkdir()
+
+    def deliver(name, weeks_by_id):
+        rows = [(row_id, week(at), 1, 1, 1, 1, 1, 5, sent) for row_id, at in weeks_by_id.items()]
+        awkward_tables.write_table(tmp_path, "ticket_sales", rows, name)
+        return streams.stream_weekly_panel(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+
+    def recording(table, wanted):
+        rows = read_matching(table, wanted)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    deliver("first.parquet", {1: 0, 2: 1, 3: 2})
+    opened, read_matching = [], KeyedTable.read_matching
+    monkeypatch.setattr(KeyedTable, "read_matching", recording)
+    panel = deliver("second.parquet", {2: 1, 4: 1})
+    assert rows_of(panel.select("ds", "y")) == [(week(0), 5), (week(1), 10), (week(2), 5)]
+    assert len(opened) == 2 and all(f"part={week(1)}" in path for path in opened)
+
+
 def test_a_feed_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     reports, arriving = awkward_tables.sales(), tmp_path / "ticket_sales.parquet"
     arriving.mkdir()
