@@ -6,24 +6,22 @@ import logging
 import math
 import random
 from dataclasses import asdict, replace
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packcast.domain import SEED
 from packcast.functions import errors
-from packcast.models import trees
-from packcast.models.boosting import Boosting, fit_trees, grow, model_inputs
-from packcast.models.linear import Linear, fit_terms, linear_forecast, training_means
+from packcast.models.boosting import POOLED, Boosting, grow, squared_error
+from packcast.models.linear import Linear, fit_terms, linear_forecast
 from packcast.models.training import TrainingSet
 from packcast.runtime import concurrently, local_table
 
 log = logging.getLogger(__name__)
 
-# Every tree trial first grows a few trees; only the best share of them is fitted in full.
-TREES_AT_FIRST = 2
-TREES_IN_FULL = 10
-SURVIVING_SHARE = 0.2
+TREES_PER_TRIAL = 10
+PRUNE_AFTER = 3
 
 _RESULT_SCHEMA = (
     "trial_no int, family string, params map<string,string>, state string, rmse double,"
@@ -31,48 +29,54 @@ _RESULT_SCHEMA = (
 )
 
 
-def trial_settings(trial_no: int, seed: int = SEED) -> Boosting | Linear:
+def trial_settings(trial_no: int, n_trees: int, seed: int = SEED) -> Boosting | Linear:
     """The families take turns. Penalties, rate and gain are log-uniform in 1e-8..1."""
     draw = random.Random(f"{seed}:{trial_no}")
     l1, l2, learning_rate, min_gain = (10 ** draw.uniform(-8, 0) for _ in range(4))
     if trial_no % 2:
         return Linear(l1, l2)
     return Boosting(
-        n_estimators=TREES_IN_FULL,
+        n_estimators=n_trees,
         max_depth=draw.randint(1, 9),
         learning_rate=learning_rate,
+        colsample_bynode=POOLED.colsample_bynode,
         min_gain=min_gain,
         l1=l1,
         l2=l2,
     )
 
 
-def search_by_rmse(training: TrainingSet, held_out: TrainingSet, n_trials: int) -> DataFrame:
+def search_by_rmse(
+    training: TrainingSet,
+    held_out: TrainingSet,
+    n_trials: int,
+    n_trees: int = TREES_PER_TRIAL,
+    prune_after: int = PRUNE_AFTER,
+) -> DataFrame:
     """One row per trial: ``family``, ``params``, ``state``, ``rmse`` and ``is_best``.
 
-    Each fit is a distributed job over all training rows, and several run side by side. A linear
-    fit takes one pass, so there is nothing to gain by abandoning it.
+    Each fit is a distributed job over all training rows, and several run side by side. A tree
+    trial is pruned if its first ``prune_after`` trees, penalties included, do worse than those of
+    the median trial; else it goes on to ``n_trees``. A linear fit takes one pass, so there is
+    nothing to gain by abandoning it.
     """
     spark, label = training.rows.sparkSession, F.col("label")
-    settings = [trial_settings(trial_no) for trial_no in range(n_trials)]
+    settings = [trial_settings(trial_no, n_trees) for trial_no in range(n_trials)]
     linear = [no for no in range(n_trials) if isinstance(settings[no], Linear)]
-    boosted = [no for no in range(n_trials) if no not in linear]
+    forests = {no: [] for no in range(n_trials) if no not in linear}
 
-    def early_error(trial_no: int) -> float:
-        model = grow(training, replace(settings[trial_no], n_estimators=TREES_AT_FIRST))
-        return model.evaluateEachIteration(model_inputs(held_out.rows, training), "squared")[-1]
+    def rmse_after(count: int, trials: list[int]) -> dict[int, float]:
+        def advance(no: int) -> float:
+            forests[no] = grow(training, replace(settings[no], n_estimators=count), forests[no])
+            total = squared_error(held_out, forests[no], training.label_mean)
+            return math.sqrt(total / held_out.n_rows)
 
-    def full_rmse(trial_no: int) -> float:
-        scored = trees.predict(held_out.rows, fit_trees(training, settings[trial_no]))
-        return scored.agg(errors.rmse(label, F.col("forecast"))).first()[0]
+        return dict(zip(trials, concurrently(spark, advance, trials)))
 
-    standings = sorted(zip(concurrently(spark, early_error, boosted), boosted))
-    survivors = [no for _, no in standings[: math.ceil(len(boosted) * SURVIVING_SHARE)]]
-    rmse = dict(zip(survivors, concurrently(spark, full_rmse, survivors)))
+    early = rmse_after(min(prune_after, n_trees), list(forests))
+    rmse = rmse_after(n_trees, [no for no in early if early[no] <= median(early.values())])
     if linear:
-        stand_ins = training_means(training)
-        penalties = [settings[no] for no in linear]
-        models = concurrently(spark, lambda own: fit_terms(training, own, stand_ins), penalties)
+        models = concurrently(spark, lambda no: fit_terms(training, settings[no]), linear)
         measures = (errors.rmse(label, linear_forecast(terms)) for terms in models)
         rmse.update(zip(linear, held_out.rows.agg(*measures).first()))
 

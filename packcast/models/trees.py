@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packcast.functions.batched import to_arrow
-from packcast.runtime import checkpointed
+from packcast.runtime import checkpointed, local_table
+from packcast.sources.tables import NODES_TYPE
 
 # About 100 MB. A larger model is applied in parts of this size, one pass over the rows each.
 MAX_BROADCAST_NODES = 2_000_000
@@ -66,6 +67,26 @@ def shapley_values(
     return numbered.withColumn("feature", F.lit(list(features))[F.col("feature")])
 
 
+def forest_forecast(spark: SparkSession, forest: Sequence[Tree], features: Sequence[str]) -> Column:
+    """The sum of the leaves that a row reaches in the trees of a model that is still growing."""
+    if not forest:
+        return F.lit(0.0)
+    forests = spark.sparkContext.broadcast({0: [tuple(tree) for tree in forest]})
+    return _forest_sums(forests, F.lit(0), list(features), _add_leaf_values, 1)[0]
+
+
+def forest_table(spark: SparkSession, forest: Sequence[Tree], features: Sequence[str]) -> DataFrame:
+    """Trees as the table that the other functions here read."""
+
+    def node(feature, threshold, missing_left, left_pos, right_pos, leaf_value, cover) -> tuple:
+        if feature < 0:
+            return None, None, None, None, None, leaf_value, cover
+        return features[feature], threshold, missing_left, left_pos, right_pos, None, cover
+
+    nodes = (list(map(node, *(field.tolist() for field in tree))) for tree in forest)
+    return local_table(spark, enumerate(nodes), f"tree_id bigint, nodes {NODES_TYPE}")
+
+
 def _sum_over_trees(
     rows: DataFrame,
     trees: DataFrame,
