@@ -59,7 +59,7 @@ def shapley_values(
     row's contributions add up to its forecast. Rows of a fold without trees are left out.
     """
     summed = _sum_over_trees(rows, trees, features, _add_contributions, lambda n: n + 1, max_nodes)
-    others = [name for name in rows.columns if name not in features]
+    others = [f"`{name}`" for name in rows.columns if name not in features]
     base = F.get("sums", len(features))
     contributions = F.when(base.isNotNull(), F.slice("sums", 1, len(features)))
     per_feature = F.posexplode(contributions).alias("feature", "contribution")

@@ -29,7 +29,8 @@ def save_table(
 ) -> DataFrame:
     """Write a new Parquet table and return it as read back, which also cuts the lineage."""
     frame.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return table.select(*(f"`{name}`" for name in frame.columns)) if partition_by else table
 
 
 def text_map(values: Mapping[str, object]) -> Column:
