@@ -208,18 +208,28 @@ def _seats_in_blocks(undecided: DataFrame, rule: NearDuplicates) -> DataFrame:
     lined_up = running_total(docs, F.col("weight"), "so_far", ["anchor", "component", "doc_id"])
     blocks = lined_up.selectExpr("doc_id", f"so_far div {rule.block_shingles} as block")
     placed = stored(undecided.drop("anchor", "weight").join(blocks, "doc_id"))
-    hosts = placed.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.array_distinct(F.array(F.lit(True), ~F.bool_or("stray"))).alias("guests")
+    # Blocks travel as the bits of a word, 64 to a row, until a document's bands are combined.
+    bit = "shiftleft(1L, int(block % 64))"
+    hosts = placed.groupBy("bucket", F.expr("block div 64 as word")).agg(
+        F.expr(f"bit_or({bit}) as occupied"), F.expr(f"bit_or(if(stray, {bit}, 0)) as with_strays")
+    )
+    hosts = hosts.selectExpr(
+        "bucket", "word", "stack(2, true, occupied, false, with_strays) as (stray, bits)"
+    )
+    wanted = salted_join(placed, hosts.where("bits != 0"), ["bucket", "stray"], "doc_id")
+    visits = (
+        wanted.groupBy("doc_id", "component", "block", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .selectExpr("*", "explode(filter(sequence(0, 63), at -> getbit(bits, at) = 1)) as at")
+        .withColumn("other", F.col("word") * 64 + F.col("at"))
     )
-    hosts = hosts.select("bucket", "other", F.explode("guests").alias("stray"))
-    visits = salted_join(placed, hosts, ["bucket", "stray"], "doc_id")
     return visits.selectExpr(
         "least(block, other) as tile_row",
         "greatest(block, other) as tile_column",
         "doc_id",
         "block <= other as first_side",
         "component",
-    ).distinct()
+    )
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
