@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packcast.llm.decontamination import drop_contaminated
 from packcast.llm.near_dedup import drop_near_duplicates
-from packcast.llm.packing import store_packed, training_encoder
+from packcast.llm.packing import balance_steps, pack_documents, sequence_pieces, training_encoder
 from packcast.llm.quality import keep_good_documents, train_quality_model
 from packcast.llm.secret_scan import redact_secrets
 from packcast.sources.runs import Run
@@ -44,11 +44,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents: one row per piece with its ids, its sequence and that one's step.
+    """Pack the documents: one row per piece with its ids and its place in a sequence.
 
     A null or empty text is the end id alone.
     """
-    return store_packed(docs, training_encoder(spark), Run.start(spark, "pack"))
+    return sequence_pieces(pack_documents(docs, training_encoder(spark)))
 
 
 STAGES = [
@@ -61,9 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    Beside the last, the table ``steps`` gives each sequence its balanced training step and rank.
+    """
     outputs = Run.start(spark, "corpus_pipeline", output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = outputs.save(stage(spark, docs, sf_dir), name)
+    outputs.save(balance_steps(docs.where("offset = 0")), "steps")
     return docs

@@ -9,7 +9,7 @@ from packcast.llm.chat import format_conversations
 from packcast.llm.decontamination import flag_contaminated
 from packcast.llm.embedding_dedup import similar_vector_groups
 from packcast.llm.near_dedup import NearDuplicates, near_duplicate_groups
-from packcast.llm.packing import store_packed, training_encoder
+from packcast.llm.packing import balance_steps, pack_documents, sequence_pieces, training_encoder
 from packcast.llm.quality import train_quality_model
 from packcast.llm.secret_scan import PATTERNS, secret_spans
 from packcast.llm.token_files import write_token_files
@@ -113,7 +113,13 @@ def pack_sequences(
     """Store all documents as packed sequences with their steps, and report where each piece is."""
     docs = read_table(spark, data_dir, "documents")
     run = Run.start(spark, "pack_sequences", output_dir)
-    return store_packed(docs, training_encoder(spark, tokenizer_dir), run).drop("ids")
+    sequences = run.save(pack_documents(docs, training_encoder(spark, tokenizer_dir)), "sequences")
+    steps = run.save(balance_steps(sequences), "steps")
+    pieces = sequence_pieces(sequences).withColumn("ids_crc32", ids_checksum(F.col("ids")))
+    return pieces.join(steps, "sequence_id").select(
+        *("doc_id", "start", "length", "ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset", "window", "step", "rank"),
+    )
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         assert kept.column_names == docs_of(spark, []).columns
         assert sorted(kept["doc_id"].to_pylist()) == sorted([*clean, *others])
 
+    steps = pq.read_table(only_output(tmp_path, "corpus_pipeline", "steps"))
+    assert steps.num_rows == pieces.select("sequence_id").distinct().count()
+
     ids = {}
     for piece in sorted(pieces.collect()):
         ids.setdefault(piece.doc_id, []).extend(piece.ids)
