@@ -1,12 +1,13 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import os
+import string
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise
+from itertools import accumulate, batched, chain, islice, pairwise
 from pathlib import Path
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,14 @@ from tokenizers import Tokenizer
 
 from packcast.llm.texts import bytes_of
 
-# About 130 MB in each Python worker. Later words are still encoded, but not remembered.
-MAX_REMEMBERED_WORDS = 900_000
+# About 140 MB in each Python worker. Later words are still encoded, but not remembered.
+MAX_REMEMBERED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_RUN = 200
+_TEXTS_PER_CALL = 8
 
 # A tokenizer that gives this the same ids whole and in pieces looks at one word at a time.
-_PROBE = "It's 12 345.6, isn't  it?\n\n A\tcafé, «naïve» 東京 e.g. x.y,z ... \r\n  end "
+_PROBE = "It's 12 345.6, isn't  it?\n\n A\tcafé, «naïve» 東京 e.g. x.y,z*** да!! à b\n ... \r\n  end "
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -50,22 +52,23 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        lexicon = _Lexicon.of(tokenizer)
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added, _PROBE])
-        pieces = _cut(pa.array([probe]))[0].to_pylist()
-        by_word = b"".join(_encode(tokenizer, pieces)) == _encode(tokenizer, [probe])[0]
-        return cls(spark.sparkContext.broadcast((tokenizer, {})), end_id, by_word)
+        in_pieces = lexicon.encode_words(_cut(pa.array([probe]))[0].to_pylist())
+        by_word = [b"".join(in_pieces)] == list(lexicon.encode_each([probe]))
+        return cls(spark.sparkContext.broadcast(tuple(lexicon)), end_id, by_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some texts, which must not be null."""
-        tokenizer, remembered = self.shared.value
+        lexicon = _Lexicon(*self.shared.value)
         if self.by_word:
             words, bounds = _cut(texts)
             coded = words.dictionary_encode()
             distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            packed = _recall(tokenizer, remembered, distinct).take(coded.indices)
+            packed = lexicon.recall(distinct).take(coded.indices)
         else:
-            packed = pa.array(_encode(tokenizer, texts.to_pylist()), pa.large_binary())
+            packed = pa.array(list(lexicon.encode_each(texts.to_pylist())), pa.large_binary())
             bounds = np.arange(len(texts) + 1)
         data, offsets = bytes_of(packed)
         offsets = offsets[bounds] // 4
@@ -84,49 +87,85 @@ def ids_checksum(ids: Column) -> Column:
     return F.arrow_udf(crc32, "long")(ids)
 
 
-def _byte_table(members: bytes) -> np.ndarray:
+class _Lexicon(NamedTuple):
+    """A tokenizer, which of its ids open or close a word, and the words that it has encoded.
+
+    Ids are handed around as bytes of 32-bit integers.
+    """
+
+    tokenizer: Tokenizer
+    opens_word: np.ndarray
+    closes_word: np.ndarray
+    remembered: dict[str, bytes]
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> Self:
+        """Vocabularies mark words by a suffix, or by a stand-in for the space before them."""
+        ids = range(max(tokenizer.get_vocab().values()) + 1)
+        tokens = [tokenizer.id_to_token(number) or "" for number in ids]
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
+        opens = [not suffix and token.startswith(("Ġ", "▁")) for token in tokens]
+        return cls(tokenizer, np.array(opens), np.array([t.endswith(suffix) for t in tokens]), {})
+
+    def recall(self, words: np.ndarray) -> pa.Array:
+        """The ids of distinct words, encoding only those that are not remembered."""
+        packed = np.fromiter(map(self.remembered.get, words), object, len(words))
+        new = np.flatnonzero(~packed.astype(bool))
+        packed[new] = np.fromiter(self.encode_words(words[new].tolist()), object, len(new))
+        room = MAX_REMEMBERED_WORDS - len(self.remembered)
+        self.remembered.update(islice(zip(words[new], packed[new]), room))
+        return pa.array(packed, pa.large_binary())
+
+    def encode_words(self, words: Sequence[str]) -> Iterator[bytes]:
+        """A call costs as much as a word does, so plain words are encoded in runs and parted."""
+        plain = (word for word in words if word[0] == " " and word[1:].isalpha())
+        runs, packed = list(batched(plain, _WORDS_PER_RUN)), {}
+        for run, data in zip(runs, self.encode_each(map("".join, runs))):
+            ids = np.frombuffer(data, "<i4")
+            borders = 4 + 4 * np.flatnonzero(self.closes_word[ids[:-1]] | self.opens_word[ids[1:]])
+            if len(borders) == len(run) - 1:
+                bounds = pairwise([0, *borders.tolist(), len(data)])
+                packed.update(zip(run, [data[start:end] for start, end in bounds]))
+        others = [word for word in words if word not in packed]
+        packed.update(zip(others, self.encode_each(others)))
+        return map(packed.get, words)
+
+    def encode_each(self, texts: Iterable[str]) -> Iterator[bytes]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for part in batched(texts, _TEXTS_PER_CALL):
+            encodings = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            data = np.fromiter(chain.from_iterable(ids), "<i4").tobytes()
+            ends = accumulate((4 * len(each) for each in ids), initial=0)
+            yield from (data[start:end] for start, end in pairwise(ends))
+
+
+def _byte_table(members: Sequence[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-_ENDS_A_SPACE = _byte_table(bytes(chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()))
-_IS_LETTER = _byte_table(bytes(code for code in range(128) if chr(code).isalpha()))
+# ASCII letters and the first bytes of two-byte Latin and Cyrillic ones. Among the latter are two
+# signs, and a capital whose lower case ends in a mark.
+_IS_LETTER = _byte_table(string.ascii_letters.encode())
+_BEGINS_LETTER = _byte_table([*range(0xC3, 0xCA), 0xD0, 0xD1])
+_ENDS_SIGN = _byte_table([sign.encode()[-1] for sign in "×÷İ"])
+_ENDS_SPACE = _byte_table([chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
+_IS_BREAK = _byte_table(b" \n,.!?:;*#$%&")
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before a space that ends a word, and before a comma or full stop that follows a letter.
+    """Cut before a space that follows no white space, and before punctuation that ends a word.
 
     Returns the pieces, which copy no bytes, and where each text's pieces begin and end.
     """
     data, offsets = bytes_of(texts)
+    breaks = np.flatnonzero(_IS_BREAK.take(data))
+    last, before_last = data.take(breaks - 1, mode="clip"), data.take(breaks - 2, mode="clip")
+    after_letter = _IS_LETTER[last] | _BEGINS_LETTER[before_last] & ~_ENDS_SIGN[last]
     cuts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data == ord(" "))
-    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    cuts[spaces] = ~_ENDS_A_SPACE[data[spaces - 1]]
-    cuts[marks] = _IS_LETTER[data[marks - 1]]
+    cuts[breaks] = after_letter | (data[breaks] == ord(" ")) & ~_ENDS_SPACE[last]
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.searchsorted(cuts, offsets)
-
-
-def _recall(tokenizer: Tokenizer, remembered: dict[str, bytes], words: np.ndarray) -> pa.Array:
-    """The packed ids of distinct words, encoding only those that are not remembered."""
-    packed = np.fromiter(map(remembered.get, words), object, len(words))
-    new = np.flatnonzero(np.equal(packed, None))
-    packed[new] = np.fromiter(_encode(tokenizer, words[new].tolist()), object, len(new))
-    remembered.update(islice(zip(words[new], packed[new]), MAX_REMEMBERED_WORDS - len(remembered)))
-    return pa.array(packed, pa.large_binary())
-
-
-def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
-    """The ids of each text, packed as 32-bit integers."""
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    packed = []
-    for at in range(0, len(texts), _WORDS_PER_CALL):
-        part = texts[at : at + _WORDS_PER_CALL]
-        ids = [each.ids for each in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(ids), "<i4").tobytes()
-        ends = (4 * np.cumsum([0, *map(len, ids)])).tolist()
-        packed += [data[start:end] for start, end in pairwise(ends)]
-    return packed
