@@ -40,10 +40,14 @@ def per_text(kernel: Callable[[pa.Array], pa.Array | list], returns: str, text:
 
 
 def bounded_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that exceed ``SLICE_BYTES`` by at most one text."""
+    """Runs of whole texts that exceed ``SLICE_BYTES`` by at most one text.
+
+    A worker outlives its task, so the memory that the runs needed is then given back.
+    """
     sizes = np.maximum(pc.binary_length(texts).to_numpy(), MIN_ROW_BYTES)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
-    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

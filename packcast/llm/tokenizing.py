@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from packcast.llm.texts import bytes_of
 
-# About 140 MB in each Python worker. Later words are still encoded, but not remembered.
-MAX_REMEMBERED_WORDS = 1_000_000
+# About 70 MB in each Python worker. Later words are still encoded, but not remembered.
+MAX_REMEMBERED_WORDS = 500_000
 
 _WORDS_PER_RUN = 200
 _TEXTS_PER_CALL = 8
