@@ -13,6 +13,7 @@ from packcast.llm.near_dedup import drop_near_duplicates
 from packcast.llm.packing import balance_steps, pack_documents, sequence_pieces, training_encoder
 from packcast.llm.quality import keep_good_documents, train_quality_model
 from packcast.llm.secret_scan import redact_secrets
+from packcast.llm.texts import use_small_batches
 from packcast.sources.runs import Run
 from packcast.sources.tables import read_table
 
@@ -22,6 +23,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without labels all stay. A null text is scored like an empty one.
     """
+    use_small_batches(spark)
     return keep_good_documents(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -30,6 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     One of repeated rows stays, and so does every row without words or without an id.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials. Every document stays, and a null text stays null."""
+    use_small_batches(spark)
     return redact_secrets(docs)
 
 
@@ -48,6 +52,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end id alone.
     """
+    use_small_batches(spark)
     return sequence_pieces(pack_documents(docs, training_encoder(spark)))
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,12 +15,23 @@ from pyspark.sql.types import DataType
 # Bytes of text per call of a routine. A short text counts as more, for what any row costs.
 SLICE_BYTES = 2 << 20
 MIN_ROW_BYTES = 2 << 10
+BATCH_BYTES = 4 << 20
 
 # The golden ratio as a 64-bit fraction, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few MB at a time from now on, unless the session sets its own limit.
+
+    Spark's default is 64 MB, of which the JVM and each worker hold several copies off the heap.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, BATCH_BYTES)
+
+
 def readable(text: Column | str) -> Column:
     """A text that Python can read: null becomes empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
