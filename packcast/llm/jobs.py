@@ -36,7 +36,9 @@ def export_token_ids(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read back."""
-    encoder = TextEncoder.load(spark, tokenizer_path("word_bpe_49k.json", tokenizer_dir), end_id=2)
+    vocabulary = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+    # This tokenizer normalises every word, which makes remembering more of them pay.
+    encoder = TextEncoder.load(spark, vocabulary, end_id=2, max_words=1_000_000)
     path = Run.start(spark, "export_token_ids", output_dir).path("corpus")
     files = write_token_files(read_table(spark, data_dir, "documents"), encoder, path)
     return files.documents().withColumn("ids_crc32", ids_checksum(F.col("ids"))).drop("ids")

@@ -45,9 +45,12 @@ class TextEncoder:
     shared: Broadcast
     end_id: int
     by_word: bool
+    max_words: int
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, end_id: int) -> Self:
+    def load(
+        cls, spark: SparkSession, path: str, end_id: int, max_words: int = MAX_REMEMBERED_WORDS
+    ) -> Self:
         """Read a tokenizer file where the job is submitted; executors need no copy of it."""
         tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
@@ -57,7 +60,7 @@ class TextEncoder:
         probe = " ".join([_PROBE, *added, _PROBE])
         in_pieces = lexicon.encode_words(_cut(pa.array([probe]))[0].to_pylist())
         by_word = [b"".join(in_pieces)] == list(lexicon.encode_each([probe]))
-        return cls(spark.sparkContext.broadcast(tuple(lexicon)), end_id, by_word)
+        return cls(spark.sparkContext.broadcast(tuple(lexicon)), end_id, by_word, max_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some texts, which must not be null."""
@@ -66,7 +69,7 @@ class TextEncoder:
             words, bounds = _cut(texts)
             coded = words.dictionary_encode()
             distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            packed = lexicon.recall(distinct).take(coded.indices)
+            packed = lexicon.recall(distinct, self.max_words).take(coded.indices)
         else:
             packed = pa.array(list(lexicon.encode_each(texts.to_pylist())), pa.large_binary())
             bounds = np.arange(len(texts) + 1)
@@ -107,12 +110,12 @@ class _Lexicon(NamedTuple):
         opens = [not suffix and token.startswith(("Ġ", "▁")) for token in tokens]
         return cls(tokenizer, np.array(opens), np.array([t.endswith(suffix) for t in tokens]), {})
 
-    def recall(self, words: np.ndarray) -> pa.Array:
+    def recall(self, words: np.ndarray, max_words: int) -> pa.Array:
         """The ids of distinct words, encoding only those that are not remembered."""
         packed = np.fromiter(map(self.remembered.get, words), object, len(words))
         new = np.flatnonzero(~packed.astype(bool))
         packed[new] = np.fromiter(self.encode_words(words[new].tolist()), object, len(new))
-        room = MAX_REMEMBERED_WORDS - len(self.remembered)
+        room = max_words - len(self.remembered)
         self.remembered.update(islice(zip(words[new], packed[new]), room))
         return pa.array(packed, pa.large_binary())
 
