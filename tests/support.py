@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from packcast.operators.panel import Panel
 from packcast.runtime import local_table
 
+# Jobs save from several threads, and all of those share one standard output.
+_STDOUT_LOCK = threading.Lock()
+
 FIRST_SUNDAY = date(2016, 9, 4)
 
 # A ratio to a seasonal term close to zero magnifies the rounding error in that term.
@@ -81,7 +85,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
+    with _STDOUT_LOCK, contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue()
 
