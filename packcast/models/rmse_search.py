@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from packcast.domain import SEED
 from packcast.functions import errors
 from packcast.models.boosting import POOLED, Boosting, grow, squared_error
-from packcast.models.linear import Linear, fit_terms, linear_forecast
+from packcast.models.linear import Linear, Moments, linear_forecast
 from packcast.models.training import TrainingSet
 from packcast.runtime import concurrently, local_table
 
@@ -57,8 +57,8 @@ def search_by_rmse(
 
     Each fit is a distributed job over all training rows, and several run side by side. A tree
     trial is pruned if its first ``prune_after`` trees, penalties included, do worse than those of
-    the median trial; else it goes on to ``n_trees``. A linear fit takes one pass, so there is
-    nothing to gain by abandoning it.
+    the median trial; else it goes on to ``n_trees``. All linear trials share one pass over the
+    rows, so there is nothing to gain by abandoning any.
     """
     spark, label = training.rows.sparkSession, F.col("label")
     settings = [trial_settings(trial_no, n_trees) for trial_no in range(n_trials)]
@@ -76,8 +76,8 @@ def search_by_rmse(
     early = rmse_after(min(prune_after, n_trees), list(forests))
     rmse = rmse_after(n_trees, [no for no in early if early[no] <= median(early.values())])
     if linear:
-        models = concurrently(spark, lambda no: fit_terms(training, settings[no]), linear)
-        measures = (errors.rmse(label, linear_forecast(terms)) for terms in models)
+        moments = Moments.of(training)
+        measures = (errors.rmse(label, linear_forecast(moments.fit(settings[no]))) for no in linear)
         rmse.update(zip(linear, held_out.rows.agg(*measures).first()))
 
     best = min(rmse, key=lambda no: (rmse[no], no))

@@ -66,16 +66,22 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
+def gathered(frame: DataFrame, max_rows: int) -> DataFrame | None:
+    """All rows of a frame as a local table, or None if there are more than ``max_rows``."""
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return None
+    return frame.sparkSession.createDataFrame(head, frame.schema)
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a frame for broadcast if it has at most ``max_rows`` rows, else leave it to a shuffle.
 
     Meant for aggregates of large tables, whose size Spark cannot estimate before it has already
     shuffled the other side of the join.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    few = gathered(frame, max_rows)
+    return frame if few is None else F.broadcast(few)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
