@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +43,21 @@ _AREAS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the modules in ``packcast.plans``."""
+def jobs(areas: Sequence[ModuleType] = _AREAS) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of some modules, by default ``packcast.plans``."""
     return {
         name: job
-        for area in _AREAS
+        for area in areas
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Sequence[ModuleType] = _AREAS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="packcast")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -68,13 +69,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS) -> None:
     """Run one job in the session that ``spark-submit`` or the Spark defaults configure."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(areas).parse_args(argv))
     name, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("packcast").setLevel(logging.INFO)
-    result = jobs()[name](SparkSession.builder.appName(f"packcast {name}").getOrCreate(), **options)
+    spark = SparkSession.builder.appName(f"packcast {name}").getOrCreate()
+    result = jobs(areas)[name](spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:
