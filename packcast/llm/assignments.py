@@ -1,18 +1,25 @@
 """Lex the assignments out of source code and configuration, whatever the language.
 
 Understood are ``name = value``, ``:=``, ``=>`` and ``+=``, typed declarations, ``name: value``,
-quoted and subscripted keys, ``--flag=value`` and ``<name>value</name>``. A value is a chain of
-string literals, bare words and names assigned earlier, which may also be interpolated.
+quoted and subscripted keys, ``--flag=value``, ``<name>value</name>``, entries with a ``name`` and
+a ``value`` field, calls like ``set("name", value)``, directives like ``#define name value`` and the
+password in a connection URL. A value is a chain of string literals, indented blocks, bare words and
+names assigned earlier, which may also be interpolated.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from typing import NamedTuple
 
 _TARGET = re.compile(
     r"""
     <(?P<tag>[^\W\d][\w.-]*+)>(?=[^\s<])
+    | \b (?:name|key) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry>[^\W\d][\w.-]*+) ["']? ,? \s*+
+      ["']? value ["']? [ \t]*+ [:=] [ \t]*+ (?=\S)
+    | \b (?:define|get|put|set) \w*+ \( \s*+ ["'] (?P<argument>[^\W\d][\w.-]*+) ["'] , \s*+
+    | (?:\#define|\bENV|\bsetenv) [ \t]++ (?P<directive>[^\W\d]\w*+) [ \t]++ (?=[^\s=])
     | (?<![\w.-]) -{0,2} (?P<name>[^\W\d][\w.-]*+) ["']? \]? [ \t]*+
       (?: : [ \t]*+ (?:&?str|[sS]tring|bytes) [ \t]*+ (?==) )?
       (?P<operator> \+= | := | => | =(?!=) | :(?![:/]) ) [ \t]*+ (?=\S)
@@ -22,10 +29,14 @@ _TARGET = re.compile(
 _TERM = re.compile(
     r"""
     [bfruBFRU]{0,2} (?:
-        \"\"\" (?P<long_double>[^"]*+) \"\"\" | ''' (?P<long_single>[^']*+) '''
+        \"\"\" (?P<long_double>(?:[^"]|"(?!""))*+) \"\"\"
+        | ''' (?P<long_single>(?:[^']|'(?!''))*+) '''
         | " (?P<double>(?:[^"\\\n]|\\.)*+) " | ' (?P<single>(?:[^'\\\n]|\\.)*+) '
         | ` (?P<backtick>[^`]*+) `
     )
+    # A block ends before any line that could hold an assignment of its own.
+    | [|>] [-+]? \r?\n (?P<indent>[ ]++)
+      (?P<block>(?: (?:\r?\n(?P=indent))? [\w +/-]++ =*+ (?![^\r\n]) )++)
     | (?P<bare>(?: \$\{[\w.]++\} | [^\s"'`,;<>()\[\]{}] )++)
     """,
     re.VERBOSE,
@@ -34,6 +45,8 @@ _JOINER = re.compile(r"""[ \t]*+(?:\+\s*+|\.\.?[ \t]++|\\\n\s*+|(?=[bfru]?["']))
 _JOINER_IN_BRACKETS = re.compile(r"""\s*+(?:\+\s*+|(?=[bfru]?["']))""")
 _OPENING = re.compile(r"\(\s*+")
 _INTERPOLATION = re.compile(r"[$#]?\{([^\W\d][\w.]*+)\}|\$([^\W\d]\w*+)")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"'`]*+:(?!\$)([^\s/@"'`{}]++)@""")
+_WORD_CHARACTERS = string.ascii_letters + string.digits + "_"
 
 
 class Assignment(NamedTuple):
@@ -46,10 +59,10 @@ class Assignment(NamedTuple):
 
 
 def lex_assignments(text: str) -> list[Assignment]:
-    """All assignments in order. A name stands for the value that it was last given."""
+    """All assignments in order, then those in URLs. A name stands for its latest value."""
     assignments, latest, at = [], {}, 0
     while target := _TARGET.search(text, at):
-        name = target["name"] or target["tag"]
+        name = next(filter(None, target.group("name", "tag", "entry", "argument", "directive")))
         terms, at = _value_terms(text, target.end())
         literals = []
         uses = [latest[name]] if target["operator"] == "+=" and name in latest else []
@@ -70,7 +83,8 @@ def lex_assignments(text: str) -> list[Assignment]:
         quoted = any(term["bare"] is None for term in terms)
         filled = [(start, end) for start, end in literals if start < end]
         assignments.append(Assignment(name, filled, uses, quoted))
-    return assignments
+    in_urls = (found.span(1) for found in _URL_PASSWORD.finditer(text))
+    return [*assignments, *(Assignment("password", [span], [], True) for span in in_urls)]
 
 
 def _value_terms(text: str, at: int) -> tuple[list[re.Match], int]:
@@ -79,9 +93,12 @@ def _value_terms(text: str, at: int) -> tuple[list[re.Match], int]:
     joiner, at = (_JOINER_IN_BRACKETS, opening.end()) if opening else (_JOINER, at)
     terms = []
     while not _TARGET.match(text, at) and (term := _TERM.match(text, at)):
-        # A call or a subscript is no constant, and a string before a colon is the next key.
-        if text.startswith(("(", "[") if term["bare"] else ":", term.end()):
-            return terms, term.end() if term["bare"] else at
+        # A call or a subscript is no constant, but a call's last word may begin an assignment.
+        if term["bare"] and text.startswith(("(", "["), term.end()):
+            return terms, at + len(term["bare"].rstrip(_WORD_CHARACTERS))
+        # A string before a colon is the next key.
+        if not term["bare"] and text.startswith(":", term.end()):
+            return terms, at
         terms.append(term)
         if not (joined := joiner.match(text, term.end())):
             return terms, term.end()

@@ -76,7 +76,7 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _FEWEST_BITS, _AMPLE_BITS = 12, 64
 
 # Whatever can lead to a finding contains one of these, so other texts need no closer look.
-_CUE = f"(?i:{'|'.join(SENSITIVE_WORDS)})|AKIA|[0-9a-f]{{{PATTERNS['hex'][1]}}}"
+_CUE = f"(?i:{'|'.join(SENSITIVE_WORDS)})|://[^/ ]*@|AKIA|[0-9a-f]{{{PATTERNS['hex'][1]}}}"
 
 _SPANS_TYPE = (
     "array<struct<kind: string, start: bigint, end: bigint, secret_start: bigint, name: string,"

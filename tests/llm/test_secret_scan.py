@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, docs_of, prose
 from tests.support import rows_of
 
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
-SYNTAX = [*"\"'`=:+()[]{}<>$\\ \na1.", "pwd", "token", "b3X9-q"]
+SYNTAX = [*"\"'`=:+()[]{}<>$\\ \na1.", "pwd", "token", "b3X9-q", "set", "://", "@", "|"]
 
 
 def _lexed(text):
@@ -36,17 +36,42 @@ def _lexed(text):
         "connect(host='db', pwd='{}')",
         'export AWS_SECRET_ACCESS_KEY="{}"',
         "note: password = '{}'",
+        '<add key="smtp.password" value="{}"/>',
+        '{{"name": "API_TOKEN", "value": "{}"}}',
+        'System.setProperty("db.password", "{}");',
+        "define('DB_PASSWORD', '{}');",
+        'chosen = os.environ.get("DB_PASSWORD", "{}")',
+        '#define WIFI_PASSWORD "{}"',
+        "script: |\n  cd there\n  export PWD_SECRET='{}'",
     ],
 )
 def test_literals_under_sensitive_names(line):
     assert _lexed(line.format("m@de up $ecret #1")) == [("literal", "m@de up $ecret #1")]
 
 
-@pytest.mark.parametrize("line", ["DB_PASS={}", "  pwd: {}", "<secret>{}</secret>", "x --pwd={}"])
+@pytest.mark.parametrize(
+    "line",
+    [
+        *("DB_PASS={}", "  pwd: {}", "<secret>{}</secret>", "x --pwd={}", "ENV DB_PASSWORD {}"),
+        "- name: DB_PASSWORD\n  value: {}",
+    ],
+)
 def test_bare_values_in_configuration(line):
     assert _lexed(line.format("m@de-up!9")) == [("literal", "m@de-up!9")]
 
 
+def test_values_over_several_lines():
+    block = "-----MADE UP-----\n    bWFkZSB1cA==\n    -----END-----"
+    assert _lexed(f"tls:\n  private_key: |\n    {block}\n  port: 1") == [("literal", block)]
+    assert _lexed('secret = """made "up"\n77"""') == [("literal", 'made "up"\n77')]
+
+
+def test_the_password_in_a_connection_url_is_redacted(spark):
+    line = 'dsn = "postgres://app:{}@db.example:5432/main"'
+    redacted = redact_secrets(docs_of(spark, [(1, line.format("m4de-up"))]))
+    assert redacted.first().text == line.format("[REDACTED]")
+
+
 def test_constants_are_followed_to_the_sensitive_name():
     source = 'a = "old-1"\na = "made"\nb = a + "-up"\nb += "-42"\nc = "other"\npassword = b\n'
     assert _lexed(source) == [("constant", "made"), ("constant", "-up"), ("constant", "-42")]
@@ -69,6 +94,11 @@ def test_constants_are_followed_to_the_sensitive_name():
         "pwd = user_input",
         'if password == "made-up-1":',
         'sort_key = "last_name"',
+        'print("password", "was not accepted")',
+        'os.getenv("DB_PASSWORD", fallback)',
+        '<add key="colour" value="dark-blue-7"/>',
+        'dsn = f"postgres://app:{from_outside}@db.example"',
+        "https://example.org:8080/users/@someone",
     ],
 )
 def test_harmless_assignments_are_left_alone(line):
@@ -83,7 +113,10 @@ def test_any_text_gives_ordered_spans_within_it(text):
     assert [span.start for span in spans] == sorted(span.start for span in spans)
 
 
-@pytest.mark.parametrize("unit", ["a=", "a = a + a\n", 'a = "', "a += 'x'\n", "token", "a=`${"])
+@pytest.mark.parametrize(
+    "unit",
+    ["a=", "a = a + a\n", 'a = "', "a += 'x'\n", "token", "a=`${", "://a:", "a: |\n ", "a=b.get("],
+)
 def test_repetitive_texts_do_not_blow_up(unit):
     assert _lexed(unit * 20_000 + "\n`\npwd = 'made-up-123'")[-1] == ("literal", "made-up-123")
 
