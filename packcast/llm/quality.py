@@ -81,9 +81,10 @@ class Ftrl:
 
     At most ``max_examples`` labelled documents, drawn by a hash of their ids, are learned from.
     The model depends on the number of ``shards``, but not on the cluster or the order of rows.
+    Averaging dilutes what only a few shards have seen, so ``alpha`` is higher than one learner's.
     """
 
-    alpha: float = 1.0
+    alpha: float = 5.0
     beta: float = 0.1
     l1: float = 1e-3
     l2: float = 1e-2

@@ -66,6 +66,13 @@ def test_held_out_documents_are_classified_without_their_labels(spark, tmp_path)
     assert scored == [(key, held_out[key], label) for key, (_, label) in EXAMPLES.items()]
 
 
+def test_a_few_examples_of_each_kind_of_junk_are_enough(spark):
+    docs = docs_of(spark, [(key, text) for key, (text, _) in EXAMPLES.items()])
+    labels = [(key, label) for key, (_, label) in EXAMPLES.items() if key < (200 if label else 48)]
+    kept = keep_good_documents(docs, train_quality_model(docs, _labels(spark, labels)))
+    assert rows_of(kept.select("doc_id")) == [(key,) for key in EXAMPLES if EXAMPLES[key][1]]
+
+
 def test_the_model_ignores_row_order_and_unusable_labels_and_reloads(spark, tmp_path):
     texts = [(key, text) for key, (text, _) in EXAMPLES.items()] + [(-1, None), (None, "no id")]
     labels = [(key, label) for key, (_, label) in EXAMPLES.items()] + [(-1, 0)]
