@@ -8,7 +8,7 @@ spanning forest, never its pairs.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packcast.llm.components import as_stars, connected_components
-from packcast.llm.multi_index import MultiIndex, unit_rows
+from packcast.llm.multi_index import MultiIndex, meeting_steps, unit_rows
 from packcast.operators.skew import salted_join
 from packcast.runtime import broadcast_if_small, stored
 
@@ -31,8 +31,9 @@ class Search:
     """How neighbours are searched.
 
     The codebooks are learned from at most ``sample_size`` distinct vectors, drawn by hash; all
-    vectors are then indexed, about ``cell_size`` to a cell. ``target_recall`` holds for pairs right
-    at the threshold, and closer pairs are found more often. Tile sizes do not change the result.
+    vectors are then indexed, about ``cell_size`` to a cell. The traversal is lengthened until it
+    has ``target_recall`` both on random pairs right at the threshold and on the real links that
+    ``n_queries`` vectors have with the whole table. Tile sizes do not change the result.
     """
 
     target_recall: float = 0.98
@@ -41,6 +42,7 @@ class Search:
     residents_per_tile: int = 1_024
     visitors_per_tile: int = 16_384
     seed: int = 7
+    n_queries: int = 2_000
 
 
 def similar_vector_groups(
@@ -136,13 +138,15 @@ def _cells(points: DataFrame, threshold: float, search: Search) -> Column:
     lengths = points.groupBy(length.alias("length")).count()
     if not (commonest := lengths.orderBy(F.desc("count"), "length").first()):
         return F.array(-length)
-    drawn = points.where(length == commonest.length).orderBy("digest").limit(search.sample_size)
+    fits = length == commonest.length
+    drawn = points.where(fits).orderBy("digest").limit(search.sample_size)
     sample = _matrix(drawn.select("embedding").toArrow()["embedding"])
     wanted = math.sqrt(commonest["count"] / search.cell_size)
     n_codewords = math.ceil(min(wanted, len(sample) / _MIN_SAMPLES_PER_CODEWORD))
     index = MultiIndex.fit(
         unit_rows(sample), n_codewords, threshold, search.target_recall, search.seed
     )
+    index = _lengthened(index, points.where(fits), threshold, search)
 
     def nearest_cells(embeddings: pa.Array) -> pa.Array:
         fitting = embeddings.is_valid().to_numpy(zero_copy_only=False)
@@ -151,11 +155,65 @@ def _cells(points: DataFrame, threshold: float, search: Search) -> Column:
         cells = index.nearest_cells(unit_rows(matrix)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, cells.ravel())
 
-    fits = length == commonest.length
     cells = F.arrow_udf(nearest_cells, "array<int>")(F.when(fits, F.col("embedding")))
     return F.when(fits, cells).otherwise(F.array(-length))
 
 
+def _lengthened(
+    index: MultiIndex, points: DataFrame, threshold: float, search: Search
+) -> MultiIndex:
+    """The index with a traversal long enough for the target recall on real links.
+
+    Queries are drawn by hash, in proportion to their copies. The target must hold among those with
+    ones of links, with tens and so on, so that a large group cannot hide the losses of small ones.
+    """
+    priority = F.abs(F.col("digest")[1].cast("double")) / F.col("copies")
+    queries = points.orderBy(priority, "digest").limit(search.n_queries).toArrow()
+    while index.n_probes < index.n_cells:
+        longer = replace(index, n_probes=min(4 * index.n_probes, index.n_cells))
+        found = _links_by_step(longer, points, queries, threshold).cumsum(axis=1)
+        found = found[found[:, -1] > 0]
+        magnitudes, enough = np.log10(found[:, -1]).astype(int), np.ones(longer.n_probes, bool)
+        for magnitude in np.unique(magnitudes):
+            together = found[magnitudes == magnitude].sum(axis=0)
+            enough &= together[:-1] >= search.target_recall * together[-1]
+        if enough.any():
+            return replace(index, n_probes=max(index.n_probes, int(enough.argmax()) + 1))
+        index = longer
+    return index
+
+
+def _links_by_step(
+    index: MultiIndex, points: DataFrame, queries: pa.Table, threshold: float
+) -> np.ndarray:
+    """Each query's links with all other points, by the step that finds them; missed ones last."""
+    asked = unit_rows(_matrix(queries["embedding"]))
+    asked_cells, shape = index.nearest_cells(asked), (len(asked), index.n_probes + 1)
+    asked_points, asked_copies = (queries[name].to_numpy() for name in ("point", "copies"))
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, np.int64)
+        for batch in batches:
+            for block in pa.table(batch).to_batches(_VISITORS_PER_PRODUCT):
+                vectors = unit_rows(_matrix(block["embedding"]))
+                linked = asked @ vectors.T >= threshold
+                linked &= asked_points[:, None] != block["point"].to_numpy()
+                askers, others = (np.flatnonzero(linked.any(axis=axis)) for axis in (1, 0))
+                steps = meeting_steps(asked_cells[askers], index.nearest_cells(vectors[others]))
+                i, j = np.nonzero(linked[np.ix_(askers, others)])
+                n_links = asked_copies[askers[i]] * block["copies"].to_numpy()[others[j]]
+                np.add.at(counts, (askers[i], steps[i, j]), n_links)
+        yield pa.record_batch({"slot": np.flatnonzero(counts), "n_links": counts[counts > 0]})
+
+    counted = points.select("point", "copies", "embedding").mapInArrow(
+        count_links, "slot bigint, n_links bigint"
+    )
+    totals = counted.groupBy("slot").agg(F.sum("n_links").alias("n_links")).toArrow()
+    links = np.zeros(shape, np.int64)
+    links.flat[totals["slot"].to_numpy()] = totals["n_links"].to_numpy()
+    return links
+
+
 def _tiles(residents: DataFrame, visitors: DataFrame, search: Search):
     """Group rows so that each visitor of a ``cell`` meets each of its residents in one tile."""
     seats = residents.withColumn("resident", F.lit(True)).unionByName(

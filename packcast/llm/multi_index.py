@@ -10,6 +10,7 @@ import numpy as np
 _KMEANS_PASSES = 12
 _CALIBRATION_PAIRS = 4_000
 _ROWS_PER_BLOCK = 2_048
+_ROWS_PER_PRODUCT = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,13 +30,16 @@ class MultiIndex:
     ) -> MultiIndex:
         """Learn the codebooks, then lengthen the traversal until it has ``target_recall``.
 
-        Recall is measured on the hardest pairs: sample vectors and their turns, in a random
-        direction, to just the given ``cosine``. A pair is found if either visits the other's cell.
+        Near copies are learned from only once, or a large group would draw many codewords and be
+        scattered over their cells. Recall is measured on sample vectors and their turns, in a
+        random direction, to just the given ``cosine``; real pairs may need a longer traversal. A
+        pair is found if either visits the other's cell.
         """
         random = np.random.default_rng(seed)
-        index = cls(*(_codebook(half, n_codewords, random) for half in _halves(sample)))
+        spread = _without_near_copies(sample, cosine)
+        index = cls(*(_codebook(half, n_codewords, random) for half in _halves(spread)))
         near = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
-        turned, n_cells = _turned(near, cosine, random), len(index.first) * len(index.second)
+        turned, n_cells = _turned(near, cosine, random), index.n_cells
         while index.n_probes < n_cells:
             own, other = index.nearest_cells(near), index.nearest_cells(turned)
             found = (own == other[:, :1]).any(axis=1) | (other == own[:, :1]).any(axis=1)
@@ -44,6 +48,11 @@ class MultiIndex:
             index = replace(index, n_probes=min(math.ceil(index.n_probes * 1.2), n_cells))
         return index
 
+    @property
+    def n_cells(self) -> int:
+        """The size of the grid."""
+        return len(self.first) * len(self.second)
+
     def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
         """The numbers of each vector's ``n_probes`` nearest cells, its own first."""
         return np.concatenate([self._traverse(block) for block in _blocks(vectors)])
@@ -78,6 +87,31 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), tiny)
 
 
+def meeting_steps(cells: np.ndarray, other_cells: np.ndarray) -> np.ndarray:
+    """For every pair of traversals, the step from 0 at which either reaches the other's own cell.
+
+    Where neither does, it is the length of the traversals.
+    """
+    return np.minimum(_steps_to(cells, other_cells[:, 0]), _steps_to(other_cells, cells[:, 0]).T)
+
+
+def _steps_to(cells: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    distinct, columns = np.unique(homes, return_inverse=True)
+    rows, steps = np.nonzero(np.isin(cells, distinct))
+    table = np.full((len(cells), len(distinct)), cells.shape[1], np.int32)
+    table[rows, np.searchsorted(distinct, cells[rows, steps])] = steps
+    return table[:, columns]
+
+
+def _without_near_copies(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """The vectors that reach ``cosine`` with no earlier one."""
+    coarse, repeats = vectors.astype(np.float32), []
+    for at in range(0, len(vectors), _ROWS_PER_PRODUCT):
+        end = at + _ROWS_PER_PRODUCT
+        repeats.append(np.tril(coarse[at:end] @ coarse[:end].T >= cosine, at - 1).any(axis=1))
+    return vectors[~np.concatenate(repeats)]
+
+
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:
     return np.hsplit(vectors, [vectors.shape[1] // 2])
 

@@ -26,6 +26,14 @@ def _families(sizes, noise):
     return vectors, (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
 
 
+def _found_and_exact(spark, vectors, search):
+    """The number of links of each vector, as found and by brute force."""
+    vectors = vectors.astype(np.float32)
+    groups = similar_vector_groups(_table(spark, enumerate(vectors)), search=search)
+    exact = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.95).sum(axis=1) - 1
+    return np.array([row[1] for row in rows_of(groups)]), exact
+
+
 def test_cells_are_visited_in_the_order_of_their_distance():
     draw = np.random.default_rng(0)
     first, second = draw.normal(size=(5, 3)), draw.normal(size=(4, 4))
@@ -56,6 +64,23 @@ def test_recall_near_the_threshold_reaches_its_target(spark):
     assert link_recall(table, groups).first() == (80, *asked, pytest.approx(asked[0] / asked[1]))
 
 
+def test_a_large_group_of_distinct_near_copies_keeps_its_links_on_a_fine_grid(spark):
+    vectors, _ = _families([1500, *[1] * 1500], noise=0.1)
+    found, exact = _found_and_exact(spark, vectors, Search(cell_size=4))
+    assert (found <= exact).all() and found.sum() / exact.sum() >= 0.98
+
+
+def test_real_links_lengthen_the_traversal_when_a_group_spans_many_cells(spark, monkeypatch):
+    vectors, _ = _families([1000, *[2] * 400], noise=0.1)
+    scattering = MultiIndex(*np.hsplit(unit_rows(vectors[::60]), 2))
+    assert len(np.unique(scattering.nearest_cells(unit_rows(vectors[:1000])))) > 100
+    monkeypatch.setattr(MultiIndex, "fit", lambda *_: scattering)
+    found, exact = _found_and_exact(spark, vectors, Search())
+    assert (found <= exact).all()
+    for rows in (slice(1000), slice(1000, -5)):
+        assert found[rows].sum() / exact[rows].sum() >= 0.98
+
+
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
