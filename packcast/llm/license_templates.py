@@ -35,9 +35,9 @@ _LEAD_INS = ("Licensed under the", "Released under the", "This work is licensed
 
 # The standard notice of the GNU licences, and the title and version that each puts into it.
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of"
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of"
     " the GNU {title} as published by the Free Software Foundation, either version {version} of"
-    " the License, or (at your option) any later version. This program is distributed in the hope"
+    " the License, or (at your option) any later version. This {work} is distributed in the hope"
     " that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of"
     " MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {title} for more details."
 )
@@ -80,6 +80,20 @@ _TEXTS = {
         " may be used to endorse or promote products derived from this software without specific"
         f" prior written permission. {_BSD_DISCLAIMER}"
     ),
+    "BSL-1.0": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a"
+        " copy of the software and accompanying documentation covered by this license (the"
+        " Software) to use, reproduce, display, distribute, execute, and transmit the Software, and"
+        " to prepare derivative works of the Software, and to permit third-parties to whom the"
+        " Software is furnished to do so, all subject to the following:"
+    ),
+    "CC0-1.0": (
+        "To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer"
+        " hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and"
+        " surrenders all of Affirmer's Copyright and Related Rights and associated claims and"
+        " causes of action, whether now known or unknown (including existing as well as future"
+        " claims and causes of action), in the Work"
+    ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted, provided that the above copyright notice and this"
@@ -116,8 +130,9 @@ TEMPLATES = (
         for lead_in in _LEAD_INS
     ),
     *(
-        (key, _GNU_NOTICE.format(title=title, version=version))
+        (key, _GNU_NOTICE.format(work=work, title=title, version=version))
         for key, (title, version) in _GNU_TITLES.items()
+        for work in ("program", "library")
     ),
     *_TEXTS.items(),
 )

@@ -7,6 +7,8 @@ directory above it that has a licence file. Only those passages and the paths ar
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,10 +25,11 @@ UNKNOWN = "NOASSERTION"
 
 LICENSE_FILE_NAME = r"(?i)\A(un)?(licen[cs]e|copying)([-_][^.]*(\.[0-9]+)?)?(\.(md|rst|txt))?\z"
 
-# A line or paragraph is compared with the templates if it has one of these.
+# A passage is compared with the templates if it has one of these.
 CUES = ("licen", "copyright", "rights", "permission", "redistribut", "public domain", "ed under")
 
 _SELF = -1
+_SENTENCE_END = r"[.!?;]\s"
 
 
 def scan_licenses(
@@ -38,8 +41,9 @@ def scan_licenses(
 
     ``origin`` is ``license_file``, ``header`` (a notice anywhere in the text) or ``inherited``.
     ``similarity`` is the cosine of the deciding passage and ``license_path`` the file it is in. All
-    four are null without a licence. A grant outranks a mere reservation of rights; otherwise the
-    most similar passage wins, in a file as in a directory, and then the first name.
+    four are null without a licence. A grant outranks a mere reservation of rights. Next, a whole
+    line or paragraph outranks an excerpt, which may only mention the licence of another work. Then
+    the most similar passage wins, in a file as in a directory, and then the first name.
 
     Paths are split at slashes; empty parts and ``.`` do not count. A file without a path has only
     its own notice, and a null or empty text has none. Rows that share id and path are one file and
@@ -54,8 +58,8 @@ def scan_licenses(
         F.coalesce(is_license_file, F.lit(False)).alias("is_license_file"),
         "text",
     )
-    matches = _best_matches(_passages(located), templates, min_similarity)
-    unknown = _finding(F.lit(UNKNOWN), F.lit(0.0))
+    matches = _best_matches(_passages(located, templates), templates, min_similarity)
+    unknown = _finding(F.lit(UNKNOWN), F.lit(0.0), F.lit(True))
     own = F.coalesce("own", F.when(F.col("is_license_file"), unknown))
     tree = stored(located.drop("text").join(matches, "file", "left").withColumn("own", own))
 
@@ -75,16 +79,51 @@ def scan_licenses(
     )
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """The distinct lines and paragraphs with a cue, and for a licence file also its whole text."""
+def _passages(files: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """The distinct lines and paragraphs with a cue, and for a licence file also its whole text.
+
+    Other words on its line dilute a notice, so each sentence with a cue and each quotation of a
+    template is a passage too, marked ``is_excerpt``.
+    """
 
     def has_cue(text: Column) -> Column:
         return text.rlike(f"(?i){'|'.join(CUES)}")
 
     whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
     units = F.concat(F.split("text", r"\R"), F.split("text", r"\n\h*+\r?\n"), whole)
-    spoken = files.where(has_cue(F.col("text")))
-    return spoken.select("file", F.explode(F.filter(units, has_cue)).alias("passage")).distinct()
+    units = F.filter(units, has_cue)
+    sentences = F.flatten(F.transform(units, lambda unit: F.split(unit, _SENTENCE_END)))
+    quotations = F.regexp_extract_all("text", F.lit(_quotation_pattern(templates)), 1)
+    excerpts = F.filter(F.concat(sentences, quotations), has_cue)
+    return (
+        files.where(has_cue(F.col("text")))
+        .select("file", F.posexplode(F.array(units, excerpts)).alias("kind", "passages"))
+        .select("file", "kind", F.explode("passages").alias("passage"))
+        .groupBy("file", "passage")
+        .agg((F.min("kind") == 1).alias("is_excerpt"))
+    )
+
+
+def _quotation_pattern(templates: Sequence[tuple[str, str]]) -> str:
+    """Captures the words of a template or of one of its sentences, whatever stands around them.
+
+    Case, punctuation and line breaks do not matter, and "the" may be left out. The longest wording
+    is tried first, and those with the same first word share the test for it.
+    """
+    gap, end = r"[^\p{L}0-9]*+", r"(?!(?<=\p{L})\p{L}|(?<=[0-9])(?:[0-9]|\.[1-9]))"
+    loose = {"the": "(?:the)?", "license": "licen[cs]e", "licensed": "licen[cs]ed"}
+    wordings = {
+        tuple(re.findall(r"[0-9]+|[^\W\d_]+", part.lower().replace("licence", "license")))
+        for _, text in templates
+        for part in (text, *re.split(_SENTENCE_END, text))
+    }
+    rests = defaultdict(list)
+    for words in sorted(wordings, key=lambda words: (-len(words), words)):
+        if len(words) > 1:
+            first = words[0].replace("license", loose["license"])
+            rests[first].append(gap.join(loose.get(word, word) for word in words[1:]))
+    choices = "|".join(f"{first}{gap}(?:{'|'.join(rest)})" for first, rest in rests.items())
+    return rf"(?iu)(?<![a-z])(?=({choices}){end})"
 
 
 def _term_counts(rows: DataFrame, *keys: str) -> DataFrame:
@@ -134,15 +173,16 @@ def _best_matches(
     """The best finding, ``own``, of each file that has one."""
     names = [name for name, _ in templates]
     postings = broadcast_if_small(_postings(passages.sparkSession, templates, len(set(names))))
-    terms = _term_counts(passages.withColumn("unit", F.xxhash64("passage")), "file", "unit")
+    units = passages.withColumn("unit", F.xxhash64("passage"))
+    terms = _term_counts(units, "file", "unit", "is_excerpt")
     weight = F.col("tf") * F.coalesce("idf", _rarity(F.lit(0), len(set(names))))
     # A passage is also multiplied with itself, which gives its norm in the same aggregate.
     itself = F.array(F.struct(F.lit(_SELF).alias("template"), weight.alias("weight")))
     partners = F.coalesce(F.concat("postings", itself), itself)
     products = (
         terms.join(postings, "term", "left")
-        .select("file", "unit", weight.alias("own_weight"), F.inline(partners))
-        .groupBy("file", "unit", "template")
+        .select("file", "unit", "is_excerpt", weight.alias("own_weight"), F.inline(partners))
+        .groupBy("file", "unit", "is_excerpt", "template")
         .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("dot"))
     )
     squared_norm = F.max(F.when(F.col("template") == _SELF, F.col("dot")))
@@ -150,14 +190,16 @@ def _best_matches(
     # Rounding keeps the order of summation from breaking ties.
     close = products.withColumn("cosine", F.round(cosine, 9))
     close = close.where((F.col("template") != _SELF) & (F.col("cosine") >= min_similarity))
-    finding = _finding(F.get(F.lit(names).cast("array<string>"), "template"), F.col("cosine"))
+    name = F.get(F.lit(names).cast("array<string>"), "template")
+    finding = _finding(name, F.col("cosine"), F.col("is_excerpt"))
     return close.groupBy("file").agg(F.min(finding).alias("own"))
 
 
-def _finding(name: Column, similarity: Column) -> Column:
+def _finding(name: Column, similarity: Column, is_excerpt: Column) -> Column:
     """A struct of which the smallest is the best."""
     return F.struct(
         name.isin(RESERVED, UNKNOWN).alias("grants_nothing"),
+        is_excerpt.alias("is_excerpt"),
         (-similarity).alias("negated_similarity"),
         name.alias("license"),
         F.col("file.path").alias("path"),

@@ -15,6 +15,24 @@ from tests.support import plan_of, rows_of
 MIT = "Released under the MIT Licence."
 GPL = "Distributed under the GNU General Public License, version 2"
 
+# The title and the start of the waiver, as they stand in the legal code of CC0.
+CC0_FILE = """Creative Commons Legal Code
+
+CC0 1.0 Universal
+
+2. Waiver. To the greatest extent permitted by, but not in contravention
+of, applicable law, Affirmer hereby overtly, fully, permanently,
+irrevocably and unconditionally waives, abandons, and surrenders all of
+Affirmer's Copyright and Related Rights and associated claims and causes
+of action, whether now known or unknown (including existing as well as
+future claims and causes of action), in the Work (i) in all territories
+worldwide, (ii) for the maximum duration provided by applicable law or
+treaty (including future time extensions), (iii) in any current or future
+medium and for any number of copies, and (iv) for any purpose whatsoever,
+including without limitation commercial, advertising or promotional
+purposes (the "Waiver").
+"""
+
 
 def _files(spark, rows):
     return with_clashes(local_table(spark, rows, "doc_id bigint, path string, text string"))
@@ -69,6 +87,30 @@ def test_wrapped_comment_headers_name_their_own_licence(spark):
     assert [row[2] for row in rows_of(found)] == [key for key, _ in texts]
 
 
+def test_a_notice_is_found_in_the_middle_of_a_line(spark):
+    words = " ".join(prose(1, 40))
+    # The holder and the notices are made up for the test.
+    notices = {
+        f"Copyright (c) 2019 Jane Doe and contributors. {MIT}": "MIT",
+        f"All rights reserved.\n{words}. {GPL}. {words}": "GPL-2.0",
+        f"{words} Licensed under CC BY-NC 4.0 {words}": "CC-BY-NC-4.0",
+        f"{words} released under\n# the MIT licence {words}": "MIT",
+        f"{GPL}\n\n{words}. {MIT} {words}": "GPL-2.0",
+        f"{words} all rights reserved {words}": RESERVED,
+        f"{words}. This work is licensed under the Acme terms. {words}": None,
+        f"{words}. They lost their licence. All rights have limits. {words}": None,
+        **{f"{words} {text} {words}": key for key, text in TEMPLATES},
+    }
+    found = scan_licenses(_files(spark, [(no, None, text) for no, text in enumerate(notices)]))
+    assert [row[2] for row in rows_of(found)] == list(notices.values())
+
+
+def test_the_legal_code_of_cc0_is_recognised_and_inherited(spark):
+    files = [(1, "LICENSE", MIT), (2, "data/LICENSE", CC0_FILE), (3, "data/a.csv", "x")]
+    found = scan_licenses(_files(spark, files))
+    assert [row[2] for row in rows_of(found)] == ["MIT", "CC0-1.0", "CC0-1.0"]
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark):
     long = " ".join(prose(1, 50_000))
     files = [
