@@ -11,11 +11,12 @@ All of it is built-in functions. The corpus is scanned and never shuffled; only
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packcast.llm.selection import without_ids
@@ -31,8 +32,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``max_substitutions`` differ.
 
-    An item shorter than the window must occur whole and unchanged. One that is shorter than the
-    first mask, which has no zeros, is too short to tell a leak from chance and matches nothing.
+    An item shorter than the window must occur whole, with at most one of those substitutions. One
+    that is shorter than the first mask, which has no zeros, must also be unchanged. No item is too
+    short: a single word overlaps every document that has it.
     """
 
     window: int = 13
@@ -59,7 +61,23 @@ class SpacedSeeds:
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+        return max(self.window - min(map(len, self.masks)), (self.window - 1) // 2)
+
+    def substitutions(self, item_size: Column) -> Column:
+        """How many words may differ in an overlap with an item of so many words."""
+        return (
+            F.when(item_size >= self.window, self.max_substitutions)
+            .when(item_size >= len(self.masks[0]), min(self.max_substitutions, 1))
+            .otherwise(0)
+        )
+
+    def piece_size(self, item_size: Column) -> Column:
+        """The words in each solid seed of an item shorter than the window, and null for others.
+
+        The seed is the whole item or, where a word may differ, each half: one of them is intact.
+        """
+        size = F.floor(item_size / (self.substitutions(item_size) + 1))
+        return F.when(item_size.between(1, self.window - 1), size)
 
 
 def benchmark_overlaps(
@@ -74,10 +92,13 @@ def benchmark_overlaps(
     in both texts form one row. Null and empty texts overlap nothing, rows without ``doc_id`` are
     not searched, and repeated rows add nothing. Other columns are ignored.
     """
-    index = stored(_seed_index(benchmark, seeds))
+    items = _hashed(benchmark.select("item_id", "text").distinct(), "item_id")
+    masks = [*seeds.positions, *_piece_masks(items, seeds)]
+    index = stored(_seed_index(items, seeds, masks))
     n_parts = max(math.ceil(index.count() / max_broadcast_seeds), 1)
     part = F.pmod(F.xxhash64("item_id", "item_at"), F.lit(n_parts))
-    probes = _seeded(docs.where("doc_id is not null"), "doc_id", seeds).drop("mask")
+    searched = _hashed(docs.where("doc_id is not null"), "doc_id")
+    probes = _seeded(searched, "doc_id", masks).drop("mask")
     hits = (probes.join(F.broadcast(index.where(part == no)), "seed") for no in range(n_parts))
     return _merge_windows(reduce(DataFrame.union, (_verify(each, seeds) for each in hits)))
 
@@ -108,26 +129,39 @@ def drop_contaminated(
     return without_ids(docs, leaked)
 
 
-def _seeded(rows: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
+def _hashed(rows: DataFrame, key: str) -> DataFrame:
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    return rows.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+
+
+def _piece_masks(items: DataFrame, seeds: SpacedSeeds) -> list[range]:
+    """The solid masks that short items need. Documents are not probed for sizes that none has."""
+    sizes = items.select(seeds.piece_size(F.size("words"))).dropna().distinct()
+    return [range(size) for (size,) in sorted(sizes.collect())]
+
+
+def _seeded(hashed: DataFrame, key: str, masks: Sequence[Sequence[int]]) -> DataFrame:
     """One row per word position ``at`` and ``mask``, with its ``seed`` and all hashed ``words``.
 
     Generated code hands the array on without copying it. The outer form of the first explode keeps
     Spark from adding a filter that would split every text a second time.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    hashed = rows.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
     positions = hashed.selectExpr(key, "words", "posexplode_outer(words) as (at, word)")
-    under = (", ".join(f"get(words, at + {at})" for at in ones) for ones in seeds.positions)
+    under = (", ".join(f"get(words, at + {at})" for at in ones) for ones in masks)
     hashes = ", ".join(f"xxhash64({no}, {chosen})" for no, chosen in enumerate(under))
     return positions.selectExpr(key, "words", "at", f"posexplode(array({hashes})) as (mask, seed)")
 
 
-def _seed_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _seed_index(items: DataFrame, seeds: SpacedSeeds, masks: Sequence[Sequence[int]]) -> DataFrame:
     """The benchmark's seeds, each with the fixed number of words ``around`` it."""
-    spans = F.lit([len(mask) for mask in seeds.masks])
-    seeded = _seeded(benchmark.select("item_id", "text").distinct(), "item_id", seeds)
+    span = F.lit([ones[-1] + 1 for ones in masks])[F.col("mask")]
+    piece, is_piece = seeds.piece_size(F.size("words")), F.col("mask") >= len(seeds.masks)
+    needed = F.when(piece.isNull(), ~is_piece).otherwise(
+        is_piece & (span == piece) & F.col("at").isin(F.lit(0), piece)
+    )
+    seeded = _seeded(items, "item_id", masks).where(needed)
     around = ", ".join(f"get(words, at + {at})" for at in range(-seeds.reach, seeds.window))
-    return seeded.where(F.col("at") + spans[F.col("mask")] <= F.size("words")).selectExpr(
+    return seeded.where(F.col("at") + span <= F.size("words")).selectExpr(
         "seed", "item_id", "at as item_at", "size(words) as item_size", f"array({around}) as around"
     )
 
@@ -148,7 +182,7 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     windows = compared.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(reach))))
     matches = f"bit_count(shiftright(agreeing, {reach} - back) & (shiftleft(1L, width) - 1))"
     return (
-        windows.where(f"width - {matches} <= if(width = {window}, {seeds.max_substitutions}, 0)")
+        windows.where(F.expr(f"width - {matches}") <= seeds.substitutions(F.col("item_size")))
         .where("at - back between 0 and doc_size - width")
         .where("item_at - back between 0 and item_size - width")
         .selectExpr(

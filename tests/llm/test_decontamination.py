@@ -24,9 +24,9 @@ def _benchmark(spark, rows):
 def _overlaps(text, item):
     """``doc_start``, ``item_start`` and ``n_words`` of each run of matching windows."""
     doc, item = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, item))
-    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+    width, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
     runs = []
-    for shift in range(-len(item), len(doc)) if width >= 7 else ():
+    for shift in range(-len(item), len(doc)) if width else ():
         for at in range(max(shift, 0), min(len(doc), len(item) + shift) - width + 1):
             if sum(doc[at + k] != item[at - shift + k] for k in range(width)) <= allowed:
                 joins = runs and runs[-1][0] == shift and at <= runs[-1][2]
@@ -44,6 +44,20 @@ def test_any_two_words_of_a_window_may_be_replaced_but_not_three(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(flags))
 
 
+def test_short_items_are_found_whole_and_from_seven_words_with_one_replaced(spark):
+    items = {size: [f"w{size}n{at}" for at in range(size)] for size in range(1, 13)}
+    texts, expected = [], []
+    for size, item in items.items():
+        for gone in (each for n in range(3) for each in combinations(range(size), n)):
+            before, after = prose(1, len(texts) % 3), prose(2, len(texts) % 2)
+            if len(gone) <= (size >= 7):
+                expected.append((len(texts), size, len(before), 0, size))
+            copy = ["x" if at in gone else word for at, word in enumerate(item)]
+            texts.append(" ".join(before + copy + after))
+    benchmark = _benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    assert rows_of(benchmark_overlaps(docs_of(spark, enumerate(texts)), benchmark)) == expected
+
+
 def test_overlaps_equal_brute_force_with_the_benchmark_in_parts(spark):
     draw = random.Random(2)
     items = [*(" ".join(prose(n, n)) for n in (6, 7, 12, 14, 30, 60)), "la " * 20, None, ""]
