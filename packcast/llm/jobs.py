@@ -10,11 +10,14 @@ from packcast.llm.decontamination import flag_contaminated
 from packcast.llm.embedding_dedup import similar_vector_groups
 from packcast.llm.near_dedup import NearDuplicates, near_duplicate_groups
 from packcast.llm.packing import balance_steps, pack_documents, sequence_pieces, training_encoder
+from packcast.llm.periodic_runs import Repetition, find_runs
 from packcast.llm.quality import train_quality_model
+from packcast.llm.quality_rules import QualityRules, judge_documents
 from packcast.llm.secret_scan import PATTERNS, secret_spans
 from packcast.llm.token_files import write_token_files
 from packcast.llm.tokenizing import TextEncoder, ids_checksum, tokenizer_path
 from packcast.llm.url_filter import Rule, judge_urls, url_path
+from packcast.llm.whitening import Whitening
 from packcast.operators.skew import salted_join
 from packcast.sources.runs import Run
 from packcast.sources.tables import read_table
@@ -137,3 +140,32 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     shown = pages.select("page_id", "url", number.try_cast("long").alias("doc_id"))
     return judge_urls(pages, salted_join(shown, labels, ["doc_id"], "page_id"), URL_RULES)
+
+
+def find_periodic_runs(
+    spark: SparkSession, data_dir: str, *, rule: Repetition = Repetition()
+) -> DataFrame:
+    """List where every document repeats itself over and over, and give its text without that."""
+    return find_runs(read_table(spark, data_dir, "documents"), rule)
+
+
+def apply_quality_rules(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: QualityRules = QualityRules(),
+    with_texts: bool = False,
+) -> DataFrame:
+    """Judge every document by what is left of it without menus, notices and unpunctuated lines."""
+    judged = judge_documents(read_table(spark, data_dir, "documents"), rules)
+    return judged if with_texts else judged.drop("cleaned")
+
+
+def whiten_embeddings(
+    spark: SparkSession, data_dir: str, *, n_components: int = 8, output_dir: str | None = None
+) -> DataFrame:
+    """Learn and save the leading axes of all embeddings, and give each its whitened coordinates."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = Whitening.fit(vectors, n_components)
+    Run.start(spark, "whiten_embeddings", output_dir).save(model.table(spark), "model")
+    return model.apply(vectors).select("vec_id", "whitened")

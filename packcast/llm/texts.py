@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -37,6 +37,15 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """Replace ``text`` and, where it changes, bring a column ``n_chars`` up to date."""
+    changes = {"text": text}
+    if kind := dict(docs.dtypes).get("n_chars"):
+        recounted = F.when(text != F.col("text"), F.length(text).cast(kind))
+        changes["n_chars"] = recounted.otherwise(F.col("n_chars"))
+    return docs.withColumns(changes)
+
+
 def per_text(kernel: Callable[[pa.Array], pa.Array | list], returns: str, text: Column) -> Column:
     """Apply ``kernel``, which maps an array of readable texts to one result each."""
     spark_type = DataType.fromDDL(returns)

@@ -8,6 +8,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,3 +61,26 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
         low, high = sorted(map(root, ends))
         parents[high] = low
     return {node: root(node) for node in parents}
+
+
+def words_of(text: str | None) -> list[str]:
+    """The runs between ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def all_runs(words: Sequence, min_words: int = 24, min_repeats: int = 3) -> list[tuple]:
+    """Start, length and smallest period of every run, by trying each period in turn."""
+    symbols, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        agrees = np.pad(symbols[period:] == symbols[:-period], 1)
+        for start, end in np.flatnonzero(np.diff(agrees)).reshape(-1, 2).tolist():
+            if (length := end - start + period) >= max(min_words, min_repeats * period):
+                periods.setdefault((start, length), period)
+    runs = [(*stretch, period) for stretch, period in periods.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: Sequence[str], runs: Iterable[tuple]) -> list[str]:
+    """The words that no run holds after its first period."""
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
