@@ -52,7 +52,8 @@ def seasonal_diff_order(values: Column, period: int = SEASON, max_order: int = 5
 
     A struct of ``seasonal_diffs`` and the Canova-Hansen (1995) ``statistic`` of the series as
     given. They are 0 and null for a series of under two periods and five values, and for one
-    whose every cycle is the same. The test is at 5%, by :func:`canova_hansen_critical`.
+    whose every cycle is the same. The test is at 5%, by :func:`canova_hansen_critical`, however
+    much noisier some weeks of the year are than others.
     """
     kernel = partial(_seasonal_diff_order, period=period, max_order=max_order)
     return per_series(kernel, "struct<statistic: double, seasonal_diffs: int>", values)
@@ -144,22 +145,26 @@ def _seasonal_diff_order(series: np.ndarray, period: int, max_order: int) -> dic
 
 
 def _canova_hansen(series: np.ndarray, period: int) -> np.ndarray:
-    """The squared running sums of each phase's residuals, over one pooled variance.
+    """The squared running sums of each phase's residuals, with the noisier phases scaled down.
 
-    A few cycles cannot estimate a variance for every pair of phases: with such a matrix the
-    statistic would depend on little but the length.
+    Under one pooled variance, the noise of a peak week alone would decide the test. A variance for
+    every pair of phases, on the other hand, is more than a few cycles can estimate. So each phase
+    is measured in its own variance, or in the upper quartile of all variances if that is larger.
     """
     count, n = series.shape
     if n < 2 * period + 5:
         return np.full(count, np.nan)
     padded = np.pad(series, ((0, 0), (0, -n % period)), constant_values=np.nan)
     cycles = padded.reshape(count, padded.shape[1] // period, period)
-    by_phase = cycles - np.nanmean(cycles, axis=1, keepdims=True)
-    residuals = by_phase.reshape(padded.shape)[:, :n]
-    running = by_phase.cumsum(axis=1).reshape(padded.shape)[:, :n]
+    variance = np.nanvar(cycles, axis=1, keepdims=True)
+    is_flat, usual = variance < MIN_SPAN**2, np.quantile(variance, 0.75, axis=2, keepdims=True)
+    unit = np.maximum(variance, usual).clip(MIN_SPAN**2)
+    scaled = (cycles - np.nanmean(cycles, axis=1, keepdims=True)) / np.sqrt(unit)
+    # The weight that a quiet phase leaves unused counts as noise does on average.
+    seen, total = np.arange(1, cycles.shape[1] + 1)[:, None], np.bincount(np.arange(n) % period)
+    of_noise = seen * (total - seen) / (total - 1)
+    squares = scaled.cumsum(axis=1) ** 2 + (1 - variance / unit) * of_noise
     # A phase's sum stands until its next week. The level is no seasonal term, so its sum comes off.
-    of_phases = running**2 @ np.minimum(period, n - np.arange(n))
-    of_level = (residuals.cumsum(axis=1) ** 2).sum(axis=1) / period
-    variance = (residuals**2).mean(axis=1)
-    variance[variance < MIN_SPAN**2] = np.nan
-    return period * (of_phases - of_level) / (n**2 * variance)
+    of_phases = squares.reshape(padded.shape)[:, :n] @ np.minimum(period, n - np.arange(n))
+    of_level = (scaled.reshape(padded.shape)[:, :n].cumsum(axis=1) ** 2).sum(axis=1) / period
+    return np.where(is_flat.all(axis=(1, 2)), np.nan, period * (of_phases - of_level) / n**2)

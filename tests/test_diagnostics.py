@@ -135,15 +135,22 @@ def test_tests_tell_noise_from_random_walks(spark):
 
 
 def _canova_hansen(y, period):
-    """The statistic on seasonal sines and cosines, for residuals of one variance."""
+    """The statistic on seasonal sines and cosines, for residuals that are scaled by phase."""
     n = len(y)
     angles = 2 * np.pi * np.outer(np.arange(1, n + 1), np.arange(1, period // 2 + 1)) / period
     waves = np.c_[np.cos(angles), np.sin(angles)][:, : period - 1]
     x = np.c_[np.ones(n), waves]
     residuals = y - x @ np.linalg.lstsq(x, y)[0]
+    variances, unused = [residuals[phase::period].var() for phase in range(period)], 0
+    for phase, own in enumerate(variances):
+        unit, weeks = max(own, np.quantile(variances, 0.75), 1e-12), range(phase, n, period)
+        residuals[phase::period] /= unit**0.5
+        for seen, at in enumerate(weeks, 1):
+            on_average = seen * (len(weeks) - seen) / (len(weeks) - 1)
+            unused += (1 - own / unit) * on_average * min(period, n - at) * period
     running = (waves * residuals[:, None]).cumsum(axis=0)
-    variance = residuals.var() * waves[:period].T @ waves[:period] / period
-    return np.trace(np.linalg.solve(variance, running.T @ running)) / n**2
+    variance = waves[:period].T @ waves[:period] / period
+    return (np.trace(np.linalg.solve(variance, running.T @ running)) + unused) / n**2
 
 
 def test_a_wandering_season_needs_a_seasonal_difference(spark):
@@ -165,6 +172,17 @@ def test_a_yearly_walk_is_told_from_noise(spark, length, least_power):
     assert of_noise <= 0.1 and of_walks >= least_power
 
 
+@pytest.mark.parametrize(("length", "least_power"), [(113, 0.3), (160, 0.8), (520, 0.95)])
+@pytest.mark.parametrize("peak_week", [3, 17])
+def test_the_noise_of_a_peak_week_is_not_taken_for_a_walk(spark, length, least_power, peak_week):
+    noise = np.random.default_rng(12).normal(size=(400, 10, 52))
+    season = np.where(np.arange(52) == peak_week, 800, 100)
+    series = (season * (1 + 0.1 * np.vstack([noise, noise.cumsum(axis=1)]))).reshape(800, -1)
+    orders = [r[1] for r in evaluate(spark, stationarity.seasonal_diff_order, series[:, :length])]
+    of_noise, of_walks = (np.reshape(orders, (2, 400)) > 0).mean(axis=1)
+    assert of_noise <= 0.1 and of_walks >= least_power
+
+
 def test_seasonal_diff_orders(spark, small_dir):
     series = series_by_key(diagnostics_sql.ROLLING_MEAN, small_dir)
     result = diagnostics.seasonal_diff_orders(spark, small_dir).toPandas()
