@@ -1,5 +1,6 @@
 """Look at files through Hadoop, so that HDFS and object stores work like local folders."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -44,10 +45,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Make the bytes of one file the content of another."""
+    """Make the bytes of one file the content of another, which stays whole if the copy fails."""
     (from_system, origin), (to_system, place) = _locate(spark, source), _locate(spark, target)
-    streams = from_system.open(origin), to_system.create(place, True)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, spark._jsc.hadoopConfiguration())
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    draft = hadoop.fs.Path(place.getParent(), f".{place.getName()}.{uuid.uuid4().hex}")
+    hadoop.io.IOUtils.copyBytes(from_system.open(origin), to_system.create(draft, False), settings)
+    if not to_system.rename(draft, place):
+        replacing = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+        replacing[0] = hadoop.fs.Options.Rename.OVERWRITE
+        context = hadoop.fs.FileContext.getFileContext(to_system.getUri(), settings)
+        context.rename(draft, place, replacing)
 
 
 @contextmanager

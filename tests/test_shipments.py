@@ -3,6 +3,7 @@
 import math
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from packcast.operators.allocation import add_ideal, allocate, shippable
 from packcast.operators.scoring import add_losses, scorecard
 from packcast.plans import shipments
 from packcast.runtime import local_table
+from packcast.sources import files
 from packcast.sources.runs import read_run_metrics
 from packcast.sources.scorecards import write_scorecards
 from packcast.sources.tables import SCHEMAS
@@ -86,6 +88,19 @@ def test_scoring_a_model_again_replaces_only_its_scorecard(spark, awkward_dir, t
     assert rows_of(stored.select(card.columns)) == rows_of(expected)
 
 
+def test_a_copy_that_fails_leaves_the_old_scorecard_whole(spark, tmp_path):
+    spark.range(100_000, numPartitions=1).write.csv(str(tmp_path / "staged"))
+    (source,), target = tmp_path.glob("staged/part*"), tmp_path / "cards/scorecard.csv"
+    files.copy_file(spark, str(source), str(target))
+    before = target.read_bytes()
+    # The staged file is corrupted on purpose, so that reading it fails near its end.
+    source.write_bytes(before[:-9] + b"corrupted")
+    with pytest.raises(Exception, match="Checksum"):
+        files.copy_file(spark, str(source), str(target))
+    assert target.read_bytes() == before
+    assert files.child_names(spark, str(target.parent)) == [target.name]
+
+
 def test_logging_a_run_leaves_earlier_runs_unchanged(spark, awkward_dir, tmp_path):
     totals = shipments.loss_totals(spark, awkward_dir, output_dir=str(tmp_path))
     first = read_run_metrics(spark, str(tmp_path)).drop("params")

@@ -149,6 +149,17 @@ def test_lookups_and_snapshots_touch_only_their_own_partitions(spark, tmp_path,
     assert f"snapshot/part={week(1)}" in only
 
 
+def test_a_lookup_visits_no_folder_that_it_has_seen_before(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ("ds",), "ds date", partition="ds")
+    for at in range(3):
+        table.upsert(wanted := local_table(spark, [(week(at),)], table.schema), str(at))
+    table.read_matching(wanted)
+    visited, locate = [], keyed_table.files._locate
+    monkeypatch.setattr(keyed_table.files, "_locate", lambda *at: visited.append(at) or locate(*at))
+    assert rows_of(table.read_matching(wanted)) == [(week(2),)]
+    assert visited == [(spark, str(tmp_path))]
+
+
 def test_one_large_sheet_is_parsed_by_several_tasks(spark, tmp_path):
     lines = ["date,note,1_7,2_7", *(f"{week(at)},x,{at},{-at}\r" for at in range(300)), "", "total"]
     (tmp_path / "sheet.csv").write_text("\n".join(lines))
