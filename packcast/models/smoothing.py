@@ -1,7 +1,7 @@
 """Holt-Winters exponential smoothing, fitted to each series by least squares.
 
-A fitted model is a struct that can be stored as a table row, and forecasting from it is a
-built-in expression. The recursions are those of Hyndman and Athanasopoulos, *Forecasting:
+A fitted model is a struct that can be stored as a table row, and forecasting from it or updating it
+is a built-in expression. The recursions are those of Hyndman and Athanasopoulos, *Forecasting:
 Principles and Practice*.
 """
 
@@ -75,6 +75,36 @@ def forecast_smoothing(model: Column, steps: Column) -> Column:
     return arrays.let(model, forecasts)
 
 
+def advance_smoothing(model: Column, values: Column) -> Column:
+    """The model, of any form, after its recursion has gone on through new values.
+
+    Its weights and starts stay; its final state, ``season`` and ``sse`` move. A null value is taken
+    to be just what the model predicted, and a model that was not fitted keeps its nulls.
+    """
+
+    def update(m: Column, value: Column) -> Column:
+        def combined(part: str, base: Column, term: Column) -> Column:
+            return F.when(m[f"{part}_multiplies"], base * term).otherwise(base + term)
+
+        def relative(part: str, change: Column, base: Column) -> Column:
+            return F.when(m[f"{part}_multiplies"], F.try_divide(change, base)).otherwise(change)
+
+        level, trend, term = m["final_level"], m["final_trend"], F.get(m["season"], 0)
+        damped = F.when(m["trend_multiplies"], trend ** m["phi"]).otherwise(trend * m["phi"])
+        base = combined("trend", level, damped)
+        error = F.coalesce(value - combined("season", base, term), F.lit(0.0))
+        correction = m["alpha"] * relative("season", error, term)
+        next_term = term + m["gamma"] * relative("season", error, base)
+        return (
+            m.withField("final_level", base + correction)
+            .withField("final_trend", damped + m["beta"] * relative("trend", correction, level))
+            .withField("season", F.array_append(arrays.skip(m["season"], 1), next_term))
+            .withField("sse", m["sse"] + error * error)
+        )
+
+    return F.aggregate(values, model, update)
+
+
 def _fit_smoothing(series: np.ndarray, form: Smoothing) -> dict[str, np.ndarray]:
     if MULTIPLICATIVE in (form.trend, form.season):
         series = np.where(series.min(axis=1, keepdims=True) > 0, series, np.nan)

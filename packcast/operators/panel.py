@@ -204,6 +204,22 @@ def roll_up(panel: Panel, keys: Sequence[str]) -> Panel:
     return align_series(panel.to_long("y"), panel.calendar, keys, "y")
 
 
+def add_panels(first: Panel, second: Panel) -> Panel:
+    """The series of either panel on the dates of both, with ``y`` summed where both have one."""
+    calendar = tuple(sorted({*first.calendar, *second.calendar}))
+
+    def on_calendar(panel: Panel, name: str) -> Column:
+        position_of = {day: at for at, day in enumerate(panel.calendar)}
+        wanted = _array_literal((position_of.get(day, -1) for day in calendar), "int")
+        return arrays.take(F.col(name), wanted)
+
+    others = second.frame.select(*first.keys, F.col("y").alias("_other"))
+    both = first.frame.select(*first.keys, "y").join(others, list(first.keys), "full")
+    pair = on_calendar(first, "y"), on_calendar(second, "_other")
+    summed = F.zip_with(*pair, lambda a, b: F.coalesce(a + b, a, b))
+    return Panel(both.select(*first.keys, summed.alias("y")), calendar, first.keys)
+
+
 def sample_series(panel: Panel, count: int, seed: int) -> Panel:
     """Draw ``count`` whole series by a hash of the seed and their keys, numbered in ``pick_no``.
 

@@ -1,7 +1,8 @@
 """Jobs that forecast every series on its own and measure the forecasts on held-out weeks.
 
 With ``panel_path`` a job starts from a stored panel, such as the one that ``prepare_filled_panels``
-or ``consolidate_sales_history`` writes, and reads no sales.
+or ``consolidate_sales_history`` writes, and reads no sales. From that of ``store_series_panel`` it
+also needs no scan for the calendar, no shuffle and no filling.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from packcast.functions.fill import fill_neighbor_mean
 from packcast.functions.scalars import is_finite
 from packcast.models.arima import Order, fit_arima, forecast_arima
 from packcast.models.arima_search import search_arima
+from packcast.models.current import CurrentModels
 from packcast.models.series_boosting import forecast_by_boosting
 from packcast.models.smoothing import (
     ADDITIVE,
@@ -37,6 +39,7 @@ from packcast.sources.runs import Run
 
 DAMPED = Smoothing(damped=True)
 DAMPED_SEASONAL = Smoothing(damped=True, season=MULTIPLICATIVE)
+DAMPED_FIELDS = ("alpha", "beta", "phi", "start_level", "start_trend", "final_level", "final_trend")
 
 # The candidates that are compared at the last cutoff, numbered from 1.
 SMOOTHING_VARIANTS = (
@@ -243,18 +246,41 @@ def store_series_models(
 ) -> DataFrame:
     """Store a damped-trend model of every whole series, and forecast from the stored table."""
     run = Run.start(spark, "store_series_models", output_dir)
-    panel, y = inputs.filled_panel(spark, data_dir), F.col("y")
-    models = panel.frame.select(
-        *SERIES_KEYS,
-        *_history_summary(panel),
-        fit_smoothing(y, DAMPED).alias("model"),
-    )
-    state = ("start_level", "start_trend", "final_level", "final_trend")
-    return run.save(models, "models").select(
+    return run.save(_damped_models(inputs.filled_panel(spark, data_dir)), "models").select(
         *SERIES_KEYS,
         "last_ds",
         "naive_sse",
-        *(f"model.{name}" for name in ("alpha", "beta", "phi", *state, "sse")),
+        *(f"model.{name}" for name in (*DAMPED_FIELDS, "sse")),
+        forecast_smoothing(F.col("model"), F.lit(HORIZON)).alias("forecasts"),
+    )
+
+
+def advance_series_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_path: str | None = None,
+    export_folder: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Bring the stored smoothing models up to date with newly exported weeks, and forecast anew.
+
+    The first run on an ``output_dir`` starts from the table of :func:`store_series_models` at
+    ``models_path``, or fits one. Later runs go on from where the last ended and read nothing but
+    the exports: the files in ``export_folder`` if given, else the table of their lines.
+    """
+    run = Run.start(spark, "advance_series_models", output_dir)
+    current = CurrentModels(spark, run.shared_path("series_models"))
+    if current.read() is None:
+        if models_path:
+            current.start(spark.read.parquet(models_path))
+        else:
+            current.start(_damped_models(inputs.filled_panel(spark, data_dir)))
+    return current.advance(inputs.exported_sales(spark, data_dir, export_folder)).select(
+        *(*SERIES_KEYS, *(f"fitted.{name}" for name in DAMPED_FIELDS), "n_observed"),
+        F.col("last_ds").alias("new_ds"),
+        F.col("model.final_level").alias("new_level"),
+        F.col("model.final_trend").alias("new_trend"),
         forecast_smoothing(F.col("model"), F.lit(HORIZON)).alias("forecasts"),
     )
 
@@ -317,6 +343,11 @@ def _holt_winters(cutoffs: Sequence[date]) -> Column:
     )
 
 
+def _damped_models(panel: Panel) -> DataFrame:
+    model = fit_smoothing(F.col("y"), DAMPED).alias("model")
+    return panel.frame.select(*SERIES_KEYS, *_history_summary(panel), model)
+
+
 def _history_summary(panel: Panel) -> tuple[Column, Column]:
     naive_sse = arrays.sum_of_squares(F.array_compact(arrays.difference(F.col("y"))))
     return F.array_max(panel.dates).alias("last_ds"), naive_sse.alias("naive_sse")

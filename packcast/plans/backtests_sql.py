@@ -9,6 +9,7 @@ from packcast.plans.inputs_sql import (
     neighbor_passes,
     statement,
 )
+from packcast.plans.loading_sql import INGEST_SALES_EXPORT
 
 
 def baselines(trains: str, tests: str) -> str:
@@ -70,3 +71,35 @@ SELECT model, game_code, outlet_id, count(*) AS n, avg(abs(f - a)) AS mae,
        avg(if(f = a, 0, 200 * abs(f - a) / (abs(a) + abs(f)))) AS smape
 FROM pairs GROUP BY model, game_code, outlet_id""",
 )
+
+# The fit is beyond SQL, so this starts from a table ``series_models`` of the fitted models.
+ADVANCED_SMOOTHING_STATES = statement(
+    f"""
+fresh AS (
+    SELECT game_code, outlet_id, ds, sum(sold) AS y FROM ({INGEST_SALES_EXPORT})
+    WHERE status = 'ok' AND ds > (SELECT max(last_ds) FROM series_models) GROUP BY ALL
+),
+dates AS (SELECT ds, row_number() OVER (ORDER BY ds) AS step FROM fresh GROUP BY ds),
+states AS (
+    SELECT * EXCLUDE (last_ds, naive_sse, sse, forecasts), 0::BIGINT AS n_observed,
+           last_ds AS new_ds, final_level AS new_level, final_trend AS new_trend, 0 AS n_steps
+    FROM series_models
+    UNION ALL
+    SELECT * EXCLUDE (ds, y, f, level) REPLACE (
+        n_observed + (y IS NOT NULL)::INT AS n_observed, ds AS new_ds, level AS new_level,
+        beta * (level - new_level) + (1 - beta) * phi * new_trend AS new_trend,
+        n_steps + 1 AS n_steps
+    )
+    FROM (
+        SELECT states.*, ds, y, new_level + phi * new_trend AS f,
+               alpha * coalesce(y, f) + (1 - alpha) * f AS level
+        FROM states JOIN dates ON step = n_steps + 1
+        LEFT JOIN fresh USING (game_code, outlet_id, ds)
+    )
+)""",
+    """
+SELECT * EXCLUDE (n_steps),
+       [new_level + new_trend * list_sum([phi ** k FOR k IN range(1, h + 1)])
+        FOR h IN range(1, 15)] AS forecasts
+FROM states WHERE n_steps = (SELECT count(*) FROM dates)""",
+)

@@ -1,13 +1,18 @@
 """The prepared inputs that several jobs start from."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packcast.domain import MIN_HISTORY
 from packcast.functions.fill import fill_neighbor_mean, fill_zero
 from packcast.operators.allocation import actual_totals, latest_forecasts
 from packcast.operators.panel import Panel, build_panel
+from packcast.sources.sales_export import read_sales_csv, valid_sales
+from packcast.sources.series_panel import is_series_panel, load_panel
 from packcast.sources.splits import read_split_folder
-from packcast.sources.tables import read_table
+from packcast.sources.tables import SCHEMAS, read_table
 from packcast.sources.wide_sheets import parse_sheets, read_sheets
 
 
@@ -16,6 +21,13 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticket_sales")
 
 
+def exported_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The valid rows of the newer exports, or those of the export files in ``folder``."""
+    if folder:
+        return read_sales_csv(spark, folder)
+    return valid_sales(read_table(spark, data_dir, "export_lines"))
+
+
 def policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack size, planned write-off and price per game."""
     return read_table(spark, data_dir, "game_policy")
@@ -35,8 +47,10 @@ def sheet_cells(spark: SparkSession, data_dir: str, folder: str | None = None) -
     return parse_sheets(read_table(spark, data_dir, "archive_sheets"))
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trees of each fold's saved model."""
+def saved_models(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The trees of each fold's saved model, or those of the table at ``path``."""
+    if path:
+        return spark.read.schema(SCHEMAS["model_trees"]).parquet(path)
     return read_table(spark, data_dir, "model_trees")
 
 
@@ -53,8 +67,11 @@ def actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_panel(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> Panel:
     """The series that are long enough to model, with their gaps open.
 
-    With ``panel_path``, a stored table of ``y`` per series and week is read instead of the sales.
+    With ``panel_path`` no sales are read, but a panel in series form or a table of ``y`` per series
+    and week.
     """
+    if panel_path and is_series_panel(spark, panel_path):
+        return _long_series(load_panel(spark, panel_path), "y")
     if panel_path:
         return build_panel(spark.read.parquet(panel_path), value="y")
     return build_panel(sales(spark, data_dir))
@@ -62,6 +79,8 @@ def observed_panel(spark: SparkSession, data_dir: str, panel_path: str | None =
 
 def filled_panel(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> Panel:
     """Those series with each gap filled from its neighbours."""
+    if panel_path and is_series_panel(spark, panel_path):
+        return _long_series(load_panel(spark, panel_path), "y_neighbor")
     observed = observed_panel(spark, data_dir, panel_path)
     return observed.with_columns(y=fill_neighbor_mean(F.col("y")))
 
@@ -69,3 +88,8 @@ def filled_panel(spark: SparkSession, data_dir: str, panel_path: str | None = No
 def zero_filled_panel(spark: SparkSession, data_dir: str) -> Panel:
     """Those series with each gap taken as no sales."""
     return observed_panel(spark, data_dir).with_columns(y=fill_zero(F.col("y")))
+
+
+def _long_series(stored: Panel, values: str) -> Panel:
+    long_enough = stored.frame.where(F.col("n_observed") >= MIN_HISTORY)
+    return replace(stored, frame=long_enough.select(*stored.keys, F.col(values).alias("y")))

@@ -96,10 +96,7 @@ def consolidate_sales_history(
     """
     run = Run.start(spark, "consolidate_sales_history", output_dir)
     delivered = actuals.normalize_actuals(read_table(spark, data_dir, "actuals_inbox"))
-    if export_folder:
-        exported = sales_export.read_sales_csv(spark, export_folder)
-    else:
-        exported = sales_export.valid_sales(read_table(spark, data_dir, "export_lines"))
+    exported = inputs.exported_sales(spark, data_dir, export_folder)
     true_sales = read_table(spark, data_dir, "weekly_actuals"), delivered.where("is_valid")
     sources = {
         "actuals": history.summed_weeks(*true_sales),

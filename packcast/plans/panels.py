@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packcast.domain import WEEK_KEYS
+from packcast.domain import MIN_HISTORY, WEEK_KEYS
 from packcast.functions import fill
 from packcast.operators import coverage, panel
 from packcast.operators.backtest import split_rows
 from packcast.plans import inputs
 from packcast.sources.runs import Run
+from packcast.sources.series_panel import load_panel, save_panel
 from packcast.sources.splits import SPLIT_KEYS
 
 
@@ -59,6 +60,31 @@ def prepare_filled_panels(
     return filled.to_long("y", *fills)
 
 
+def store_series_panel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    panel_path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store every series as one row beside the calendar, so that backtests start without a shuffle.
+
+    Long series are also stored filled, as ``y_neighbor``. With ``panel_path`` the sales are further
+    ones, late rows included, that are added to the panel stored there. Short series are kept for
+    that, since they may yet grow long. The result is the new panel, one row per series and date.
+    """
+    run = Run.start(spark, "store_series_panel", output_dir)
+    every = panel.build_panel(inputs.sales(spark, data_dir), min_history=1)
+    if panel_path:
+        every = panel.add_panels(load_panel(spark, panel_path), every)
+    if_long = F.when(F.col("n_observed") >= MIN_HISTORY, F.col("y"))
+    counted = every.evaluated("y").with_columns(n_observed=F.size(F.array_compact("y")))
+    filled = counted.with_columns(y_neighbor=fill.fill_neighbor_mean(if_long))
+    stored = save_panel(filled, run.path("panel"))
+    readable = stored.with_columns(y_neighbor=F.coalesce("y_neighbor", F.array()))
+    return readable.to_long("y", "y_neighbor", carry=["n_observed"])
+
+
 def compare_fill_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per game how well each fill method recovers values that are hidden from it."""
     return coverage.leave_one_out_fill_errors(inputs.observed_panel(spark, data_dir), ["game_code"])

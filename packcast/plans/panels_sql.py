@@ -79,6 +79,17 @@ SELECT game_code, outlet_id, ds, grid.y,
 FROM grid JOIN filled USING (game_code, outlet_id, ds, pos)""",
 )
 
+STORE_SERIES_PANEL = statement(
+    FILLED,
+    """
+series AS (SELECT game_code, outlet_id, count(*)::INT AS n_observed FROM weekly GROUP BY ALL)""",
+    """
+SELECT game_code, outlet_id, ds, n_observed, weekly.y, filled.y AS y_neighbor
+FROM (SELECT * FROM series, calendar)
+LEFT JOIN weekly USING (game_code, outlet_id, ds)
+LEFT JOIN filled USING (game_code, outlet_id, ds)""",
+)
+
 COMPARE_FILL_METHODS = statement(
     GRID,
     f"""

@@ -1,12 +1,13 @@
 """Forecasting from stored panels and stored models instead of the sales."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from packcast.plans import backtests, diagnostics_sql, loading, panels
-from packcast.sources.runs import read_run_metrics
+from packcast.plans import backtests, diagnostics_sql, inputs, loading, panels, panels_sql
+from packcast.sources.runs import Run, read_run_metrics
 from tests import awkward_tables
-from tests.support import assert_same_table, only_output, series_by_key, week
+from tests.support import assert_same_table, only_output, plan_of, run_sql, series_by_key, week
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +25,48 @@ def test_a_backtest_is_the_same_from_the_stored_panel(spark, small_dir, stored_p
     assert_same_table(from_panel, job(spark, small_dir, cutoffs=cutoffs).toArrow())
 
 
+@pytest.fixture(scope="module")
+def series_panel(spark, small_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("series")
+    panels.store_series_panel(spark, small_dir, output_dir=str(folder))
+    return only_output(folder, "store_series_panel", "panel")
+
+
+@pytest.mark.parametrize("job", [backtests.backtest_sarima, backtests.leak_free_backtest])
+def test_the_series_form_goes_straight_into_the_fits(spark, small_dir, series_panel, job):
+    def noting_the_plan(run, rows, name, save=Run.save):
+        plans.append(plan_of(rows))
+        return save(run, rows, name)
+
+    plans = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Run, "save", noting_the_plan)
+        patch.delattr(inputs, "build_panel")
+        result = job(spark, "nowhere", panel_path=series_panel)
+    plan = [*plans, plan_of(result)][0]
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+    assert "GreaterThanOrEqual(n_observed,30)" in plan and plan.count(":array<") == 1
+    assert_same_table(result.toArrow(), job(spark, small_dir).toArrow())
+
+
+def test_further_sales_are_added_to_the_series_form(spark, data_dir, tmp_path):
+    sales, panel_path = inputs.sales(spark, data_dir), None
+    is_early = f"coalesce(ds < '{week(20)}' and row_id % 7 > 0 and outlet_id % 3 > 0, false)"
+    for at, condition in enumerate([is_early, "false", f"not {is_early}"]):
+        (folder := tmp_path / str(at)).mkdir()
+        pq.write_table(sales.where(condition).toArrow(), folder / "ticket_sales.parquet")
+        options = {"panel_path": panel_path, "output_dir": str(folder)}
+        result = panels.store_series_panel(spark, str(folder), **options)
+        panel_path = only_output(folder, "store_series_panel", "panel")
+    assert_same_table(result.toArrow(), run_sql(panels_sql.STORE_SERIES_PANEL, data_dir))
+
+
+def test_a_series_form_that_was_not_finished_is_refused(spark, tmp_path):
+    (tmp_path / "series").mkdir()
+    with pytest.raises(ValueError, match="no whole panel"):
+        backtests.backtest_sarima(spark, "nowhere", panel_path=str(tmp_path))
+
+
 def test_sheets_are_backtested_at_cutoffs_that_suit_their_calendar(spark, tmp_path):
     # Outlet 1 sells 0, 1, 2, ... and outlet 2 always 5. A later sheet corrects a week of outlet 2.
     lines = [f"{week(at)},{at},{5 if at else 99}" for at in range(30)]
