@@ -87,6 +87,8 @@ def _reading_of(option: inspect.Parameter) -> dict:
     """How an option is read: a switch, settings as JSON, or one or more values of its type."""
     if option.annotation is bool:
         return {"action": "store_true"}
+    if hasattr(option.default, "updated"):
+        return {"type": lambda text: option.default.updated(json.loads(text)), "metavar": "JSON"}
     if is_dataclass(option.default):
         return {"type": lambda text: replace(option.default, **json.loads(text)), "metavar": "JSON"}
     kind = (*get_args(option.annotation), option.annotation)[0]

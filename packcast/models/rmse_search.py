@@ -1,96 +1,147 @@
-"""A random search over model families for the pooled model with the lowest held-out RMSE."""
+"""A random search over model families for the pooled model with the lowest held-out RMSE.
+
+Every boosting step is a rung of the median stopping rule (Golovin et al. 2017): a trial ends at the
+first step where its best error so far is worse than the median of the complete earlier trials.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
 import random
-from dataclasses import asdict, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packcast.domain import SEED
-from packcast.functions import errors
-from packcast.models.boosting import POOLED, Boosting, grow, squared_error
-from packcast.models.linear import Linear, Moments, linear_forecast
+from packcast.models.bins import BinnedMatrix
+from packcast.models.boosting import held_out_errors
+from packcast.models.linear import Linear, Moments
+from packcast.models.settings import Boosting
 from packcast.models.training import TrainingSet
-from packcast.runtime import concurrently, local_table
+from packcast.operators.ranking import mark_best
+from packcast.runtime import concurrently, local_table, side_by_side
+from packcast.sources.journal import Journal
+from packcast.sources.tables import fingerprint
 
 log = logging.getLogger(__name__)
 
-TREES_PER_TRIAL = 10
-PRUNE_AFTER = 3
+STEPS_PER_TRIAL = 10
+
+# Nothing is pruned until this many trials are complete.
+STARTUP_TRIALS = 5
+
+# A stop loses at most this many finished trials.
+_TRIALS_PER_RECORD = 10
 
-_RESULT_SCHEMA = (
-    "trial_no int, family string, params map<string,string>, state string, rmse double,"
-    " is_best boolean"
+_CURVE_SCHEMA = (
+    "trial_no int, step_no int, family string, params map<string,string>, rmse double,"
+    " median_rmse double, state string"
 )
 
 
-def trial_settings(trial_no: int, n_trees: int, seed: int = SEED) -> Boosting | Linear:
+def trial_settings(trial_no: int, n_steps: int, seed: int = SEED) -> Boosting | Linear:
     """The families take turns. Penalties, rate and gain are log-uniform in 1e-8..1."""
     draw = random.Random(f"{seed}:{trial_no}")
     l1, l2, learning_rate, min_gain = (10 ** draw.uniform(-8, 0) for _ in range(4))
     if trial_no % 2:
-        return Linear(l1, l2)
-    return Boosting(
-        n_estimators=n_trees,
-        max_depth=draw.randint(1, 9),
-        learning_rate=learning_rate,
-        colsample_bynode=POOLED.colsample_bynode,
-        min_gain=min_gain,
-        l1=l1,
-        l2=l2,
-    )
-
-
-def search_by_rmse(
+        return Linear(l1, l2, n_steps)
+    depth = draw.randint(1, 9)
+    return Boosting(n_steps, depth, learning_rate=learning_rate, min_gain=min_gain, l1=l1, l2=l2)
+
+
+def learning_curves(
     training: TrainingSet,
     held_out: TrainingSet,
+    path: str,
     n_trials: int,
-    n_trees: int = TREES_PER_TRIAL,
-    prune_after: int = PRUNE_AFTER,
+    n_steps: int = STEPS_PER_TRIAL,
 ) -> DataFrame:
-    """One row per trial: ``family``, ``params``, ``state``, ``rmse`` and ``is_best``.
+    """One row per trial and step that it reached, with its ``rmse`` and the ``median_rmse``.
 
-    Each fit is a distributed job over all training rows, and several run side by side. A tree
-    trial is pruned if its first ``prune_after`` trees, penalties included, do worse than those of
-    the median trial; else it goes on to ``n_trees``. All linear trials share one pass over the
-    rows, so there is nothing to gain by abandoning any.
+    A step adds one tree or updates every linear weight once. ``state`` is ``complete`` or
+    ``pruned``, and ``is_best`` marks the complete trial that ends lowest. The curves are stored at
+    ``path`` as they come, and a search that is started again goes on from them.
     """
-    spark, label = training.rows.sparkSession, F.col("label")
-    settings = [trial_settings(trial_no, n_trees) for trial_no in range(n_trials)]
-    linear = [no for no in range(n_trials) if isinstance(settings[no], Linear)]
-    forests = {no: [] for no in range(n_trials) if no not in linear}
-
-    def rmse_after(count: int, trials: list[int]) -> dict[int, float]:
-        def advance(no: int) -> float:
-            forests[no] = grow(training, replace(settings[no], n_estimators=count), forests[no])
-            total = squared_error(held_out, forests[no], training.label_mean)
-            return math.sqrt(total / held_out.n_rows)
-
-        return dict(zip(trials, concurrently(spark, advance, trials)))
-
-    early = rmse_after(min(prune_after, n_trees), list(forests))
-    rmse = rmse_after(n_trees, [no for no in early if early[no] <= median(early.values())])
-    if linear:
-        moments = Moments.of(training)
-        measures = (errors.rmse(label, linear_forecast(moments.fit(settings[no]))) for no in linear)
-        rmse.update(zip(linear, held_out.rows.agg(*measures).first()))
-
-    best = min(rmse, key=lambda no: (rmse[no], no))
-    log.info("The best of %d trials has an RMSE of %g: %s", n_trials, rmse[best], settings[best])
-    rows = [
-        (
-            no,
-            "linear" if no in linear else "tree",
-            {name: str(value) for name, value in asdict(settings[no]).items()},
-            "complete" if no in rmse else "pruned",
-            rmse.get(no),
-            no == best,
+    spark = training.rows.sparkSession
+    inputs = concurrently(spark, fingerprint, [training.rows, held_out.rows])
+    journal = Journal.open(spark, path, ["trial_no", "step_no"], _CURVE_SCHEMA, (inputs, n_steps))
+    rows = [row for row in journal.rows() if row.trial_no < n_trials]
+    complete = [row.rmse for row in rows if row.state == "complete"]
+    pending, fresh = range(rows[-1].trial_no + 1 if rows else 0, n_trials), []
+    trials = _Trials.prepare(training, held_out) if pending else None
+    for trial_no in pending:
+        settings, medians = trial_settings(trial_no, n_steps), [None] * n_steps
+        if len(complete) >= STARTUP_TRIALS * n_steps:
+            medians = [median(complete[step::n_steps]) for step in range(n_steps)]
+        curve = trials.run(settings, medians)
+        state = "pruned" if _trails(curve, medians) else "complete"
+        complete += curve if state == "complete" else []
+        family = "linear" if isinstance(settings, Linear) else "tree"
+        params = {name: str(value) for name, value in asdict(settings).items()}
+        for step_no, errors in enumerate(zip(curve, medians), 1):
+            fresh.append((trial_no, step_no, family, params, *errors, state))
+        if (trial_no + 1) % _TRIALS_PER_RECORD == 0 or trial_no == pending[-1]:
+            journal.record(f"trial{trial_no}", fresh)
+            rows, fresh = rows + fresh, []
+    curves = curve_table(spark, rows)
+    log.info("The best trial is %s", trial_outcomes(curves).where("is_best").first())
+    return curves
+
+
+def curve_table(spark: SparkSession, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """Recorded steps, by default none, in the form that :func:`learning_curves` returns."""
+    final = F.max_by(F.when(F.col("state") == "complete", F.col("rmse")), "step_no")
+    return mark_best(local_table(spark, rows, _CURVE_SCHEMA), "trial_no", final)
+
+
+def trial_outcomes(curves: DataFrame) -> DataFrame:
+    """One row per trial of :func:`learning_curves`. A pruned trial has no ``rmse``."""
+    last = curves.groupBy("trial_no").agg(F.max_by(F.struct("*"), "step_no").alias("last"))
+    rmse = F.when(F.col("state") == "complete", F.col("rmse")).alias("rmse")
+    return last.select("last.*").select("trial_no", "family", "params", "state", rmse, "is_best")
+
+
+@dataclass(frozen=True)
+class _Trials:
+    """What all trials share: the binned rows for trees, and for linear models their moments."""
+
+    matrix: BinnedMatrix
+    of_training: Moments
+    of_held_out: Moments
+    n_held_out: int
+
+    @classmethod
+    def prepare(cls, training: TrainingSet, held_out: TrainingSet) -> _Trials:
+        prepared = side_by_side(
+            training.rows.sparkSession,
+            lambda: BinnedMatrix.of(training, held_out),
+            lambda: Moments.of(training),
+            lambda: Moments.of(replace(training, rows=held_out.rows)),
         )
-        for no in range(n_trials)
-    ]
-    return local_table(spark, rows, _RESULT_SCHEMA)
+        return cls(*prepared, held_out.n_rows)
+
+    def run(self, settings: Boosting | Linear, medians: Sequence[float | None]) -> list[float]:
+        """The held-out RMSE after each step, up to the first at which the trial trails."""
+        n_held_out, curve = self.n_held_out, []
+        if isinstance(settings, Linear):
+            for terms in self.of_training.steps(settings):
+                curve.append(self.of_held_out.rmse(terms))
+                if _trails(curve, medians):
+                    break
+            return curve
+
+        def as_rmse(squared: list[float]) -> list[float]:
+            return [math.sqrt(total / n_held_out) for total in squared]
+
+        def review(squared: list[float]) -> int:
+            return len(squared) + (not _trails(as_rmse(squared), medians))
+
+        return as_rmse(held_out_errors(self.matrix, settings, review))
+
+
+def _trails(curve: Sequence[float], medians: Sequence[float | None]) -> bool:
+    return bool(curve) and (bar := medians[len(curve) - 1]) is not None and min(curve) > bar

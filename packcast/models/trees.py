@@ -8,7 +8,8 @@ and each row is scored by the trees of its own fold.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +18,17 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from packcast.functions.batched import to_arrow
-from packcast.runtime import checkpointed, local_table
+from packcast.runtime import checkpointed
 from packcast.sources.tables import NODES_TYPE
 
 # About 100 MB. A larger model is applied in parts of this size, one pass over the rows each.
 MAX_BROADCAST_NODES = 2_000_000
 
+_ERRORS_SCHEMA = "fold int, split_name string, tree_id bigint, squared double, n bigint"
+
 
 class Tree(NamedTuple):
     """A tree's nodes as parallel arrays. ``feature`` is a column number, or -1 at a leaf."""
@@ -67,24 +71,54 @@ def shapley_values(
     return numbered.withColumn("feature", F.lit(list(features))[F.col("feature")])
 
 
-def forest_forecast(spark: SparkSession, forest: Sequence[Tree], features: Sequence[str]) -> Column:
-    """The sum of the leaves that a row reaches in the trees of a model that is still growing."""
-    if not forest:
-        return F.lit(0.0)
-    forests = spark.sparkContext.broadcast({0: [tuple(tree) for tree in forest]})
-    return _forest_sums(forests, F.lit(0), list(features), _add_leaf_values, 1)[0]
-
-
-def forest_table(spark: SparkSession, forest: Sequence[Tree], features: Sequence[str]) -> DataFrame:
-    """Trees as the table that the other functions here read."""
-
-    def node(feature, threshold, missing_left, left_pos, right_pos, leaf_value, cover) -> tuple:
-        if feature < 0:
-            return None, None, None, None, None, leaf_value, cover
-        return features[feature], threshold, missing_left, left_pos, right_pos, None, cover
+def error_curves(
+    rows: DataFrame,
+    trees: DataFrame,
+    features: Sequence[str],
+    label: str = "sold",
+    max_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
+    """Per ``fold``, ``split_name`` and ``tree_id``, the ``rmse`` of the trees up to that one.
 
-    nodes = (list(map(node, *(field.tolist() for field in tree))) for tree in forest)
-    return local_table(spark, enumerate(nodes), f"tree_id bigint, nodes {NODES_TYPE}")
+    Rows without a label do not count. Tasks sum their own squared errors, so no row is shuffled.
+    """
+    inputs = (f"double(`{name}`) as x{at}" for at, name in enumerate(features))
+    left = rows.dropna(subset=label).withColumn(label, F.col(label).cast("double"))
+    columns, curves = ["fold", "split_name", label, *inputs], []
+    sizes = sorted(trees.groupBy("tree_id").agg(F.sum(F.size("nodes"))).collect()) or [(0, 0)]
+    ids, n_nodes = np.transpose(sizes)
+    for own in np.split(ids, np.flatnonzero(np.diff(n_nodes.cumsum() // max_nodes)) + 1):
+        part = trees.where(F.col("tree_id").between(*own[[0, -1]].tolist()))
+        forests = rows.sparkSession.sparkContext.broadcast(_collect_forests(part, list(features)))
+        sums = left.selectExpr(*columns).mapInArrow(partial(_sum_errors, forests), _ERRORS_SCHEMA)
+        rmse = F.sqrt(F.sum("squared") / F.sum("n")).alias("rmse")
+        curves.append(checkpointed(sums.groupBy("fold", "split_name", "tree_id").agg(rmse)))
+        forests.unpersist()
+        if own[-1] < ids[-1]:
+            missed = F.col(label) - F.coalesce("forecast", F.lit(0))
+            left = checkpointed(predict(left, part, max_nodes).withColumn(label, missed))
+    return reduce(DataFrame.union, curves)
+
+
+def forest_table(
+    spark: SparkSession,
+    forest: Sequence[Tree],
+    drawn: Sequence[Sequence[int]],
+    features: Sequence[str],
+) -> DataFrame:
+    """Trees as the table that the other functions here read, with the ``features`` each drew."""
+    schema = StructType.fromDDL(f"tree_id bigint, features array<string>, nodes {NODES_TYPE}")
+    every = Tree(*map(np.concatenate, zip(*forest)))
+    is_leaf = every.feature < 0
+    numbers, *of_splits = (pa.array(field, mask=is_leaf) for field in every[:-2])
+    names, values = pa.array(features).take(numbers), pa.array(every.leaf_value, mask=~is_leaf)
+    nodes = pa.StructArray.from_arrays([names, *of_splits, values, every.cover], Tree._fields)
+    columns = [
+        range(len(forest)),
+        [sorted(features[at] for at in own) for own in drawn],
+        pa.ListArray.from_arrays(np.cumsum([0, *(len(tree.cover) for tree in forest)]), nodes),
+    ]
+    return spark.createDataFrame(pa.table(columns, schema.names), schema)
 
 
 def _sum_over_trees(
@@ -130,7 +164,7 @@ def _forest_sums(
         for fold in forests.value.keys() & set(np.unique(folds).tolist()):
             own = folds == fold
             own_inputs, sums = np.ascontiguousarray(inputs[:, own]), np.zeros((width, own.sum()))
-            for tree in forests.value[fold]:
+            for tree in forests.value[fold].values():
                 add_tree(Tree(*tree), own_inputs, sums)
             result[own] = sums.T
         return to_arrow(result, pa.list_(pa.float64()))
@@ -139,7 +173,22 @@ def _forest_sums(
     return F.arrow_udf(sum_trees, "array<double>")(row_fold, *inputs)
 
 
-def _collect_forests(trees: DataFrame, features: list[str]) -> dict[int, list[tuple]]:
+def _sum_errors(forests: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        folds, splits, *numbers = (each.to_numpy(zero_copy_only=False) for each in batch.columns)
+        for fold, split_name in set(zip(folds.tolist(), splits)):
+            is_own = (folds == fold) & (splits == split_name)
+            labels, *inputs = (column[is_own] for column in numbers)
+            inputs, misses, sums = np.array(inputs), -labels[None], []
+            for tree_id, tree in forests.value.get(fold, {}).items():
+                _add_leaf_values(Tree(*tree), inputs, misses)
+                keys = {"fold": np.int32(fold), "split_name": split_name, "tree_id": tree_id}
+                sums.append(keys | {"squared": np.square(misses).sum(), "n": len(labels)})
+            if sums:
+                yield pa.RecordBatch.from_pylist(sums)
+
+
+def _collect_forests(trees: DataFrame, features: list[str]) -> dict[int, dict[int, tuple]]:
     table = trees.toArrow().sort_by("tree_id")
     lists = table["nodes"].combine_chunks()
     nodes = lists.flatten()
@@ -148,9 +197,9 @@ def _collect_forests(trees: DataFrame, features: list[str]) -> dict[int, list[tu
     fields = [numbered, *(field.fill_null(pa.scalar(0).cast(field.type)) for field in others)]
     ends = np.cumsum(lists.value_lengths().to_numpy())
     per_tree = zip(*(np.split(field.to_numpy(zero_copy_only=False), ends) for field in fields))
-    forests = defaultdict(list)
-    for fold, tree in zip(table["fold"].to_pylist(), per_tree):
-        forests[fold].append(tree)
+    forests = defaultdict(dict)
+    for key, tree in zip(table.select(["fold", "tree_id"]).to_pylist(), per_tree):
+        forests[key["fold"]][key["tree_id"]] = tree
     return dict(forests)
 
 

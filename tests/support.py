@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packcast.models.training import TrainingSet, prepare_training
 from packcast.operators.panel import Panel
 from packcast.runtime import local_table
 
@@ -40,6 +41,16 @@ def panel_of(spark: SparkSession, series: Sequence[Sequence[float | None]]) -> P
     return Panel(frame, tuple(week(at) for at in range(len(series[0]))))
 
 
+def training_set(
+    spark: SparkSession, inputs: Sequence[Sequence[float | None]], labels: Sequence[float]
+) -> TrainingSet:
+    """Rows with the features ``x0``, ``x1`` and so on, each of an outlet of its own."""
+    names = [f"x{at}" for at in range(len(inputs[0]))]
+    schema = "game_code bigint, outlet_id bigint, ds date, sold double, " + " double, ".join(names)
+    rows = [(1, at, week(0), label, *x) for at, (x, label) in enumerate(zip(inputs, labels))]
+    return prepare_training(local_table(spark, rows, schema + " double"), names)
+
+
 def evaluate(
     spark: SparkSession, function: Callable[[Column], Column], series: Sequence[Sequence | None]
 ) -> list:
