@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packcast.llm.selection import without_ids
+from packcast.operators.skew import salted_join
 from packcast.runtime import stored
 
-# About 250 MB. A benchmark with more seeds is joined in parts, at one scan of the corpus each.
+# About 250 MB. A benchmark with more seeds is joined part after part, at one scan each.
 MAX_BROADCAST_SEEDS = 1_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -33,13 +34,18 @@ class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``max_substitutions`` differ.
 
     An item shorter than the window must occur whole, with at most one of those substitutions. One
-    that is shorter than the first mask, which has no zeros, must also be unchanged. No item is too
-    short: a single word overlaps every document that has it.
+    that is shorter than the first mask, which has no zeros, is *short* and must also be unchanged.
+
+    No item is too short to be searched, but a few words may be everyday language. A short item is
+    *common*, and no sign of a leak, if it is in more than ``max_rare_documents`` documents and in
+    more than ``max_rare_share`` of all. Copies each count, so remove duplicates first.
     """
 
     window: int = 13
     max_substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
+    max_rare_documents: int = 10
+    max_rare_share: float = 1e-4
 
     def __post_init__(self) -> None:
         if "0" in self.masks[0]:
@@ -90,17 +96,10 @@ def benchmark_overlaps(
 
     Words are lower-cased runs of letters and digits, counted from 0. Windows that overlap or touch
     in both texts form one row. Null and empty texts overlap nothing, rows without ``doc_id`` are
-    not searched, and repeated rows add nothing. Other columns are ignored.
+    not searched, and repeated rows add nothing. If either table is empty there are no overlaps.
+    Other columns are ignored. A text of any length is searched whole, at about 50 bytes per word.
     """
-    items = _hashed(benchmark.select("item_id", "text").distinct(), "item_id")
-    masks = [*seeds.positions, *_piece_masks(items, seeds)]
-    index = stored(_seed_index(items, seeds, masks))
-    n_parts = max(math.ceil(index.count() / max_broadcast_seeds), 1)
-    part = F.pmod(F.xxhash64("item_id", "item_at"), F.lit(n_parts))
-    searched = _hashed(docs.where("doc_id is not null"), "doc_id")
-    probes = _seeded(searched, "doc_id", masks).drop("mask")
-    hits = (probes.join(F.broadcast(index.where(part == no)), "seed") for no in range(n_parts))
-    return _merge_windows(reduce(DataFrame.union, (_verify(each, seeds) for each in hits)))
+    return _overlaps(docs, benchmark, seeds, max_broadcast_seeds).drop("is_short")
 
 
 def flag_contaminated(
@@ -108,25 +107,59 @@ def flag_contaminated(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` and ``longest_overlap``.
 
-    The counts are 0 for a clean document. Odd rows are treated as in :func:`benchmark_overlaps`.
+    Common short items contaminate nothing and are counted apart, in ``n_common_items``. The other
+    counts are 0 for a clean document. Odd rows are treated as in :func:`benchmark_overlaps`.
     """
-    found = benchmark_overlaps(docs, benchmark, seeds).groupBy("doc_id").agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("n_words").alias("longest")
+    found = _matched_items(docs, benchmark, seeds).groupBy("doc_id").agg(
+        F.count_if(~F.col("is_common")).alias("n_items"),
+        F.max(F.when(~F.col("is_common"), F.col("n_words"))).alias("longest"),
+        F.count_if("is_common").alias("n_common_items"),
     )
     return docs.select("doc_id").join(found, "doc_id", "left").selectExpr(
         "doc_id",
         "longest is not null as contaminated",
         "coalesce(n_items, 0) as n_items",
         "coalesce(longest, 0) as longest_overlap",
+        "coalesce(n_common_items, 0) as n_common_items",
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` has no overlap with the benchmark."""
-    leaked = stored(benchmark_overlaps(docs, benchmark, seeds).select("doc_id").distinct())
-    return without_ids(docs, leaked)
+    """The rows, with all their columns, that :func:`flag_contaminated` does not flag."""
+    leaks = _matched_items(docs, benchmark, seeds).where("not is_common")
+    return without_ids(docs, stored(leaks.select("doc_id").distinct()))
+
+
+def _overlaps(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, max_broadcast_seeds: int
+) -> DataFrame:
+    items = _hashed(benchmark.select("item_id", "text").distinct(), "item_id")
+    masks = [*seeds.positions, *_piece_masks(items, seeds)]
+    index = stored(_seed_index(items, seeds, masks))
+    n_parts = max(math.ceil(index.count() / max_broadcast_seeds), 1)
+    part = F.pmod(F.xxhash64("item_id", "item_at", "around"), F.lit(n_parts))
+    searched = _hashed(docs.where("doc_id is not null"), "doc_id")
+    probes = _seeded(searched, "doc_id", masks).drop("mask")
+    hits = (probes.join(F.broadcast(index.where(part == no)), "seed") for no in range(n_parts))
+    *earlier, last = (_verify(each, seeds) for each in hits)
+    # In one plan, all parts would be broadcast at the same time.
+    return _merge_windows(reduce(DataFrame.union, map(stored, earlier), last))
+
+
+def _matched_items(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Per ``doc_id`` and ``item``, the longest overlap and whether the item ``is_common``."""
+    overlaps = _overlaps(docs, benchmark, seeds, MAX_BROADCAST_SEEDS)
+    by_item = overlaps.groupBy("doc_id", F.struct("item_id", "is_short").alias("item"))
+    pairs = stored(by_item.agg(F.max("n_words").alias("n_words")))
+    short, long = pairs.where("item.is_short"), pairs.where("not item.is_short")
+    long = long.withColumn("is_common", F.lit(False))
+    if short.isEmpty():
+        return long
+    most = max(seeds.max_rare_documents, seeds.max_rare_share * docs.count())
+    spread = short.groupBy("item").agg((F.count("*") > most).alias("is_common"))
+    return long.unionByName(salted_join(short, spread, ["item"], "doc_id"))
 
 
 def _hashed(rows: DataFrame, key: str) -> DataFrame:
@@ -188,16 +221,18 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         .selectExpr(
             *("doc_id", "item_id", "at - item_at as shift"),
             *("at - back as first", "at - back + width as end"),
+            f"item_size < {len(seeds.masks[0])} as is_short",
         )
     )
 
 
 def _merge_windows(windows: DataFrame) -> DataFrame:
-    aligned = Window.partitionBy("doc_id", "item_id", "shift").orderBy("first", "end")
+    alignment = ("doc_id", "item_id", "is_short", "shift")
+    aligned = Window.partitionBy(*alignment).orderBy("first", "end")
     apart = F.col("first") > F.lag("end").over(aligned)
     runs = windows.distinct().withColumn("apart", apart)
     runs = runs.withColumn("run", F.count_if("apart").over(aligned))
-    merged = runs.groupBy("doc_id", "item_id", "shift", "run").agg(
+    merged = runs.groupBy(*alignment, "run").agg(
         F.min("first").alias("doc_start"),
         (F.min("first") - F.col("shift")).alias("item_start"),
         (F.max("end") - F.min("first")).alias("n_words"),

@@ -39,7 +39,7 @@ def test_any_two_words_of_a_window_may_be_replaced_but_not_three(spark):
     texts = [" ".join("x" if at in gone else w for at, w in enumerate(item)) for gone in changes]
     benchmark = _benchmark(spark, [(7, " ".join(item))])
     flags = flag_contaminated(docs_of(spark, enumerate(texts)), benchmark)
-    expected = [(True, 1, 13) if len(gone) == 2 else (False, 0, 0) for gone in changes]
+    expected = [(True, 1, 13, 0) if len(gone) == 2 else (False, 0, 0, 0) for gone in changes]
     assert [row[1:] for row in rows_of(flags)] == expected
     assert not re.search("Python|Arrow|Pandas", plan_of(flags))
 
@@ -88,6 +88,29 @@ def test_only_contaminated_documents_go(spark):
     assert flag_contaminated(docs.limit(0), benchmark).isEmpty()
 
 
+def test_a_short_item_is_a_leak_only_while_it_is_rare(spark):
+    passage = " ".join(prose(99, 7))
+    planted = [*["a"] * 25, *["right at ten"] * 10, *["a a a a a a a a"] * 2, *[passage] * 12]
+    planted += ["a quixotic zeugma", ""]
+    texts = [" ".join([*prose(no, 9), words]) for no, words in enumerate(planted)]
+    docs = docs_of(spark, enumerate(texts))
+    benchmark = _benchmark(spark, enumerate(["A", "Right at ten.", "Quixotic zeugma?", passage]))
+    assert [row[1:] for row in rows_of(flag_contaminated(docs, benchmark))] == [
+        *[(False, 0, 0, 1)] * 25 + [(True, 1, 3, 0)] * 10 + [(False, 0, 0, 1)] * 2,
+        *[(True, 1, 7, 0)] * 12 + [(True, 1, 2, 1), (False, 0, 0, 0)],
+    ]
+    assert drop_contaminated(docs, benchmark).count() == 28
+    by_share = SpacedSeeds(max_rare_documents=0, max_rare_share=0.1)
+    assert drop_contaminated(docs, benchmark, by_share).count() == 38
+
+
+def test_no_plan_broadcasts_more_than_one_part_of_the_benchmark(spark):
+    item = " ".join(prose(1, 30))
+    docs, benchmark = docs_of(spark, [(1, item)]), _benchmark(spark, [(2, item)])
+    found = benchmark_overlaps(docs, benchmark, max_broadcast_seeds=25)
+    assert plan_of(found).count("BroadcastExchange") == 1 and rows_of(found) == [(1, 2, 0, 0, 30)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask"):
         SpacedSeeds(max_substitutions=3)
