@@ -4,7 +4,8 @@ Understood are ``name = value``, ``:=``, ``=>`` and ``+=``, typed declarations,
 quoted and subscripted keys, ``--flag=value``, ``<name>value</name>``, entries with a ``name`` and
 a ``value`` field, calls like ``set("name", value)``, directives like ``#define name value`` and the
 password in a connection URL. A value is a chain of string literals, indented blocks, bare words and
-names assigned earlier, which may also be interpolated.
+names assigned earlier, which may also be interpolated. Fallbacks after ``or``, ``||``, ``??`` and
+``?:`` belong to the value too, even behind a call.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ _TERM = re.compile(
 )
 _JOINER = re.compile(r"""[ \t]*+(?:\+\s*+|\.\.?[ \t]++|\\\n\s*+|(?=[bfru]?["']))""")
 _JOINER_IN_BRACKETS = re.compile(r"""\s*+(?:\+\s*+|(?=[bfru]?["']))""")
+_BEFORE_FALLBACK = re.compile(
+    r"""(?:[\w.$]++|\([^()\n]*+\)|\[[^\[\]\n]*+\]|""|'')++[ \t]*+(?:or\b|\|\||\?[?:])\s*+"""
+)
 _OPENING = re.compile(r"\(\s*+")
 _INTERPOLATION = re.compile(r"[$#]?\{([^\W\d][\w.]*+)\}|\$([^\W\d]\w*+)")
 _URL_PASSWORD = re.compile(r"""://[^\s:/@"'`]*+:(?!\$)([^\s/@"'`{}]++)@""")
@@ -64,6 +68,9 @@ def lex_assignments(text: str) -> list[Assignment]:
     while target := _TARGET.search(text, at):
         name = next(filter(None, target.group("name", "tag", "entry", "argument", "directive")))
         terms, at = _value_terms(text, target.end())
+        if fallbacks := _fallback_terms(text, target.end()):
+            # Beside a fallback, a bare word is a variable and no text.
+            terms = [t for t in terms + fallbacks if t["bare"] is None or t["bare"] in latest]
         literals = []
         uses = [latest[name]] if target["operator"] == "+=" and name in latest else []
         for term in terms:
@@ -87,6 +94,14 @@ def lex_assignments(text: str) -> list[Assignment]:
     return [*assignments, *(Assignment("password", [span], [], True) for span in in_urls)]
 
 
+def _fallback_terms(text: str, at: int) -> list[re.Match]:
+    """The terms of every alternative but the first, for the value that starts at ``at``."""
+    terms = []
+    while skipped := _BEFORE_FALLBACK.match(text, at):
+        terms += _value_terms(text, at := skipped.end())[0]
+    return terms
+
+
 def _value_terms(text: str, at: int) -> tuple[list[re.Match], int]:
     """The constant terms of the value that starts at ``at``, and where to go on lexing."""
     opening = _OPENING.match(text, at)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packcast.llm.assignments import Assignment, lex_assignments
-from packcast.llm.texts import per_text
+from packcast.llm.texts import per_text, with_text
 
 MIN_SCORE = 0.5
 REDACTED = "[REDACTED]"
@@ -51,6 +51,7 @@ SENSITIVE_WORDS = {
     "signingkey": 0.9,
     "credential": 0.9,
     "credentials": 0.9,
+    "dbpass": 0.9,
     "pwd": 0.8,
     "token": 0.8,
     "authorization": 0.8,
@@ -59,6 +60,15 @@ SENSITIVE_WORDS = {
     "key": 0.5,
 }
 
+# These also count at the end of a longer word, as in PGPASSWORD; "pass" would make a compass one.
+_SENSITIVE_ENDING = re.compile(
+    r"(?:passw(?:or)?d|passphrase|secret|(?:api|private|access)key|(?<!old)pwd|token)\Z"
+)
+
+# Prose and data also use names this weak, and a lone "pass". There, plain words are no secret.
+_EVERYDAY_SENSITIVITY = 0.6
+_PLAIN_WORDS = re.compile(r"(?:(?:[^\W\d_][^\W\d_A-Z]*+|[A-Z]++)(?:[ ,.:_'/-]++|[!?]?\Z))++")
+
 # A name that ends in one of these says something about a secret, but does not hold it.
 HARMLESS_ENDINGS = frozenset(
     "count dir endpoint env expiry field file format header hint id label length message name"
@@ -66,7 +76,8 @@ HARMLESS_ENDINGS = frozenset(
 )
 
 _PLACEHOLDER = re.compile(
-    r"(?i)<.*>|\[.*\]|\{\{.*\}\}|%\(\w+\)s|(?:your|my|insert|replace)[ _-].*"
+    r"(?i)<.*>|\[.*\]|\{\{.*\}\}|%\(\w+\)s"
+    r"|(?:your|my|insert|replace)(?:[ _-][a-z]+){0,4}[ _-](?:here|key|me|password|secret|token)"
     r"|change_?me|example|dummy|placeholder|redacted|todo|none|null|nil|true|false"
 )
 _IDENTIFIER = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*\W?")
@@ -100,7 +111,7 @@ def secret_spans(text: Column, min_score: float = MIN_SCORE) -> Column:
 
     Matches of a pattern are leftmost and do not overlap each other; other kinds may overlap them.
     A ``literal`` is assigned to a sensitive ``name``, and a ``constant`` reaches one through other
-    names. A null or empty text has no findings.
+    names. A null or empty text has no findings. A text of any length is scanned whole.
     """
     return per_text(partial(_find_secrets, min_score), _SPANS_TYPE, text)
 
@@ -108,14 +119,11 @@ def secret_spans(text: Column, min_score: float = MIN_SCORE) -> Column:
 def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Replace every secret in ``text`` by ``[REDACTED]``, and bring ``n_chars`` up to date.
 
-    Overlapping secrets become one mark. All rows and other columns stay, and null stays null.
+    Overlapping secrets become one mark. All rows stay, repeated ones too, with all other columns.
+    Null stays null, and no rows give no rows.
     """
     redacted = per_text(partial(_redact, min_score), "string", F.col("text"))
-    changes = {"text": F.when(F.col("text").isNotNull(), redacted)}
-    if kind := dict(docs.dtypes).get("n_chars"):
-        recounted = F.when(redacted != F.col("text"), F.length(redacted).cast(kind))
-        changes["n_chars"] = recounted.otherwise(F.col("n_chars"))
-    return docs.withColumns(changes)
+    return with_text(docs, F.when(F.col("text").isNotNull(), redacted))
 
 
 def find_spans(text: str, min_score: float = MIN_SCORE) -> list[Span]:
@@ -130,7 +138,9 @@ def name_sensitivity(name: str) -> float:
     if not words or words[-1] in HARMLESS_ENDINGS or "public" in words:
         return 0.0
     keys = [before + word for before, word in zip(words, words[1:]) if word == "key"]
-    return max(SENSITIVE_WORDS.get(word, 0.0) for word in words + keys)
+    endings = [found[0] for found in map(_SENSITIVE_ENDING.search, words) if found]
+    stems = [word.removesuffix("key") for word in words]
+    return max(SENSITIVE_WORDS.get(word, 0.0) for word in words + keys + endings + stems)
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
@@ -159,10 +169,14 @@ def _assigned_spans(text: str, min_score: float) -> Iterator[Span]:
 
 
 def _own_bits(text: str, assignment: Assignment) -> float:
-    """The entropy of a value's literals; 0 for a placeholder or what looks like a variable."""
+    """The entropy of a value's literals; 0 for a placeholder, a variable or everyday language."""
     value = "".join(text[start:end] for start, end in assignment.literals)
     if _PLACEHOLDER.fullmatch(value) or not assignment.quoted and _IDENTIFIER.fullmatch(value):
         return 0.0
+    name = assignment.name
+    is_everyday = name.lower() == "pass" or 0 < name_sensitivity(name) <= _EVERYDAY_SENSITIVITY
+    if is_everyday and _PLAIN_WORDS.fullmatch(value):
+        return 0.0
     return sum(count * math.log2(len(value) / count) for count in Counter(value).values())
 
 

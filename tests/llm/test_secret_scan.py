@@ -42,6 +42,10 @@ def _lexed(text):
         "define('DB_PASSWORD', '{}');",
         'chosen = os.environ.get("DB_PASSWORD", "{}")',
         '#define WIFI_PASSWORD "{}"',
+        *('PGPASSWORD="{}"', 'dbpassword = "{}"', 'apitoken = "{}"', 'SECRETKEY: "{}"'),
+        'secret_key = os.getenv("X") or "{}"',
+        "const token = process.env.TOKEN || options['t'] || '{}';",
+        '$password = $_ENV["P"] ?? "{}";',
         "script: |\n  cd there\n  export PWD_SECRET='{}'",
     ],
 )
@@ -60,6 +64,16 @@ def test_bare_values_in_configuration(line):
     assert _lexed(line.format("m@de-up!9")) == [("literal", "m@de-up!9")]
 
 
+def test_a_secret_that_begins_like_a_placeholder_is_redacted_whole(spark):
+    texts = ['PASSWORD = "my-M4de!Up#99"', 'key = "m4De-uP-9x7Qz2Lk8Vw3"', 'DB_PASS = "made up"']
+    redacted = rows_of(redact_secrets(docs_of(spark, enumerate(texts))))
+    assert [row[1].partition(" = ")[2] for row in redacted] == ['"[REDACTED]"'] * 3
+
+
+def test_a_constant_is_followed_into_a_fallback():
+    assert _lexed('spare = "m@de-up!9"\ntoken = fetch() or spare') == [("constant", "m@de-up!9")]
+
+
 def test_values_over_several_lines():
     block = "-----MADE UP-----\n    bWFkZSB1cA==\n    -----END-----"
     assert _lexed(f"tls:\n  private_key: |\n    {block}\n  port: 1") == [("literal", block)]
@@ -94,6 +108,10 @@ def test_constants_are_followed_to_the_sensitive_name():
         "pwd = user_input",
         'if password == "made-up-1":',
         'sort_key = "last_name"',
+        'the first pass: "well done, everyone"',
+        '{"key": "background-color-primary-button"}',
+        *('compass = "N 51.5 W 0.1"', "OLDPWD=/home/user1/src", 'token = "your-api-token-here"'),
+        'password = os.getenv("P") or other_variable',
         'print("password", "was not accepted")',
         'os.getenv("DB_PASSWORD", fallback)',
         '<add key="colour" value="dark-blue-7"/>',
@@ -115,7 +133,8 @@ def test_any_text_gives_ordered_spans_within_it(text):
 
 @pytest.mark.parametrize(
     "unit",
-    ["a=", "a = a + a\n", 'a = "', "a += 'x'\n", "token", "a=`${", "://a:", "a: |\n ", "a=b.get("],
+    ["a=", "a = a + a\n", 'a = "', "a += 'x'\n", "token", "a=`${", "://a:", "a: |\n ", "a=b.get("]
+    + ["a=b or ", "a=b[", "a=f(b=c) or "],
 )
 def test_repetitive_texts_do_not_blow_up(unit):
     assert _lexed(unit * 20_000 + "\n`\npwd = 'made-up-123'")[-1] == ("literal", "made-up-123")
