@@ -3,6 +3,16 @@
 # A notice that grants nothing. It often stands above a real licence, which then outranks it.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The short and the long form of each set of Creative Commons terms.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # SPDX identifiers, each with the names by which one-line notices call the licence.
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License version 3", "AGPLv3"),
@@ -10,23 +20,26 @@ _NAMES = {
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
     "BSL-1.0": ("Boost Software License, Version 1.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
-    ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    "BUSL-1.1": ("Business Source License 1.1",),
+    **{
+        f"CC-{terms}-{version}": (f"CC {terms} {version}", f"Creative Commons {title} {version}")
+        for terms, title in _CREATIVE_COMMONS.items()
+        for version in ("3.0", "4.0")
+    },
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "EPL-1.0": ("Eclipse Public License 1.0",),
     "EPL-2.0": ("Eclipse Public License 2.0",),
+    "GPL-1.0": ("GNU General Public License version 1",),
     "GPL-2.0": ("GNU General Public License version 2", "GPLv2"),
     "GPL-3.0": ("GNU General Public License version 3", "GPLv3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License version 3", "LGPLv3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
     "MPL-2.0": ("Mozilla Public License 2.0",),
+    "SSPL-1.0": ("Server Side Public License version 1",),
     "Unlicense": ("Unlicense",),
 }
 
@@ -43,8 +56,10 @@ _GNU_NOTICE = (
 )
 _GNU_TITLES = {
     "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-1.0": ("General Public License", "1"),
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "3"),
 }
@@ -123,6 +138,7 @@ _TEXTS = {
 
 TEMPLATES = (
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
+    *((key, f"Licensed under {names[0]}") for key, names in _NAMES.items() if key[:3] == "CC-"),
     *(
         (key, f"{lead_in} {name}")
         for key, names in _NAMES.items()

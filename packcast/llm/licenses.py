@@ -1,17 +1,19 @@
 """Find the licence of every file in a tree of directories, with built-in functions only.
 
 Passages that speak of licensing are compared with templates by the cosine of their sparse TF-IDF
-vectors of words and word pairs. A file without a notice of its own then inherits from the nearest
-directory above it that has a licence file. Only those passages and the paths are shuffled.
+vectors of words and word pairs. One word can turn a licence into another and hardly move a cosine,
+so a template also has to account for the passage's version and restrictions. A file without a
+notice of its own then inherits from the nearest directory above it that has a licence file. Only
+those passages and the paths are shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packcast.llm.license_templates import RESERVED, TEMPLATES
@@ -20,7 +22,7 @@ from packcast.runtime import broadcast_if_small, local_table, stored
 
 MIN_SIMILARITY = 0.55
 
-# What a licence file says when it matches no template. It hides the licences further up.
+# What a licence file or a notice says when it matches no template. It hides the licences above.
 UNKNOWN = "NOASSERTION"
 
 LICENSE_FILE_NAME = r"(?i)\A(un)?(licen[cs]e|copying)([-_][^.]*(\.[0-9]+)?)?(\.(md|rst|txt))?\z"
@@ -31,6 +33,33 @@ CUES = ("licen", "copyright", "rights", "permission", "redistribut", "public dom
 _SELF = -1
 _SENTENCE_END = r"[.!?;]\s"
 
+# A statement of a file's own terms, up to the end of its sentence, and one that denies a licence.
+_REST_OF_SENTENCE = r"(?:[^.!?;\n]|[.!?;](?=\S)|\n(?!\h*+\R)){0,200}+"
+_NOTICE = (
+    r"(?i)spdx-license-identifier:.*"
+    r"|(?:licen[cs]ed under|(?:released|distributed) under(?=[^.]{0,80}licen))" + _REST_OF_SENTENCE
+)
+_DENIAL = (
+    r"(?i)\bn(?:ot|ever|o longer) (?:be )?(?:licen[cs]ed|released|distributed) under"
+    r"(?=[^.]{0,80}(?:licen|gpl|\bcc\b|creative commons))" + _REST_OF_SENTENCE
+)
+
+# What tells a licence from its relatives. A notice's restrictions hold for its whole file.
+_RESTRICTIONS = {
+    "noncommercial": r"non-?\s?commercial|\bby-nc\b",
+    "noderivatives": r"\bno-?\s?deriv|\b(?:by|nc)-nd\b",
+}
+_VARIANTS = {
+    "sharealike": r"share-?\s?alike|\b(?:by|nc)-sa\b",
+    "affero": r"affero|\bagpl",
+    "lesser": r"(?:lesser|library)\W+general|\blgpl",
+}
+_VERSION = (
+    r"(?:version|\bv\.?|gpl-?v?|licen[cs]e,?|apache|\b(?:by|nc|nd|sa)|attribution|commercial"
+    r"|derivatives|alike)[\s*#/-]*+([0-9](?:\.[1-9])?)(?:\.0)?(?![0-9]|\.[0-9])"
+)
+_SPDX_ID = r"spdx-license-identifier:[\s(]*+([\w.-]+?)(?:-only|-or-later)?\.?(?![\w.-])"
+
 
 def scan_licenses(
     files: DataFrame,
@@ -42,12 +71,17 @@ def scan_licenses(
     ``origin`` is ``license_file``, ``header`` (a notice anywhere in the text) or ``inherited``.
     ``similarity`` is the cosine of the deciding passage and ``license_path`` the file it is in. All
     four are null without a licence. A grant outranks a mere reservation of rights. Next, a whole
-    line or paragraph outranks an excerpt, which may only mention the licence of another work. Then
-    the most similar passage wins, in a file as in a directory, and then the first name.
+    line or paragraph outranks an excerpt, which may only mention the licence of another work, and
+    one that states its template's version outranks one that leaves it open. Then the most similar
+    passage wins, in a file as in a directory, and then the first name.
+
+    A licence file, or a notice such as "licensed under" or an SPDX tag, that fits no template gives
+    ``NOASSERTION``. So does one with another version or further restrictions, or a mere denial.
 
     Paths are split at slashes; empty parts and ``.`` do not count. A file without a path has only
     its own notice, and a null or empty text has none. Rows that share id and path are one file and
-    get the same result. Other columns are ignored.
+    get the same result. No rows give no rows, and other columns are ignored. A text of any length
+    is searched whole in the task that reads it.
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     located = files.select(F.struct("doc_id", "path").alias("file"), parts.alias("parts"), "text")
@@ -59,8 +93,7 @@ def scan_licenses(
         "text",
     )
     matches = _best_matches(_passages(located, templates), templates, min_similarity)
-    unknown = _finding(F.lit(UNKNOWN), F.lit(0.0), F.lit(True))
-    own = F.coalesce("own", F.when(F.col("is_license_file"), unknown))
+    own = F.coalesce("own", F.when(F.col("is_license_file"), _unknown()))
     tree = stored(located.drop("text").join(matches, "file", "left").withColumn("own", own))
 
     resolved = salted_join(tree, _nearest_licenses(tree), ["directory"], "file", "left")
@@ -83,7 +116,8 @@ def _passages(files: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFra
     """The distinct lines and paragraphs with a cue, and for a licence file also its whole text.
 
     Other words on its line dilute a notice, so each sentence with a cue and each quotation of a
-    template is a passage too, marked ``is_excerpt``.
+    template is a passage too, marked ``is_excerpt``. ``qualifiers`` are what a matching licence
+    must account for, and ``has_notice`` is whether the file states any terms of its own.
     """
 
     def has_cue(text: Column) -> Column:
@@ -95,15 +129,35 @@ def _passages(files: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFra
     sentences = F.flatten(F.transform(units, lambda unit: F.split(unit, _SENTENCE_END)))
     quotations = F.regexp_extract_all("text", F.lit(_quotation_pattern(templates)), 1)
     excerpts = F.filter(F.concat(sentences, quotations), has_cue)
+    notices = F.lower(F.array_join(F.regexp_extract_all("text", F.lit(_NOTICE), 0), "\n"))
+    first_tag = F.slice(F.regexp_extract_all("notices", F.lit(_SPDX_ID)), 1, 1)
+    of_file = F.concat(first_tag, _named_in(F.col("notices"), _RESTRICTIONS)).alias("of_file")
+    qualifiers = F.array_union("of_file", _qualifiers(F.col("passage"))).alias("qualifiers")
     return (
         files.where(has_cue(F.col("text")))
-        .select("file", F.posexplode(F.array(units, excerpts)).alias("kind", "passages"))
-        .select("file", "kind", F.explode("passages").alias("passage"))
-        .groupBy("file", "passage")
+        .withColumn("text", F.regexp_replace("text", _DENIAL, "licensed under unnamed terms"))
+        .withColumn("notices", notices)
+        .select("*", of_file, (F.col("notices") != "").alias("has_notice"))
+        .select("*", F.posexplode(F.array(units, excerpts)).alias("kind", "passages"))
+        .select("file", "of_file", "has_notice", "kind", F.explode("passages").alias("passage"))
+        .groupBy("file", "of_file", "has_notice", "passage")
         .agg((F.min("kind") == 1).alias("is_excerpt"))
+        .select("file", "passage", "is_excerpt", "has_notice", qualifiers)
     )
 
 
+def _qualifiers(passage: Column) -> Column:
+    """The versions, restrictions and variants that a passage names."""
+    text = F.lower(passage)
+    versions = F.regexp_extract_all(text, F.lit(_VERSION))
+    return F.concat(versions, _named_in(text, _RESTRICTIONS | _VARIANTS))
+
+
+def _named_in(text: Column, patterns: Mapping[str, str]) -> Column:
+    found = (F.when(text.rlike(pattern), name) for name, pattern in patterns.items())
+    return F.array_compact(F.array(*found))
+
+
 def _quotation_pattern(templates: Sequence[tuple[str, str]]) -> str:
     """Captures the words of a template or of one of its sentences, whatever stands around them.
 
@@ -152,12 +206,8 @@ def _rarity(n_with_term: Column, n_licenses: int) -> Column:
     return 1 + F.ln((1 + n_licenses) / (1 + n_with_term))
 
 
-def _postings(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], n_licenses: int
-) -> DataFrame:
+def _postings(table: DataFrame, n_licenses: int) -> DataFrame:
     """Per ``term`` its ``idf``, and its weight in the unit vector of each template that has it."""
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    table = local_table(spark, rows, "template int, license string, passage string").coalesce(1)
     n_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     terms = _term_counts(table, "template", "license")
     terms = terms.withColumn("idf", _rarity(n_with_term, n_licenses))
@@ -171,35 +221,55 @@ def _best_matches(
     passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
     """The best finding, ``own``, of each file that has one."""
-    names = [name for name, _ in templates]
-    postings = broadcast_if_small(_postings(passages.sparkSession, templates, len(set(names))))
-    units = passages.withColumn("unit", F.xxhash64("passage"))
-    terms = _term_counts(units, "file", "unit", "is_excerpt")
-    weight = F.col("tf") * F.coalesce("idf", _rarity(F.lit(0), len(set(names))))
+    rows, n_licenses = [(no, *each) for no, each in enumerate(templates)], len(dict(templates))
+    schema = "template int, license string, passage string"
+    table = local_table(passages.sparkSession, rows, schema).coalesce(1)
+    postings = broadcast_if_small(_postings(table, n_licenses))
+    unit = F.struct(F.xxhash64("passage"), "is_excerpt", "has_notice", "qualifiers").alias("unit")
+    # With a file's passages together, their many products are summed without a shuffle.
+    together = passages.select("file", unit, "passage").repartition("file")
+    terms = _term_counts(together, "file", "unit")
+    weight = F.col("tf") * F.coalesce("idf", _rarity(F.lit(0), n_licenses))
     # A passage is also multiplied with itself, which gives its norm in the same aggregate.
     itself = F.array(F.struct(F.lit(_SELF).alias("template"), weight.alias("weight")))
     partners = F.coalesce(F.concat("postings", itself), itself)
     products = (
         terms.join(postings, "term", "left")
-        .select("file", "unit", "is_excerpt", weight.alias("own_weight"), F.inline(partners))
-        .groupBy("file", "unit", "is_excerpt", "template")
+        .select("file", "unit", weight.alias("own_weight"), F.inline(partners))
+        .groupBy("file", "unit", "template")
         .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("dot"))
     )
     squared_norm = F.max(F.when(F.col("template") == _SELF, F.col("dot")))
     cosine = F.col("dot") / F.sqrt(squared_norm.over(Window.partitionBy("file", "unit")))
     # Rounding keeps the order of summation from breaking ties.
     close = products.withColumn("cosine", F.round(cosine, 9))
-    close = close.where((F.col("template") != _SELF) & (F.col("cosine") >= min_similarity))
-    name = F.get(F.lit(names).cast("array<string>"), "template")
-    finding = _finding(name, F.col("cosine"), F.col("is_excerpt"))
-    return close.groupBy("file").agg(F.min(finding).alias("own"))
+    close = close.where((F.col("template") == _SELF) | (F.col("cosine") >= min_similarity))
+    fits = F.size(F.array_except("unit.qualifiers", "accounts_for")) == 0
+    is_vague = F.size(F.array_except("names", "unit.qualifiers")) > 0
+    finding = _finding(F.col("license"), F.col("cosine"), F.col("unit.is_excerpt"), is_vague)
+    finding = F.when(fits, finding).when(F.col("unit.has_notice"), _unknown())
+    named = close.join(broadcast_if_small(_coverage(table)), "template", "left")
+    return named.groupBy("file").agg(F.min(finding).alias("own"))
+
+
+def _coverage(table: DataFrame) -> DataFrame:
+    """Per ``template``, the qualifiers that it ``names`` and that its licence ``accounts_for``."""
+    table = table.withColumn("names", _qualifiers(F.col("passage")))
+    own = F.array_append("names", F.lower("license"))
+    of_all = F.flatten(F.collect_set(own).over(Window.partitionBy("license")))
+    return table.select("template", "license", "names", of_all.alias("accounts_for"))
+
+
+def _unknown() -> Column:
+    return _finding(F.lit(UNKNOWN), F.lit(0.0), F.lit(True), F.lit(True))
 
 
-def _finding(name: Column, similarity: Column, is_excerpt: Column) -> Column:
+def _finding(name: Column, similarity: Column, is_excerpt: Column, is_vague: Column) -> Column:
     """A struct of which the smallest is the best."""
     return F.struct(
         name.isin(RESERVED, UNKNOWN).alias("grants_nothing"),
         is_excerpt.alias("is_excerpt"),
+        is_vague.alias("is_vague"),
         (-similarity).alias("negated_similarity"),
         name.alias("license"),
         F.col("file.path").alias("path"),

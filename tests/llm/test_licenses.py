@@ -4,8 +4,10 @@ import math
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from packcast.llm import jobs
 from packcast.llm.license_templates import RESERVED, TEMPLATES
 from packcast.llm.licenses import UNKNOWN, scan_licenses
 from packcast.runtime import local_table
@@ -97,7 +99,7 @@ def test_a_notice_is_found_in_the_middle_of_a_line(spark):
         f"{words} released under\n# the MIT licence {words}": "MIT",
         f"{GPL}\n\n{words}. {MIT} {words}": "GPL-2.0",
         f"{words} all rights reserved {words}": RESERVED,
-        f"{words}. This work is licensed under the Acme terms. {words}": None,
+        f"{words}. This work is licensed under the Acme terms. {words}": UNKNOWN,
         f"{words}. They lost their licence. All rights have limits. {words}": None,
         **{f"{words} {text} {words}": key for key, text in TEMPLATES},
     }
@@ -105,6 +107,41 @@ def test_a_notice_is_found_in_the_middle_of_a_line(spark):
     assert [row[2] for row in rows_of(found)] == list(notices.values())
 
 
+def test_a_licence_must_account_for_the_version_and_the_restrictions_of_a_notice(spark):
+    title = "This work is licensed under the Creative Commons Attribution"
+    notices = {
+        f"{title}-NonCommercial-NoDerivatives 4.0 International License.": "CC-BY-NC-ND-4.0",
+        f"{title}-NonCommercial-\n# NoDerivatives 4.0 International License.": "CC-BY-NC-ND-4.0",
+        f"{title}-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        f"{title} 4.0 International License.": "CC-BY-4.0",
+        f"{title} 2.5 License.": UNKNOWN,
+        "SPDX-License-Identifier: CC-BY-NC-ND-4.0": "CC-BY-NC-ND-4.0",
+        "SPDX-License-Identifier: BUSL-1.1": "BUSL-1.1",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-4-Clause": UNKNOWN,
+        f"SPDX-License-Identifier: Elastic-2.0\n\nIt bundles a parser. {MIT}": UNKNOWN,
+        "This file is not licensed under the MIT License.": UNKNOWN,
+        f"It is no longer released under the MIT License. {GPL}": "GPL-2.0",
+        "Released under the MIT License for non-commercial use only.": UNKNOWN,
+        "Licensed under the Apache License, Version 1.1": UNKNOWN,
+        "Tool version 1.4, released under the ISC License.": "ISC",
+        "Licensed under the GNU Library General Public License, version 2.": "LGPL-2.0",
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": "MPL-1.1",
+        "Released under the MIT License\nReleased under the ISC License": "ISC",
+        "The rights activist was not released under the amnesty.": "MIT",
+    }
+    files = [(no, f"src/{no}.c", text) for no, text in enumerate(notices)]
+    found = scan_licenses(_files(spark, [*files, (99, "LICENSE", MIT)]))
+    assert dict(zip(notices, (row[2] for row in rows_of(found)))) == notices
+
+
+def test_the_job_reads_a_table_of_files(spark, tmp_path):
+    files = _files(spark, [(1, "p/COPYING", GPL), (2, "p/a.c", "x")])
+    pq.write_table(files.toArrow(), tmp_path / "files.parquet")
+    found = jobs.scan_file_licenses(spark, str(tmp_path)).select("license", "origin")
+    assert rows_of(found) == [("GPL-2.0", "inherited"), ("GPL-2.0", "license_file")]
+
+
 def test_the_legal_code_of_cc0_is_recognised_and_inherited(spark):
     files = [(1, "LICENSE", MIT), (2, "data/LICENSE", CC0_FILE), (3, "data/a.csv", "x")]
     found = scan_licenses(_files(spark, files))
