@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from packcast.llm.chat import format_conversations
 from packcast.llm.decontamination import flag_contaminated
 from packcast.llm.embedding_dedup import similar_vector_groups
+from packcast.llm.licenses import scan_licenses
 from packcast.llm.near_dedup import NearDuplicates, near_duplicate_groups
 from packcast.llm.packing import balance_steps, pack_documents, sequence_pieces, training_encoder
 from packcast.llm.periodic_runs import Repetition, find_runs
@@ -16,7 +17,14 @@ from packcast.llm.quality_rules import QualityRules, judge_documents
 from packcast.llm.secret_scan import PATTERNS, secret_spans
 from packcast.llm.token_files import write_token_files
 from packcast.llm.tokenizing import TextEncoder, ids_checksum, tokenizer_path
-from packcast.llm.url_filter import Rule, judge_urls, url_path
+from packcast.llm.url_filter import (
+    USUAL_SUFFIXES,
+    Reputation,
+    Rule,
+    judge_urls,
+    read_suffix_list,
+    url_path,
+)
 from packcast.llm.whitening import Whitening
 from packcast.operators.skew import salted_join
 from packcast.sources.runs import Run
@@ -127,11 +135,16 @@ def pack_sequences(
     )
 
 
-def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_file_licenses(spark: SparkSession, data_dir: str, *, table: str = "files") -> DataFrame:
+    """Name the licence in force for every row of a table of ``doc_id``, ``path`` and ``text``."""
+    return scan_licenses(read_table(spark, data_dir, table))
+
+
+def filter_urls(spark: SparkSession, data_dir: str, *, suffix_list: str | None = None) -> DataFrame:
     """Allow or block every page by the rules, or else by the reputation of its host.
 
     A page has the labels of the document whose id is the last number in its path. It turned out
-    badly if that document is of low quality or toxic.
+    badly if that document is of low quality or toxic. ``suffix_list`` is a Public Suffix List file.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     number = F.regexp_extract(url_path(F.col("url")), r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1)
@@ -139,7 +152,9 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "greatest(quality = 0, toxic = 1) as bad"
     )
     shown = pages.select("page_id", "url", number.try_cast("long").alias("doc_id"))
-    return judge_urls(pages, salted_join(shown, labels, ["doc_id"], "page_id"), URL_RULES)
+    suffixes = read_suffix_list(spark, suffix_list) if suffix_list else USUAL_SUFFIXES
+    outcomes = salted_join(shown, labels, ["doc_id"], "page_id")
+    return judge_urls(pages, outcomes, URL_RULES, Reputation(suffixes=suffixes))
 
 
 def find_periodic_runs(

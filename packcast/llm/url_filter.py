@@ -7,27 +7,30 @@ bad domain starts out distrusted. Pages are counted per host before anything is
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, field
+from itertools import pairwise, product
+from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packcast.operators.skew import salted_join
-from packcast.runtime import stored
+from packcast.runtime import broadcast_if_small, local_table, stored
 
-# Common suffixes of two labels under which anyone can register a name.
-TWO_LABEL_SUFFIXES = (
-    *("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "edu.au", "org.au", "com.br", "com.cn"),
-    *("co.in", "co.jp", "co.kr", "com.mx", "co.nz", "com.tr", "co.za"),
-    *("blogspot.com", "github.io", "wordpress.com"),
+# The usual second-level labels of country codes, and hosts that give each customer a subdomain.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
+SHARED_HOSTS = ("blogspot.com", "github.io", "wordpress.com")
+
+# A stand-in for the Public Suffix List, which :func:`read_suffix_list` reads where there is one.
+USUAL_SUFFIXES = (
+    *("{}.{}{}".format(*parts) for parts in product(SECOND_LEVELS, *[ascii_lowercase] * 2)),
+    *SHARED_HOSTS,
 )
 
 _LEVELS = ("site", "domain", "suffix", "web")
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _QUANTILES_PER_BLOCK = 512
 
 
@@ -48,19 +51,27 @@ class Reputation:
     """A host is blocked if, with this ``confidence``, more than ``max_bad_share`` of it is bad.
 
     A prior is worth between ``min_strength`` and ``max_strength`` labelled pages, so enough
-    evidence always outweighs it. ``suffixes`` are those that have two labels.
+    evidence always outweighs it. ``suffixes`` are those under which anyone can register a name, of
+    any depth and written as in the Public Suffix List, with ``*.`` and ``!``. The longest that fits
+    a host counts, an exception before all others, and without any the host's last label.
     """
 
     max_bad_share: float = 0.5
     confidence: float = 0.95
     min_strength: float = 2.0
     max_strength: float = 200.0
-    suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES
+    suffixes: tuple[str, ...] = field(default=USUAL_SUFFIXES, repr=False)
+
+
+def read_suffix_list(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The rules of a file in the format of the Public Suffix List, for :class:`Reputation`."""
+    rules = spark.read.text(path).select(F.regexp_substr("value", F.lit(r"^(?!//)\S+"))).dropna()
+    return tuple(rule for (rule,) in rules.collect())
 
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
-    return F.translate(_url_part(url, 1), _UPPER, _UPPER.lower())
+    return F.translate(_url_part(url, 1), ascii_uppercase, ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:
@@ -80,7 +91,8 @@ def judge_urls(
     of each labelled page and whether it was ``bad``; see :func:`host_reputation`.
 
     A null URL, or one without ``://``, has an empty host and path. No rule fits it, and all such
-    pages share one reputation. Repeated pages are each judged. Other columns are ignored.
+    pages share one reputation. Repeated pages are each judged, a URL may have any length, and no
+    pages give no rows. Other columns are ignored.
     """
     host, path, url = F.col("host"), F.col("path"), F.col("url")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
@@ -161,19 +173,32 @@ def _site(host: Column) -> Column:
 
 def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add ``domain``, ``suffix`` and the root ``web``. An IP address is a domain of its own."""
-    site = F.col("site")
-    one, two, three = (F.substring_index(site, ".", -count) for count in (1, 2, 3))
-    numeric, longer = site.rlike(r"\A([0-9.]+|\[.*\])\z"), two.isin(*suffixes)
+    site, numeric = F.col("site"), F.col("site").rlike(r"\A([0-9.]+|\[.*\])\z")
+    suffix, domain = (F.expr(f"substring_index(site, '.', -n_labels - {more})") for more in (0, 1))
     ancestors = {
-        "domain": F.when(numeric, site).when(longer, three).otherwise(two),
-        "suffix": F.when(numeric, "").when(longer, two).otherwise(one),
+        "domain": F.when(numeric, site).otherwise(domain),
+        "suffix": F.when(numeric, "").otherwise(suffix),
         "web": F.lit(""),
     }
-    named = sites.withColumns(ancestors)
+    named = _with_suffix_length(sites, suffixes).withColumns(ancestors).drop("n_labels")
     # The suffix is part of a domain's key, so that odd hosts cannot give a domain two parents.
     return named.withColumn("domain", F.concat_ws("/", "suffix", "domain"))
 
 
+def _with_suffix_length(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    """Add ``n_labels``, by joining each site's endings, as deep as any rule goes, to the rules."""
+    written = map(str.lower, suffixes)
+    rules = [(rule.lstrip("!*."), rule.startswith("!"), rule.count(".") + 1) for rule in written]
+    schema = "ending string, is_exception boolean, depth int"
+    table = broadcast_if_small(local_table(sites.sparkSession, rules, schema))
+    depths = range(1, max((depth for *_, depth in rules), default=1) + 1)
+    endings = F.explode(F.array(*(F.substring_index("site", ".", -depth) for depth in depths)))
+    matches = sites.withColumn("ending", endings).join(table, "ending", "left")
+    excepted = F.max(F.when(F.col("is_exception"), F.col("depth") - 1))
+    n_labels = F.coalesce(excepted, F.max("depth"), F.lit(1)).alias("n_labels")
+    return matches.groupBy(sites.columns).agg(n_labels)
+
+
 def _prior_strength(children: DataFrame, parent: str, reputation: Reputation) -> float:
     """The sum of the beta parameters, from the variance between and within siblings.
 
