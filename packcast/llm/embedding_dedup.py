@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packcast.functions.batched import to_arrow
 from packcast.llm.components import as_stars, connected_components
 from packcast.llm.multi_index import MultiIndex, meeting_steps, unit_rows
 from packcast.operators.skew import salted_join
@@ -56,8 +57,9 @@ def similar_vector_groups(
 
     An ``embedding`` that is null, empty or all zeros, or has a null or non-finite component, links
     with nothing, and so does a row without ``vec_id``. Vectors link only with those of their own
-    length. Rows that repeat a ``vec_id`` each count as a vector and share one component. Other
-    columns are ignored.
+    length, and every length has its own index. Rows that repeat a ``vec_id`` each count as a vector
+    and share one component. No rows give no rows, and other columns are ignored. The memory of a
+    tile and of the codebooks' sample grows with the vectors' length; :class:`Search` sizes both.
     """
     rows = _usable(vectors)
     points = stored(_points(rows))
@@ -133,30 +135,36 @@ def _points(rows: DataFrame) -> DataFrame:
 
 
 def _cells(points: DataFrame, threshold: float, search: Search) -> Column:
-    """Fit the index for the commonest length. Each other length is one cell of its own."""
-    length = F.size("embedding")
-    lengths = points.groupBy(length.alias("length")).count()
-    if not (commonest := lengths.orderBy(F.desc("count"), "length").first()):
-        return F.array(-length)
-    fits = length == commonest.length
-    drawn = points.where(fits).orderBy("digest").limit(search.sample_size)
-    sample = _matrix(drawn.select("embedding").toArrow()["embedding"])
-    wanted = math.sqrt(commonest["count"] / search.cell_size)
-    n_codewords = math.ceil(min(wanted, len(sample) / _MIN_SAMPLES_PER_CODEWORD))
-    index = MultiIndex.fit(
-        unit_rows(sample), n_codewords, threshold, search.target_recall, search.seed
-    )
-    index = _lengthened(index, points.where(fits), threshold, search)
+    """Each point's cells in the index of its length. Cells are numbered through all indexes.
+
+    A length with no more points than one cell holds has a grid of one cell, which needs no fit.
+    """
+    length, indexes, n_cells = F.size("embedding"), {}, 0
+    counts = points.groupBy(length).count().where(F.col("count") > search.cell_size)
+    for size, count in sorted(counts.collect()):
+        index = _fit_index(points.where(length == size), count, threshold, search)
+        indexes[size], n_cells = (index, n_cells), n_cells + index.n_cells
 
     def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        fitting = embeddings.is_valid().to_numpy(zero_copy_only=False)
-        matrix = embeddings.flatten().to_numpy().reshape(-1, commonest.length)
-        offsets = np.cumsum([0, *fitting], dtype=np.int32) * index.n_probes
-        cells = index.nearest_cells(unit_rows(matrix)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, cells.ravel())
-
-    cells = F.arrow_udf(nearest_cells, "array<int>")(F.when(fits, F.col("embedding")))
-    return F.when(fits, cells).otherwise(F.array(-length))
+        sizes, parts = embeddings.value_lengths().to_numpy(), []
+        for size, count in zip(*np.unique(sizes, return_counts=True)):
+            cells = np.full((count, 1), -size)
+            if size in indexes:
+                (index, first), own = indexes[size], embeddings.filter(sizes == size)
+                cells = first + index.nearest_cells(unit_rows(_matrix(own)))
+            parts.append(to_arrow(cells, pa.list_(pa.int32())))
+        return pa.concat_arrays(parts).take(sizes.argsort(kind="stable").argsort())
+
+    return F.arrow_udf(nearest_cells, "array<int>")("embedding")
+
+
+def _fit_index(points: DataFrame, count: int, threshold: float, search: Search) -> MultiIndex:
+    drawn = points.orderBy("digest").limit(search.sample_size)
+    sample = unit_rows(_matrix(drawn.select("embedding").toArrow()["embedding"]))
+    wanted = math.sqrt(count / search.cell_size)
+    n_codewords = math.ceil(min(wanted, len(sample) / _MIN_SAMPLES_PER_CODEWORD))
+    index = MultiIndex.fit(sample, n_codewords, threshold, search.target_recall, search.seed)
+    return _lengthened(index, points, threshold, search)
 
 
 def _lengthened(

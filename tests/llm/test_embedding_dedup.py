@@ -81,6 +81,28 @@ def test_real_links_lengthen_the_traversal_when_a_group_spans_many_cells(spark,
         assert found[rows].sum() / exact[rows].sum() >= 0.98
 
 
+def test_every_length_gets_an_index_of_its_own(spark, monkeypatch):
+    def noting_the_grid(sample, *settings, fit=MultiIndex.fit):
+        grids[sample.shape[1]] = fit(sample, *settings)
+        return grids[sample.shape[1]]
+
+    grids, (long, _) = {}, _families([3] * 400, noise=0.1)
+    monkeypatch.setattr(MultiIndex, "fit", noting_the_grid)
+    mixed = [vector for pair in zip(long, long[:, :24]) for vector in pair]
+    groups = similar_vector_groups(_table(spark, enumerate(mixed)), search=Search(cell_size=20))
+    found = np.array([row[1] for row in rows_of(groups)])
+    for own, vectors in ((found[::2], long), (found[1::2], long[:, :24])):
+        exact = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.95).sum(axis=1) - 1
+        assert (own <= exact).all() and own.sum() >= 0.98 * exact.sum()
+        assert grids[vectors.shape[1]].n_probes < grids[vectors.shape[1]].n_cells / 2
+
+
+def test_a_cosine_right_at_the_threshold_links(spark):
+    table = _table(spark, enumerate([[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0]]))
+    for threshold, n_links in ((0.5, 1), (math.nextafter(0.5, 1), 0)):
+        assert [row[1] for row in rows_of(similar_vector_groups(table, threshold))] == [n_links] * 2
+
+
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
