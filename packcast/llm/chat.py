@@ -39,7 +39,7 @@ ROLE_ALIASES = {
 
 _RENDERED_TYPE = (
     "struct<text: string, roles: array<string>, reply_spans: array<struct<start: int, end: int>>,"
-    " n_merged: int, n_relabelled: int, n_inserted: int, cost: double>"
+    " n_merged: int, n_relabelled: int, n_inserted: int, cost: double, continues: boolean>"
 )
 
 
@@ -170,13 +170,15 @@ def format_conversations(
 ) -> DataFrame:
     """One row per ``conv_id`` and ``part`` of up to ``turns_per_part`` turns, counted from 0.
 
-    The ``text`` of the parts, in order, is the whole rendered conversation. ``roles`` are the turns
-    that a part opens. ``reply_spans`` are the code points to learn from: each real reply up to the
+    The ``text`` of each of the ``n_parts`` consists of whole, closed turns. Where a merge crosses
+    a border, the later part opens that turn again and has ``continues`` set. ``roles`` are the new
+    turns of a part. ``reply_spans`` are the code points to learn from: each real reply up to the
     next turn. ``n_merged``, ``n_relabelled``, ``n_inserted`` and ``cost`` sum up the edits.
 
     No turn's text is ever dropped. Turns follow ``turn``, nulls last, then ``role`` and ``text``.
     Repeated rows count once, a null text is empty, and a null or unknown role is guessed. Rows
-    without ``conv_id`` belong to no conversation. Other columns are ignored.
+    without ``conv_id`` belong to no conversation, and no rows give no rows. Other columns are
+    ignored.
     """
     unnumbered = F.col("turn").isNull().alias("unnumbered")
     said = F.struct(unnumbered, "turn", *(readable(name).alias(name) for name in ("role", "text")))
@@ -185,14 +187,14 @@ def format_conversations(
     long_ids = stored(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
     whole = {"part": F.lit(0), "first": F.lit(0), "last": F.lit(None).cast("int")}
     short = rows.join(broadcast_if_small(long_ids), "conv_id", "anti")
-    parts = _gather(short, "conv_id").withColumns(whole)
+    parts = _gather(short, "conv_id").withColumns(whole | {"n_parts": F.lit(1)})
     if not long_ids.isEmpty():
         long = salted_join(rows, long_ids, ["conv_id"], "said", "semi")
         parts = parts.unionByName(_parts_of_long(long, rules, turns_per_part))
     rendered = _per_row(_Renderer(rules, template), _RENDERED_TYPE, "said", "first", "last")
     n_turns = F.size("said").alias("n_turns")
-    result = parts.select("conv_id", "part", n_turns, rendered.alias("rendered"))
-    return result.select("conv_id", "part", "n_turns", "rendered.*")
+    result = parts.select("conv_id", "part", "n_parts", n_turns, rendered.alias("rendered"))
+    return result.select("conv_id", "part", "n_parts", "n_turns", "rendered.*")
 
 
 def _gather(rows: DataFrame, *keys: str) -> DataFrame:
@@ -216,9 +218,9 @@ def _parts_of_long(rows: DataFrame, rules: TurnRules, turns_per_part: int) -> Da
     summaries = parts.withColumn("costs", _per_row(across, "array<array<double>>", "said.role"))
     in_order = F.sort_array(F.collect_list(F.struct("part", "costs")))["costs"].alias("costs")
     states = _per_row(borders, "array<struct<first: int, last: int>>", "costs")
-    solved = summaries.groupBy("conv_id").agg(in_order)
-    solved = solved.select("conv_id", F.posexplode(states).alias("part", "states"))
-    return parts.join(solved.select("conv_id", "part", "states.*"), ["conv_id", "part"])
+    solved = summaries.groupBy("conv_id").agg(in_order, (F.max("part") + 1).alias("n_parts"))
+    solved = solved.select("conv_id", "n_parts", F.posexplode(states).alias("part", "states"))
+    return parts.join(solved.select("conv_id", "part", "n_parts", "states.*"), ["conv_id", "part"])
 
 
 @dataclass(frozen=True)
@@ -238,14 +240,14 @@ class _Renderer:
         path = self._repair(given, first, last)
         taken = [rules.states[state] for state in path[1:]]
         edits = [rules.edits[role][old][new] for role, old, new in zip(given, path, path[1:])]
-        page = _Page(template, rules.states[first])
+        page = _Page(template)
         for turn, role, edit in zip(said, taken, edits):
             page.insert(edit.inserted)
             page.add(role, template.escape(turn["text"]), edit.merged)
         if last is None:
             edits.append(rules.ending(taken[-1]))
             page.insert(edits[-1].inserted)
-            page.close()
+        page.close()
         return (
             "".join(page.pieces),
             page.roles,
@@ -254,26 +256,32 @@ class _Renderer:
             sum(old != new for old, new in zip(given, taken)),
             sum(len(edit.inserted) for edit in edits),
             sum(edit.cost for edit in edits),
+            edits[0].merged,
         )
 
 
 class _Page:
-    """The text of a part as it is written. It may begin within a turn of ``speaker``."""
+    """The text of a part as it is written."""
 
-    def __init__(self, template: Template, speaker: str) -> None:
+    def __init__(self, template: Template) -> None:
         self.template, self.pieces, self.length = template, [], 0
         self.roles, self.reply_spans = [], []
-        self.is_open, self.is_reply = speaker != START, speaker == template.replier
+        self.is_open = self.is_reply = False
 
     def insert(self, roles: Sequence[str]) -> None:
+        self.roles += roles
         for role in roles:
             self._open(role)
 
     def add(self, role: str, text: str, merged: bool) -> None:
         if not merged:
+            self.insert([role])
+        elif self.is_open:
+            text = self.template.joiner + text
+        else:
             self._open(role)
         self.is_reply = role == self.template.replier
-        self._write(self.template.joiner + text if merged else text)
+        self._write(text)
 
     def close(self) -> None:
         if self.is_open:
@@ -283,7 +291,6 @@ class _Page:
     def _open(self, role: str) -> None:
         self.close()
         self._write(self.template.opening.format(role=role))
-        self.roles.append(role)
         self.is_open = True
 
     def _write(self, piece: str) -> None:

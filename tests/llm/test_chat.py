@@ -73,9 +73,17 @@ def test_a_long_conversation_is_repaired_in_parts_at_no_more_cost(spark):
         own = [row for row in parts if row.conv_id == one.conv_id]
         assert sum(row.cost for row in own) == one.cost
         assert LEGAL.fullmatch("".join(role[0] for row in own for role in row.roles))
+        assert {row.n_parts for row in own} == {len(own)}
+        text = replies = ""
+        for row in own:
+            assert re.fullmatch(r"(<\|im_start\|>\w+\n[^<]*<\|im_end\|>\n)+", row.text)
+            if row.continues:
+                text, replies = (re.sub(r"<.im_end.>\n\Z", "\n\n", it) for it in (text, replies))
+            text += row.text.partition("\n")[2] if row.continues else row.text
+            replies += "".join(_replies(row))
         if one.conv_id:
-            assert "".join(row.text for row in own) == one.text
-            assert "".join(span for row in own for span in _replies(row)) == "".join(_replies(one))
+            assert (text, replies) == (one.text, "".join(_replies(one)))
+    assert any(row.continues for row in parts)
 
 
 def test_odd_turns(spark):
