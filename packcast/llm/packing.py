@@ -57,7 +57,7 @@ def pack_documents(
     follow the input's partitions, so store the result before using it twice.
 
     A null or empty text is the end id alone. Rows with a null or repeated ``doc_id`` are packed
-    like any other. Other columns are ignored.
+    like any other, and no rows give no sequences. Other columns are ignored.
     """
     if not windows or min(windows) < 1:
         raise ValueError("Packing needs at least one window, and all must be positive.")

@@ -111,7 +111,8 @@ def write_token_files(
     """Encode every whole text once and write the ids to a new folder, in the order of ``doc_id``.
 
     A null or empty text is the end id alone. Every row is written: those without ``doc_id`` come
-    first, and those that share one follow the order of their texts. Other columns are ignored.
+    first, and those that share one follow the order of their texts. No rows give files without
+    documents, and other columns are ignored. A text is one row, so it must have under 500M ids.
     """
     counts = [layout.shards] if layout.shards else []
     ordered = (

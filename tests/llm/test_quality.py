@@ -1,11 +1,15 @@
 """The quality classifier: its update rule, held-out accuracy and odd rows."""
 
+import math
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from packcast.llm import jobs
@@ -17,7 +21,7 @@ from packcast.llm.quality import (
     train_quality_model,
 )
 from packcast.runtime import local_table
-from tests.llm.corpus import ODD_TEXTS, docs_of, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, docs_of, prose, with_clashes, words_of
 from tests.support import rows_of
 
 
@@ -55,6 +59,56 @@ def test_features_do_not_depend_on_the_neighbours_in_a_batch():
     assert np.add.reduceat(together.values**2, together.starts) == pytest.approx([2, 1, 2, 2])
 
 
+def _mixed(bits):
+    """The SplitMix64 finaliser."""
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB % 2**64
+    return bits ^ bits >> 31
+
+
+def _plain_features(text, bits):
+    words, shapes, counts = [word.encode() for word in words_of(text)], [], Counter()
+    for before, word in zip([None, *words], words):
+        form = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(b"[A-Z]", b"A", re.sub(rb"\d", b"0", word)))
+        shapes.append(_mixed(512 * form[0] + 2 * form[-1] + (word == before)))
+    for tokens in (list(map(xxhash.xxh3_64_intdigest, words)), shapes):
+        for gram in [*zip(tokens), *zip(tokens, tokens[1:])]:
+            combined = len(gram)
+            for token in gram:
+                combined = (combined * 0x9E3779B97F4A7C15 + token) % 2**64
+            counts[_mixed(combined) >> 64 - bits] += 1
+    return {at: math.sqrt(count / counts.total()) for at, count in counts.items()} | {2**bits: 1}
+
+
+def test_features_training_and_scores_equal_a_plain_version(spark):
+    def weight(z, n):
+        return -math.copysign(max(abs(z) - s.l1, 0), z) / ((s.beta + n**0.5) / s.alpha + s.l2)
+
+    def score(state, text):
+        margin = sum(weight(*state[at]) * x for at, x in _plain_features(text, 10).items())
+        return 1 / (1 + math.exp(-margin))
+
+    s, state = Ftrl(epochs=2, shards=3), defaultdict(lambda: np.zeros(2))
+    rows = [(key, EXAMPLES[key][0]) for key in [*range(30), 4, 4, 5]]
+    docs = docs_of(spark, [*rows, *enumerate(ODD_TEXTS, 100)])
+    drawn = rows_of(docs.where("doc_id < 30").select(F.xxhash64("doc_id"), "doc_id"))
+    for _ in range(s.epochs):
+        shards = [state.copy() for _ in range(s.shards)]
+        for draw, key in drawn:
+            own, (text, label) = shards[draw % s.shards], EXAMPLES[key]
+            miss = score(own, text) - label
+            for at, x in _plain_features(text, 10).items():
+                (z, n), g = own[at], miss * x
+                pull = (math.sqrt(n + g * g) - math.sqrt(n)) / s.alpha
+                own[at] = np.array([z + g - pull * weight(z, n), n + g * g])
+        state |= {at: sum(own[at] for own in shards) / s.shards for at in range(1025)}
+
+    labels = _labels(spark, [(key, EXAMPLES[key][1]) for key in range(30)])
+    model = train_quality_model(docs, labels, ngrams=HashedNgrams(bits=10), settings=s)
+    for text, found in docs.select("text", model.score(F.col("text"))).collect():
+        assert found == pytest.approx(score(state, text))
+
+
 def test_held_out_documents_are_classified_without_their_labels(spark, tmp_path):
     held_out = {key: zlib.crc32(str(key).encode()) % 3 == 1 for key in EXAMPLES}
     # The labels of the held-out rows are wrong on purpose, so using them would show.
