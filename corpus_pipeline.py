@@ -21,7 +21,8 @@ from packcast.sources.tables import read_table
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents and drop those that score below one half.
 
-    Without labels all stay. A null text is scored like an empty one.
+    Without labels all stay, and no rows give no rows. A null text is scored like an empty one, a
+    very long one whole, and repeated rows alike. Other columns pass through, whatever their names.
     """
     use_small_batches(spark)
     return keep_good_documents(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
@@ -30,19 +31,28 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose five-word shingles agree to 0.8 or more.
 
-    One of repeated rows stays, and so does every row without words or without an id.
+    One of repeated rows stays, and so does every row without words or without an id. Very long
+    texts are compared whole. No rows give no rows, and other columns of any name pass through.
     """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a passage with the benchmark. Null and empty texts stay."""
+    """Drop the documents that share a passage with the benchmark, or a short item that is rare.
+
+    Null and empty texts stay, very long ones are searched whole, and rows of one id stay or go
+    together. No rows give no rows, and other columns of any name pass through.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials. Every document stays, and a null text stays null."""
+    """Redact credentials. Every row stays, repeated ones too, and a null text stays null.
+
+    Very long texts are scanned whole. No rows give no rows. Other columns of any name pass through,
+    except that ``n_chars`` follows a changed text.
+    """
     use_small_batches(spark)
     return redact_secrets(docs)
 
@@ -50,7 +60,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents: one row per piece with its ids and its place in a sequence.
 
-    A null or empty text is the end id alone.
+    A null or empty text is the end id alone, a very long one is cut into pieces, and repeated rows
+    are each packed. No rows give no rows, and other columns of any name are ignored.
     """
     use_small_batches(spark)
     return sequence_pieces(pack_documents(docs, training_encoder(spark)))
