@@ -134,10 +134,10 @@ class _Trials:
                     break
             return curve
 
-        def as_rmse(squared: list[float]) -> list[float]:
+        def as_rmse(squared: Sequence[float]) -> list[float]:
             return [math.sqrt(total / n_held_out) for total in squared]
 
-        def review(squared: list[float]) -> int:
+        def review(squared: Sequence[float]) -> int:
             return len(squared) + (not _trails(as_rmse(squared), medians))
 
         return as_rmse(held_out_errors(self.matrix, settings, review))
