@@ -34,6 +34,9 @@ from packcast.runtime import stored
 # A document takes the room of at least this many shingles in a tile.
 _MIN_WEIGHT = 512
 
+# Another tile of a leader costs just one more copy of the leader, so those tiles are kept smaller.
+_LEADER_TILES_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -106,7 +109,8 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicates = NearDuplicates
 
     A text with fewer words than a shingle is one shingle. A null, empty or blank text has none
     and is linked with nothing, as is a row without ``doc_id``; both are kept. Rows that share a
-    ``doc_id`` are one document, linked through any of its texts. Other columns are ignored.
+    ``doc_id`` are one document, linked through any of its texts. No rows give no rows, and other
+    columns are ignored. A text of any length is compared whole, at 8 bytes per shingle in a tile.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     fields = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
@@ -116,14 +120,14 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicates = NearDuplicates
 
     copies = stored(_behind_leaders(linkable.select("doc_id", "fingerprint"), "fingerprint"))
     originals = linkable.join(copies, ["doc_id", "fingerprint"], "anti")
-    followers = stored(_bucket_followers(originals, rule))
+    followers = stored(_bucket_followers(originals))
     sets = stored(_full_sets(docs, followers, rule))
 
     def links_in(seats: DataFrame) -> DataFrame:
         tiles = seats.join(sets, "doc_id").groupBy("tile_row", "tile_column")
         return tiles.applyInArrow(lambda tile: rule._link_tile(tile), LINK_SCHEMA)
 
-    settled = connected_components(links_in(_seats_with_leaders(followers)))
+    settled = connected_components(links_in(_seats_with_leaders(followers, rule)))
     undecided = stored(_mixed_buckets(followers, settled))
     links = settled.union(copies.select("doc_id", "leader"))
     if not undecided.isEmpty():
@@ -149,18 +153,18 @@ def drop_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(
     return without_ids(docs, touched).union(singles)
 
 
-def _behind_leaders(rows: DataFrame, key: str, **totals) -> DataFrame:
+def _behind_leaders(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their key with a smaller ``doc_id``, the smallest as their ``leader``."""
     bounds = {"leader": F.min("doc_id"), "last": F.max("doc_id")}
     shared = F.col("leader") < F.col("last")
-    members = with_group_totals(rows, key, "doc_id", shared, **bounds, **totals)
+    members = with_group_totals(rows, key, "doc_id", shared, **bounds)
     return members.where("doc_id > leader").drop("last")
 
 
-def _bucket_followers(signed: DataFrame, rule: NearDuplicates) -> DataFrame:
+def _bucket_followers(signed: DataFrame) -> DataFrame:
     weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight")
     members = signed.select("doc_id", weight, F.explode("buckets").alias("bucket"))
-    return _behind_leaders(members, "bucket", n_tiles=F.ceil(F.sum("weight") / rule.block_shingles))
+    return _behind_leaders(members, "bucket")
 
 
 def _full_sets(docs: DataFrame, followers: DataFrame, rule: NearDuplicates) -> DataFrame:
@@ -171,10 +175,11 @@ def _full_sets(docs: DataFrame, followers: DataFrame, rule: NearDuplicates) -> D
     return wanted.select("doc_id", full.alias("full")).select("doc_id", "full.*")
 
 
-def _seats_with_leaders(followers: DataFrame) -> DataFrame:
-    """Tiles of one leader and a bounded share of its followers."""
-    pairs = followers.groupBy("leader", "doc_id").agg(F.max("n_tiles").alias("n_tiles"))
-    seats = pairs.selectExpr(
+def _seats_with_leaders(followers: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Tiles of one leader and a bounded share of the followers that it has in all bands."""
+    pairs = followers.groupBy("leader", "doc_id").agg(F.max("weight").alias("weight"))
+    n_tiles = F.ceil(F.sum("weight") * _LEADER_TILES_PER_BLOCK / rule.block_shingles)
+    seats = with_group_totals(stored(pairs), "leader", "doc_id", n_tiles=n_tiles).selectExpr(
         "leader as tile_row",
         "pmod(xxhash64(doc_id), n_tiles) as tile_column",
         "stack(2, leader, true, doc_id, false) as (doc_id, first_side)",
