@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,12 +65,19 @@ class Feed:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
     def run(
-        self, updates: DataFrame, table: KeyedTable, apply: Callable[[DataFrame, str], None]
+        self,
+        updates: DataFrame,
+        table: KeyedTable,
+        apply: Callable[[DataFrame, str], None],
+        also_writes: Sequence[KeyedTable] = (),
     ) -> None:
         """Call ``apply(rows, load)`` for every batch of ``updates``, a stream made from this feed.
 
         A batch that is replayed after a failure keeps its load name, which the table recognises.
         The checkpoint lies inside the table's folder, so the two cannot get out of step.
+
+        While it runs, the stream must be the only writer of ``table`` and of the tables that
+        ``apply`` ``also_writes`` before it. They are listed at the start, and by no batch.
         """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -91,12 +99,13 @@ class Feed:
             .trigger(**trigger)
         )
         settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
-        with session_settings(self.spark, settings):
-            query = writer.start()
-        try:
+        with ExitStack() as running:
+            for written in (table, *also_writes):
+                running.enter_context(written.held())
+            with session_settings(self.spark, settings):
+                query = writer.start()
+            running.callback(query.stop)
             query.awaitTermination()
-        finally:
-            query.stop()
 
 
 def _spool(rows: DataFrame, spool: str) -> str:

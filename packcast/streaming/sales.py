@@ -46,7 +46,7 @@ def maintain_weekly_panel(sales: Feed, path: str) -> KeyedTable:
         seen.upsert(fresh, load)
 
     reports = usable_facts(sales.rows()).select("row_id", *WEEK_KEYS, "sold", "reported_at")
-    sales.run(reports, seen, apply)
+    sales.run(reports, seen, apply, also_writes=[table])
     return table
 
 

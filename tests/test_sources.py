@@ -160,6 +160,23 @@ def test_a_lookup_visits_no_folder_that_it_has_seen_before(spark, tmp_path, monk
     assert visited == [(spark, str(tmp_path))]
 
 
+def test_a_held_table_is_listed_once_and_sees_other_writers_after(spark, tmp_path, monkeypatch):
+    def add(writer, at):
+        writer.upsert(local_table(spark, [(week(at),)], writer.schema), str(at))
+
+    table, other = (KeyedTable(spark, str(tmp_path), ("ds",), "ds date", "ds") for _ in range(2))
+    add(other, 0)
+    visited, locate = [], keyed_table.files._locate
+    monkeypatch.setattr(keyed_table.files, "_locate", lambda *at: visited.append(at) or locate(*at))
+    with table.held():
+        for at in (1, 0, 2, 1):
+            add(table, at)
+        assert rows_of(table.read()) == [(week(at),) for at in range(3)]
+    assert visited.count((spark, str(tmp_path))) == 1
+    add(other, 3)
+    assert table.loads() == ["0", "1", "2", "3"]
+
+
 def test_one_large_sheet_is_parsed_by_several_tasks(spark, tmp_path):
     lines = ["date,note,1_7,2_7", *(f"{week(at)},x,{at},{-at}\r" for at in range(300)), "", "total"]
     (tmp_path / "sheet.csv").write_text("\n".join(lines))

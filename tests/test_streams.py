@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from packcast.plans import streams, streams_sql
+from packcast.sources import files
 from packcast.sources.keyed_table import KeyedTable
 from packcast.sources.tables import SCHEMAS
 from packcast.streaming.feeds import Feed
@@ -88,6 +89,19 @@ def test_a_batch_of_one_week_reads_only_that_week(spark, tmp_path, monkeypatch):
     assert len(opened) == 2 and all(f"part={week(1)}" in path for path in opened)
 
 
+@pytest.mark.parametrize("job", [streams.stream_weekly_panel, streams.stream_pack_demand])
+def test_no_batch_lists_the_folder_of_a_table(spark, awkward_dir, tmp_path, monkeypatch, job):
+    def recording(session, folder, child_names=files.child_names):
+        if spark.streams.active:
+            listed.append(Path(folder))
+        return child_names(session, folder)
+
+    listed = []
+    monkeypatch.setattr(files, "child_names", recording)
+    job(spark, awkward_dir, output_dir=str(tmp_path))
+    assert len(set(listed)) == len(listed) > 2 and all("batch" in path.name for path in listed)
+
+
 def test_a_feed_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     reports, arriving = awkward_tables.sales(), tmp_path / "ticket_sales.parquet"
     arriving.mkdir()
