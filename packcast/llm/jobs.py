@@ -15,6 +15,7 @@ from packcast.llm.periodic_runs import Repetition, find_runs
 from packcast.llm.quality import train_quality_model
 from packcast.llm.quality_rules import QualityRules, judge_documents
 from packcast.llm.secret_scan import PATTERNS, secret_spans
+from packcast.llm.texts import small_batches
 from packcast.llm.token_files import write_token_files
 from packcast.llm.tokenizing import TextEncoder, ids_checksum, tokenizer_path
 from packcast.llm.url_filter import (
@@ -126,7 +127,9 @@ def pack_sequences(
     """Store all documents as packed sequences with their steps, and report where each piece is."""
     docs = read_table(spark, data_dir, "documents")
     run = Run.start(spark, "pack_sequences", output_dir)
-    sequences = run.save(pack_documents(docs, training_encoder(spark, tokenizer_dir)), "sequences")
+    encoder = training_encoder(spark, tokenizer_dir)
+    with small_batches(spark):
+        sequences = run.save(pack_documents(docs, encoder), "sequences")
     steps = run.save(balance_steps(sequences), "steps")
     pieces = sequence_pieces(sequences).withColumn("ids_crc32", ids_checksum(F.col("ids")))
     return pieces.join(steps, "sequence_id").select(

@@ -1,6 +1,7 @@
 """Run NumPy and Arrow routines on whole texts, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -12,24 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from packcast.runtime import session_settings
+
 # Bytes of text per call of a routine. A short text counts as more, for what any row costs.
 SLICE_BYTES = 2 << 20
 MIN_ROW_BYTES = 2 << 10
 BATCH_BYTES = 4 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The golden ratio as a 64-bit fraction, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python a few MB at a time from now on, unless the session sets its own limit.
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send texts to Python a few MB at a time in a block, unless the session sets its own limit.
 
     Spark's default is 64 MB, of which the JVM and each worker hold several copies off the heap.
     """
-    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(limit, None) is None:
-        spark.conf.set(limit, BATCH_BYTES)
+    return session_settings(spark, {BATCH_LIMIT: spark.conf.get(BATCH_LIMIT, str(BATCH_BYTES))})
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Keep the limit of :func:`small_batches` in the session, for frames computed later."""
+    spark.conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, str(BATCH_BYTES)))
 
 
 def readable(text: Column | str) -> Column:
