@@ -2,6 +2,9 @@
 
 Each stage takes a session, all documents that the one before it kept, and the folder of the
 tables. The first four return the columns that they were given.
+
+``run`` leaves the session's settings as they were. A stage that is called on its own returns a
+frame to be computed later, so it leaves its limit on the size of Arrow batches in the session.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from packcast.llm.near_dedup import drop_near_duplicates
 from packcast.llm.packing import balance_steps, pack_documents, sequence_pieces, training_encoder
 from packcast.llm.quality import keep_good_documents, train_quality_model
 from packcast.llm.secret_scan import redact_secrets
-from packcast.llm.texts import use_small_batches
+from packcast.llm.texts import small_batches, use_small_batches
 from packcast.sources.runs import Run
 from packcast.sources.tables import read_table
 
@@ -83,7 +86,8 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
     """
     outputs = Run.start(spark, "corpus_pipeline", output_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = outputs.save(stage(spark, docs, sf_dir), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = outputs.save(stage(spark, docs, sf_dir), name)
     outputs.save(balance_steps(docs.where("offset = 0")), "steps")
     return docs
