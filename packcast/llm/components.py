@@ -49,6 +49,23 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes[moved], nodes[roots[moved]]
 
 
+def spanning_links(rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Few links, as two rows of nodes, that connect just what the matrix ``linked`` connects.
+
+    Each node first takes one of its links, as in a step of Borůvka's algorithm. In a dense matrix
+    that leaves hardly a link between different groups, and only those are listed.
+    """
+    n_rows, nodes = len(rows), np.concatenate([rows, columns])
+    partners = np.concatenate([n_rows + linked.argmax(axis=1), linked.argmax(axis=0)])
+    has_link = np.concatenate([linked.any(axis=1), linked.any(axis=0)])
+    children, parents = as_stars(np.flatnonzero(has_link), partners[has_link])
+    roots = np.arange(len(nodes), dtype=np.int32)
+    roots[children] = parents
+    apart = np.flatnonzero(linked & (roots[:n_rows, None] != roots[n_rows:]))
+    joined = as_stars(roots[apart // len(columns)], roots[n_rows + apart % len(columns)])
+    return nodes[np.hstack([[children, parents], joined])]
+
+
 def _contractor(limit: int):
     def stars_of(held: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch(list(as_stars(*np.hstack(held))), ["node", "parent"])

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packcast.functions.batched import to_arrow
-from packcast.llm.components import as_stars, connected_components
-from packcast.llm.multi_index import MultiIndex, meeting_steps, unit_rows
+from packcast.llm.components import as_stars, connected_components, spanning_links
+from packcast.llm.multi_index import MultiIndex, meeting_steps, unit_rows, visits
 from packcast.operators.skew import salted_join
 from packcast.runtime import broadcast_if_small, stored
 
@@ -241,24 +241,28 @@ def _tiles(residents: DataFrame, visitors: DataFrame, search: Search):
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Each linked point of a tile, with its number of links and one id of its group there."""
+    """Each linked point of a tile, with its number of links and one id of its group there.
+
+    Links are counted and spanned as a matrix. In a large group of near copies almost all pairs are
+    links, and listing them would cost many times more than finding them.
+    """
     residents, visitors = _sides(tile)
     seated = pa.concat_tables([residents, visitors])
     points, ids, copies = (seated[name].to_numpy() for name in ("point", "vec_id", "copies"))
     counts, forest = np.zeros(len(seated), np.int64), [np.empty((2, 0), np.int64)]
     homes = pc.list_element(seated["cells"], 0).to_numpy()
     for part, linked in _products(residents, visitors, threshold):
-        guests, hosts = np.nonzero(linked)
+        guests, hosts = (np.flatnonzero(linked.any(axis=axis)) for axis in (1, 0))
+        if not len(guests):
+            continue
+        linked = linked[guests].take(hosts, axis=1)
         guests += len(residents) + part.start
         # Two points that visit each other's cells meet twice, and count where the lower visits.
-        mutual = np.zeros(len(hosts), bool)
-        for probes in _matrix(residents["cells"]).T:
-            mutual |= probes[hosts] == homes[guests]
-        once = ~mutual | (points[guests] < points[hosts])
-        guests, hosts = guests[once], hosts[once]
-        np.add.at(counts, guests, copies[hosts])
-        np.add.at(counts, hosts, copies[guests])
-        forest.append(np.array(as_stars(guests, hosts)))
+        mutual = visits(_matrix(residents["cells"])[hosts], homes[guests])
+        linked &= ~mutual | (points[guests, None] < points[hosts])
+        counts[guests] += np.einsum("gh,h->g", linked, copies[hosts])
+        counts[hosts] += np.einsum("gh,g->h", linked, copies[guests])
+        forest.append(spanning_links(guests, hosts, linked))
     roots = np.arange(len(seated))
     children, parents = as_stars(*np.hstack(forest))
     roots[children] = parents

@@ -95,6 +95,12 @@ def meeting_steps(cells: np.ndarray, other_cells: np.ndarray) -> np.ndarray:
     return np.minimum(_steps_to(cells, other_cells[:, 0]), _steps_to(other_cells, cells[:, 0]).T)
 
 
+def visits(cells: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """For each of the cells ``homes``, which of the traversals reach it."""
+    distinct, rows = np.unique(homes, return_inverse=True)
+    return np.ascontiguousarray(_steps_to(cells, distinct).T < cells.shape[1])[rows]
+
+
 def _steps_to(cells: np.ndarray, homes: np.ndarray) -> np.ndarray:
     distinct, columns = np.unique(homes, return_inverse=True)
     rows, steps = np.nonzero(np.isin(cells, distinct))
