@@ -60,6 +60,34 @@ def test_deep_trees_whole_or_in_parts(spark, max_nodes):
         assert row.forecast == sum(_worth(nodes, values[row.id], features) for nodes in forest)
 
 
+@pytest.mark.parametrize("depth", [1, 3, 8])
+def test_many_rows_look_their_contributions_up(monkeypatch, depth):
+    draw, features, n_nodes = np.random.default_rng(depth), list("abcd"), 2 ** (depth + 1) - 1
+    places = np.arange(n_nodes)
+    is_split, cover = places < n_nodes // 2, draw.integers(1, 50, n_nodes)
+    for node in places[is_split][::-1]:
+        cover[node] = cover[2 * node + 1] + cover[2 * node + 2]
+    tree = trees.Tree(
+        np.where(is_split, draw.integers(0, 4, n_nodes), -1),
+        *(draw.random(n_nodes), draw.random(n_nodes) < 0.5, 2 * places + 1, 2 * places + 2),
+        *(draw.normal(size=n_nodes), cover),
+    )
+    inputs = np.where(draw.random((4, 300)) < 0.2, np.nan, draw.random((4, 300)))
+    walked, looked_up = np.zeros((2, 5, 300))
+    with monkeypatch.context() as patch:
+        patch.setattr(trees, "_MAX_TABLED_DEPTH", 0)
+        trees._add_contributions(tree, inputs, walked)
+    monkeypatch.setattr(trees, "_add_by_walking", None)
+    trees._add_contributions(tree, inputs, looked_up)
+    np.testing.assert_allclose(looked_up, walked, atol=1e-12)
+
+    named = tree._replace(feature=[[*features, None][at] for at in tree.feature])
+    nodes = [dict(zip(tree._fields, node)) for node in zip(*named)]
+    row = dict(zip(features, inputs[:, 0]))
+    expected = [_by_definition([nodes], row, features, name) for name in features]
+    np.testing.assert_allclose(looked_up[:4, 0], expected, atol=1e-10)
+
+
 def test_each_row_is_explained_by_the_trees_of_its_fold(spark, awkward_dir):
     stored = run_sql("FROM model_trees", awkward_dir).to_pylist()
     forests = {fold: [tree["nodes"] for tree in stored if tree["fold"] == fold] for fold in (0, 1)}
