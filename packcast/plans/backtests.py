@@ -366,7 +366,7 @@ def _compare(
         *SERIES_KEYS, "actual", F.posexplode(F.array(*candidates)).alias(number, "forecasts")
     ).withColumn(number, F.col(number) + 1)
     scored = backtest.add_errors(numbered).select(number, *SERIES_KEYS, "forecasts", "rmse")
-    return mark_best(run.save(scored, "errors"), number, F.avg("rmse"))
+    return mark_best(run.save_fits(scored, "errors"), number, F.avg("rmse"))
 
 
 def _store_backtest(run: Run, folds: DataFrame) -> DataFrame:
