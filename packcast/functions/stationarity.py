@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
 from packcast.domain import SEASON, SEED
-from packcast.functions.batched import per_series
+from packcast.functions.batched import BLOCK_VALUES, per_series
 
 # Critical values at 5%. Dickey-Fuller with a constant: coefficients of 1, 1/T, 1/T^2 and 1/T^3
 # (MacKinnon 2010). Level KPSS (Kwiatkowski et al. 1992).
@@ -20,6 +20,7 @@ KPSS_CRITICAL = 0.463
 
 # Noise series from which the Canova-Hansen critical value for a length is simulated.
 SIMULATED_SERIES = 4000
+_SIMULATED: dict[tuple[int, int], float] = {}
 
 # A series that spans less than this is constant.
 MIN_SPAN = 1e-6
@@ -61,8 +62,12 @@ def seasonal_diff_order(values: Column, period: int = SEASON, max_order: int = 5
 
 def canova_hansen_critical(length: int, period: int = SEASON) -> float:
     """The value that the statistic of 5% of noise series of a length exceeds; NaN if too short."""
-    noise = np.random.default_rng(SEED).standard_normal((SIMULATED_SERIES, length))
-    return np.quantile(_canova_hansen(noise, period), 0.95)
+    if (length, period) not in _SIMULATED:
+        noise = np.random.default_rng(SEED).standard_normal((SIMULATED_SERIES, length))
+        blocks = np.array_split(noise, noise.size // BLOCK_VALUES + 1)
+        statistics = np.concatenate([_canova_hansen(block, period) for block in blocks])
+        _SIMULATED[length, period] = np.quantile(statistics, 0.95)
+    return _SIMULATED[length, period]
 
 
 def _autocorrelations(series: np.ndarray) -> np.ndarray:

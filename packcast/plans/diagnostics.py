@@ -127,7 +127,7 @@ def seasonal_diff_orders(
     run = Run.start(spark, "seasonal_diff_orders", output_dir)
     folds = split_panel(inputs.filled_panel(spark, data_dir), min_test=0)
     tested = folds.withColumn("test", stationarity.seasonal_diff_order(F.col("train"), SEASON))
-    orders = run.save(tested.select("cutoff", *SERIES_KEYS, "test.*"), "orders")
+    orders = run.save_fits(tested.select("cutoff", *SERIES_KEYS, "test.*"), "orders")
     counts = run.save(_count_series(orders, "seasonal_diffs"), "series_per_order")
     return orders.join(counts, ["cutoff", "seasonal_diffs"]).select(*orders.columns, "n_series")
 

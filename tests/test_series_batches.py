@@ -5,13 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from packcast.functions.batched import BATCH_BYTES
-from packcast.plans import backtests
+from packcast.plans import backtests, diagnostics
 from packcast.sources import runs
 from tests.support import plan_of
 
 LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 JOBS = [
     backtests.compare_smoothing_variants,
+    diagnostics.seasonal_diff_orders,
 ]
 
 
