@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packcast.domain import MIN_HISTORY, WEEK_KEYS
+from packcast.domain import CUTOFFS, MIN_HISTORY, SERIES_KEYS, WEEK_KEYS
 from packcast.functions import fill
 from packcast.operators import coverage, panel
 from packcast.operators.backtest import split_rows
 from packcast.plans import inputs
+from packcast.runtime import task_count
 from packcast.sources.runs import Run
 from packcast.sources.series_panel import load_panel, save_panel
 from packcast.sources.splits import SPLIT_KEYS
 
+# A task sorts all the rows that it writes by fold and split, and each week is in several folds.
+FOLD_ROWS_PER_TASK = 2_000_000
+
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each series' observed and missing weeks, and rank the series from the shortest up."""
@@ -103,6 +107,8 @@ def rolling_origin_folds(
 ) -> DataFrame:
     """Store the observed weeks of all series as five train and test sets, for any forecaster."""
     run = Run.start(spark, "rolling_origin_folds", output_dir)
-    folds = split_rows(panel.weekly_totals(inputs.sales(spark, data_dir)))
+    sales = inputs.sales(spark, data_dir)
+    n_tasks = task_count(spark, sales.count() * len(CUTOFFS), FOLD_ROWS_PER_TASK)
+    folds = split_rows(panel.weekly_totals(sales).repartition(n_tasks, *SERIES_KEYS))
     folds = folds.select("fold", *WEEK_KEYS, "cutoff", "split_name", "step", "y")
     return run.save(folds, "folds", partition_by=SPLIT_KEYS)
