@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from packcast.domain import WEEK_KEYS
 from packcast.functions.scalars import utc_date
 from packcast.operators.panel import usable_facts
-from packcast.runtime import checkpointed
+from packcast.runtime import broadcast_if_small
 from packcast.sources.keyed_table import KeyedTable
 from packcast.streaming.feeds import Feed
 
@@ -18,7 +18,8 @@ def maintain_weekly_panel(sales: Feed, path: str) -> KeyedTable:
     """Keep ``y`` per series and week, counting each ``row_id`` once however often it arrives.
 
     The stream has no state. Copies within a batch are combined before the shuffle, and the ids
-    seen so far are stored by week, so a batch reads only the weeks that it reports on.
+    seen so far are stored by week, so a batch reads only the weeks that it reports on. Its
+    reports are shuffled once by id, to meet those ids, and the new ones once by series and week.
     """
     table = KeyedTable(
         sales.spark,
@@ -31,19 +32,27 @@ def maintain_weekly_panel(sales: Feed, path: str) -> KeyedTable:
     seen = KeyedTable(sales.spark, f"{path}_ids", ("ds", "row_id"), "ds date, row_id bigint", "ds")
 
     def apply(reports: DataFrame, load: str) -> None:
-        reports = checkpointed(reports.distinct())
-        known = seen.read_matching(reports.select(*seen.keys))
-        fresh = reports.join(known, list(seen.keys), "anti")
-        added = fresh.selectExpr(*WEEK_KEYS, "sold", "1L", "reported_at")
-        both = table.read_matching(reports.select(*WEEK_KEYS).distinct()).union(added)
-        weeks = both.groupBy(*WEEK_KEYS).agg(
-            F.sum("y").alias("y"),
-            F.sum("n_reports").alias("n_reports"),
-            F.max("last_reported_at").alias("last_reported_at"),
+        dates = broadcast_if_small(reports.select("ds").distinct())
+        reports = reports.dropDuplicates(list(seen.keys))
+        fresh = reports.join(seen.read_matching(dates), list(seen.keys), "anti")
+        added = fresh.groupBy(*WEEK_KEYS).agg(
+            F.sum("sold").alias("sold"),
+            F.count("*").alias("n_added"),
+            F.max("reported_at").alias("reported_at"),
+        )
+        weeks = added.join(table.read_matching(dates), list(WEEK_KEYS), "left").selectExpr(
+            *WEEK_KEYS,
+            "coalesce(y, 0) + sold as y",
+            "coalesce(n_reports, 0) + n_added as n_reports",
+            "greatest(last_reported_at, reported_at) as last_reported_at",
         )
-        # The ids come last: a batch that stops in between is replayed against the same ids.
-        table.upsert(weeks, load)
-        seen.upsert(fresh, load)
+        fresh.persist()
+        try:
+            # The ids come last: a batch that stops in between is replayed against the same ids.
+            table.upsert(weeks, load)
+            seen.upsert(fresh, load)
+        finally:
+            fresh.unpersist()
 
     reports = usable_facts(sales.rows()).select("row_id", *WEEK_KEYS, "sold", "reported_at")
     sales.run(reports, seen, apply, also_writes=[table])

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.classic.dataframe import DataFrame
 
 from packcast.plans import streams, streams_sql
 from packcast.sources import files
@@ -16,7 +17,7 @@ from packcast.sources.tables import SCHEMAS
 from packcast.streaming.feeds import Feed
 from packcast.streaming.sales import maintain_game_totals
 from tests import awkward_tables
-from tests.support import assert_same_table, rows_of, run_sql, week
+from tests.support import assert_same_table, plan_of, rows_of, run_sql, week
 
 FEEDS = {
     "stream_weekly_panel": "ticket_sales",
@@ -89,6 +90,25 @@ def test_a_batch_of_one_week_reads_only_that_week(spark, tmp_path, monkeypatch):
     assert len(opened) == 2 and all(f"part={week(1)}" in path for path in opened)
 
 
+def test_a_batch_is_compared_with_the_known_ids_only_once(spark, tmp_path, monkeypatch):
+    def deliver(name, row_ids):
+        rows = [(n, week(0), 1, 1, 1, 1, 1, n, datetime(2020, 1, n)) for n in row_ids]
+        awkward_tables.write_table(tmp_path, "ticket_sales", rows, name)
+        return streams.stream_weekly_panel(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+
+    def recording(frame, write=DataFrame.write.fget):
+        plans.append(plan_of(frame))
+        return write(frame)
+
+    deliver("first.parquet", [1, 4, 4])
+    plans, cached_before = [], set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr(DataFrame, "checkpoint", None)
+    monkeypatch.setattr(DataFrame, "write", property(recording))
+    assert rows_of(deliver("second.parquet", [2, 2, 4]).select("y", "n_reports")) == [(7, 3)]
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 @pytest.mark.parametrize("job", [streams.stream_weekly_panel, streams.stream_pack_demand])
 def test_no_batch_lists_the_folder_of_a_table(spark, awkward_dir, tmp_path, monkeypatch, job):
     def recording(session, folder, child_names=files.child_names):
