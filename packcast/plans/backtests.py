@@ -200,7 +200,7 @@ def compare_forecasters(
         "sarima": _arima_forecasts(fit_arima(train, CHOSEN_ORDER, steps)),
     }
     scored = backtest.add_errors(backtest.on_common_folds(folds, forecasters))
-    summary = run.save(backtest.summarise_errors(scored, ["model"]), "summary")
+    summary = run.save_fits(backtest.summarise_errors(scored, ["model"]), "summary")
     run.log_metrics(summary.withColumnRenamed("model", "run"), ERRORS)
     return mark_best(summary, "model", F.min("rmse"))
 
@@ -246,7 +246,8 @@ def store_series_models(
 ) -> DataFrame:
     """Store a damped-trend model of every whole series, and forecast from the stored table."""
     run = Run.start(spark, "store_series_models", output_dir)
-    return run.save(_damped_models(inputs.filled_panel(spark, data_dir)), "models").select(
+    models = _damped_models(inputs.filled_panel(spark, data_dir))
+    return run.save_fits(models, "models").select(
         *SERIES_KEYS,
         "last_ds",
         "naive_sse",
@@ -302,7 +303,7 @@ def forecast_stored_sarima(
         *(F.when(fit["fitted"], fit[name]).alias(name) for name in learned),
     )
     state = F.struct("coefficients", "last_values", "last_errors")
-    return run.save(models, "models").select(
+    return run.save_fits(models, "models").select(
         *(*SERIES_KEYS, "last_ds", "naive_sse", "last_values"),
         *(F.get("coefficients", at).alias(name) for at, name in enumerate(CHOSEN_COEFFICIENTS)),
         *("sse", "last_errors", forecast_arima(state, CHOSEN_ORDER).alias("forecasts")),
@@ -370,6 +371,6 @@ def _compare(
 
 
 def _store_backtest(run: Run, folds: DataFrame) -> DataFrame:
-    fits = run.save(backtest.add_errors(folds).drop("train"), "fits")
+    fits = run.save_fits(backtest.add_errors(folds).drop("train"), "fits")
     run.log_metrics(backtest.summarise_errors(fits), ERRORS)
     return backtest.forecast_rows(fits, FOLD_KEYS)

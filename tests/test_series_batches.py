@@ -13,6 +13,7 @@ LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 JOBS = [
     backtests.compare_smoothing_variants,
     diagnostics.seasonal_diff_orders,
+    backtests.backtest_sarima,
 ]
 
 
