@@ -229,7 +229,7 @@ def backtest_stored_panel(
     forecasters = {name: F.array_repeat(level, n_test) for name, level in levels.items()}
     forecasters["damped"] = forecast_smoothing(fit_smoothing(train, DAMPED), n_test)
     scored = backtest.errors_side_by_side(backtest.split_panel(panel, cutoffs), forecasters)
-    scored = run.save(scored, "errors")
+    scored = run.save_fits(scored, "errors")
     run.log_metrics(backtest.summarise_side_by_side(scored, list(forecasters), "run"), ERRORS)
     return scored
 

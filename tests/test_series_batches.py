@@ -14,6 +14,7 @@ JOBS = [
     backtests.compare_smoothing_variants,
     diagnostics.seasonal_diff_orders,
     backtests.backtest_sarima,
+    backtests.backtest_stored_panel,
 ]
 
 
