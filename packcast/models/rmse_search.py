@@ -23,7 +23,7 @@ from packcast.models.linear import Linear, Moments
 from packcast.models.settings import Boosting
 from packcast.models.training import TrainingSet
 from packcast.operators.ranking import mark_best
-from packcast.runtime import concurrently, local_table, side_by_side
+from packcast.runtime import concurrently, local_table, side_by_side, stored
 from packcast.sources.journal import Journal
 from packcast.sources.tables import fingerprint
 
@@ -67,6 +67,11 @@ def learning_curves(
     ``path`` as they come, and a search that is started again goes on from them.
     """
     spark = training.rows.sparkSession
+    # Fingerprints, edges, bins and moments each scan the rows. Unless those are stored, every scan
+    # repeats the joins that encode their keys, and sends the ordinals through the driver again.
+    training, held_out = concurrently(
+        spark, lambda own: replace(own, rows=stored(own.rows)), [training, held_out]
+    )
     inputs = concurrently(spark, fingerprint, [training.rows, held_out.rows])
     journal = Journal.open(spark, path, ["trial_no", "step_no"], _CURVE_SCHEMA, (inputs, n_steps))
     rows = [row for row in journal.rows() if row.trial_no < n_trials]
